@@ -35,9 +35,9 @@ def side_totals(lines: DataFrame, controls: DataFrame, *extra_keys: str) -> Data
     value = F.coalesce("value_cad", F.lit(0))
     detail = usable_lines(lines).select(*keys, value.alias("detail"))
     stacked = detail.unionByName(controls.select(*keys, value.alias("control")), allowMissingColumns=True)
-    return stacked.groupBy(*keys).agg(
-        F.sum("detail").alias("detail_total"), F.sum("control").alias("ref_total")
-    )
+    # Streaming state is refused if a key turns nullable, as the flow would once control lines first arrive.
+    groups = stacked.fillna({"trade_type": ""}).groupBy(*keys)
+    return groups.agg(F.sum("detail").alias("detail_total"), F.sum("control").alias("ref_total"))
 
 
 def national_totals(lines: DataFrame, controls: DataFrame) -> DataFrame:

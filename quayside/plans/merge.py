@@ -13,7 +13,7 @@ from quayside.operators.conform import conform_facts
 from quayside.operators.upsert import as_stored, upsert_latest
 from quayside.schemas import BATCH_COLUMNS, FACT_COLUMNS
 from quayside.settings import utc_stamp
-from quayside.sources.store import Warehouse, staged_batch, staged_batches
+from quayside.sources.store import Warehouse, staged_batch, staged_batches, store_partitions
 from quayside.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -28,23 +28,18 @@ def merge_batches(
     store: VersionedTable,
     batches: DataFrame,
     upsert: Callable[[DataFrame, DataFrame], DataFrame] = upsert_latest,
-) -> list[str]:
+) -> set[str]:
     """Upsert batch rows and return the months they touch. Without rows, nothing is written."""
-    months = sorted(row.date for row in batches.select("date").distinct().collect())
+    months = {row.date for row in batches.select("date").distinct().collect()}
     if months:
-        years = years_of(months)
+        years = store_partitions(months)
         store.replace(upsert(store.read(years), batches.select(*BATCH_COLUMNS)), years)
     log.info("Merged batches for %d month(s) into %s", len(months), store.path)
     return months
 
 
-def merge_staged(warehouse: Warehouse, years: Collection[int], now: datetime) -> list[str]:
-    """Upsert the staged batches of some archive years. Where two years give one key, the later wins."""
+def merge_staged(warehouse: Warehouse, years: Collection[int] | None, now: datetime) -> set[str]:
+    """Upsert the staged batches of some archive years, or all. Where two years give one key, the later wins."""
     name = F.concat_ws("_", F.lit(utc_stamp(now)), staged_batch())
-    staged = warehouse.staging.read(staged_batches(years))
+    staged = warehouse.staging.read(None if years is None else staged_batches(years))
     return merge_batches(warehouse.store, staged.withColumns({"batch_name": name, "row_no": F.lit(0)}))
-
-
-def years_of(months: Collection[str]) -> set[str]:
-    """The store partitions that hold some months."""
-    return {str(int(month[:4])) for month in months}

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators import reports
-from quayside.plans.merge import years_of
 from quayside.schemas import FACT_COLUMNS
 from quayside.session import concurrently, materialize
 from quayside.settings import Settings
 from quayside.sources.exports import read_csv, read_json, write_csv, write_json
 from quayside.sources.files import Files
 from quayside.sources.names import Names
+from quayside.sources.store import store_partitions
 from quayside.sources.tables import empty_table
 from quayside.sources.versioned import VersionedTable
 
@@ -114,8 +114,8 @@ class MonthlyRollup:
         if not table.exists():
             table.replace(self._sums(self.store.read()))
         elif months:
-            is_stale = F.col("date").isin(list(months))
-            fresh = self._sums(self.store.read(years_of(months)).where(is_stale))
+            is_stale = F.coalesce("date", F.lit("")).isin([month or "" for month in months])
+            fresh = self._sums(self.store.read(store_partitions(months)).where(is_stale))
             table.replace(table.read().where(~is_stale).unionByName(fresh).hint("rebalance"))
         return table.read()
 

@@ -49,10 +49,11 @@ STREAM_STORE_REFRESH_SQL = sql.MERGED_STORE
 
 
 def stream_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold batch files into a copy of the store as they land, and return the store."""
+    """Fold batch files into a copy of the store as they land, run once more on no new files, and return it."""
     warehouse, job = stocked_warehouse(spark, data_dir), work_folder(spark, "stream")
     for batches in _batch_deliveries(spark, data_dir):
         follow_batches(batches, warehouse.store, job)
+    follow_batches(batches, warehouse.store, job)
     return warehouse.facts()
 
 

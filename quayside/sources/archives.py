@@ -7,35 +7,47 @@ happen in Spark. A single ZIP cannot be split, so a large feed should come in se
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
-from itertools import islice
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.schemas import FEEDS
 from quayside.sources.files import write_files
-from quayside.sources.unzip import ACCEPTED, CONTROL, COUNTRY, DETAIL, LINE_FIELDS, VERDICT, read_archive
+from quayside.sources.unzip import (
+    ACCEPTED,
+    BLOCK_BYTES,
+    CHUNK_LINES,
+    CONTROL,
+    COUNTRY,
+    CSV_FIELDS,
+    DETAIL,
+    RAW_LINE,
+    VERDICT,
+    read_archive,
+)
 
 # `Imp_2025.zip`. Landed volumes of one name are told apart by a leading id: `17_Imp_2025.zip`.
 ARCHIVE_NAME = r"^(\w+)_(\d{4})\.zip$"
 VOLUME_ID = r"^(-?\d+)_"
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-RAW_RECORD_SCHEMA = (
-    "archive_id bigint, feed string, archive_year int, kind string, row_no bigint, fields array<string>, "
+IDENTITY = ["archive_id", "feed", "archive_year"]
+CHUNK_SCHEMA = (
+    "archive_id bigint, feed string, archive_year int, kind string, lines_before bigint, "
+    f"lines array<struct<{', '.join(f'{name}: string' for name in RAW_LINE.names)}>>, "
     "verdict struct<status: string, detail_member: string, detail_rows: bigint, has_control: boolean, "
     "has_lookup: boolean, headers: array<struct<header: string, bound_to: string>>, zip_bytes: binary>"
 )
 FIELD_TYPES = {"ym": "int", "hs_raw": "bigint", "value_cad": "bigint"}
-CHUNK_RECORDS = 10_000
 
 
 def land_archives(archives: DataFrame, folder: str) -> None:
     """Write rows of (archive_id, file_name, zip_bytes) out as ZIP files."""
-    name = F.concat_ws("_", F.col("archive_id").cast("string"), "file_name")
+    name = F.concat_ws("_", F.col("archive_id").cast("string"), F.url_encode("file_name"))
     write_files(archives.select(name.alias("name"), F.col("zip_bytes").alias("content")), folder)
 
 
@@ -68,19 +80,19 @@ def unpack(archives: DataFrame, kinds: Collection[str] = (DETAIL, CONTROL, COUNT
     Catalyst cannot prune inside Python, so `kinds` says which lines are wanted. Materialize the
     result before taking more than one view of it.
     """
-    schema = StructType.fromDDL(RAW_RECORD_SCHEMA)
-    record_type = to_arrow_type(schema)
-    feeds = {feed.name: feed for feed in FEEDS}
+    schema = StructType.fromDDL(CHUNK_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            (*identity, *record)
-            for batch in batches
-            for *identity, content in zip(*(batch[n].to_pylist() for n in range(3)), batch["zip_bytes"])
-            for record in read_archive(content.as_py(), feeds.get(identity[1]), kinds)
-        )
-        while chunk := list(islice(records, CHUNK_RECORDS)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, record_type))
+        pending, size = [], 0
+        for chunk in _read_chunks(batches, kinds):
+            pending.append(chunk)
+            size += chunk["lines"].nbytes + len(chunk.get("verdict", {}).get("zip_bytes", b""))
+            if size >= BLOCK_BYTES or len(pending) >= CHUNK_LINES:
+                yield _as_batch(pending, arrow_schema)
+                pending, size = [], 0
+        if pending:
+            yield _as_batch(pending, arrow_schema)
 
     named = archives.select(
         "archive_id",
@@ -88,38 +100,52 @@ def unpack(archives: DataFrame, kinds: Collection[str] = (DETAIL, CONTROL, COUNT
         F.regexp_extract("file_name", ARCHIVE_NAME, 2).try_cast("int").alias("archive_year"),
         "zip_bytes",
     )
-    is_text = F.col("kind") == COUNTRY
-    return named.mapInArrow(read, schema).select(
-        "archive_id",
-        "feed",
-        "archive_year",
+    records = named.mapInArrow(read, schema).select("*", F.posexplode_outer("lines").alias("index", "raw"))
+    return records.select(
+        *IDENTITY,
         "kind",
-        "row_no",
-        *(F.when(~is_text, _typed_field(name)).alias(name) for name in LINE_FIELDS),
-        F.when(is_text, F.get("fields", 0)).alias("line"),
+        (F.col("lines_before") + F.col("index") + 1).alias("row_no"),
+        *map(_typed_field, CSV_FIELDS),
+        "raw.line",
         "verdict",
     )
 
 
+def _read_chunks(batches: Iterator[pa.RecordBatch], kinds: Collection[str]) -> Iterator[dict]:
+    feeds = {feed.name: feed for feed in FEEDS}
+    no_lines = {"lines": pa.array([], RAW_LINE)}
+    for batch in batches:
+        for identity, content in zip(batch.select(IDENTITY).to_pylist(), batch["zip_bytes"]):
+            for chunk in read_archive(content.as_py(), feeds.get(identity["feed"]), kinds):
+                yield identity | no_lines | chunk
+
+
+def _as_batch(chunks: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    """Many small archives share one Arrow batch; their lines are never turned back into Python objects."""
+    lines = [chunk.pop("lines") for chunk in chunks]
+    nested = pa.ListArray.from_arrays([0, *accumulate(map(len, lines))], pa.concat_arrays(lines))
+    return pa.RecordBatch.from_pylist(chunks, schema).set_column(schema.get_field_index("lines"), "lines", nested)
+
+
 def _typed_field(name: str) -> Column:
-    text = F.get("fields", LINE_FIELDS.index(name))
-    return F.when(text != "", text).try_cast(FIELD_TYPES.get(name, "string"))
+    text = F.col("raw")[name]
+    return F.when(text != "", text).try_cast(FIELD_TYPES.get(name, "string")).alias(name)
 
 
 def detail_rows(records: DataFrame) -> DataFrame:
     """The detail lines of accepted archives, bad codes and repeats included."""
     lines = records.where(F.col("kind") == DETAIL)
-    return lines.select("archive_id", "row_no", "feed", "archive_year", *LINE_FIELDS)
+    return lines.select("archive_id", "row_no", "feed", "archive_year", *CSV_FIELDS)
 
 
 def verdicts(records: DataFrame) -> DataFrame:
     """One row per archive, saying whether it can be loaded and what it holds."""
-    return records.where(F.col("kind") == VERDICT).select("archive_id", "feed", "archive_year", "verdict.*")
+    return records.where(F.col("kind") == VERDICT).select(*IDENTITY, "verdict.*")
 
 
 def set_aside(archive_verdicts: DataFrame, folder: str) -> None:
     """Copy each archive that cannot be loaded to `folder/<reason>/`. The original stays where it is."""
-    identity = (F.col(name).cast("string") for name in ("archive_id", "feed", "archive_year"))
+    identity = (F.col(name).cast("string") for name in IDENTITY)
     name = F.concat("status", F.lit("/"), F.concat_ws("_", *identity), F.lit(".zip"))
     rejected = archive_verdicts.where(F.col("status") != ACCEPTED)
     write_files(rejected.select(name.alias("name"), F.col("zip_bytes").alias("content")), folder)

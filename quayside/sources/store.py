@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.months import year_of
 from quayside.schemas import BATCH_SCHEMA, EXPORT, FACT_COLUMNS, FACT_SCHEMA, IMPORT
 from quayside.sources.files import Files
-from quayside.sources.versioned import VersionedTable
+from quayside.sources.versioned import NULL_PARTITION, VersionedTable
 
+YEAR = "^[0-9]{4}"
 # How batch names spell the flows, as in `2025_imp`.
 FLOW_TOKENS = {IMPORT: "imp", EXPORT: "exp"}
 
@@ -29,7 +30,15 @@ def staged_batches(years: Iterable[int]) -> list[str]:
 
 def fact_store(spark: SparkSession, path: str) -> VersionedTable:
     """The store, partitioned by year. Each row remembers the batch and position that wrote it."""
-    return VersionedTable(spark, path, BATCH_SCHEMA, year_of("date"))
+    if _holds_plain_parquet(spark, path):
+        raise ValueError(f"{path} holds other files than a store's. Import them into a store at a new path.")
+    return VersionedTable(spark, path, BATCH_SCHEMA, F.regexp_substr("date", F.lit(YEAR)))
+
+
+def store_partitions(months: Iterable[str | None]) -> set[str]:
+    """The partitions of the store that hold some months."""
+    years = (re.match(YEAR, month or "") for month in months)
+    return {year[0] if year else NULL_PARTITION for year in years}
 
 
 def staging_area(spark: SparkSession, path: str) -> VersionedTable:
@@ -43,11 +52,15 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
     Plain Parquet in any of the accepted schemas is read as it is, so reports and forecasts can run
     on a file that another tool wrote.
     """
+    if _holds_plain_parquet(spark, path):
+        return spark.read.parquet(path)
+    store = fact_store(spark, path)
+    return store.read().select(*FACT_COLUMNS) if store.exists() else None
+
+
+def _holds_plain_parquet(spark: SparkSession, path: str) -> bool:
     names = {entry.name for entry in Files(spark).entries(path)}
-    if "versions" in names:
-        store = fact_store(spark, path)
-        return store.read().select(*FACT_COLUMNS) if store.exists() else None
-    return spark.read.parquet(path) if names else None
+    return bool(names) and "versions" not in names
 
 
 @dataclass(frozen=True)

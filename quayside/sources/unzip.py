@@ -7,15 +7,20 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import suppress
+from itertools import islice
 from operator import itemgetter
 
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+
 from quayside.schemas import IMPORTS, Feed
 
 ACCEPTED, UNREADABLE, NO_DETAIL, BAD_HEADER = "accepted", "unreadable", "no_detail", "bad_header"
 UNKNOWN_FEED = "unknown_feed"
 
-# An archive gives one verdict and, if it is accepted, one record per line of its three members.
+# An archive gives one verdict and, if it is accepted, the lines of up to three members.
 VERDICT, DETAIL, CONTROL, COUNTRY = "verdict", "detail", "control", "country"
 
 # Keywords of the publisher's bilingual headers, in the order in which they are tried.
@@ -28,13 +33,14 @@ HEADER_KEYWORDS = {
     "value_cad": ("value", "valeur"),
 }
 COUNTRY_TOKEN = "CtyDesc"
-LINE_FIELDS = ("ym", "hs_raw", "country_code", "province", "value_cad")
-REQUIRED_FIELDS = frozenset(LINE_FIELDS) - {"province"}
+CSV_FIELDS = ("ym", "hs_raw", "country_code", "province", "value_cad")
+REQUIRED_FIELDS = frozenset(CSV_FIELDS) - {"province"}
+RAW_LINE = pa.struct([(name, pa.string()) for name in (*CSV_FIELDS, "line")])
 
 # What damaged, encrypted or wrongly encoded content raises.
 DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
-
-Record = tuple[str, int | None, Sequence[str | None] | None, dict | None]
+BLOCK_BYTES = 1 << 20
+CHUNK_LINES = 20_000
 
 
 def bind_header(header: str, feed: Feed) -> str | None:
@@ -48,32 +54,29 @@ def bind_header(header: str, feed: Feed) -> str | None:
     return None
 
 
-def read_archive(content: bytes, feed: Feed | None, kinds: Collection[str]) -> Iterator[Record]:
-    """Yield `(kind, row_no, fields, verdict)` for the wanted kinds of line, then the verdict."""
-    verdict = {"status": UNKNOWN_FEED, "has_control": False, "has_lookup": False}
+def read_archive(content: bytes, feed: Feed | None, kinds: Collection[str]) -> Iterator[dict]:
+    """Yield the wanted kinds of line in chunks of bounded size, and then the archive's verdict."""
+    verdict = {"status": UNKNOWN_FEED if feed is None else UNREADABLE, "has_control": False, "has_lookup": False}
     if feed is not None:
-        try:
+        with suppress(*DAMAGE):
             archive = _Archive(content, feed)
-        except DAMAGE:
-            verdict["status"] = UNREADABLE
-        else:
             verdict = archive.verdict()
     if verdict["status"] != ACCEPTED:
-        yield VERDICT, None, None, verdict | {"zip_bytes": content}
+        yield {"kind": VERDICT, "verdict": verdict | {"zip_bytes": content}}
         return
 
-    detail_rows = 0
-    for detail_rows, fields in enumerate(archive.detail_lines(), 1):
-        if DETAIL in kinds:
-            yield DETAIL, detail_rows, fields, None
-    for kind, lines in ((CONTROL, archive.control_lines), (COUNTRY, archive.country_lines)):
-        if kind in kinds:
-            yield from ((kind, row_no, fields, None) for row_no, fields in enumerate(lines(), 1))
-    yield VERDICT, None, None, verdict | {"detail_rows": detail_rows}
+    members = {DETAIL: archive.detail_lines, CONTROL: archive.control_lines, COUNTRY: archive.country_lines}
+    counts = dict.fromkeys([DETAIL, *kinds], 0)
+    for kind in counts:
+        for lines in members[kind]():
+            if kind in kinds and len(lines):
+                yield {"kind": kind, "lines_before": counts[kind], "lines": lines}
+            counts[kind] += len(lines)
+    yield {"kind": VERDICT, "verdict": verdict | {"detail_rows": counts[DETAIL]}}
 
 
 class _Archive:
-    """An opened archive. Its members are read through once first, so damage shows before any row."""
+    """An opened archive. Its members are read through once first, so damage shows before any line."""
 
     def __init__(self, content: bytes, feed: Feed):
         self.zip = zipfile.ZipFile(io.BytesIO(content))
@@ -83,39 +86,37 @@ class _Archive:
         self.lookup = self._first_member(COUNTRY_TOKEN, "")
         for member in filter(None, (self.detail, self.control, self.lookup)):
             with self._open(member) as text:
-                while text.read(1 << 20):
+                while text.read(BLOCK_BYTES):
                     pass
+        self.header = next(self._rows(self.detail), [])
+        self.columns = [bind_header(name, feed) for name in self.header]
 
     def verdict(self) -> dict:
-        header = next(self._rows(self.detail), [])
-        bindings = {name: bind_header(name, self.feed) for name in header}
-        usable = REQUIRED_FIELDS <= set(bindings.values())
+        usable = REQUIRED_FIELDS <= set(self.columns)
         return {
             "status": NO_DETAIL if self.detail is None else ACCEPTED if usable else BAD_HEADER,
             "detail_member": self.detail and self.detail.filename,
             "has_control": self.control is not None,
             "has_lookup": self.lookup is not None,
-            "headers": list(bindings.items()),
+            "headers": list(dict(zip(self.header, self.columns)).items()),
         }
 
-    def detail_lines(self) -> Iterator[Sequence[str | None]]:
-        rows = self._rows(self.detail)
-        columns = [bind_header(name, self.feed) for name in next(rows)]
-        return _pick(rows, {name: columns.index(name) for name in LINE_FIELDS if name in columns})
+    def detail_lines(self) -> Iterator[pa.StructArray]:
+        positions = {name: self.columns.index(name) for name in CSV_FIELDS if name in self.columns}
+        return self._fields(self.detail, positions)
 
-    def control_lines(self) -> Iterator[Sequence[str | None]]:
-        rows = self._rows(self.control)
+    def control_lines(self) -> Iterator[pa.StructArray]:
         positions: dict[str, int] = {}
-        for position, header in enumerate(next(rows, [])):
+        for position, header in enumerate(next(self._rows(self.control), [])):
             for column in ("ym", "value_cad"):
                 if any(keyword in header.lower() for keyword in HEADER_KEYWORDS[column]):
                     positions.setdefault(column, position)
-        return _pick(rows, positions) if len(positions) == 2 else iter(())
+        return self._fields(self.control, positions) if len(positions) == 2 else iter(())
 
-    def country_lines(self) -> Iterator[Sequence[str]]:
+    def country_lines(self) -> Iterator[pa.StructArray]:
         if self.lookup is not None and self.feed == IMPORTS:
             with self._open(self.lookup) as text:
-                yield from ((line,) for chunk in text for line in chunk.splitlines())
+                yield from _chunks({"line": line} for piece in text for line in piece.splitlines())
 
     def _first_member(self, token: str, suffix: str) -> zipfile.ZipInfo | None:
         members = (member for member in self.zip.infolist() if token in member.filename)
@@ -132,9 +133,38 @@ class _Archive:
             with self._open(member) as text:
                 yield from (row for row in csv.reader(text) if len(row) > 1 or (row and row[0].strip()))
 
-
-def _pick(rows: Iterator[list[str]], positions: dict[str, int]) -> Iterator[Sequence[str | None]]:
-    """Each row's `LINE_FIELDS`; None for a column that the header or a short row lacks."""
-    padding = [None] * (max(positions.values()) + 1)
-    fields = itemgetter(*(positions.get(name, -1) for name in LINE_FIELDS))
-    return (fields(row + padding) for row in rows)
+    def _fields(self, member: zipfile.ZipInfo, positions: dict[str, int]) -> Iterator[pa.StructArray]:
+        """The fields at some positions of every data record; null where a short record lacks one.
+
+        Arrow reads a large member many times faster, but stops at a record of irregular shape. The
+        `csv` module then carries on from the first record that was not delivered.
+        """
+        records_read = 0
+        if member.file_size > BLOCK_BYTES:
+            with suppress(pa.ArrowInvalid, pa.ArrowKeyError), self.zip.open(member) as stream:
+                for lines in _regular_records(stream, positions):
+                    yield lines if records_read else lines[1:]
+                    records_read += len(lines)
+                return
+        padding = [None] * (max(positions.values()) + 1)
+        pick = itemgetter(*(positions.get(name, -1) for name in RAW_LINE.names))
+        yield from _chunks(pick(row + padding) for row in islice(self._rows(member), max(records_read, 1), None))
+
+
+def _regular_records(stream: io.BufferedIOBase, positions: dict[str, int]) -> Iterator[pa.StructArray]:
+    columns = {name: f"f{position}" for name, position in positions.items()}
+    as_text = dict.fromkeys(columns.values(), pa.string())
+    for block in arrow_csv.open_csv(
+        stream,
+        arrow_csv.ReadOptions(autogenerate_column_names=True, block_size=BLOCK_BYTES, use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(column_types=as_text, include_columns=list(as_text)),
+    ):
+        absent = pa.nulls(len(block), pa.string())
+        fields = [block[columns[name]] if name in columns else absent for name in RAW_LINE.names]
+        yield pa.StructArray.from_arrays(fields, RAW_LINE.names)
+
+
+def _chunks(lines: Iterable[tuple | dict]) -> Iterator[pa.StructArray]:
+    while chunk := list(islice(lines, CHUNK_LINES)):
+        yield pa.array(chunk, RAW_LINE)

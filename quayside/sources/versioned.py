@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 from quayside.sources.files import Files
 from quayside.sources.tables import empty_table
 
+NULL_PARTITION = "none"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -102,7 +104,7 @@ class VersionedTable:
 
     def _part(self) -> Column:
         token = F.lit("all") if self.partition is None else self.partition.cast("string")
-        return F.coalesce(token, F.lit("none")).alias("part")
+        return F.coalesce(token, F.lit(NULL_PARTITION)).alias("part")
 
     def _folder(self, version: str, partition: str) -> str:
         return f"{self.path}/versions/{version}/part={partition}"
