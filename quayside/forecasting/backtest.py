@@ -126,6 +126,16 @@ def coverage(backtest_samples: DataFrame) -> DataFrame:
     return pooled.agg(F.count("*").alias("samples"), *shares)
 
 
+def surprises(backtest_samples: DataFrame) -> DataFrame:
+    """The months whose value lay beyond the 95% band of every model that predicted it one point ahead."""
+    one_ahead = backtest_samples.where(F.col("horizon") == 1)
+    months = one_ahead.groupBy(*SERIES_KEY, F.col("target_month").alias("month"), "actual").agg(
+        F.min("lower95").alias("lower95"), F.max("upper95").alias("upper95"), F.count("*").cast("int").alias("models")
+    )
+    direction = F.when(F.col("actual") < F.col("lower95"), "below").when(F.col("actual") > F.col("upper95"), "above")
+    return months.withColumn("direction", direction).where(F.col("direction").isNotNull())
+
+
 def _origins(last_fold: Column) -> Column:
     return F.sequence("first_fold", last_fold)
 

@@ -44,7 +44,8 @@ def fit(ar_order: Column, train_points: Column, horizon: int) -> Column:
         with np.errstate(all="ignore"):
             return _fit_batch(differences, orders, lengths, horizon)
 
-    return fit_models(_differences(), ar_order, train_points)
+    # Fits are repeatable. The mark only keeps Catalyst from copying them into filters, where they would run again.
+    return fit_models.asNondeterministic()(_differences(), ar_order, train_points)
 
 
 def apply_coefficients(horizon: int) -> Column:
@@ -61,22 +62,16 @@ def apply_coefficients(horizon: int) -> Column:
     return paths.withField("train_points", F.size("actuals")).withField("sigma2", F.col("sigma2"))
 
 
-def quantile(fitted: Column, horizon: Column, z: float = 0.0) -> Column:
-    """The prediction `z` standard errors above the mean logarithm; 0 gives the point forecast."""
-    origin = fitted["train_points"]
-    level = point("actuals", origin) / seasonal_naive(origin) * seasonal_naive(origin + horizon)
-    exponent = F.get(fitted["drift"], horizon - 1)
-    if z:
-        exponent += z * F.sqrt(fitted["sigma2"] * F.get(fitted["variance"], horizon - 1))
-    return level * F.exp(exponent)
-
-
 def bands(fitted: Column, horizon: Column) -> dict[str, Column]:
-    """The point `forecast` and the ends of its bands, unrounded."""
-    columns = {"forecast": quantile(fitted, horizon)}
-    for level, z in BAND_WIDTHS.items():
-        columns[f"lower{level}"] = quantile(fitted, horizon, -z)
-        columns[f"upper{level}"] = quantile(fitted, horizon, z)
+    """The point `forecast`, without bias correction, and the ends of its bands; all unrounded."""
+    origin, step = fitted["train_points"], horizon - 1
+    level = point("actuals", origin) / seasonal_naive(origin) * seasonal_naive(origin + horizon)
+    drift = F.get(fitted["drift"], step)
+    standard_error = F.sqrt(fitted["sigma2"] * F.get(fitted["variance"], step))
+    columns = {"forecast": level * F.exp(drift)}
+    for percent, z in BAND_WIDTHS.items():
+        columns[f"lower{percent}"] = level * F.exp(drift - z * standard_error)
+        columns[f"upper{percent}"] = level * F.exp(drift + z * standard_error)
     return columns
 
 

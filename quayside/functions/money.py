@@ -11,6 +11,7 @@ from quayside.functions.text import strip
 
 # Sign, whole digits, fraction digits and exponent of a decimal number.
 DECIMAL_NUMBER = r"^([+-]?)(\d*+)(?:\.(\d*+))?(?:[eE]([+-]?\d++))?\z"
+PLAIN_INTEGER = r"^\d++\z"
 MAX_DIGITS = 19
 LARGEST_AMOUNT = math.nextafter(2.0**63, 0)
 
@@ -21,13 +22,15 @@ def parse_dollars(value: Column) -> Column:
     The decimal point is moved in the text, because a double loses the last digits of large amounts
     and a decimal cast would turn `0.999...` into 1.
     """
-    text = strip(value.cast("string"))
+    written = value.cast("string")
+    text = strip(written)
     sign, whole, fraction, exponent = (F.regexp_extract(text, DECIMAL_NUMBER, part) for part in range(1, 5))
     digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
     width = F.length(digits) - F.length(fraction) + shift
     truncated = F.when(width.between(1, MAX_DIGITS), F.concat(sign, F.rpad(digits, width.cast("int"), "0")))
-    return F.coalesce(truncated.try_cast("bigint"), F.lit(0))
+    whole_dollars = F.when(written.rlike(PLAIN_INTEGER), written).otherwise(truncated)
+    return F.coalesce(whole_dollars.try_cast("bigint"), F.lit(0))
 
 
 def dollars(value: Column | str = "value_cad", where: Column | None = None) -> Column:

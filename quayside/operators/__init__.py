@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. Only the iterative ones run Spark jobs themselves."""
+"""Transformations from DataFrames to DataFrames. They are lazy, but for a few that store a step they reuse."""

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from quayside.functions.money import parse_dollars
 from quayside.functions.text import capitalize
 from quayside.schemas import FACT_COLUMNS
 
 TEXT_COLUMNS = tuple(name for name in FACT_COLUMNS if name != "value_cad")
+LEGACY_NAMES = {"month": "date", "flow": "trade_type", "partner": "country_name"}
 
 
 def modernize(rows: DataFrame) -> DataFrame:
@@ -18,20 +18,16 @@ def modernize(rows: DataFrame) -> DataFrame:
 
     Columns that the rows never had are not added, so a report can still tell what a store lacks.
     """
-    legacy = {
-        "month": ("date", F.col("month")),
-        "flow": ("trade_type", capitalize("flow")),
-        "partner": ("country_name", F.col("partner")),
-    }
-    for old, (new, value) in legacy.items():
-        if old in rows.columns and new not in rows.columns:
-            rows = rows.withColumn(new, value).drop(old)
-
+    types = dict(rows.dtypes)
+    renames = {old: new for old, new in LEGACY_NAMES.items() if old in types and new not in types}
+    mistyped = {name for name, kind in types.items() if kind != "string"}
+    changes = {name: F.col(name).cast("string") for name in (*TEXT_COLUMNS, *renames) if name in mistyped}
+    if "flow" in renames:
+        changes["flow"] = capitalize("flow")
     value = F.col("value_cad")
-    is_whole = isinstance(rows.schema["value_cad"].dataType, IntegralType)
-    typed = {name: F.col(name).cast("string") for name in TEXT_COLUMNS if name in rows.columns}
-    typed["value_cad"] = F.coalesce(value.cast("bigint"), F.lit(0)) if is_whole else parse_dollars(value)
-    return rows.withColumns(typed).drop("row_type")
+    is_whole = types["value_cad"].endswith("int")
+    changes["value_cad"] = F.coalesce(value.cast("bigint"), F.lit(0)) if is_whole else parse_dollars(value)
+    return rows.withColumns(changes).withColumnsRenamed(renames).drop("row_type")
 
 
 def conform_facts(rows: DataFrame) -> DataFrame:

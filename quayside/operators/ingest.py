@@ -94,32 +94,6 @@ def with_text_keys(groups: DataFrame) -> DataFrame:
     return groups.withColumns(as_text).withColumnsRenamed({"ym": "date", "chapter": "hs2"})
 
 
-def rollup_lines(lines: DataFrame) -> DataFrame:
-    """Line counts and sums per feed at the grain of a fact, null keys included."""
-    keys = ("feed", "archive_year", "ym", "chapter", "country_code", "province")
-    groups = chapter_lines(lines).groupBy(*keys)
-    return with_text_keys(groups.agg(F.count("*").alias("line_count"), dollars().alias("value_cad")))
-
-
-def export_totals(lines: DataFrame) -> DataFrame:
-    """Total exports, domestic exports and their difference per archive year, month, chapter and partner."""
-    total, domestic = dollars(where=is_feed(TOTAL_EXPORTS)), dollars(where=is_feed(DOMESTIC_EXPORTS))
-    groups = chapter_lines(lines).groupBy("archive_year", "ym", "chapter", "country_code")
-    return with_text_keys(
-        groups.agg(
-            F.count_if(is_feed(TOTAL_EXPORTS)).alias("total_lines"),
-            total.alias("total_exports"),
-            domestic.alias("domestic_exports"),
-            (total - domestic).alias("residual"),
-        )
-    )
-
-
-def export_residuals(totals: DataFrame) -> DataFrame:
-    """The rows of `export_totals` whose difference is a re-export residual: those with total exports."""
-    return totals.where(F.col("total_lines") > 0).drop("total_lines")
-
-
 def split_exports(lines: DataFrame) -> DataFrame:
     """Export lines as domestic rows by province plus one re-export residual per total-export key.
 

@@ -1,7 +1,7 @@
 """Names for partners, products and provinces. An unknown code is labelled, never dropped.
 
-Label tables come from the caller, so joins to them carry no hint: Spark broadcasts them when their
-size allows it and shuffles otherwise. Reports attach labels after grouping.
+Product and province labels come from the caller, so joins to them carry no hint: Spark broadcasts
+them when their size allows it and shuffles otherwise. Reports attach labels after grouping.
 """
 
 from __future__ import annotations
@@ -32,8 +32,11 @@ def country_lookup(country_lines: DataFrame) -> DataFrame:
 
 
 def lookup_countries(rows: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add `country_name` from a `country_lookup`; null where the archive year does not list the code."""
-    return rows.join(countries, ["archive_year", "country_code"], "left")
+    """Add `country_name` from a `country_lookup`; null where the archive year does not list the code.
+
+    A code is two capitals, so a lookup has at most 676 rows per year and is safe to broadcast.
+    """
+    return rows.join(F.broadcast(countries), ["archive_year", "country_code"], "left")
 
 
 def with_country_name(rows: DataFrame, countries: DataFrame) -> DataFrame:
@@ -44,14 +47,14 @@ def with_country_name(rows: DataFrame, countries: DataFrame) -> DataFrame:
 
 def with_chapter_name(rows: DataFrame, hs_names: DataFrame, column: str = "commodity") -> DataFrame:
     """Add the label of `hs2`, else `HS <hs2>`, which is `HS None` for rows without a chapter."""
-    chapters = hs_names.where(F.length("code") != SUBHEADING_DIGITS)
+    chapters = hs_names.where(F.length("code") == CHAPTER_DIGITS)
     unnamed = F.concat(F.lit("HS "), F.coalesce("hs2", F.lit("None")))
     return _with_label(rows, chapters, F.col("hs2"), column, unnamed)
 
 
 def with_product_name(rows: DataFrame, hs_names: DataFrame) -> DataFrame:
     """Add `name`: the label of the subheading that `hs_code` belongs to, else `HS <subheading>`."""
-    subheadings = hs_names.where(F.length("code") != CHAPTER_DIGITS)
+    subheadings = hs_names.where(F.length("code") == SUBHEADING_DIGITS)
     subheading = F.substring("hs_code", 1, SUBHEADING_DIGITS)
     return _with_label(rows, subheadings, subheading, "name", F.concat(F.lit("HS "), subheading))
 

@@ -101,7 +101,7 @@ def supplier_sums(import_lines: DataFrame, *extra_keys: str) -> DataFrame:
 def supplier_concentration(import_lines: DataFrame) -> DataFrame:
     """The Herfindahl-Hirschman index and the top supplier of each subheading and year."""
     value = F.col("value_cad").cast("double")
-    suppliers = supplier_sums(import_lines, "trade_year").groupBy("trade_year", "subheading")
+    suppliers = supplier_sums(import_lines, "trade_year").groupBy("subheading", "trade_year")
     markets = suppliers.agg(
         F.count("*").cast("int").alias("suppliers"),
         dollars().alias("imports"),

@@ -21,7 +21,7 @@ from quayside.operators.ingest import (
     usable_lines,
 )
 from quayside.operators.labels import lookup_countries
-from quayside.schemas import DOMESTIC_EXPORTS, TOTAL_EXPORTS
+from quayside.schemas import DOMESTIC_EXPORTS, FACT_KEY, TOTAL_EXPORTS
 
 RELEASE = ("archive_year", "trade_type")
 
@@ -127,6 +127,24 @@ def additivity(lines: DataFrame, split: DataFrame) -> DataFrame:
     )
 
 
+def late_line_overwrites(staged: DataFrame) -> DataFrame:
+    """Per month and flow, the staged value that a merge drops because a later archive year has its key.
+
+    A late line in the next year's release replaces the earlier sum of its key instead of adding to it.
+    The monthly reconciliation cannot see this, as it checks each release on its own.
+    """
+    keys = staged.groupBy(*FACT_KEY).agg(
+        F.count("*").alias("releases"), dollars().alias("staged"), F.max_by("value_cad", "archive_year").alias("kept")
+    )
+    months = keys.groupBy("date", "trade_type").agg(
+        F.count_if(F.col("releases") > 1).alias("overwritten_keys"),
+        dollars("staged").alias("staged_value"),
+        dollars("kept").alias("kept_value"),
+    )
+    affected = months.where(F.col("overwritten_keys") > 0)
+    return affected.withColumn("lost_value", F.col("staged_value") - F.col("kept_value"))
+
+
 def completeness(lines: DataFrame, countries: DataFrame) -> DataFrame:
     """Where every line and dollar of a month goes: dropped, kept though odd, or ordinary."""
     by_code = F.when(~F.coalesce(has_usable_code(), F.lit(False)), "dropped_code").when(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.codes import province_bucket
@@ -27,6 +27,7 @@ from quayside.operators.common import (
 from quayside.operators.conform import modernize
 from quayside.operators.labels import with_chapter_name, with_province_name
 from quayside.schemas import EXPORT
+from quayside.session import materialize
 from quayside.settings import DATA_SOURCE, SNAPSHOT_MONTHS, TOP_N, utc_stamp
 
 AMOUNTS = ("imports", "exports")
@@ -46,7 +47,16 @@ def reportable(store: DataFrame) -> DataFrame:
 def rollup(facts: DataFrame, *dimensions: str) -> DataFrame:
     """Reportable facts summed per month, flow and those of the given dimensions that they have."""
     keys = ["date", "trade_type", *(name for name in dimensions if name in facts.columns)]
-    return facts.groupBy(keys).agg(dollars().alias("value_cad"), F.sum("fact_rows").alias("fact_rows"))
+    return facts.groupBy(keys).agg(*_rollup_sums())
+
+
+def partner_and_product_rollups(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two rollups that all datasets derive from, computed and stored by a single scan of the facts."""
+    month = ["date", "trade_type"]
+    product = [name for name in ("province", "hs2", "commodity") if name in facts.columns]
+    groups = facts.groupingSets([[*month, "partner"], [*month, *product]], *month, "partner", *product)
+    both = materialize(groups.agg((F.grouping("partner") == 0).alias("by_partner"), *_rollup_sums()))
+    return both.where("by_partner").drop(*product), both.where("NOT by_partner").drop("partner")
 
 
 def monthly(facts: DataFrame) -> DataFrame:
@@ -137,6 +147,10 @@ def metadata(facts: DataFrame, now: datetime, data_source: str = DATA_SOURCE) ->
     return facts.agg(*columns)
 
 
+def _rollup_sums() -> list[Column]:
+    return [dollars().alias("value_cad"), F.sum("fact_rows").alias("fact_rows")]
+
+
 def _pivot(facts: DataFrame, *keys: str) -> DataFrame:
     """Unlike ingest, reports have no row for a null key or a null flow."""
     known = facts

@@ -14,7 +14,7 @@ from quayside.functions.codes import province_bucket
 from quayside.functions.money import dollars
 from quayside.functions.months import year_of
 from quayside.operators.common import flow_sums, is_flow, join_null_safe
-from quayside.operators.upsert import MERGE_KEY, as_stored, with_name_key
+from quayside.operators.upsert import MERGE_KEY, as_stored, with_merge_key
 from quayside.schemas import BATCH_COLUMNS, BATCH_ORDER, EXPORT, FACT_COLUMNS, FACT_KEY, IMPORT
 
 # A batch with `_2025_imp_` in its name restates all of that year's imports.
@@ -28,7 +28,7 @@ def run_day() -> Column:
 
 def _timeline(facts: DataFrame, batches: DataFrame) -> DataFrame:
     """Stored rows and batch rows together, with their merge key. Stored rows have no batch name."""
-    return with_name_key(as_stored(facts).unionByName(batches.select(*BATCH_COLUMNS)))
+    return with_merge_key(as_stored(facts).unionByName(batches.select(*BATCH_COLUMNS)))
 
 
 def _in_touched_months(facts: DataFrame, batches: DataFrame) -> DataFrame:
@@ -114,19 +114,20 @@ def vintages(facts: DataFrame, batches: DataFrame) -> DataFrame:
 
 def withdrawn(facts: DataFrame, batches: DataFrame) -> DataFrame:
     """Stored rows that the latest restatement of their year and flow omits, and a merge would keep."""
-    flow_token = F.regexp_extract("batch_name", RESTATEMENT, 2)
-    restating = batches.where(F.col("batch_name").rlike(RESTATEMENT)).select(
-        *FACT_KEY,
+    scope = ["restated_year", "restated_flow"]
+    names = batches.select("batch_name").distinct().where(F.col("batch_name").rlike(RESTATEMENT))
+    restatements = names.select(
+        "batch_name",
         run_day(),
         F.regexp_extract("batch_name", RESTATEMENT, 1).try_cast("int").alias("restated_year"),
-        F.when(flow_token == "imp", IMPORT).otherwise(EXPORT).alias("restated_flow"),
+        F.when(F.regexp_extract("batch_name", RESTATEMENT, 2) == "imp", IMPORT).otherwise(EXPORT).alias("restated_flow"),
     )
-    scope = ["restated_year", "restated_flow"]
     # At most two rows per year, so it is safe to broadcast.
-    latest = F.broadcast(restating.groupBy(scope).agg(F.max("run_day").alias("run_day")))
-    restated_keys = restating.join(latest, [*scope, "run_day"], "left_semi").distinct().drop("run_day")
-    in_scope = facts.withColumns({"restated_year": year_of("date"), "restated_flow": F.col("trade_type")})
-    omitted = join_null_safe(in_scope.join(latest, scope), restated_keys, [*FACT_KEY, *scope], "left_anti")
+    latest_runs = F.broadcast(restatements.groupBy(scope).agg(F.max("run_day").alias("run_day")))
+    latest_batches = restatements.join(latest_runs, [*scope, "run_day"], "left_semi")
+    restated = batches.join(latest_batches, "batch_name").select(*FACT_KEY, *scope).distinct()
+    stored = facts.withColumns({"restated_year": year_of("date"), "restated_flow": F.col("trade_type")})
+    omitted = join_null_safe(stored.join(latest_runs, scope), restated, [*FACT_KEY, *scope], "left_anti")
     return omitted.select(*FACT_COLUMNS, "run_day")
 
 

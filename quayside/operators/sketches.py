@@ -28,7 +28,7 @@ def product_variety(lines: DataFrame) -> DataFrame:
     years = (
         usable_lines(lines)
         .where(F.col("country_code").isNotNull())
-        .groupBy(*partner, year_of_period(F.col("ym")).alias("trade_year"))
+        .groupBy("country_code", year_of_period(F.col("ym")).alias("trade_year"), "trade_type")
         .agg(F.count("*").alias("line_count"), F.theta_sketch_agg("hs_raw", size).alias("codes"))
     )
     return years.groupingSets([[*partner, "trade_year"], partner], *partner, "trade_year").agg(
@@ -40,7 +40,7 @@ def product_variety(lines: DataFrame) -> DataFrame:
 def line_value_quantiles(lines: DataFrame) -> DataFrame:
     """The median, upper quantiles and maximum of line values per flow and chapter."""
     valued = usable_lines(lines).where(F.col("value_cad").isNotNull())
-    chapters = valued.withColumn("chapter", code_prefix(CHAPTER_DIGITS)).groupBy("trade_type", "chapter")
+    chapters = valued.withColumn("chapter", code_prefix(CHAPTER_DIGITS)).groupBy("chapter", "trade_type")
     summaries = chapters.agg(
         F.count("*").alias("line_count"),
         F.percentile_approx("value_cad", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),

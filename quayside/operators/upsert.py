@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.months import month_index
 from quayside.schemas import BATCH_ORDER, FACT_KEY
 
-MERGE_KEY = (*FACT_KEY, "name_key")
+MERGE_KEY = ("key_order", *FACT_KEY, "name_key")
 
 
-def with_name_key(rows: DataFrame) -> DataFrame:
-    """Complete the `MERGE_KEY`: old rows have neither chapter nor code, so their name tells them apart."""
-    has_name_only = F.col("hs2").isNull() & F.col("country_code").isNull()
-    return rows.withColumn("name_key", F.when(has_name_only, F.col("country_name")))
+def with_merge_key(rows: DataFrame) -> DataFrame:
+    """Add the two derived columns of the `MERGE_KEY`.
+
+    Old rows have neither chapter nor code, so `name_key` tells them apart by name. `key_order` only
+    speeds up sorting: Spark compares the first eight bytes of a key without touching the row, and
+    these eight are nearly unique while still putting months in order.
+    """
+    name = F.when(F.col("hs2").isNull() & F.col("country_code").isNull(), F.col("country_name"))
+    order = F.shiftleft(month_index("date").cast("bigint"), 32) + F.hash(*FACT_KEY, name)
+    return rows.withColumns({"key_order": order, "name_key": name})
 
 
 def as_stored(facts: DataFrame) -> DataFrame:
@@ -28,8 +35,8 @@ def latest_per_key(rows: DataFrame, *order: str) -> DataFrame:
     of times.
     """
     newest_first = Window.partitionBy(*MERGE_KEY).orderBy(*map(F.desc_nulls_last, order))
-    numbered = with_name_key(rows).withColumn("age", F.row_number().over(newest_first))
-    return numbered.where(F.col("age") == 1).drop("age", "name_key")
+    numbered = with_merge_key(rows).withColumn("age", F.row_number().over(newest_first))
+    return numbered.where(F.col("age") == 1).select(rows.columns)
 
 
 def upsert_latest(stored: DataFrame, batches: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def digest_archives(zipped: DataFrame) -> DataFrame:
     is_line = kind.isin(DETAIL, CONTROL)
     is_wanted = ~is_line | (F.col("ym").isNotNull() & ((kind == CONTROL) | has_usable_code()))
     chapter_start = code_prefix(CHAPTER_DIGITS) * by_feed(lambda feed: 10 ** (feed.digits - CHAPTER_DIGITS))
-    records = archives.unpack(zipped).where(is_wanted)
+    records = archives.records(archives.unpack(zipped)).where(is_wanted)
     return merge_digests(
         records.select(
             "kind",
@@ -139,26 +139,31 @@ def due_years(store: DataFrame | None, settings: Settings) -> list[int]:
     return sorted(row.trade_year for row in due.collect())
 
 
-def extract(source: FeedSource, warehouse: Warehouse, years: Collection[int] | None = None) -> Extraction:
-    """Stage and reconcile some archive years, or all. Other staged years and the store are left alone."""
-    feeds = source(warehouse, years)
-    extraction = plan_extraction(feeds, years)
-    feeds = feeds.of_years(extraction.staged_years)
+def extract(
+    source: FeedSource, warehouse: Warehouse, years: Collection[int] | None = None, reconcile_skipped: bool = False
+) -> Extraction:
+    """Stage and reconcile some archive years, or all. Other staged years and the store are left alone.
+
+    With `reconcile_skipped`, the report also covers what was delivered of the years that are skipped.
+    """
+    delivered = source(warehouse, years)
+    extraction = plan_extraction(delivered, years)
+    usable = delivered.of_years(extraction.staged_years)
+    checked = delivered if reconcile_skipped else usable
     concurrently(
         warehouse.spark,
-        lambda: stage(feeds, warehouse, extraction.staged_years),
-        lambda: reconcile(feeds.lines, feeds.controls, f"{warehouse.audit_dir}/reconciliation.csv"),
+        lambda: stage(usable, warehouse, extraction.staged_years),
+        lambda: reconcile(checked.lines, checked.controls, f"{warehouse.audit_dir}/reconciliation.csv"),
     )
     return extraction
 
 
 def plan_extraction(feeds: Feeds, years: Collection[int] | None) -> Extraction:
     """A year needs imports and total exports; without domestic exports it merely stays unsplit."""
-    delivered = feeds.releases.groupBy("archive_year").agg(F.collect_set("feed")).collect()
-    found = dict.fromkeys(years or (), ()) | dict(delivered)
+    delivered = {(row.archive_year, row.feed) for row in feeds.releases.distinct().collect()}
     extraction = Extraction([], [])
-    for year, names in sorted(found.items()):
-        if missing := [feed.name for feed in NATIONAL_FEEDS if feed.name not in names]:
+    for year in sorted({year for year, _ in delivered} if years is None else years):
+        if missing := [feed.name for feed in NATIONAL_FEEDS if (year, feed.name) not in delivered]:
             log.warning("Skipping archive year %d: no usable %s feed", year, " or ".join(missing))
             extraction.skipped_years.append(year)
         else:

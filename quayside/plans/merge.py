@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.common import in_months
 from quayside.operators.conform import conform_facts
 from quayside.operators.upsert import as_stored, upsert_latest
 from quayside.schemas import BATCH_COLUMNS, FACT_COLUMNS
@@ -29,11 +30,16 @@ def merge_batches(
     batches: DataFrame,
     upsert: Callable[[DataFrame, DataFrame], DataFrame] = upsert_latest,
 ) -> set[str]:
-    """Upsert batch rows and return the months they touch. Without rows, nothing is written."""
+    """Upsert batch rows and return the months they touch. Without rows, nothing is written.
+
+    Only those months are shuffled. The rest of their years is copied, and other years are not read.
+    """
     months = {row.date for row in batches.select("date").distinct().collect()}
     if months:
         years = store_partitions(months)
-        store.replace(upsert(store.read(years), batches.select(*BATCH_COLUMNS)), years)
+        stored, is_touched = store.read(years), in_months(months)
+        merged = upsert(stored.where(is_touched), batches.select(*BATCH_COLUMNS))
+        store.replace(stored.where(~is_touched).unionByName(merged), years)
     log.info("Merged batches for %d month(s) into %s", len(months), store.path)
     return months
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators import reports
+from quayside.operators.common import in_months
 from quayside.schemas import FACT_COLUMNS
 from quayside.session import concurrently, materialize
 from quayside.settings import Settings
@@ -53,17 +54,12 @@ def read_dataset(spark: SparkSession, site_dir: str, name: str, schema: str) ->
 def publish_reports(store: DataFrame | None, names: Names, site_dir: str, settings: Settings) -> dict[str, StructType]:
     """Publish all ten datasets and return their schemas. Without a store, nothing is published.
 
-    The store is read for two monthly rollups only; every dataset derives from one of them.
+    The store is read once, into two monthly rollups; every dataset derives from one of them.
     """
     if store is None:
         log.warning("There is no store, so no reports are published")
         return {}
-    spark, facts = store.sparkSession, reports.reportable(store)
-    partners, products = concurrently(
-        spark,
-        lambda: materialize(reports.rollup(facts, "partner")),
-        lambda: materialize(reports.rollup(facts, "province", "hs2", "commodity")),
-    )
+    partners, products = reports.partner_and_product_rollups(reports.reportable(store))
     top_n, months = settings.top_n, settings.snapshot_months
     datasets = {
         "monthly": partial(reports.monthly, partners),
@@ -81,7 +77,7 @@ def publish_reports(store: DataFrame | None, names: Names, site_dir: str, settin
     def publish(name: str) -> StructType:
         return publish_dataset(datasets[name](), site_dir, name, single_record=name == "metadata")
 
-    return dict(zip(datasets, concurrently(spark, *(partial(publish, name) for name in datasets))))
+    return dict(zip(datasets, concurrently(store.sparkSession, *(partial(publish, name) for name in datasets))))
 
 
 def measure_published(spark: SparkSession, site_dir: str, schemas: Mapping[str, StructType]) -> DataFrame:
@@ -114,7 +110,7 @@ class MonthlyRollup:
         if not table.exists():
             table.replace(self._sums(self.store.read()))
         elif months:
-            is_stale = F.coalesce("date", F.lit("")).isin([month or "" for month in months])
+            is_stale = in_months(months)
             fresh = self._sums(self.store.read(store_partitions(months)).where(is_stale))
             table.replace(table.read().where(~is_stale).unionByName(fresh).hint("rebalance"))
         return table.read()

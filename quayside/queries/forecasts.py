@@ -172,6 +172,11 @@ def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.coverage(backtest.samples(_windows(spark, data_dir), SETTINGS))
 
 
+def forecast_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months that no model saw coming: shocks, one-off deals or loading errors that deserve a look."""
+    return backtest.surprises(backtest.samples(_windows(spark, data_dir), SETTINGS))
+
+
 def forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-month forecasts with 80% and 95% bands, each series from its own best model."""
     return outlook.forecast_rows(outlook.outlooks(_trimmed(spark, data_dir), SETTINGS))

@@ -22,16 +22,15 @@ from quayside.sources.unzip import DETAIL
 
 def archive_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail CSV of every usable archive as one typed table, whatever its header layout."""
-    records = materialize(archives.unpack(read_table(spark, data_dir, "trade_archives"), [DETAIL]))
-    archives.set_aside(archives.verdicts(records), work_folder(spark, "quarantine"))
-    lines = archives.detail_rows(records).hint("rebalance", "feed", "archive_year")
-    return saved(lines, "archive-lines", "feed", "archive_year")
+    chunks = materialize(archives.unpack(read_table(spark, data_dir, "trade_archives"), [DETAIL]))
+    archives.set_aside(archives.verdicts(chunks), work_folder(spark, "quarantine"))
+    return saved(archives.detail_rows(chunks), "archive-lines", "feed", "archive_year")
 
 
 def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every archive; those that cannot be loaded are copied to a quarantine."""
-    records = archives.unpack(read_table(spark, data_dir, "trade_archives"), kinds=())
-    verdicts = materialize(archives.verdicts(records))
+    chunks = archives.unpack(read_table(spark, data_dir, "trade_archives"), kinds=())
+    verdicts = materialize(archives.verdicts(chunks))
     archives.set_aside(verdicts, work_folder(spark, "quarantine"))
     return verdicts.drop("headers", "zip_bytes")
 
@@ -52,7 +51,7 @@ def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archives as ZIP files, run the extract job on them and return the staged batches."""
     warehouse, landing = empty_warehouse(spark), work_folder(spark, "landing")
     archives.land_archives(read_table(spark, data_dir, "trade_archives"), landing)
-    extract.extract(extract.zipped_feeds(landing), warehouse)
+    extract.extract(extract.zipped_feeds(landing), warehouse, reconcile_skipped=True)
     return warehouse.staging.read()
 
 

@@ -8,7 +8,13 @@ from quayside.operators import reconcile
 from quayside.operators.ingest import split_exports
 from quayside.plans import extract
 from quayside.queries import sql
-from quayside.queries.ingest import COUNTRY_LOOKUP_SQL, EXPORT_RESIDUAL_SPLIT_SQL, country_lookup
+from quayside.queries.ingest import (
+    COUNTRY_LOOKUP_SQL,
+    EXPORT_RESIDUAL_SPLIT_SQL,
+    INGEST_FEEDS_SQL,
+    country_lookup,
+    ingest_feeds,
+)
 from quayside.schemas import DOMESTIC_EXPORTS, IMPORTS, NATIONAL_FEEDS, TOTAL_EXPORTS
 from quayside.session import work_folder
 from quayside.sources.tables import read_lines, read_table
@@ -93,6 +99,20 @@ def additivity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.additivity(lines, split_exports(lines))
 
 
+LATE_LINE_OVERWRITES_SQL = f"""
+    SELECT date, trade_type, count(*) FILTER (age = 2) AS overwritten_keys, {sql.VALUE} AS staged_value,
+           (sum(value_cad) FILTER (age = 1))::BIGINT AS kept_value,
+           (sum(value_cad) FILTER (age > 1))::BIGINT AS lost_value
+    FROM (SELECT *, row_number() OVER (PARTITION BY {sql.FACT_KEY} ORDER BY archive_year DESC) AS age
+          FROM ({INGEST_FEEDS_SQL}))
+    GROUP BY date, trade_type HAVING overwritten_keys > 0"""
+
+
+def late_line_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a late line of the next release would overwrite an earlier sum, and the loss."""
+    return reconcile.late_line_overwrites(ingest_feeds(spark, data_dir))
+
+
 COMPLETENESS_AUDIT_SQL = f"""
     SELECT trade_type, date,
            CASE WHEN hs_code IS NULL THEN 'dropped_code'

@@ -75,7 +75,7 @@ def _as_archives(files: DataFrame) -> DataFrame:
 
 
 def unpack(archives: DataFrame, kinds: Collection[str] = (DETAIL, CONTROL, COUNTRY)) -> DataFrame:
-    """The typed records of all archives, told apart by `kind`; verdicts are always included.
+    """All archives as chunks of raw lines and one verdict each, told apart by `kind`.
 
     Catalyst cannot prune inside Python, so `kinds` says which lines are wanted. Materialize the
     result before taking more than one view of it.
@@ -100,15 +100,7 @@ def unpack(archives: DataFrame, kinds: Collection[str] = (DETAIL, CONTROL, COUNT
         F.regexp_extract("file_name", ARCHIVE_NAME, 2).try_cast("int").alias("archive_year"),
         "zip_bytes",
     )
-    records = named.mapInArrow(read, schema).select("*", F.posexplode_outer("lines").alias("index", "raw"))
-    return records.select(
-        *IDENTITY,
-        "kind",
-        (F.col("lines_before") + F.col("index") + 1).alias("row_no"),
-        *map(_typed_field, CSV_FIELDS),
-        "raw.line",
-        "verdict",
-    )
+    return named.mapInArrow(read, schema)
 
 
 def _read_chunks(batches: Iterator[pa.RecordBatch], kinds: Collection[str]) -> Iterator[dict]:
@@ -127,20 +119,31 @@ def _as_batch(chunks: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(chunks, schema).set_column(schema.get_field_index("lines"), "lines", nested)
 
 
-def _typed_field(name: str) -> Column:
-    text = F.col("raw")[name]
-    return F.when(text != "", text).try_cast(FIELD_TYPES.get(name, "string")).alias(name)
+def records(chunks: DataFrame) -> DataFrame:
+    """One typed row for each line of `unpack`'s chunks, and one for each verdict."""
+
+    def typed(name: str) -> Column:
+        text = F.col("raw")[name]
+        return F.when(text != "", text).try_cast(FIELD_TYPES.get(name, "string")).alias(name)
+
+    raw = chunks.select("*", F.posexplode_outer("lines").alias("index", "raw"))
+    row_no = (F.col("lines_before") + F.col("index") + 1).alias("row_no")
+    return raw.select(*IDENTITY, "kind", row_no, *map(typed, CSV_FIELDS), "raw.line", "verdict")
 
 
-def detail_rows(records: DataFrame) -> DataFrame:
-    """The detail lines of accepted archives, bad codes and repeats included."""
-    lines = records.where(F.col("kind") == DETAIL)
-    return lines.select("archive_id", "row_no", "feed", "archive_year", *CSV_FIELDS)
+def detail_rows(chunks: DataFrame) -> DataFrame:
+    """The detail lines of accepted archives, bad codes and repeats included.
+
+    Chunks are regrouped first, which gathers the small archives of a feed and year for writing and
+    deals a large one out over many tasks.
+    """
+    details = chunks.where(F.col("kind") == DETAIL).hint("rebalance", "feed", "archive_year", "lines_before")
+    return records(details).select("archive_id", "row_no", "feed", "archive_year", *CSV_FIELDS)
 
 
-def verdicts(records: DataFrame) -> DataFrame:
+def verdicts(chunks: DataFrame) -> DataFrame:
     """One row per archive, saying whether it can be loaded and what it holds."""
-    return records.where(F.col("kind") == VERDICT).select(*IDENTITY, "verdict.*")
+    return chunks.where(F.col("kind") == VERDICT).select(*IDENTITY, "verdict.*")
 
 
 def set_aside(archive_verdicts: DataFrame, folder: str) -> None:
@@ -151,9 +154,9 @@ def set_aside(archive_verdicts: DataFrame, folder: str) -> None:
     write_files(rejected.select(name.alias("name"), F.col("zip_bytes").alias("content")), folder)
 
 
-def header_layouts(records: DataFrame) -> DataFrame:
+def header_layouts(chunks: DataFrame) -> DataFrame:
     """Each header spelling met in a feed, the column it binds to, and the years it was seen in."""
-    headers = verdicts(records).select("feed", "archive_year", F.inline("headers"))
+    headers = verdicts(chunks).select("feed", "archive_year", F.inline("headers"))
     return headers.groupBy("feed", "header", "bound_to").agg(
         F.count("*").alias("archives"),
         F.min("archive_year").alias("first_year"),

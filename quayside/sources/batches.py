@@ -19,7 +19,7 @@ from quayside.sources.tables import empty_table
 
 def batch_files(spark: SparkSession, folder: str) -> list[str]:
     """The Parquet files in a folder; none if it is missing."""
-    return [entry.path for entry in Files(spark).entries(folder) if entry.name.endswith(".parquet")]
+    return sorted(entry.path for entry in Files(spark).entries(folder) if entry.name.endswith(".parquet"))
 
 
 def read_batches(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -1,45 +1,50 @@
 """Published files: one ordered JSON or CSV file per dataset, as a dashboard fetches them.
 
 Executors sort and render the rows into part files. The parts are then joined byte for byte, and the
-result replaces the earlier file in one step.
+result replaces the earlier file in one step. This suits reports, whose size is set by the numbers of
+months, partners, chapters and provinces. Whatever grows with the data is written as Parquet instead.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.session import work_folder
 from quayside.sources.files import Entry, Files
 
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _render(rows: DataFrame, file_format: str, **options: object) -> list[Entry]:
-    """The non-empty part files of the rows, in the rows' order."""
-    folder = work_folder(rows.sparkSession, "parts")
-    rows.write.options(compression="none", maxRecordsPerFile=0, **options).format(file_format).save(folder)
-    parts = (part for part in Files(rows.sparkSession).entries(folder) if part.size)
-    return sorted(parts, key=lambda part: int(part.name.split("-")[1]))
-
-
 def write_json(rows: DataFrame, path: str, single_record: bool = False) -> None:
     """Write rows as a compact UTF-8 array of objects with nulls kept, or one row as a bare object."""
-    parts = _render(rows, "json", lineSep=",", ignoreNullFields=False)
-    if parts:
-        parts[-1] = parts[-1]._replace(size=parts[-1].size - len(","))
-    Files(rows.sparkSession).compose(path, parts if single_record else ["[", *parts, "]"], replace=True)
+    files = Files(rows.sparkSession)
+    with _rendered(rows, files, "json", lineSep=",", ignoreNullFields=False) as parts:
+        if parts:
+            parts[-1] = parts[-1]._replace(size=parts[-1].size - len(","))
+        files.compose(path, parts if single_record else ["[", *parts, "]"], replace=True)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows as CSV. The header is always there, so an empty report replaces an earlier one."""
-    header = io.StringIO()
+    files, header = Files(rows.sparkSession), io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(rows.columns)
-    parts = _render(rows, "csv", lineSep="\n", **CSV_DIALECT)
-    Files(rows.sparkSession).compose(path, [header.getvalue(), *parts], replace=True)
+    with _rendered(rows, files, "csv", lineSep="\n", **CSV_DIALECT) as parts:
+        files.compose(path, [header.getvalue(), *parts], replace=True)
+
+
+@contextmanager
+def _rendered(rows: DataFrame, files: Files, file_format: str, **options: object) -> Iterator[list[Entry]]:
+    """The rows as non-empty part files, in the rows' order."""
+    with files.scratch_folder() as folder:
+        writer = rows.write.format(file_format).options(compression="none", maxRecordsPerFile=0, **options)
+        writer.save(f"{folder}/parts")
+        parts = (part for part in files.entries(f"{folder}/parts") if part.size)
+        yield sorted(parts, key=lambda part: int(part.name.split("-")[1]))
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.session import work_folder
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -23,6 +26,7 @@ class Files:
     """The few Hadoop file system calls that the jobs need, on paths given as text."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._gateway = spark.sparkContext._gateway
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path_class = self._java("fs.Path")
@@ -42,14 +46,24 @@ class Files:
         fs, located = self._locate(path)
         return fs.exists(located)
 
-    def entries(self, path: str) -> list[Entry]:
-        """What Spark would see in a folder, by name. A file lists itself; a missing path, nothing."""
+    def entries(self, path: str) -> Iterator[Entry]:
+        """What Spark would see in a folder, in no order. A file lists itself; a missing path, nothing."""
         fs, located = self._locate(path)
-        if not fs.exists(located):
-            return []
-        found = ((status.getPath().toString(), status.getLen()) for status in fs.listStatus(located))
-        entries = (Entry(child.rpartition("/")[2], child, size) for child, size in found)
-        return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+        for status in fs.listStatus(located) if fs.exists(located) else ():
+            child = status.getPath().toString()
+            if not (name := child.rpartition("/")[2]).startswith(("_", ".")):
+                yield Entry(name, child, status.getLen())
+
+    @contextmanager
+    def scratch_folder(self) -> Iterator[str]:
+        """A new folder in the shared folder, which is removed again with all that was put into it."""
+        folder = work_folder(self._spark, "scratch")
+        fs, located = self._locate(folder)
+        fs.mkdirs(located)
+        try:
+            yield folder
+        finally:
+            fs.delete(located, True)
 
     def make_folder(self, path: str) -> None:
         fs, located = self._locate(path)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.schemas import TABLE_SCHEMAS
 from quayside.sources.tables import read_table
 
 # Short labels of the Harmonized System chapters, as published reports show them. Chapter 77 is unused.
@@ -143,7 +143,7 @@ class Names:
 
     @classmethod
     def default(cls, spark: SparkSession) -> Names:
-        return cls(
-            spark.createDataFrame(list(CHAPTER_LABELS.items()), TABLE_SCHEMAS["hs_names"]),
-            spark.createDataFrame(list(PROVINCE_LABELS.items()), TABLE_SCHEMAS["province_names"]),
-        )
+        def table(labels: dict[str, str]) -> DataFrame:
+            return spark.createDataFrame(pa.table({"code": list(labels), "name": list(labels.values())}))
+
+        return cls(table(CHAPTER_LABELS), table(PROVINCE_LABELS))

@@ -59,8 +59,8 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _holds_plain_parquet(spark: SparkSession, path: str) -> bool:
-    names = {entry.name for entry in Files(spark).entries(path)}
-    return bool(names) and "versions" not in names
+    files = Files(spark)
+    return any(files.entries(path)) and not files.exists(f"{path}/versions")
 
 
 @dataclass(frozen=True)
@@ -86,6 +86,6 @@ class Warehouse:
     def spark(self) -> SparkSession:
         return self.store.spark
 
-    def facts(self) -> DataFrame:
-        """The stored facts; none before the first load."""
-        return self.store.read().select(*FACT_COLUMNS)
+    def facts(self, years: Iterable[int] | None = None) -> DataFrame:
+        """The stored facts; none before the first load. Given years, no other year's files are listed."""
+        return self.store.read(None if years is None else set(map(str, years))).select(*FACT_COLUMNS)

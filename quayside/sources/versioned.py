@@ -115,8 +115,8 @@ class VersionedTable:
 
     def _head(self) -> Commit:
         files = Files(self.spark)
-        commits = files.entries(f"{self.path}/commits")
-        return Commit(**json.loads(files.read_text(commits[-1].path))) if commits else Commit()
+        latest = max(files.entries(f"{self.path}/commits"), default=None)
+        return Commit(**json.loads(files.read_text(latest.path))) if latest else Commit()
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         version = uuid.uuid4().hex

@@ -6,46 +6,32 @@ delivery's number, which is what makes a repeated micro-batch count once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quayside.operators.ingest import export_residuals, export_totals, rollup_lines
+from quayside.operators.ingest import chapter_lines, is_feed, with_text_keys
 from quayside.operators.labels import with_country_name
 from quayside.operators.reconcile import national_totals, open_gaps
 from quayside.plans import extract
+from quayside.schemas import TOTAL_EXPORTS
 from quayside.session import concurrently, materialize
 from quayside.sources.store import Warehouse
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.runner import catch_up
 
-KEY_SCHEMA = "archive_year int, date string, hs2 string, country_code string"
+KEY_SCHEMA = "archive_year int, ym int, chapter bigint, country_code string"
 ROLLUP_SCHEMA = f"{KEY_SCHEMA}, province string, line_count bigint, value_cad bigint"
 RESIDUAL_SCHEMA = f"{KEY_SCHEMA}, total_lines bigint, total_exports bigint, domestic_exports bigint, residual bigint"
-GAP_SCHEMA = (
-    "archive_year int, trade_type string, date string, detail_total bigint, ref_total bigint, gap_cad bigint"
-)
-
-
-def _adding(*measures: str) -> Callable[[DataFrame], DataFrame]:
-    def add_up(rows: DataFrame) -> DataFrame:
-        keys = [name for name in rows.columns if name not in measures]
-        return rows.groupBy(keys).agg(*(F.sum(name).alias(name) for name in measures))
-
-    return add_up
+GAP_SCHEMA = "archive_year int, trade_type string, date string, detail_total bigint, ref_total bigint, gap_cad bigint"
 
 
 def follow_imports(import_lines: DataFrame, countries: DataFrame, job_dir: str) -> DataFrame:
     """Keep import lines summed at the grain of a fact, and return the sums with partner names."""
-    sums = VersionedTable(import_lines.sparkSession, f"{job_dir}/sums", ROLLUP_SCHEMA, F.col("archive_year"))
-
-    def deliver(lines: DataFrame, delivery: int) -> None:
-        sums.fold(rollup_lines(lines).drop("feed"), _adding("line_count", "value_cad"), delivery)
-
-    catch_up(import_lines, job_dir, deliver)
-    return with_country_name(sums.read(), countries).select(
-        "archive_year", "date", "hs2", "country_code", "country_name", "province", "line_count", "value_cad"
+    measures = {"line_count": F.lit(1), "value_cad": F.col("value_cad")}
+    sums = _follow_sums(chapter_lines(import_lines), measures, ROLLUP_SCHEMA, job_dir)
+    return with_country_name(sums, countries).select(
+        "archive_year", "date", "hs2", "country_code", "country_name", "province", *measures
     )
 
 
@@ -54,14 +40,29 @@ def follow_residuals(export_lines: DataFrame, job_dir: str) -> DataFrame:
 
     A key whose domestic lines come first waits in the table until it has a total.
     """
-    table = VersionedTable(export_lines.sparkSession, f"{job_dir}/residuals", RESIDUAL_SCHEMA, F.col("archive_year"))
-    add_up = _adding("total_lines", "total_exports", "domestic_exports", "residual")
+    is_total, value = is_feed(TOTAL_EXPORTS), F.col("value_cad")
+    total, domestic = F.when(is_total, value).otherwise(0), F.when(is_total, 0).otherwise(value)
+    measures = {
+        "total_lines": is_total.cast("int"),
+        "total_exports": total,
+        "domestic_exports": domestic,
+        "residual": total - domestic,
+    }
+    sums = _follow_sums(chapter_lines(export_lines), measures, RESIDUAL_SCHEMA, job_dir)
+    return sums.where(F.col("total_lines") > 0).drop("total_lines")
+
+
+def _follow_sums(lines: DataFrame, measures: dict[str, Column], schema: str, job_dir: str) -> DataFrame:
+    """Add the measures of each delivery to a table that is keyed by the other columns of its schema."""
+    table = VersionedTable(lines.sparkSession, f"{job_dir}/sums", schema, F.col("archive_year"))
+    keys = [name for name in StructType.fromDDL(schema).names if name not in measures]
 
-    def deliver(lines: DataFrame, delivery: int) -> None:
-        table.fold(export_totals(lines), add_up, delivery)
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(keys).agg(*(F.sum(name).alias(name) for name in measures))
 
-    catch_up(export_lines, job_dir, deliver)
-    return export_residuals(table.read())
+    amounts = lines.select(*keys, *(measure.alias(name) for name, measure in measures.items()))
+    catch_up(amounts, job_dir, lambda rows, delivery: table.fold(rows, add_up, delivery))
+    return with_text_keys(table.read())
 
 
 def follow_gaps(lines: DataFrame, controls: DataFrame, job_dir: str) -> DataFrame:

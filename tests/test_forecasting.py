@@ -265,6 +265,27 @@ def test_bands_hold_held_out_values_as_often_as_they_claim(spark):
     assert pooled.agg(F.avg("coverage80"), F.avg("coverage95")).first() == pytest.approx((0.80, 0.95), abs=0.04)
 
 
+def test_planted_shocks_are_surprises_and_few_other_months_are(spark):
+    rng = np.random.default_rng(5)
+    shocked, periodic = simulate(rng, 90), [100 + index % 12 for index in range(60)]
+    shocked[[60, 85]] *= [2, 0.4]
+    trimmed = import_series(spark, {"A": shocked, "B": periodic, "C": [0] * 70, "D": [5]})
+    found = backtest.surprises(backtest.samples(series.training_windows(trimmed, SETTINGS), SETTINGS))
+    months = bag(found, "country_code", "month", "direction", "models")
+    assert {("A", month(60), "above", 2), ("A", month(85), "below", 4)} <= set(months)
+    assert len(months) <= 6 and {code for code, *_ in months} == {"A"}
+
+
+def test_surprises_lie_on_one_side_of_every_prediction(spark, data_dir, db):
+    predictions = grouped(rows_of(db, "FROM backtest_errors WHERE horizon = 1"), *series.SERIES_KEY, "target_month")
+    found = forecasts.forecast_surprises(spark, data_dir).collect()
+    assert 0 < len(found) < 0.2 * len(predictions)
+    for row in found:
+        own = predictions[row.country_code, row.series, row.month]
+        assert row.models == len(own) and all(row.lower95 <= sample["predicted"] <= row.upper95 for sample in own)
+        assert own[0]["actual"] > row.upper95 if row.direction == "above" else own[0]["actual"] < row.lower95
+
+
 def test_known_coefficients_are_recovered(spark):
     rng = np.random.default_rng(1)
     trimmed = import_series(spark, {f"P{n}": simulate(rng, 300, 0.5, 0.3, -0.6, 0.01) for n in range(20)})

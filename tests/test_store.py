@@ -49,13 +49,13 @@ def test_a_merge_replaces_null_keys_and_rewrites_only_touched_years(spark, wareh
     residual, other_year = fact(flow="Export", province=None, value=10), fact("2023-05")
     import_store(warehouse.store, facts(spark, residual, other_year))
     before = warehouse.facts()
-    untouched = warehouse.store.read(["2023"]).inputFiles()
+    untouched = warehouse.facts([2023]).inputFiles()
 
     for _ in range(2):
         assert merge_batches(warehouse.store, batches(spark, ("b", 1, *residual[:-1], 0))) == {"2024-01"}
         assert bag(warehouse.facts()) == bag([(*residual[:-1], 0), other_year])
 
-    assert warehouse.store.read(["2023"]).inputFiles() == untouched
+    assert warehouse.facts([2023]).inputFiles() == untouched
     assert bag(before) == bag([residual, other_year])
     assert [Path(folder).name for folder in warehouse.store.superseded_folders()] == ["part=2024"] * 2
 
