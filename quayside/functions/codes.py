@@ -6,8 +6,6 @@ prefix is taken. The integer forms let jobs group first and format only the grou
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +19,8 @@ SPECIAL_CHAPTERS = (98, 99)
 
 # The bucket for trade that has no province, which is mostly re-exports.
 NO_PROVINCE = "ZZ"
+# A text without its surrounding white space, unless that is "none" or "nan" in any case.
+NAMED_PROVINCE = r"(?isU)^\s*+(?!(?:none|nan)\s*+\z)(.*\S)"
 
 
 def hs_fits(code: Column, digits: int) -> Column:
@@ -48,15 +48,10 @@ def clean_province(province: Column) -> Column:
     return F.when(~province.isin("nan", "<NA>"), province)
 
 
-def _in_any_case(word: str) -> list[str]:
-    return ["".join(letters) for letters in product(*zip(word.lower(), word.upper()))]
-
-
 def province_bucket(province: Column | str) -> Column:
     """The code that reports group by: stripped, with every way of saying "none" mapped to `ZZ`."""
-    code = strip(province)
-    missing = ["", *_in_any_case("none"), *_in_any_case("nan")]
-    return F.when(~code.isin(missing), code).otherwise(NO_PROVINCE)
+    code = F.regexp_extract(province, NAMED_PROVINCE, 1)
+    return F.coalesce(F.nullif(code, F.lit("")), F.lit(NO_PROVINCE))
 
 
 def has_province(province: Column) -> Column:

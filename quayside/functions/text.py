@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# From the first to the last character that is not white space.
+STRIPPED = r"(?sU)\S(?:.*\S)?"
 
 
 def strip(text: Column | str) -> Column:
     """Text without surrounding white space of any kind; Spark's `trim` removes only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, STRIPPED, 0)
 
 
 def capitalize(text: Column | str) -> Column:

@@ -71,7 +71,7 @@ def countries(facts: DataFrame) -> DataFrame:
 
 def countries_monthly(facts: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Monthly trade with the largest partners of all time."""
-    return _top_series(rollup(facts, "partner"), "partner", top_n)
+    return _top_series(facts, "partner", top_n)
 
 
 def commodities(facts: DataFrame, hs_names: DataFrame) -> DataFrame:
@@ -159,9 +159,8 @@ def _pivot(facts: DataFrame, *keys: str) -> DataFrame:
     return flow_pivot(known, *keys)
 
 
-def _top_series(months: DataFrame, key: str, top_n: int) -> DataFrame:
-    members = top_n_members(months.where(F.col(key).isNotNull()), key, top_n)
-    return ranked(_pivot(members, "date", key), "total", [key], within=["date"])
+def _top_series(facts: DataFrame, key: str, top_n: int) -> DataFrame:
+    return ranked(_pivot(top_n_members(facts, key, top_n), "date", key), "total", [key], within=["date"])
 
 
 def _requiring(facts: DataFrame, dimension: str) -> DataFrame:

@@ -116,11 +116,12 @@ def withdrawn(facts: DataFrame, batches: DataFrame) -> DataFrame:
     """Stored rows that the latest restatement of their year and flow omits, and a merge would keep."""
     scope = ["restated_year", "restated_flow"]
     names = batches.select("batch_name").distinct().where(F.col("batch_name").rlike(RESTATEMENT))
+    year, flow = (F.regexp_extract("batch_name", RESTATEMENT, part) for part in (1, 2))
     restatements = names.select(
         "batch_name",
         run_day(),
-        F.regexp_extract("batch_name", RESTATEMENT, 1).try_cast("int").alias("restated_year"),
-        F.when(F.regexp_extract("batch_name", RESTATEMENT, 2) == "imp", IMPORT).otherwise(EXPORT).alias("restated_flow"),
+        year.try_cast("int").alias("restated_year"),
+        F.when(flow == "imp", IMPORT).otherwise(EXPORT).alias("restated_flow"),
     )
     # At most two rows per year, so it is safe to broadcast.
     latest_runs = F.broadcast(restatements.groupBy(scope).agg(F.max("run_day").alias("run_day")))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.functions.money import dollars
 from quayside.operators import reports
 from quayside.operators.common import in_months
 from quayside.schemas import FACT_COLUMNS
@@ -85,10 +86,8 @@ def measure_published(spark: SparkSession, site_dir: str, schemas: Mapping[str,
 
     def measure(name: str, file_format: str) -> DataFrame:
         rows = READERS[file_format](spark, dataset_path(site_dir, name, file_format), schemas[name])
-        sums = (
-            F.coalesce(F.sum(flow), F.lit(0)).alias(flow) for flow in reports.AMOUNTS if flow in rows.columns
-        )
         labels = F.lit(name).alias("dataset"), F.lit(file_format).alias("file_format")
+        sums = (dollars(flow).alias(flow) for flow in reports.AMOUNTS if flow in schemas[name].names)
         return rows.agg(*labels, F.count("*").alias("row_count"), *sums)
 
     files = (measure(name, file_format) for name in schemas for file_format in READERS)

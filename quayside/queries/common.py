@@ -10,8 +10,8 @@ from quayside.operators.conform import conform_facts
 from quayside.plans.merge import import_store
 from quayside.session import work_folder
 from quayside.settings import Settings
-from quayside.sources.store import Warehouse
-from quayside.sources.tables import read_table
+from quayside.sources.store import Warehouse, read_store
+from quayside.sources.tables import read_table, table_path
 
 # Queries that plan a load do so as of this date, so that their results do not move with the calendar.
 PLANNING = Settings(now=datetime(2026, 11, 15, tzinfo=timezone.utc))
@@ -21,6 +21,11 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trade_facts")
 
 
+def store_if_any(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """`trade_facts` in whichever schema it has, for the jobs that must also cope without a store."""
+    return read_store(spark, table_path(data_dir, "trade_facts"))
+
+
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_facts(read_table(spark, data_dir, "staged_facts"))
 
@@ -38,9 +43,10 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def stocked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose store is a writable copy of `trade_facts`."""
+    """A new warehouse whose store is a writable copy of `trade_facts`, if that exists."""
     warehouse = empty_warehouse(spark)
-    import_store(warehouse.store, facts(spark, data_dir))
+    if (store := store_if_any(spark, data_dir)) is not None:
+        import_store(warehouse.store, store)
     return warehouse
 
 

@@ -10,13 +10,12 @@ from quayside.operators import ingest, labels
 from quayside.operators.reconcile import monthly_gaps, national_totals
 from quayside.plans import extract
 from quayside.queries import sql
-from quayside.queries.common import PLANNING, empty_warehouse, hs_names, saved
+from quayside.queries.common import PLANNING, empty_warehouse, hs_names, saved, store_if_any
 from quayside.queries.store import YEARS_TO_REFRESH_SQL
 from quayside.schemas import DOMESTIC_EXPORTS, NATIONAL_FEEDS, TOTAL_EXPORTS
 from quayside.session import materialize, work_folder
 from quayside.sources import archives
-from quayside.sources.store import read_store
-from quayside.sources.tables import read_lines, read_table, table_path
+from quayside.sources.tables import read_lines, read_table
 from quayside.sources.unzip import DETAIL
 
 
@@ -135,7 +134,7 @@ INGEST_DUE_YEARS_SQL = f"""
 def ingest_due_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage only the years that the store needs, and describe each staged batch."""
     warehouse = empty_warehouse(spark)
-    years = extract.due_years(read_store(spark, table_path(data_dir, "trade_facts")), PLANNING)
+    years = extract.due_years(store_if_any(spark, data_dir), PLANNING)
     extract.extract(extract.unpacked_feeds(data_dir), warehouse, years)
     batches = warehouse.staging.read().groupBy("archive_year", "trade_type")
     return batches.agg(

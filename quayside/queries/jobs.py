@@ -14,7 +14,7 @@ from quayside.plans.drill import recovery_drill
 from quayside.plans.extract import unpacked_feeds, zipped_feeds
 from quayside.plans.merge import merge_batches
 from quayside.queries import sql
-from quayside.queries.common import PLANNING, empty_warehouse, staged, stocked_warehouse
+from quayside.queries.common import PLANNING, empty_warehouse, staged, stocked_warehouse, store_if_any
 from quayside.queries.ingest import INGEST_FEEDS_SQL
 from quayside.queries.reports import top_series_sql
 from quayside.queries.store import YEARS_MISSING_PROVINCE_SQL, YEARS_TO_REFRESH_SQL
@@ -22,8 +22,8 @@ from quayside.session import work_folder
 from quayside.settings import Settings, utc_stamp
 from quayside.sources.archives import land_archives
 from quayside.sources.names import Names
-from quayside.sources.store import Warehouse, read_store
-from quayside.sources.tables import read_table, table_path
+from quayside.sources.store import Warehouse
+from quayside.sources.tables import read_table
 
 MONTHLY_SCHEMA = "date string, imports bigint, exports bigint, balance bigint"
 COUNTRIES_MONTHLY_SCHEMA = "date string, partner string, imports bigint, exports bigint, total bigint"
@@ -41,10 +41,6 @@ def reloaded_store_sql(years: str) -> str:
 UPDATED_STORE = reloaded_store_sql(f"SELECT trade_year FROM ({YEARS_TO_REFRESH_SQL})")
 
 
-def _stored_facts(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    return read_store(spark, table_path(data_dir, "trade_facts"))
-
-
 def _published_months(warehouse: Warehouse) -> DataFrame:
     """The published monthly report, with the number of stored rows behind each month."""
     report = publish.read_dataset(warehouse.spark, warehouse.site_dir, "monthly", MONTHLY_SCHEMA)
@@ -54,7 +50,7 @@ def _published_months(warehouse: Warehouse) -> DataFrame:
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten datasets as JSON and CSV, and measure the twenty files."""
     site = work_folder(spark, "site")
-    schemas = publish.publish_reports(_stored_facts(spark, data_dir), Names.read(spark, data_dir), site, Settings())
+    schemas = publish.publish_reports(store_if_any(spark, data_dir), Names.read(spark, data_dir), site, Settings())
     return publish.measure_published(spark, site, schemas)
 
 
@@ -86,13 +82,13 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the focus partner's forecast document, and return its points."""
-    path = forecast.publish_forecast(_stored_facts(spark, data_dir), work_folder(spark, "site"), Settings())
+    path = forecast.publish_forecast(store_if_any(spark, data_dir), work_folder(spark, "site"), Settings())
     return document_points(forecast.read_documents(spark, path))
 
 
 def publish_all_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a forecast document for every partner, and return the documents."""
-    path = forecast.publish_all_forecasts(_stored_facts(spark, data_dir), work_folder(spark, "site"), Settings())
+    path = forecast.publish_all_forecasts(store_if_any(spark, data_dir), work_folder(spark, "site"), Settings())
     return document_sizes(forecast.read_documents(spark, path))
 
 
@@ -127,7 +123,8 @@ def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FULL_REPROCESS_SQL = f"""
-    WITH earlier AS (SELECT date[:4]::INT AS trade_year, trade_type, {sql.VALUE} AS amount FROM trade_facts GROUP BY ALL),
+    WITH earlier AS (
+        SELECT date[:4]::INT AS trade_year, trade_type, {sql.VALUE} AS amount FROM trade_facts GROUP BY ALL),
     later AS (
         SELECT date[:4]::INT AS trade_year, trade_type, count(archive_year) FILTER (was_stored) AS replaced_rows,
                count(*) FILTER (NOT was_stored) AS added_rows, count(*) FILTER (archive_year IS NULL) AS kept_rows,

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators import coverage, revisions
 from quayside.plans.merge import merge_batches
 from quayside.queries import sql
-from quayside.queries.common import PLANNING, empty_warehouse, facts, staged, stocked_warehouse
+from quayside.queries.common import PLANNING, empty_warehouse, facts, staged, stocked_warehouse, store_if_any
 from quayside.schemas import FACT_SCHEMA
 from quayside.sources.batches import read_batches
-from quayside.sources.store import read_store
 from quayside.sources.tables import empty_table, table_path
 
 
 def _store_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = read_store(spark, table_path(data_dir, "trade_facts"))
+    store = store_if_any(spark, data_dir)
     return empty_table(spark, FACT_SCHEMA) if store is None else store
 
 

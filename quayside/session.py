@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 12
 
+_setting_lock = threading.Lock()
+
 
 def get_session(app_name: str = "quayside") -> SparkSession:
     """The session of the command line. Master, memory and parallelism come from spark-submit."""
@@ -26,6 +30,18 @@ def get_session(app_name: str = "quayside") -> SparkSession:
     )
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Change a setting of the session for a moment. Callers take turns, so each restores the original."""
+    with _setting_lock:
+        original = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, original)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.
 

@@ -18,7 +18,7 @@ from quayside.schemas import TOTAL_EXPORTS
 from quayside.session import concurrently, materialize
 from quayside.sources.store import Warehouse
 from quayside.sources.versioned import VersionedTable
-from quayside.streaming.runner import catch_up
+from quayside.streaming.runner import catch_up, catch_up_totals
 
 KEY_SCHEMA = "archive_year int, ym int, chapter bigint, country_code string"
 ROLLUP_SCHEMA = f"{KEY_SCHEMA}, province string, line_count bigint, value_cad bigint"
@@ -75,7 +75,7 @@ def follow_gaps(lines: DataFrame, controls: DataFrame, job_dir: str) -> DataFram
     def deliver(totals: DataFrame, _: int) -> None:
         alerts.replace(open_gaps(totals))
 
-    catch_up(national_totals(lines, controls), job_dir, deliver, output_mode="complete")
+    catch_up_totals(national_totals(lines, controls), job_dir, deliver)
     return alerts.read()
 
 

@@ -5,11 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.schemas import TABLE_SCHEMAS, Feed
+from quayside.session import session_setting
 from quayside.sources.files import Files
 from quayside.sources.tables import stack_feeds
 
+STATE_PARTITIONS = 4
+
+# Takes a micro-batch and its number.
+Deliver = Callable[[DataFrame, int], object]
+
 
 def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The Parquet files that land anywhere under `inbox/name`, with that table's declared schema."""
@@ -22,13 +29,26 @@ def stream_lines(spark: SparkSession, inbox: str, feeds: Sequence[Feed]) -> Data
     return stack_feeds({feed: stream_table(spark, inbox, feed.table) for feed in feeds})
 
 
-def catch_up(
-    stream: DataFrame, job_dir: str, deliver: Callable[[DataFrame, int], None], output_mode: str = "append"
-) -> None:
+def catch_up(stream: DataFrame, job_dir: str, deliver: Deliver) -> None:
     """Process everything that landed since the job's saved progress, then stop.
 
     After a failure Spark repeats the last micro-batch under the same number, so `deliver` must be
     idempotent. A job's tables and its progress belong together: never reset only one of them.
     """
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{job_dir}/progress")
-    writer.foreachBatch(deliver).trigger(availableNow=True).start().awaitTermination()
+    _writer(stream, job_dir, deliver).start().awaitTermination()
+
+
+def catch_up_totals(totals: DataFrame, job_dir: str, deliver: Deliver) -> None:
+    """`catch_up` for a small streaming aggregate, all of which is handed to `deliver` each time.
+
+    Spark keeps a state store for every shuffle partition that a stream is first started with. A
+    cluster's thousands would cost far more than the few rows in them, so it is started with fewer.
+    """
+    with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+        query = _writer(totals, job_dir, deliver).outputMode("complete").start()
+    query.awaitTermination()
+
+
+def _writer(stream: DataFrame, job_dir: str, deliver: Deliver) -> DataStreamWriter:
+    writer = stream.writeStream.option("checkpointLocation", f"{job_dir}/progress")
+    return writer.foreachBatch(deliver).trigger(availableNow=True)

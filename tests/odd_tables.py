@@ -17,7 +17,8 @@ CODES = [None, "BR", "BR", "br", "NA", "XU", "XU", "Él", "", *(f"Q{letter}" for
 PROVINCES = [None, None, "", " ", "None", "nOnE", "NaN", "nan", "<NA>", "ZZ", "GA", "GA", " GA", "GA\t", "ga", "TC"]
 CHAPTERS = [1, 9, 27, 77, 84, 85, 98, 99]
 VALUES = [0, 0, 1, 1, 5, 5, 5, 10, -5, -10, 100, 6_000_000_000]
-TYPED_VALUES = [None, "", "n/a", "NaN", "7", " 12 ", "+3", "12.7", "-3.9", ".5", "5.", "1.5e3", "25E-1", "1,200", "1e19"]
+TYPED_NUMBERS = ["7", " 12 ", "+3", "12.7", "-3.9", ".5", "5.", "1.5e3", "25E-1", "1e19"]
+TYPED_VALUES = [None, "", "n/a", "NaN", "1,200", *TYPED_NUMBERS]
 BATCH_NAMES = [
     "2026-09-12_simple.parquet",
     "2026-09-13_2025_exp_1.parquet",
@@ -168,7 +169,7 @@ def _country_file(year: int) -> list[str]:
 
 def _archives(rng: random.Random) -> list[tuple]:
     def detail(digits: int, year: int) -> str:
-        rows = [[ym, hs, code, province, value] for _, ym, hs, code, province, _, value in _lines(rng, digits, [year], 60)]
+        rows = [[*fields, value] for _, *fields, _, value in _lines(rng, digits, [year], 60)]
         rows += [[None, 1, "BR", "GA", 5], [year * 100 + 1, "x", "BR", "GA", "1.5"], [year * 100 + 1, 1]]
         header = rng.choice([f"YearMonth,HS{digits},Country,Province,Value", '\ufeffMois,hs,Pays,État,"Valeur, $"'])
         texts = (",".join("" if field is None else f'"{field}"' for field in row) for row in rows)

@@ -309,9 +309,15 @@ def test_a_prediction_depends_neither_on_later_points_nor_on_other_partners(spar
 
 
 def test_only_a_clearly_low_last_point_is_trimmed(spark):
-    cases = {"A": [100] * 5 + [49], "B": [100] * 5 + [50], "C": [100] * 4 + [1], "D": [101] * 5 + [50], "E": [0] * 5 + [-1]}
+    cases = {
+        "below half": [100] * 5 + [49],
+        "exactly half": [100] * 5 + [50],
+        "too short": [100] * 4 + [1],
+        "below half of an odd median": [101] * 5 + [50],
+        "median not positive": [0] * 5 + [-1],
+    }
     trimmed = {row.country_code for row in import_series(spark, cases).where("is_trimmed").collect()}
-    assert trimmed == {"A", "D"}
+    assert trimmed == {"below half", "below half of an odd median"}
 
 
 def test_a_start_needs_seven_folds(spark):

@@ -100,7 +100,8 @@ def test_a_store_may_bring_its_own_commodities(spark):
     store = facts(spark, fact(code="A", value=2), fact(code="B"))
 
     def report(commodity):
-        return reports.commodities(reports.reportable(store.withColumn("commodity", commodity)), Names.default(spark).hs)
+        labelled = reports.reportable(store.withColumn("commodity", commodity))
+        return reports.commodities(labelled, Names.default(spark).hs)
 
     assert not report(F.lit("Total")).collect()
     own = F.when(F.col("country_code") == "A", "Tea").otherwise("Total")
@@ -110,7 +111,8 @@ def test_a_store_may_bring_its_own_commodities(spark):
 def test_many_parts_and_awkward_text_survive_both_formats(spark, tmp_path):
     texts = ["a,b", 'say "hi"', "two\nlines", "carriage\rreturn", " padded\t", "back\\slash", "#hash", "é←", None]
     text = F.get(F.lit(texts), (F.col("id") % len(texts)).cast("int"))
-    rows = spark.range(0, 300, numPartitions=12).where("id NOT BETWEEN 100 AND 149 AND id < 275").withColumn("text", text)
+    with_empty_parts = spark.range(0, 300, numPartitions=12).where("id NOT BETWEEN 100 AND 149 AND id < 275")
+    rows = with_empty_parts.withColumn("text", text)
     write_json(rows, dataset_path(str(tmp_path), "awkward", "json"))
     write_csv(rows, dataset_path(str(tmp_path), "awkward", "csv"))
     assert published(tmp_path, "awkward") == [row.asDict() for row in rows.collect()]
