@@ -26,7 +26,7 @@ PROBE, MAX_STEP, MIN_GAIN, MAX_ITERATIONS = 2e-4, 0.5, 1e-6, 100
 def grid_start(w: np.ndarray, sizes: np.ndarray, ar_order: int) -> np.ndarray:
     """The best grid point for each prefix of one series. One pass over it scores every prefix."""
     grid = np.array(list(product(MA_GRID, SEASONAL_GRID, *[AR_GRID] * ar_order)))
-    squares, log_det = _running_sums(w[:, None], _coefficients(grid))
+    squares, log_det = _running_sums(w[: sizes.max(), None], _coefficients(grid))
     return grid[_deviance(squares[sizes - 1], log_det[sizes - 1], sizes[:, None]).argmin(axis=1)]
 
 

@@ -6,6 +6,9 @@ values runs in Python, on whole Arrow batches.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,7 +25,8 @@ BAND_WIDTHS = {80: 1.281552, 95: 1.959964}
 
 ESTIMATES = ("ar", "ma", "seasonal_ma", "sigma2", "loglik")
 # `drift` is the expected sum of the coming differences; `variance` is that sum's, for unit noise.
-PATH_FIELDS = "drift: array<double>, variance: array<double>"
+PATHS = ("drift", "variance")
+PATH_FIELDS = ", ".join(f"{name}: array<double>" for name in PATHS)
 FIT_TYPE = f"struct<train_points: int, {', '.join(f'{name}: double' for name in ESTIMATES)}, {PATH_FIELDS}>"
 
 # Differences below this are what floating point leaves of an exactly repeating pattern.
@@ -56,7 +60,7 @@ def apply_coefficients(horizon: int) -> Column:
         sizes = differences.value_lengths().to_numpy()
         with np.errstate(all="ignore"):
             paths = likelihood.predict(_as_columns(differences), sizes, _as_columns(coefficients), horizon)
-        return pa.StructArray.from_arrays([_as_lists(path) for path in paths], ["drift", "variance"])
+        return pa.StructArray.from_arrays([_as_lists(path) for path in paths], PATHS)
 
     paths = predict_paths(_differences(), F.array("ar", "ma", "seasonal_ma").cast("array<double>"))
     return paths.withField("train_points", F.size("actuals")).withField("sigma2", F.col("sigma2"))
@@ -102,29 +106,35 @@ def _as_lists(rows: np.ndarray) -> pa.ListArray:
 
 
 def _fit_batch(differences: pa.Array, orders: pa.Array, lengths: pa.Array, horizon: int) -> pa.Array:
+    """Flatten the fits of all rows, do them in passes of like order and size, and nest them again."""
     w = _as_columns(differences)
     w[np.abs(w) < NOISE_FLOOR] = 0
-    row_of_fit = lengths.value_parent_indices().to_numpy()
-    order_of_fit = orders.fill_null(0).to_numpy()[row_of_fit]
+    rows = lengths.value_parent_indices().to_numpy()
+    ar_orders = orders.fill_null(0).to_numpy()[rows]
     sizes = lengths.flatten().to_numpy() - LOST_POINTS
 
     estimates = np.zeros((len(ESTIMATES), len(sizes)))
     paths = np.zeros((2, len(sizes), horizon))
-    for order in np.unique(order_of_fit):
-        fits = np.flatnonzero(order_of_fit == order)
-        rows, firsts = np.unique(row_of_fit[fits], return_index=True)
-        prefixes = np.split(sizes[fits], firsts[1:])
-        starts = np.concatenate(
-            [likelihood.grid_start(w[: own.max(), row], own, order) for row, own in zip(rows, prefixes)]
-        )
-        for alike in np.array_split(np.argsort(sizes[fits]), -(-len(fits) // FITS_PER_PASS)):
-            chosen = fits[alike]
-            data = w[:, row_of_fit[chosen]], sizes[chosen]
-            coefficients = likelihood.maximise(*data, starts[alike])
-            estimates[:, chosen] = [*coefficients, *likelihood.noise_and_loglik(*data, coefficients)]
-            paths[:, chosen] = likelihood.predict(*data, coefficients, horizon)
-
-    columns = [lengths.flatten(), *(pa.array(e, mask=~np.isfinite(e)) for e in estimates), *map(_as_lists, paths)]
-    results = pa.StructArray.from_arrays(columns, ["train_points", *ESTIMATES, "drift", "variance"])
-    offsets = np.concatenate([[0], lengths.value_lengths().to_numpy().cumsum()]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, results)
+    for fits, starts in _passes(w, rows, ar_orders, sizes):
+        data = w[:, rows[fits]], sizes[fits]
+        coefficients = likelihood.maximise(*data, starts)
+        estimates[:, fits] = [*coefficients, *likelihood.noise_and_loglik(*data, coefficients)]
+        paths[:, fits] = likelihood.predict(*data, coefficients, horizon)
+
+    finite_estimates = (pa.array(values, mask=~np.isfinite(values)) for values in estimates)
+    results = pa.StructArray.from_arrays(
+        [lengths.flatten(), *finite_estimates, *map(_as_lists, paths)], ["train_points", *ESTIMATES, *PATHS]
+    )
+    return pa.ListArray.from_arrays([0, *lengths.value_lengths().to_numpy().cumsum()], results)
+
+
+def _passes(
+    w: np.ndarray, rows: np.ndarray, ar_orders: np.ndarray, sizes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the indices of fits that can be searched together, and the points to start them from."""
+    for ar_order in np.unique(ar_orders):
+        fits = np.flatnonzero(ar_orders == ar_order)
+        by_row = np.split(fits, np.flatnonzero(np.diff(rows[fits])) + 1)
+        starts = np.concatenate([likelihood.grid_start(w[:, rows[own[0]]], sizes[own], ar_order) for own in by_row])
+        for alike in np.array_split(np.argsort(sizes[fits]), math.ceil(len(fits) / FITS_PER_PASS)):
+            yield fits[alike], starts[alike]

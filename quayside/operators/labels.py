@@ -22,7 +22,7 @@ def country_lookup(country_lines: DataFrame) -> DataFrame:
 
     If the lines carry an `archive_id`, a later volume outranks an earlier one.
     """
-    order = [name for name in ("archive_id", "line_no") if name in country_lines.columns]
+    order = [name for name in ("archive_id", "line_no", "line") if name in country_lines.columns]
     name = strip(F.split(F.regexp_extract("line", COUNTRY_LINE, 1), FIELD_GAP, 2)[0])
     return (
         country_lines.where(F.col("line").rlike(COUNTRY_LINE))

@@ -14,6 +14,7 @@ from quayside.queries.common import PLANNING, empty_warehouse, hs_names, saved,
 from quayside.queries.store import YEARS_TO_REFRESH_SQL
 from quayside.schemas import DOMESTIC_EXPORTS, NATIONAL_FEEDS, TOTAL_EXPORTS
 from quayside.session import materialize, work_folder
+from quayside.settings import Settings
 from quayside.sources import archives
 from quayside.sources.tables import read_lines, read_table
 from quayside.sources.unzip import DETAIL
@@ -131,10 +132,10 @@ INGEST_DUE_YEARS_SQL = f"""
     GROUP BY ALL"""
 
 
-def ingest_due_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_due_years(spark: SparkSession, data_dir: str, settings: Settings = PLANNING) -> DataFrame:
     """Stage only the years that the store needs, and describe each staged batch."""
     warehouse = empty_warehouse(spark)
-    years = extract.due_years(store_if_any(spark, data_dir), PLANNING)
+    years = extract.due_years(store_if_any(spark, data_dir), settings)
     extract.extract(extract.unpacked_feeds(data_dir), warehouse, years)
     batches = warehouse.staging.read().groupBy("archive_year", "trade_type")
     return batches.agg(

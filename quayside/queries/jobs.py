@@ -80,9 +80,10 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.read_dataset(spark, warehouse.site_dir, name, COUNTRIES_MONTHLY_SCHEMA)
 
 
-def publish_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the focus partner's forecast document, and return its points."""
-    path = forecast.publish_forecast(store_if_any(spark, data_dir), work_folder(spark, "site"), Settings())
+def publish_forecast(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Publish the forecast document of the partner in the settings, and return its points."""
+    store, site = store_if_any(spark, data_dir), work_folder(spark, "site")
+    path = forecast.publish_forecast(store, site, settings or Settings())
     return document_points(forecast.read_documents(spark, path))
 
 
@@ -97,28 +98,28 @@ MONTHLY_UPDATE_SQL = f"""
     FROM {UPDATED_STORE} GROUP BY date"""
 
 
-def monthly_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_update(spark: SparkSession, data_dir: str, settings: Settings = PLANNING) -> DataFrame:
     """Run the monthly update on a copy of the store, and return the published monthly report."""
     warehouse = stocked_warehouse(spark, data_dir)
-    update.monthly_update(unpacked_feeds(data_dir), warehouse, Names.read(spark, data_dir), PLANNING)
+    update.monthly_update(unpacked_feeds(data_dir), warehouse, Names.read(spark, data_dir), settings)
     return _published_months(warehouse)
 
 
 MONTHLY_UPDATE_RESTART_SQL = f"SELECT {sql.FACT_COLUMNS} FROM {UPDATED_STORE}"
 
 
-def monthly_update_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_update_restart(spark: SparkSession, data_dir: str, settings: Settings = PLANNING) -> DataFrame:
     """Stop the update while it stages and again while it writes; return the store after the retries."""
     warehouse = stocked_warehouse(spark, data_dir)
-    recovery_drill(unpacked_feeds(data_dir), warehouse, PLANNING)
+    recovery_drill(unpacked_feeds(data_dir), warehouse, settings)
     return warehouse.facts()
 
 
-def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_load(spark: SparkSession, data_dir: str, settings: Settings = PLANNING) -> DataFrame:
     """Run the monthly update without a store, from ZIP files, and return the published monthly report."""
     warehouse, landing = empty_warehouse(spark), work_folder(spark, "landing")
     land_archives(read_table(spark, data_dir, "trade_archives"), landing)
-    update.monthly_update(zipped_feeds(landing), warehouse, Names.read(spark, data_dir), PLANNING)
+    update.monthly_update(zipped_feeds(landing), warehouse, Names.read(spark, data_dir), settings)
     return _published_months(warehouse)
 
 
@@ -135,12 +136,12 @@ FULL_REPROCESS_SQL = f"""
     FROM later LEFT JOIN earlier USING (trade_year, trade_type)"""
 
 
-def full_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_reprocess(spark: SparkSession, data_dir: str, settings: Settings = PLANNING) -> DataFrame:
     """Reload every year over a copy of the store, and show what that changed."""
     warehouse = stocked_warehouse(spark, data_dir)
     before = warehouse.facts()
-    update.refresh_store(unpacked_feeds(data_dir), warehouse, replace(PLANNING, reprocess_all=True))
-    return revisions.store_changes(before, warehouse.store.read(), utc_stamp(PLANNING.now))
+    update.refresh_store(unpacked_feeds(data_dir), warehouse, replace(settings, reprocess_all=True))
+    return revisions.store_changes(before, warehouse.store.read(), utc_stamp(settings.now))
 
 
 UNSPLIT_YEARS = f"SELECT trade_year FROM ({YEARS_MISSING_PROVINCE_SQL})"
@@ -155,9 +156,9 @@ BACKFILL_EXPORT_PROVINCES_SQL = f"""
     WHERE trade_year IN ({UNSPLIT_YEARS})"""
 
 
-def backfill_export_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_export_provinces(spark: SparkSession, data_dir: str, settings: Settings = PLANNING) -> DataFrame:
     """Repair the years whose exports have no province, and show their exports before and after."""
     warehouse = stocked_warehouse(spark, data_dir)
     before = warehouse.facts()
-    years = update.backfill_provinces(unpacked_feeds(data_dir), warehouse, PLANNING)
+    years = update.backfill_provinces(unpacked_feeds(data_dir), warehouse, settings)
     return revisions.export_shifts(before, warehouse.facts(), years)

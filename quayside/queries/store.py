@@ -9,6 +9,7 @@ from quayside.plans.merge import merge_batches
 from quayside.queries import sql
 from quayside.queries.common import PLANNING, empty_warehouse, facts, staged, stocked_warehouse, store_if_any
 from quayside.schemas import FACT_SCHEMA
+from quayside.settings import Settings
 from quayside.sources.batches import read_batches
 from quayside.sources.tables import empty_table, table_path
 
@@ -56,9 +57,9 @@ STORE_MONTH_COVERAGE_SQL = """
     GROUP BY date"""
 
 
-def store_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_month_coverage(spark: SparkSession, data_dir: str, settings: Settings = PLANNING) -> DataFrame:
     """Which months the store holds, per flow, and which are missing."""
-    return coverage.month_coverage(_store_or_nothing(spark, data_dir), PLANNING.first_year, PLANNING.now.year)
+    return coverage.month_coverage(_store_or_nothing(spark, data_dir), settings.first_year, settings.now.year)
 
 
 YEARS_MISSING_PROVINCE_SQL = f"""
@@ -86,9 +87,9 @@ YEARS_TO_REFRESH_SQL = f"""
     SELECT * FROM status WHERE is_current OR needs_province OR missing_months > 0"""
 
 
-def years_to_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def years_to_refresh(spark: SparkSession, data_dir: str, settings: Settings = PLANNING) -> DataFrame:
     """The plan of an incremental run: which archive years must be loaded again, and why."""
-    return coverage.years_to_refresh(_store_or_nothing(spark, data_dir), PLANNING.first_year, PLANNING.now.year)
+    return coverage.years_to_refresh(_store_or_nothing(spark, data_dir), settings.first_year, settings.now.year)
 
 
 REVISION_IMPACT_SQL = f"""

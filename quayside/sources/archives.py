@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from quayside.schemas import FEEDS
 from quayside.sources.files import write_files
+from quayside.sources.tables import LANDING_OPTIONS
 from quayside.sources.unzip import (
     ACCEPTED,
     BLOCK_BYTES,
@@ -30,7 +31,7 @@ from quayside.sources.unzip import (
     read_archive,
 )
 
-# `Imp_2025.zip`. Landed volumes of one name are told apart by a leading id: `17_Imp_2025.zip`.
+# `Imp_2025.zip` is volume 0 of its feed and year. Further volumes land with a leading id: `17_Imp_2025.zip`.
 ARCHIVE_NAME = r"^(\w+)_(\d{4})\.zip$"
 VOLUME_ID = r"^(-?\d+)_"
 
@@ -61,14 +62,14 @@ def read_archives(spark: SparkSession, folder: str, years: Collection[int] | Non
 def stream_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP files under a folder, as they land."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    return _as_archives(reader.options(pathGlobFilter="*.zip", recursiveFileLookup=True).load(folder))
+    return _as_archives(reader.options(pathGlobFilter="*.zip", **LANDING_OPTIONS).load(folder))
 
 
 def _as_archives(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     volume = F.regexp_extract(name, VOLUME_ID, 1).try_cast("bigint")
     return files.select(
-        F.coalesce(volume, F.xxhash64("path")).alias("archive_id"),
+        F.coalesce(volume, F.lit(0)).alias("archive_id"),
         F.regexp_replace(name, VOLUME_ID, "").alias("file_name"),
         F.col("content").alias("zip_bytes"),
     )
@@ -120,25 +121,26 @@ def _as_batch(chunks: list[dict], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def records(chunks: DataFrame) -> DataFrame:
-    """One typed row for each line of `unpack`'s chunks, and one for each verdict."""
+    """One typed row for each line of `unpack`'s chunks, and one for each verdict.
+
+    Chunks are regrouped first. That deals a large archive out over many tasks, and gathers the small
+    ones of a feed and year.
+    """
 
     def typed(name: str) -> Column:
         text = F.col("raw")[name]
         return F.when(text != "", text).try_cast(FIELD_TYPES.get(name, "string")).alias(name)
 
-    raw = chunks.select("*", F.posexplode_outer("lines").alias("index", "raw"))
+    regrouped = chunks.hint("rebalance", "feed", "archive_year", "lines_before")
+    raw = regrouped.select("*", F.posexplode_outer("lines").alias("index", "raw"))
     row_no = (F.col("lines_before") + F.col("index") + 1).alias("row_no")
     return raw.select(*IDENTITY, "kind", row_no, *map(typed, CSV_FIELDS), "raw.line", "verdict")
 
 
 def detail_rows(chunks: DataFrame) -> DataFrame:
-    """The detail lines of accepted archives, bad codes and repeats included.
-
-    Chunks are regrouped first, which gathers the small archives of a feed and year for writing and
-    deals a large one out over many tasks.
-    """
-    details = chunks.where(F.col("kind") == DETAIL).hint("rebalance", "feed", "archive_year", "lines_before")
-    return records(details).select("archive_id", "row_no", "feed", "archive_year", *CSV_FIELDS)
+    """The detail lines of accepted archives, bad codes and repeats included."""
+    details = records(chunks.where(F.col("kind") == DETAIL))
+    return details.select("archive_id", "row_no", "feed", "archive_year", *CSV_FIELDS)
 
 
 def verdicts(chunks: DataFrame) -> DataFrame:

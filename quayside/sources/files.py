@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
+from py4j.java_gateway import get_java_class
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,13 +31,16 @@ class Files:
         self._gateway = spark.sparkContext._gateway
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path_class = self._java("fs.Path")
+        self._checksummed = get_java_class(self._java("fs.ChecksumFileSystem"))
 
     def _java(self, name: str):
         return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
 
     def _locate(self, path: str):
         located = self._path_class(path)
-        return located.getFileSystem(self._conf), located
+        fs = located.getFileSystem(self._conf)
+        # On a local disk Hadoop would leave a hidden checksum file beside each published file.
+        return fs.getRawFileSystem() if self._checksummed.isInstance(fs) else fs, located
 
     def uri(self, path: str) -> str:
         fs, located = self._locate(path)

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from quayside.schemas import FEEDS, TABLE_SCHEMAS, Feed
 
+# By default a file stream silently skips files that are a week older than the newest it has seen.
+LANDING_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quayside.schemas import TABLE_SCHEMAS, Feed
 from quayside.session import session_setting
 from quayside.sources.files import Files
-from quayside.sources.tables import stack_feeds
+from quayside.sources.tables import LANDING_OPTIONS, stack_feeds
 
 STATE_PARTITIONS = 4
 
@@ -22,7 +22,7 @@ def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The Parquet files that land anywhere under `inbox/name`, with that table's declared schema."""
     folder = f"{inbox}/{name}"
     Files(spark).make_folder(folder)
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**LANDING_OPTIONS).parquet(folder)
 
 
 def stream_lines(spark: SparkSession, inbox: str, feeds: Sequence[Feed]) -> DataFrame:

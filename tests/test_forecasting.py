@@ -308,6 +308,16 @@ def test_a_prediction_depends_neither_on_later_points_nor_on_other_partners(spar
     assert alone and alone == early_predictions({"A": revised} | {f"P{n}": simulate(rng, 90) for n in range(20)})
 
 
+def test_a_fit_that_breaks_down_degrades_only_its_own_series(spark):
+    values = simulate(np.random.default_rng(6), 60)
+    trimmed = import_series(spark, {"A": values, "B": values})
+    # A made-up hole that no sum can produce: it passes the check for positive values and turns into NaN.
+    holed = F.transform("actuals", lambda actual, index: F.when((index != 20) | (F.col("country_code") == "A"), actual))
+    sound, broken = outlook.outlooks(trimmed.withColumn("actuals", holed), SETTINGS).orderBy("country_code").collect()
+    assert len(sound.forecast) == 6
+    assert (broken.forecast, broken.meta.confidence, broken.meta.model, len(broken.history)) == ([], "low", "n/a", 36)
+
+
 def test_only_a_clearly_low_last_point_is_trimmed(spark):
     cases = {
         "below half": [100] * 5 + [49],
