@@ -7,12 +7,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.text import strip
-
-# Sign, whole digits, fraction digits and exponent of a decimal number.
-DECIMAL_NUMBER = r"^([+-]?)(\d*+)(?:\.(\d*+))?(?:[eE]([+-]?\d++))?\z"
-PLAIN_INTEGER = r"^\d++\z"
-MAX_DIGITS = 19
+# A decimal number without an exponent: its signed whole part.
+PLAIN_NUMBER = r"^\s*+([+-]?\d++)(?:\.\d*+)?\s*+\z"
+# A decimal number with one: its sign, whole digits, fraction digits and exponent.
+SCIENTIFIC_NUMBER = r"^\s*+([+-]?)(\d*+)(?:\.(\d*+))?[eE]([+-]?\d++)\s*+\z"
+# No number of this many digits fits 64 bits.
+TOO_MANY_DIGITS = 20
 LARGEST_AMOUNT = math.nextafter(2.0**63, 0)
 
 
@@ -22,15 +22,15 @@ def parse_dollars(value: Column) -> Column:
     The decimal point is moved in the text, because a double loses the last digits of large amounts
     and a decimal cast would turn `0.999...` into 1.
     """
-    written = value.cast("string")
-    text = strip(written)
-    sign, whole, fraction, exponent = (F.regexp_extract(text, DECIMAL_NUMBER, part) for part in range(1, 5))
-    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
-    width = F.length(digits) - F.length(fraction) + shift
-    truncated = F.when(width.between(1, MAX_DIGITS), F.concat(sign, F.rpad(digits, width.cast("int"), "0")))
-    whole_dollars = F.when(written.rlike(PLAIN_INTEGER), written).otherwise(truncated)
-    return F.coalesce(whole_dollars.try_cast("bigint"), F.lit(0))
+    text = value.cast("string")
+    plain = F.nullif(F.regexp_extract(text, PLAIN_NUMBER, 1), F.lit(""))
+
+    sign, whole, fraction, exponent = (F.regexp_extract(text, SCIENTIFIC_NUMBER, part) for part in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    width = exponent.try_cast("int").cast("bigint") + F.length(digits) - F.length(fraction)
+    whole_digits = F.rpad(digits, F.least(F.greatest(width, F.lit(0)), F.lit(TOO_MANY_DIGITS)).cast("int"), "0")
+    scientific = F.when(exponent != "", F.concat(sign, whole_digits))
+    return F.coalesce(F.coalesce(plain, scientific).try_cast("bigint"), F.lit(0))
 
 
 def dollars(value: Column | str = "value_cad", where: Column | None = None) -> Column:

@@ -226,12 +226,13 @@ def reexport_share(facts: DataFrame) -> DataFrame:
 
     The share is null throughout a year that was never split, where it would wrongly read 100%.
     """
-    exports = facts.where(is_flow(EXPORT)).withColumn("trade_year", year_of("date"))
-    is_domestic = province_bucket("province") != NO_PROVINCE
-    keys = ("trade_year", "country_code", "hs2")
-    cells = exports.groupBy(*keys).agg(
+    exports = facts.where(is_flow(EXPORT)).withColumns(
+        {"trade_year": year_of("date"), "is_domestic": province_bucket("province") != NO_PROVINCE}
+    )
+    is_domestic, year = F.col("is_domestic"), F.col("trade_year")
+    cells = exports.groupBy(year, "country_code", "hs2").agg(
         dollars(where=is_domestic).alias("domestic"), dollars(where=~is_domestic).alias("reexports")
     )
-    split_years = exports.where(is_domestic).agg(F.collect_set("trade_year")).scalar()
+    split_years = exports.agg(F.collect_set(F.when(is_domestic, year))).scalar()
     ratio = share(F.col("reexports"), F.col("domestic") + F.col("reexports"))
-    return cells.withColumn("reexport_share", F.when(F.array_contains(split_years, F.col("trade_year")), ratio))
+    return cells.withColumn("reexport_share", F.when(F.array_contains(split_years, year), ratio))

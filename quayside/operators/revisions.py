@@ -16,6 +16,7 @@ from quayside.functions.months import year_of
 from quayside.operators.common import flow_sums, is_flow, join_null_safe
 from quayside.operators.upsert import MERGE_KEY, as_stored, with_merge_key
 from quayside.schemas import BATCH_COLUMNS, BATCH_ORDER, EXPORT, FACT_COLUMNS, FACT_KEY, IMPORT
+from quayside.session import materialize
 
 # A batch with `_2025_imp_` in its name restates all of that year's imports.
 RESTATEMENT = r"_(\d{4})_(imp|exp)_"
@@ -115,7 +116,8 @@ def vintages(facts: DataFrame, batches: DataFrame) -> DataFrame:
 def withdrawn(facts: DataFrame, batches: DataFrame) -> DataFrame:
     """Stored rows that the latest restatement of their year and flow omits, and a merge would keep."""
     scope = ["restated_year", "restated_flow"]
-    names = batches.select("batch_name").distinct().where(F.col("batch_name").rlike(RESTATEMENT))
+    # Stored, or Catalyst would push the patterns below the `distinct` and match them on every row.
+    names = materialize(batches.select("batch_name").distinct()).where(F.col("batch_name").rlike(RESTATEMENT))
     year, flow = (F.regexp_extract("batch_name", RESTATEMENT, part) for part in (1, 2))
     restatements = names.select(
         "batch_name",
