@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from quayside.plans import extract, forecast, merge, publish, update
+from quayside.plans.feeds import FeedSource, unpacked_feeds, zipped_feeds
 from quayside.session import get_session
 from quayside.settings import ForecastSettings, Settings
 from quayside.sources.archives import stream_archives
@@ -135,8 +136,8 @@ def _settings(args: argparse.Namespace) -> Settings:
     return Settings(**given(Settings), forecast=ForecastSettings(**given(ForecastSettings)))
 
 
-def _source(args: argparse.Namespace) -> extract.FeedSource:
-    return extract.zipped_feeds(args.archives) if args.archives else extract.unpacked_feeds(args.feeds)
+def _source(args: argparse.Namespace) -> FeedSource:
+    return zipped_feeds(args.archives) if args.archives else unpacked_feeds(args.feeds)
 
 
 def _store(args: argparse.Namespace, warehouse: Warehouse) -> DataFrame | None:

@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from quayside.plans.extract import FeedSource
+from quayside.plans.feeds import FeedSource
 from quayside.plans.update import refresh_store
 from quayside.settings import Settings
 from quayside.sources.store import Warehouse

@@ -3,54 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quayside.functions.codes import CHAPTER_DIGITS
 from quayside.operators.coverage import years_to_refresh
-from quayside.operators.ingest import by_feed, code_prefix, has_usable_code, line_flow, lines_to_facts
+from quayside.operators.ingest import lines_to_facts
 from quayside.operators.labels import country_lookup
 from quayside.operators.reconcile import monthly_gaps, national_totals, overall_gaps
+from quayside.plans.feeds import Feeds, FeedSource
 from quayside.schemas import NATIONAL_FEEDS
 from quayside.session import concurrently, materialize
 from quayside.settings import Settings
-from quayside.sources import archives
 from quayside.sources.exports import write_csv
 from quayside.sources.store import Warehouse, staged_batches
-from quayside.sources.tables import read_lines, read_table
-from quayside.sources.unzip import ACCEPTED, CONTROL, COUNTRY, DETAIL, VERDICT
 
 log = logging.getLogger(__name__)
 
-DIGEST_SCHEMA = (
-    "kind string, feed string, archive_year int, archive_id bigint, line_no bigint, line string, "
-    "ym int, hs_raw bigint, country_code string, province string, status string, zip_bytes binary, "
-    "value_cad bigint"
-)
-
-
-@dataclass(frozen=True)
-class Feeds:
-    """What a source holds. `releases` has an (archive_year, feed) row for each feed that was delivered."""
-
-    lines: DataFrame
-    controls: DataFrame
-    country_lines: DataFrame
-    releases: DataFrame
-
-    def of_years(self, years: Collection[int] | None) -> Feeds:
-        if years is None:
-            return self
-        wanted = F.col("archive_year").isin(list(years))
-        return Feeds(*(frame.where(wanted) for frame in vars(self).values()))
-
-
-# Opens the given archive years, or all for None.
-FeedSource = Callable[[Warehouse, Collection[int] | None], Feeds]
-
 
 @dataclass(frozen=True)
 class Extraction:
@@ -60,77 +30,6 @@ class Extraction:
     skipped_years: list[int]
 
 
-def unpacked_feeds(data_dir: str) -> FeedSource:
-    """The feeds as Parquet tables in a folder."""
-
-    def open_tables(warehouse: Warehouse, years: Collection[int] | None) -> Feeds:
-        lines = read_lines(warehouse.spark, data_dir)
-        controls = read_table(warehouse.spark, data_dir, "control_lines")
-        country_lines = read_table(warehouse.spark, data_dir, "country_lines")
-        return Feeds(lines, controls, country_lines, lines.select("archive_year", "feed")).of_years(years)
-
-    return open_tables
-
-
-def zipped_feeds(folder: str) -> FeedSource:
-    """The feeds as ZIP files in a folder. Opening them sets the unusable ones aside."""
-
-    def open_archives(warehouse: Warehouse, years: Collection[int] | None) -> Feeds:
-        digest = materialize(digest_archives(archives.read_archives(warehouse.spark, folder, years)))
-        quarantine(digest, warehouse)
-        return feeds_in_digest(digest)
-
-    return open_archives
-
-
-def digest_archives(zipped: DataFrame) -> DataFrame:
-    """All that ingest needs of some archives, from one pass over them and with lines summed per chapter.
-
-    Digests add up: `merge_digests` of two equals the digest of both sets of archives.
-    """
-    kind = F.col("kind")
-    is_line = kind.isin(DETAIL, CONTROL)
-    is_wanted = ~is_line | (F.col("ym").isNotNull() & ((kind == CONTROL) | has_usable_code()))
-    chapter_start = code_prefix(CHAPTER_DIGITS) * by_feed(lambda feed: 10 ** (feed.digits - CHAPTER_DIGITS))
-    records = archives.records(archives.unpack(zipped)).where(is_wanted)
-    return merge_digests(
-        records.select(
-            "kind",
-            "feed",
-            "archive_year",
-            F.when(~is_line, F.col("archive_id")).alias("archive_id"),
-            F.when(~is_line, F.col("row_no")).alias("line_no"),
-            "line",
-            "ym",
-            chapter_start.alias("hs_raw"),
-            "country_code",
-            "province",
-            "verdict.status",
-            "verdict.zip_bytes",
-            "value_cad",
-        )
-    )
-
-
-def merge_digests(rows: DataFrame) -> DataFrame:
-    keys = [name for name in rows.columns if name != "value_cad"]
-    return rows.groupBy(keys).agg(F.sum("value_cad").alias("value_cad"))
-
-
-def feeds_in_digest(digest: DataFrame) -> Feeds:
-    kind = F.col("kind")
-    return Feeds(
-        lines=digest.where(kind == DETAIL),
-        controls=digest.where(kind == CONTROL).select("*", line_flow()),
-        country_lines=digest.where(kind == COUNTRY),
-        releases=digest.where((kind == VERDICT) & (F.col("status") == ACCEPTED)).select("archive_year", "feed"),
-    )
-
-
-def quarantine(verdicts: DataFrame, warehouse: Warehouse) -> None:
-    archives.set_aside(verdicts, f"{warehouse.audit_dir}/quarantine")
-
-
 def due_years(store: DataFrame | None, settings: Settings) -> list[int]:
     """The archive years that a run has to load, in ascending order; all of them without a store."""
     if store is None or settings.reprocess_all:

@@ -13,6 +13,7 @@ from quayside.forecasting.series import partner_series, trim_partial_month
 from quayside.operators.conform import conform_facts
 from quayside.session import materialize
 from quayside.settings import Settings
+from quayside.sources.exports import write_text
 from quayside.sources.files import write_files
 from quayside.sources.tables import empty_table
 
@@ -24,9 +25,9 @@ def publish_forecast(store: DataFrame | None, site_dir: str, settings: Settings)
     if store is None:
         log.warning("There is no store, so no forecast is published")
         return None
-    document = _documents(store, settings, settings.partner).withColumn("name", F.lit("forecast.json"))
-    write_files(document, f"{site_dir}/json")
-    return f"{site_dir}/json/forecast.json"
+    path = f"{site_dir}/json/forecast.json"
+    write_text(_documents(store, settings, settings.partner).select("document"), path)
+    return path
 
 
 def publish_all_forecasts(store: DataFrame | None, site_dir: str, settings: Settings) -> str | None:
@@ -36,7 +37,7 @@ def publish_all_forecasts(store: DataFrame | None, site_dir: str, settings: Sett
         return None
     folder = f"{site_dir}/forecasts"
     name = F.concat(F.lit("forecast_"), F.url_encode("country_code"), F.lit(".json"))
-    write_files(_documents(store, settings).withColumn("name", name), folder)
+    write_files(_documents(store, settings).select(name.alias("name"), F.col("document").alias("content")), folder)
     return folder
 
 
@@ -49,5 +50,4 @@ def read_documents(spark: SparkSession, path: str | None) -> DataFrame:
 
 def _documents(store: DataFrame, settings: Settings, partner: str | None = None) -> DataFrame:
     trimmed = materialize(trim_partial_month(partner_series(conform_facts(store), partner)))
-    texts = documents(outlooks(trimmed, settings.forecast), settings.now, settings.forecast)
-    return texts.withColumnRenamed("document", "content")
+    return documents(outlooks(trimmed, settings.forecast), settings.now, settings.forecast)

@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from quayside.operators.coverage import years_missing_province
-from quayside.plans.extract import Extraction, FeedSource, due_years, extract
+from quayside.plans.extract import Extraction, due_years, extract
+from quayside.plans.feeds import FeedSource
 from quayside.plans.forecast import publish_forecast
 from quayside.plans.merge import merge_staged
 from quayside.plans.publish import publish_reports

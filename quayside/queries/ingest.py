@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quayside.functions.money import dollars
 from quayside.operators import ingest, labels
 from quayside.operators.reconcile import monthly_gaps, national_totals
-from quayside.plans import extract
+from quayside.plans.extract import due_years, extract
+from quayside.plans.feeds import digest_archives, feeds_in_digest, unpacked_feeds, zipped_feeds
 from quayside.queries import sql
 from quayside.queries.common import PLANNING, empty_warehouse, hs_names, saved, store_if_any
 from quayside.queries.store import YEARS_TO_REFRESH_SQL
@@ -23,7 +24,7 @@ from quayside.sources.unzip import DETAIL
 def archive_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail CSV of every usable archive as one typed table, whatever its header layout."""
     chunks = materialize(archives.unpack(read_table(spark, data_dir, "trade_archives"), [DETAIL]))
-    archives.set_aside(archives.verdicts(chunks), work_folder(spark, "quarantine"))
+    archives.set_aside(archives.verdicts(chunks), empty_warehouse(spark).quarantine)
     return saved(archives.detail_rows(chunks), "archive-lines", "feed", "archive_year")
 
 
@@ -31,7 +32,7 @@ def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every archive; those that cannot be loaded are copied to a quarantine."""
     chunks = archives.unpack(read_table(spark, data_dir, "trade_archives"), kinds=())
     verdicts = materialize(archives.verdicts(chunks))
-    archives.set_aside(verdicts, work_folder(spark, "quarantine"))
+    archives.set_aside(verdicts, empty_warehouse(spark).quarantine)
     return verdicts.drop("headers", "zip_bytes")
 
 
@@ -42,8 +43,8 @@ def archive_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives' detail against the control files packed with them, month by month."""
-    digest = materialize(extract.digest_archives(read_table(spark, data_dir, "trade_archives")))
-    feeds = extract.feeds_in_digest(digest)
+    digest = materialize(digest_archives(read_table(spark, data_dir, "trade_archives")))
+    feeds = feeds_in_digest(digest)
     return monthly_gaps(national_totals(feeds.lines, feeds.controls))
 
 
@@ -51,7 +52,7 @@ def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archives as ZIP files, run the extract job on them and return the staged batches."""
     warehouse, landing = empty_warehouse(spark), work_folder(spark, "landing")
     archives.land_archives(read_table(spark, data_dir, "trade_archives"), landing)
-    extract.extract(extract.zipped_feeds(landing), warehouse, reconcile_skipped=True)
+    extract(zipped_feeds(landing), warehouse, reconcile_skipped=True)
     return warehouse.staging.read()
 
 
@@ -120,7 +121,7 @@ INGEST_FEEDS_SQL = f"""
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extract job on the unpacked feeds and return the staged batches."""
     warehouse = empty_warehouse(spark)
-    extract.extract(extract.unpacked_feeds(data_dir), warehouse)
+    extract(unpacked_feeds(data_dir), warehouse)
     return warehouse.staging.read()
 
 
@@ -135,8 +136,8 @@ INGEST_DUE_YEARS_SQL = f"""
 def ingest_due_years(spark: SparkSession, data_dir: str, settings: Settings = PLANNING) -> DataFrame:
     """Stage only the years that the store needs, and describe each staged batch."""
     warehouse = empty_warehouse(spark)
-    years = extract.due_years(store_if_any(spark, data_dir), settings)
-    extract.extract(extract.unpacked_feeds(data_dir), warehouse, years)
+    years = due_years(store_if_any(spark, data_dir), settings)
+    extract(unpacked_feeds(data_dir), warehouse, years)
     batches = warehouse.staging.read().groupBy("archive_year", "trade_type")
     return batches.agg(
         F.count("*").alias("staged_rows"),

@@ -11,7 +11,7 @@ from quayside.operators import reports, revisions
 from quayside.operators.coverage import months_present
 from quayside.plans import forecast, publish, update
 from quayside.plans.drill import recovery_drill
-from quayside.plans.extract import unpacked_feeds, zipped_feeds
+from quayside.plans.feeds import unpacked_feeds, zipped_feeds
 from quayside.plans.merge import merge_batches
 from quayside.queries import sql
 from quayside.queries.common import PLANNING, empty_warehouse, staged, stocked_warehouse, store_if_any

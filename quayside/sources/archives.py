@@ -30,6 +30,7 @@ from quayside.sources.unzip import (
     VERDICT,
     read_archive,
 )
+from quayside.sources.versioned import VersionedTable
 
 # `Imp_2025.zip` is volume 0 of its feed and year. Further volumes land with a leading id: `17_Imp_2025.zip`.
 ARCHIVE_NAME = r"^(\w+)_(\d{4})\.zip$"
@@ -148,12 +149,10 @@ def verdicts(chunks: DataFrame) -> DataFrame:
     return chunks.where(F.col("kind") == VERDICT).select(*IDENTITY, "verdict.*")
 
 
-def set_aside(archive_verdicts: DataFrame, folder: str) -> None:
-    """Copy each archive that cannot be loaded to `folder/<reason>/`. The original stays where it is."""
-    identity = (F.col(name).cast("string") for name in IDENTITY)
-    name = F.concat("status", F.lit("/"), F.concat_ws("_", *identity), F.lit(".zip"))
+def set_aside(archive_verdicts: DataFrame, quarantine: VersionedTable) -> None:
+    """Copy each archive that cannot be loaded to the quarantine, once. The original stays where it is."""
     rejected = archive_verdicts.where(F.col("status") != ACCEPTED)
-    write_files(rejected.select(name.alias("name"), F.col("zip_bytes").alias("content")), folder)
+    quarantine.fold(rejected.select(*IDENTITY, "status", "zip_bytes"), DataFrame.distinct)
 
 
 def header_layouts(chunks: DataFrame) -> DataFrame:

@@ -24,9 +24,8 @@ def write_json(rows: DataFrame, path: str, single_record: bool = False) -> None:
     """Write rows as a compact UTF-8 array of objects with nulls kept, or one row as a bare object."""
     files = Files(rows.sparkSession)
     with _rendered(rows, files, "json", lineSep=",", ignoreNullFields=False) as parts:
-        if parts:
-            parts[-1] = parts[-1]._replace(size=parts[-1].size - len(","))
-        files.compose(path, parts if single_record else ["[", *parts, "]"], replace=True)
+        objects = _without_last_separator(parts)
+        files.compose(path, objects if single_record else ["[", *objects, "]"], replace=True)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -37,6 +36,17 @@ def write_csv(rows: DataFrame, path: str) -> None:
         files.compose(path, [header.getvalue(), *parts], replace=True)
 
 
+def write_text(text: DataFrame, path: str) -> None:
+    """Write the one text of a single-column frame, exactly as it is."""
+    files = Files(text.sparkSession)
+    with _rendered(text, files, "text", lineSep="\n") as parts:
+        files.compose(path, _without_last_separator(parts), replace=True)
+
+
+def _without_last_separator(parts: list[Entry]) -> list[Entry]:
+    return parts[:-1] + [part._replace(size=part.size - 1) for part in parts[-1:]]
+
+
 @contextmanager
 def _rendered(rows: DataFrame, files: Files, file_format: str, **options: object) -> Iterator[list[Entry]]:
     """The rows as non-empty part files, in the rows' order."""

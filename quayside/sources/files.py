@@ -127,8 +127,9 @@ class Files:
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's `content` to the file `folder/name`, in parallel on the executors.
 
-    A file is written under a hidden name and then renamed, so a task that is lost or repeated never
-    leaves half a file.
+    Spark has no writer for named files, so this uses Arrow's file systems, which find their
+    credentials in the executors' environment. A file is written under a hidden name and then
+    renamed, so a task that is lost or repeated never leaves half a file.
     """
     file_system = Files(files.sparkSession)
     file_system.make_folder(folder)
@@ -138,9 +139,7 @@ def write_files(files: DataFrame, folder: str) -> None:
         fs, root = arrow_fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                parent = f"{root}/{name}".rpartition("/")[0]
-                draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-                fs.create_dir(parent)
+                draft = f"{root}/.draft-{uuid.uuid4().hex}"
                 with fs.open_output_stream(draft, compression=None) as output:
                     output.write(content.as_buffer())
                 fs.move(draft, f"{root}/{name}")

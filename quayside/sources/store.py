@@ -46,6 +46,12 @@ def staging_area(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, f"archive_year int, {FACT_SCHEMA}", staged_batch())
 
 
+def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The archives that could not be loaded, each with the reason as its `status`."""
+    schema = "archive_id bigint, feed string, archive_year int, status string, zip_bytes binary"
+    return VersionedTable(spark, path, schema, F.col("archive_year"))
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
     """The facts at a path, or None if there is no store.
 
@@ -69,6 +75,7 @@ class Warehouse:
 
     store: VersionedTable
     staging: VersionedTable
+    quarantine: VersionedTable
     audit_dir: str
     site_dir: str
 
@@ -78,6 +85,7 @@ class Warehouse:
         return cls(
             store=fact_store(spark, f"{root}/store"),
             staging=staging_area(spark, f"{root}/staging"),
+            quarantine=quarantine_table(spark, f"{root}/quarantine"),
             audit_dir=f"{root}/audit",
             site_dir=f"{root}/site",
         )

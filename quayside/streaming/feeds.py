@@ -13,9 +13,11 @@ from pyspark.sql.types import StructType
 from quayside.operators.ingest import chapter_lines, is_feed, with_text_keys
 from quayside.operators.labels import with_country_name
 from quayside.operators.reconcile import national_totals, open_gaps
-from quayside.plans import extract
+from quayside.plans.extract import plan_extraction, stage
+from quayside.plans.feeds import DIGEST_SCHEMA, digest_archives, feeds_in_digest, merge_digests
 from quayside.schemas import TOTAL_EXPORTS
 from quayside.session import concurrently, materialize
+from quayside.sources.archives import set_aside
 from quayside.sources.store import Warehouse
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.runner import catch_up, catch_up_totals
@@ -85,18 +87,18 @@ def follow_archives(zipped: DataFrame, warehouse: Warehouse, job_dir: str) -> No
     Each archive is opened once. Its digest joins those of its year, and that year is staged again from
     the digests, because a new volume can change any of its sums, residuals and names.
     """
-    digests = VersionedTable(warehouse.spark, f"{job_dir}/digests", extract.DIGEST_SCHEMA, F.col("archive_year"))
+    digests = VersionedTable(warehouse.spark, f"{job_dir}/digests", DIGEST_SCHEMA, F.col("archive_year"))
 
     def deliver(archives: DataFrame, delivery: int) -> None:
-        digest = materialize(extract.digest_archives(archives))
+        digest = materialize(digest_archives(archives))
         without_bytes = digest.withColumn("zip_bytes", F.lit(None).cast("binary"))
         touched, _ = concurrently(
             warehouse.spark,
-            lambda: digests.fold(without_bytes, extract.merge_digests, delivery),
-            lambda: extract.quarantine(digest, warehouse),
+            lambda: digests.fold(without_bytes, merge_digests, delivery),
+            lambda: set_aside(digest, warehouse.quarantine),
         )
-        feeds = extract.feeds_in_digest(digests.read(touched))
-        years = extract.plan_extraction(feeds, None).staged_years
-        extract.stage(feeds.of_years(years), warehouse, years)
+        feeds = feeds_in_digest(digests.read(touched))
+        years = plan_extraction(feeds, None).staged_years
+        stage(feeds.of_years(years), warehouse, years)
 
     catch_up(zipped, job_dir, deliver)

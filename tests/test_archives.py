@@ -7,13 +7,13 @@ import io
 import re
 import zipfile
 from collections import defaultdict
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from quayside.plans import extract
+from quayside.plans.feeds import zipped_feeds
 from quayside.queries import ingest, jobs, quality, streams
 from quayside.schemas import FEEDS, IMPORTS, TABLE_SCHEMAS
 from quayside.sources import archives, unzip
@@ -176,12 +176,14 @@ def test_extract_sets_bad_archives_aside_and_reports_skipped_years(warehouse, tm
     for name, content in landed.items():
         (tmp_path / "landing" / name).write_bytes(content)
 
-    outcome = extract.extract(extract.zipped_feeds(str(tmp_path / "landing")), warehouse, [2024, 2025, 2026])
+    for _ in range(2):
+        outcome = extract.extract(zipped_feeds(str(tmp_path / "landing")), warehouse, [2024, 2025, 2026])
 
     assert outcome == extract.Extraction(staged_years=[2024], skipped_years=[2025, 2026])
     assert bag(warehouse.staging.read()) == bag([(2024, "2024-01", "Import", "09", "NA", "Other (NA)", "ON", 5)])
-    quarantine = Path(warehouse.audit_dir, "quarantine")
-    assert {str(path.relative_to(quarantine)): path.read_bytes() for path in quarantine.rglob("*.zip")} == {
-        "unreadable/7_Exp_2025.zip": landed["7_Exp_2025.zip"],
-        "unknown_feed/9_Notes_2025.zip": landed["9_Notes_2025.zip"],
-    }
+    assert bag(warehouse.quarantine.read()) == bag(
+        [
+            (7, "Exp", 2025, "unreadable", landed["7_Exp_2025.zip"]),
+            (9, "Notes", 2025, "unknown_feed", landed["9_Notes_2025.zip"]),
+        ]
+    )

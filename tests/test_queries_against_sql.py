@@ -34,7 +34,7 @@ def results(spark, request):
         return STATED_QUERIES[name][0](spark, folder).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
             for case in cases

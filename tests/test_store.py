@@ -16,12 +16,13 @@ from quayside.operators import coverage
 from quayside.operators.ingest import split_exports
 from quayside.plans import extract, update
 from quayside.plans.drill import HalfWrittenTable, Interrupted, recovery_drill
+from quayside.plans.feeds import unpacked_feeds
 from quayside.plans.merge import import_store, merge_batches
 from quayside.settings import Settings
 from quayside.sources.batches import batch_files, read_batches
 from quayside.sources.store import fact_store, read_store
 from quayside.sources.tables import read_table
-from tests.support import bag, batches, fact, facts, frame, lines, month
+from tests.support import bag, batches, fact, facts, frame, lines, month, write_table
 
 SETTINGS = Settings(now=datetime(2026, 11, 15))
 
@@ -145,7 +146,7 @@ def test_older_schemas_have_no_months_or_no_province_needs(spark):
 
 def test_extract_replaces_its_own_batches_and_no_others(spark, warehouse, odd_dir):
     warehouse.staging.replace(facts(spark, fact(code="OLD")).withColumn("archive_year", F.explode(F.lit([2024, 2025]))))
-    outcome = extract.extract(extract.unpacked_feeds(odd_dir), warehouse, [2019, 2025])
+    outcome = extract.extract(unpacked_feeds(odd_dir), warehouse, [2019, 2025])
 
     assert outcome == extract.Extraction(staged_years=[2025], skipped_years=[2019])
     assert bag(warehouse.staging.read().where("country_code = 'OLD'"), "archive_year") == bag([(2024,)])
@@ -155,9 +156,18 @@ def test_extract_replaces_its_own_batches_and_no_others(spark, warehouse, odd_di
     assert not warehouse.store.exists()
 
 
+def test_imports_and_total_exports_are_enough_to_load(warehouse, tmp_path):
+    write_table(tmp_path / "feeds", "import_lines", [(2024, 202401, 901110000, "BR", "ON", None, 5)])
+    write_table(tmp_path / "feeds", "export_lines", [(2024, 202401, 9011100, "BR", None, 7)])
+    update.refresh_store(unpacked_feeds(str(tmp_path / "feeds")), warehouse, SETTINGS)
+    assert bag(warehouse.facts(), "trade_type", "country_name", "province", "value_cad") == bag(
+        [("Import", "Other (BR)", "ON", 5), ("Export", "Other (BR)", None, 7)]
+    )
+
+
 def test_the_drill_stops_twice_and_loading_again_changes_nothing(spark, warehouse, odd_dir):
     import_store(warehouse.store, read_table(spark, odd_dir, "trade_facts"))
-    source, years = extract.unpacked_feeds(odd_dir), extract.due_years(warehouse.facts(), SETTINGS)
+    source, years = unpacked_feeds(odd_dir), extract.due_years(warehouse.facts(), SETTINGS)
     assert len(recovery_drill(source, warehouse, SETTINGS)) == 2
     recovered = bag(warehouse.facts())
     update.load_years(source, warehouse, years, SETTINGS)
