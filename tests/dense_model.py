@@ -14,10 +14,11 @@ def differences(values) -> np.ndarray:
 
 def covariance(size: int, ar: float, ma: float, seasonal_ma: float) -> np.ndarray:
     """The covariance of `size` differences for unit noise: a moving average of an AR(1) process."""
-    weights = {0: 1.0, 1: ma, 12: seasonal_ma, 13: ma * seasonal_ma}
+    delays, weights = np.array([0, 1, 12, 13]), np.array([1, ma, seasonal_ma, ma * seasonal_ma])
+    of_ar_process = np.cumprod(np.r_[1 / (1 - ar * ar), np.full(size + 13, ar)])
     lags = np.arange(size)
-    by_lag = sum(a * b * ar ** np.abs(lags + i - j) for (i, a), (j, b) in product(weights.items(), repeat=2))
-    return by_lag[np.abs(lags[:, None] - lags)] / (1 - ar * ar)
+    by_lag = of_ar_process[np.abs(lags[:, None, None] + delays[:, None] - delays)] @ weights @ weights
+    return by_lag[np.abs(lags[:, None] - lags)]
 
 
 def noise_variance(w: np.ndarray, coefficients) -> float:
@@ -38,11 +39,14 @@ def best_coefficients(w: np.ndarray, ar_order: int) -> np.ndarray:
     moves = [sign * unit for unit in np.eye(3)[1 - ar_order :] for sign in (1, -1)]
 
     def climb(point: np.ndarray) -> np.ndarray:
-        step = 0.15
+        step, height = 0.15, loglik(w, point)
         while step > 1e-3:
             around = [np.clip(point + step * move, [-0.999, -1, -1], [0.999, 1, 1]) for move in moves]
-            best = max(around, key=lambda candidate: loglik(w, candidate))
-            point, step = (best, step) if loglik(w, best) > loglik(w, point) else (point, step / 2)
+            heights = [loglik(w, candidate) for candidate in around]
+            if max(heights) > height:
+                point, height = around[np.argmax(heights)], max(heights)
+            else:
+                step /= 2
         return point
 
     return max((climb(np.array(point)) for point in grid[:3]), key=lambda point: loglik(w, point))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import zipfile
 from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -71,10 +73,22 @@ def zipped(members: dict[str, str | bytes], compression: int = zipfile.ZIP_DEFLA
     return buffer.getvalue()
 
 
-def bag(rows: DataFrame | list[tuple], *columns: str) -> Counter:
+def run_queries(spark: SparkSession, data_dir: str, *queries: Callable) -> dict[str, pa.Table]:
+    """The results of ready-made queries by name. They run side by side, as each alone leaves cores idle."""
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {query.__name__: result for query, result in zip(queries, pool.map(run, queries))}
+
+
+def bag(rows: DataFrame | pa.Table | list[tuple], *columns: str) -> Counter:
     """Rows as a multiset of tuples, so that comparisons ignore order but not repeats."""
     if isinstance(rows, DataFrame):
         rows = rows.select(*(columns or rows.columns)).collect()
+    elif isinstance(rows, pa.Table):
+        rows = [row.values() for row in rows.to_pylist()]
     return Counter(map(tuple, rows))
 
 

@@ -18,7 +18,7 @@ from quayside.queries import ingest, jobs, quality, streams
 from quayside.schemas import FEEDS, IMPORTS, TABLE_SCHEMAS
 from quayside.sources import archives, unzip
 from quayside.sources.tables import table_path
-from tests.support import arrow_table, assert_same_table, bag, database, frame, zipped
+from tests.support import arrow_table, assert_same_table, bag, database, frame, run_queries, zipped
 
 HEADER = "Year,HS,Country,Province,Value\n"
 
@@ -100,44 +100,51 @@ def unpacked(opened, empty_dir):
     return connection
 
 
-def test_detail_rows(spark, data_dir, opened):
+@pytest.fixture(scope="module")
+def results(spark, data_dir) -> dict[str, pa.Table]:
+    whole_jobs = streams.stream_archive_ingest, jobs.first_load, ingest.ingest_archives, ingest.archive_reconciliation
+    readings = ingest.archive_detail_rows, ingest.archive_validation, ingest.archive_header_layouts
+    return run_queries(spark, data_dir, *whole_jobs, *readings)
+
+
+def test_detail_rows(results, opened):
     expected = [
         (archive["id"], number, archive["feed"].name, archive["year"], *line)
         for archive in opened
         for number, line in enumerate(archive["lines"], 1)
     ]
-    assert bag(ingest.archive_detail_rows(spark, data_dir)) == bag(expected)
+    assert bag(results["archive_detail_rows"]) == bag(expected)
 
 
-def test_validation(spark, data_dir, opened):
+def test_validation(results, opened):
     expected = [
         (a["id"], a["feed"].name, a["year"], a["status"], a["detail"])
         + (len(a["lines"]) if a["status"] == "accepted" else None, bool(a["control"]), bool(a["lookup"]))
         for a in opened
     ]
-    assert bag(ingest.archive_validation(spark, data_dir)) == bag(expected)
+    assert bag(results["archive_validation"]) == bag(expected)
 
 
-def test_header_layouts(spark, data_dir, opened):
+def test_header_layouts(results, opened):
     years = defaultdict(list)
     for archive in opened:
         for header in set(archive["header"]):
             years[archive["feed"].name, header, _bind(header, archive["feed"].digits)].append(archive["year"])
     expected = [(*key, len(seen), min(seen), max(seen)) for key, seen in years.items()]
-    assert bag(ingest.archive_header_layouts(spark, data_dir)) == bag(expected)
-
-
-@pytest.mark.parametrize(
-    "query, statement",
-    [
-        pytest.param(ingest.archive_reconciliation, quality.RECONCILE_MONTHLY_SQL, id="reconciliation"),
-        pytest.param(ingest.ingest_archives, ingest.INGEST_FEEDS_SQL, id="ingest"),
-        pytest.param(streams.stream_archive_ingest, ingest.INGEST_FEEDS_SQL, id="stream"),
-        pytest.param(jobs.first_load, jobs.MONTHLY_UPDATE_SQL, id="first load"),
-    ],
-)
-def test_zipped_feeds_give_what_unpacked_feeds_give(spark, data_dir, unpacked, query, statement):
-    assert_same_table(query(spark, data_dir).toArrow(), pa.table(unpacked.sql(statement)))
+    assert bag(results["archive_header_layouts"]) == bag(expected)
+
+
+UNPACKED_EQUIVALENTS = {
+    "archive_reconciliation": quality.RECONCILE_MONTHLY_SQL,
+    "ingest_archives": ingest.INGEST_FEEDS_SQL,
+    "stream_archive_ingest": ingest.INGEST_FEEDS_SQL,
+    "first_load": jobs.MONTHLY_UPDATE_SQL,
+}
+
+
+@pytest.mark.parametrize("name", UNPACKED_EQUIVALENTS)
+def test_zipped_feeds_give_what_unpacked_feeds_give(results, unpacked, name):
+    assert_same_table(results[name], pa.table(unpacked.sql(UNPACKED_EQUIVALENTS[name])))
 
 
 @pytest.mark.parametrize("irregular_at", [None, 0, 90_000])

@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from quayside.forecasting import backtest, outlook, series
@@ -18,10 +19,24 @@ from quayside.plans.forecast import publish_all_forecasts, publish_forecast
 from quayside.queries import forecasts, jobs
 from quayside.settings import ForecastSettings, Settings, TrainingStart
 from tests import dense_model
-from tests.support import assert_same_table, bag, database, fact, facts, frame, month
+from tests.support import assert_same_table, bag, database, fact, facts, frame, month, run_queries
 
 SETTINGS = ForecastSettings()
 BANDS = {"forecast": 0, "lower80": -1.281552, "upper80": 1.281552, "lower95": -1.959964, "upper95": 1.959964}
+FITTED_QUERIES = (
+    jobs.publish_all_forecasts,
+    jobs.publish_forecast,
+    forecasts.forecast_table,
+    forecasts.forecast_meta,
+    forecasts.model_selection,
+    forecasts.backtest_errors,
+    forecasts.backtest_metrics,
+    forecasts.interval_coverage,
+    forecasts.forecast_surprises,
+    forecasts.sarima_fit,
+    forecasts.partner_chapter_forecasts,
+    forecasts.forecast_given_coefficients,
+)
 
 
 def import_facts(spark, values_by_partner: dict):
@@ -57,8 +72,8 @@ def grouped(rows: list[dict], *keys: str) -> dict[tuple, list[dict]]:
 def db(spark, data_dir):
     """The input tables, and the results of the fitted queries under their own names."""
     connection = database(data_dir)
-    for name in ("backtest_errors", "model_selection", "forecast_table", "forecast_meta", "sarima_fit"):
-        connection.from_arrow(getattr(forecasts, name)(spark, data_dir).toArrow()).create_view(name)
+    for name, result in run_queries(spark, data_dir, *FITTED_QUERIES).items():
+        connection.from_arrow(result).create_view(name)
     connection.sql(f"CREATE TABLE kept AS {forecasts.KEPT_POINTS}")
     return connection
 
@@ -67,14 +82,17 @@ def rows_of(db, statement: str) -> list[dict]:
     return pa.table(db.sql(statement)).to_pylist()
 
 
+def records_of(db, query: str) -> list[Row]:
+    return [Row(**row) for row in rows_of(db, f"FROM {query}")]
+
+
 def values_of(db, row: dict, first: str, last: str = "9999") -> list[int]:
     statement = "SELECT actual FROM kept WHERE country_code = ? AND series = ? AND month BETWEEN ? AND ? ORDER BY month"
     return [value for (value,) in db.execute(statement, [row["country_code"], row["series"], first, last]).fetchall()]
 
 
-def test_given_coefficients_match_gaussian_conditioning(spark, data_dir, db):
-    rows = forecasts.forecast_given_coefficients(spark, data_dir).toArrow().to_pylist()
-    paths = grouped(rows, "country_code", "series")
+def test_given_coefficients_match_gaussian_conditioning(db):
+    paths = grouped(rows_of(db, "FROM forecast_given_coefficients"), "country_code", "series")
     usable = """SELECT country_code, series FROM kept WHERE month >= '2019-01'
                 GROUP BY ALL HAVING count(*) >= 56 AND min(actual) > 0"""
     assert paths and set(paths) == set(db.sql(usable).fetchall())
@@ -133,8 +151,8 @@ METRICS = """
     FROM backtest_errors GROUP BY ALL"""
 
 
-def test_metrics_are_the_means_of_the_errors(spark, data_dir, db):
-    assert_same_table(forecasts.backtest_metrics(spark, data_dir).toArrow(), pa.table(db.sql(METRICS)))
+def test_metrics_are_the_means_of_the_errors(db):
+    assert_same_table(pa.table(db.sql("FROM backtest_metrics")), pa.table(db.sql(METRICS)))
 
 
 def test_the_lowest_mean_of_horizon_errors_is_chosen(db):
@@ -196,7 +214,7 @@ def test_meta_describes_the_chosen_model(db):
         assert meta["confidence"] == (by_error if meta["beats_baseline"] else "low")
 
 
-def test_documents_nest_history_forecast_and_meta(spark, data_dir, db):
+def test_documents_nest_history_forecast_and_meta(db):
     history = grouped(rows_of(db, forecasts.HISTORY_TAIL_SQL), *series.SERIES_KEY)
     paths = grouped(rows_of(db, "FROM forecast_table"), *series.SERIES_KEY)
     metas = grouped(rows_of(db, "FROM forecast_meta"), *series.SERIES_KEY)
@@ -210,7 +228,7 @@ def test_documents_nest_history_forecast_and_meta(spark, data_dir, db):
             "meta": meta | maps,
         }
 
-    published = jobs.publish_all_forecasts(spark, data_dir).collect()
+    published = records_of(db, "publish_all_forecasts")
     assert sorted(row.country_code for row in published) == sorted({code for code, _ in metas})
     for row in published:
         document = json.loads(row.document)
@@ -226,16 +244,15 @@ def test_documents_nest_history_forecast_and_meta(spark, data_dir, db):
         for kind in ("history", "forecast")
         for point in content[kind]
     ]
-    assert bag(jobs.publish_forecast(spark, data_dir)) == bag(points)
+    assert bag(records_of(db, "publish_forecast")) == bag(points)
 
 
-def test_chapter_forecasts_match_a_brute_force_fit(spark, data_dir, db):
+def test_chapter_forecasts_match_a_brute_force_fit(db):
     statement = """
         SELECT country_code, trade_type, hs2, list(date ORDER BY date), list(amount ORDER BY date)
         FROM (SELECT country_code, trade_type, hs2, date, sum(value_cad) AS amount FROM trade_facts GROUP BY ALL)
         WHERE country_code IS NOT NULL AND hs2 IS NOT NULL AND trade_type IN ('Import', 'Export') GROUP BY ALL"""
-    rows = forecasts.partner_chapter_forecasts(spark, data_dir).toArrow().to_pylist()
-    paths = grouped(rows, *series.CHAPTER_SERIES_KEY)
+    paths = grouped(rows_of(db, "FROM partner_chapter_forecasts"), *series.CHAPTER_SERIES_KEY)
     assert paths
     for *key, months, values in db.sql(statement).fetchall():
         if len(values) >= 6 and max(2 * values[-1], 0) < np.median(values[-4:-1]):
@@ -251,8 +268,8 @@ def test_chapter_forecasts_match_a_brute_force_fit(spark, data_dir, db):
     assert not paths
 
 
-def test_coverage_pools_every_backtest_sample(spark, data_dir, db):
-    pooled = forecasts.interval_coverage(spark, data_dir).collect()
+def test_coverage_pools_every_backtest_sample(db):
+    pooled = records_of(db, "interval_coverage")
     counts = "SELECT series, train_start, ar_order, horizon, count(*) FROM backtest_errors GROUP BY ALL"
     assert bag([row[:5] for row in pooled]) == bag(db.sql(counts).fetchall())
     assert all(0 <= row.coverage80 <= row.coverage95 <= 1 for row in pooled)
@@ -276,9 +293,9 @@ def test_planted_shocks_are_surprises_and_few_other_months_are(spark):
     assert len(months) <= 6 and {code for code, *_ in months} == {"A"}
 
 
-def test_surprises_lie_on_one_side_of_every_prediction(spark, data_dir, db):
+def test_surprises_lie_on_one_side_of_every_prediction(db):
     predictions = grouped(rows_of(db, "FROM backtest_errors WHERE horizon = 1"), *series.SERIES_KEY, "target_month")
-    found = forecasts.forecast_surprises(spark, data_dir).collect()
+    found = records_of(db, "forecast_surprises")
     assert 0 < len(found) < 0.2 * len(predictions)
     for row in found:
         own = predictions[row.country_code, row.series, row.month]
