@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from quayside.plans import extract, forecast, merge, publish, update
-from quayside.plans.feeds import FeedSource, unpacked_feeds, zipped_feeds
+from quayside.plans.feeds import FeedSource, extracted_feeds, unpacked_feeds, zipped_feeds
 from quayside.session import get_session
 from quayside.settings import ForecastSettings, Settings
 from quayside.sources.archives import stream_archives
@@ -115,13 +115,15 @@ def build_parser() -> argparse.ArgumentParser:
         if run in (run_update, run_extract, run_backfill):
             source = command.add_mutually_exclusive_group(required=True)
             source.add_argument("--archives", help="folder of landed ZIP archives")
-            source.add_argument("--feeds", help="folder of unpacked feed tables")
+            source.add_argument("--extracted", help="folder of unzipped archives, one folder each")
+            source.add_argument("--feeds", help="folder of feed tables in Parquet")
         for option in options:
             command.add_argument(option, **OPTIONS[option])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
@@ -137,7 +139,9 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 
 def _source(args: argparse.Namespace) -> FeedSource:
-    return zipped_feeds(args.archives) if args.archives else unpacked_feeds(args.feeds)
+    if args.archives:
+        return zipped_feeds(args.archives)
+    return extracted_feeds(args.extracted) if args.extracted else unpacked_feeds(args.feeds)
 
 
 def _store(args: argparse.Namespace, warehouse: Warehouse) -> DataFrame | None:

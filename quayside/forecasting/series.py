@@ -119,10 +119,12 @@ def naive_forecast(trimmed: DataFrame, settings: ForecastSettings) -> DataFrame:
 
 
 def horizons(settings: ForecastSettings) -> Column:
+    """The array from 1 to the forecast horizon."""
     return F.sequence(F.lit(1), F.lit(settings.horizon))
 
 
 def points_since(month: Column | str) -> Column:
+    """How many of a series' points lie in or after a month."""
     return F.size(F.filter("months", lambda own: own >= month))
 
 

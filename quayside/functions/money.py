@@ -51,4 +51,5 @@ def share(part: Column, whole: Column) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
+    """`share`, times 100."""
     return share(part * 100.0, whole)

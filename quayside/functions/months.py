@@ -13,10 +13,12 @@ def month_of_period(ym: Column | str) -> Column:
 
 
 def year_of_period(ym: Column) -> Column:
+    """The year of a period such as `202601`."""
     return (ym / 100).cast("int")
 
 
 def year_of(month: Column | str) -> Column:
+    """The year of a month; null for text that is no month."""
     return F.substring(month, 1, 4).try_cast("int")
 
 
@@ -31,6 +33,7 @@ def month_at(index: Column) -> Column:
 
 
 def shift_month(month: Column | str, by: Column | int) -> Column:
+    """The month that lies `by` calendar months later, or earlier if that is negative."""
     return month_at(month_index(month) + by)
 
 

@@ -13,6 +13,7 @@ from quayside.schemas import EXPORT, FLOWS, IMPORT
 
 
 def is_flow(flow: str) -> Column:
+    """Whether a row is of exactly this flow."""
     return F.col("trade_type") == flow
 
 
@@ -53,10 +54,12 @@ def flow_sums() -> list[Column]:
 
 
 def total() -> Column:
+    """Imports plus exports."""
     return (F.col("imports") + F.col("exports")).alias("total")
 
 
 def balance() -> Column:
+    """Exports minus imports, so a surplus is positive."""
     return (F.col("exports") - F.col("imports")).alias("balance")
 
 

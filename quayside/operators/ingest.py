@@ -20,6 +20,7 @@ from quayside.schemas import DOMESTIC_EXPORTS, FACT_COLUMNS, FEEDS, TOTAL_EXPORT
 
 
 def is_feed(feed: Feed) -> Column:
+    """Whether a line came in this feed."""
     return F.col("feed") == feed.name
 
 
@@ -33,6 +34,7 @@ def by_feed(value: Callable[[Feed], Any]) -> Column:
 
 
 def line_flow() -> Column:
+    """The `trade_type` of a line, which its feed decides."""
     return by_feed(lambda feed: feed.flow).alias("trade_type")
 
 

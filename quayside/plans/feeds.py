@@ -1,18 +1,20 @@
-"""The two forms in which the publisher's feeds reach the extract job: unpacked tables and ZIP archives."""
+"""The forms in which the publisher's feeds reach the extract job: tables, ZIP files and unzipped folders."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.codes import CHAPTER_DIGITS
 from quayside.operators.ingest import by_feed, code_prefix, has_usable_code, line_flow
-from quayside.schemas import DOMESTIC_EXPORTS, FEEDS, TABLE_SCHEMAS
+from quayside.schemas import DOMESTIC_EXPORTS, FEEDS, LINE_SCHEMA, TABLE_SCHEMAS
 from quayside.session import materialize
 from quayside.sources import archives
+from quayside.sources.extracted import ExtractedArchive, extracted_archives
 from quayside.sources.files import Files
 from quayside.sources.store import Warehouse
 from quayside.sources.tables import empty_table, read_table, stack_feeds, table_path
@@ -78,6 +80,28 @@ def zipped_feeds(folder: str) -> FeedSource:
     return open_archives
 
 
+def extracted_feeds(folder: str) -> FeedSource:
+    """The feeds as unzipped archives, each in its own folder under the given one."""
+
+    def open_folders(warehouse: Warehouse, years: Collection[int] | None) -> Feeds:
+        spark = warehouse.spark
+        found = [archive for archive in extracted_archives(spark, folder) if years is None or archive.year in years]
+
+        def stack(read: Callable[[ExtractedArchive], DataFrame | None], schema: str) -> DataFrame:
+            none = empty_table(spark, schema)
+            members = (member.select(none.columns) for member in map(read, found) if member is not None)
+            return reduce(DataFrame.unionByName, members, none)
+
+        return Feeds(
+            lines=stack(ExtractedArchive.lines, LINE_SCHEMA),
+            controls=stack(ExtractedArchive.controls, TABLE_SCHEMAS["control_lines"]),
+            country_lines=stack(ExtractedArchive.country_lines, f"archive_id bigint, {TABLE_SCHEMAS['country_lines']}"),
+            releases=spark.createDataFrame([(a.year, a.feed.name) for a in found], "archive_year int, feed string"),
+        )
+
+    return open_folders
+
+
 def digest_archives(zipped: DataFrame) -> DataFrame:
     """All that ingest needs of some archives, from one pass over them and with lines summed per chapter.
 

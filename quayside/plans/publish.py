@@ -31,6 +31,7 @@ MEASURES = "dataset string, file_format string, row_count bigint, imports bigint
 
 
 def dataset_path(site_dir: str, name: str, file_format: str) -> str:
+    """Where a dataset is published in `json` or `csv`."""
     return f"{site_dir}/{file_format}/{name}.{file_format}"
 
 

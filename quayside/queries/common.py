@@ -27,6 +27,7 @@ def store_if_any(spark: SparkSession, data_dir: str) -> DataFrame | None:
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting batch rows, with null values as 0."""
     return conform_facts(read_table(spark, data_dir, "staged_facts"))
 
 
@@ -39,6 +40,7 @@ def province_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse in the shared folder."""
     return Warehouse.at(spark, work_folder(spark, "warehouse"))
 
 

@@ -14,10 +14,12 @@ PROVINCE_NAME = "coalesce((SELECT n.name FROM province_names n WHERE n.code = to
 
 
 def monthly_sql(store: str) -> str:
+    """The monthly report of a store."""
     return f"SELECT date, {sql.FLOW_SUMS}, exports - imports AS balance FROM {store} GROUP BY date"
 
 
 def top_series_sql(store: str, column: str, name: str) -> str:
+    """The monthly totals of the twenty largest values of a column, which is renamed to `name`."""
     return f"""
         SELECT date, {column} AS {name}, {sql.FLOW_TOTALS} FROM {store}
         WHERE {column} IN (
@@ -27,6 +29,7 @@ def top_series_sql(store: str, column: str, name: str) -> str:
 
 
 def last_year_sql(store: str) -> str:
+    """The imports and exports of a store's last twelve months, with the period's two ends."""
     return f"""(
         SELECT * FROM (
             SELECT *, max(date) OVER () AS period_end, {sql.shifted("max(date) OVER ()", -11)} AS period_start
@@ -35,6 +38,7 @@ def last_year_sql(store: str) -> str:
 
 
 def province_snapshot_sql(store: str) -> str:
+    """The province report of a store, without positions."""
     return f"""
         SELECT code, imports, exports, {PROVINCE_NAME} AS name, total, period_start, period_end
         FROM (SELECT code, period_start, period_end, {sql.FLOW_TOTALS}
@@ -42,6 +46,7 @@ def province_snapshot_sql(store: str) -> str:
 
 
 def positioned(totals: str, ties: str, within: str = "") -> str:
+    """Totals with their `position`, largest first."""
     partition = f"PARTITION BY {within}" if within else ""
     return f"SELECT *, (row_number() OVER ({partition} ORDER BY total DESC, {ties}))::INT AS position FROM ({totals})"
 

@@ -22,14 +22,17 @@ NAME_OR_OTHER = "coalesce(country_name, 'Other (' || coalesce(country_code, 'nan
 
 
 def shifted(month: str, by: int | str) -> str:
+    """A month moved by a number of months."""
     return f"strftime(({month} || '-01')::DATE + to_months(({by})::INT), '%Y-%m')"
 
 
 def hs_label(code: str) -> str:
+    """The name of a chapter or subheading, else `HS <code>`."""
     return f"coalesce((SELECT n.name FROM hs_names n WHERE n.code = {code}), 'HS ' || coalesce({code}, 'None'))"
 
 
 def same(left: str, right: str, columns: str) -> str:
+    """A join condition on columns of two tables, in which nulls are equal."""
     return " AND ".join(f"{left}.{name} IS NOT DISTINCT FROM {right}.{name}" for name in columns.split(", "))
 
 
@@ -44,6 +47,7 @@ def feed_lines(table: str, flow: str, digits: int, province: str = "province") -
 
 
 def usable(lines: str) -> str:
+    """The `feed_lines` that have a code, with its chapter and subheading."""
     return f"(SELECT *, hs_code[:2] AS hs2, hs_code[:6] AS hs6 FROM ({lines}) WHERE hs_code IS NOT NULL)"
 
 
@@ -56,6 +60,7 @@ NATIONAL_LINES = usable(f"{RAW_IMPORT_LINES} UNION ALL {RAW_EXPORT_LINES}")
 
 
 def traded(store: str) -> str:
+    """The imports and exports of a store, with their province bucket and year."""
     return f"""(
         SELECT *, {PROVINCE_CODE} AS code, date[:4]::INT AS trade_year
         FROM {store} WHERE trade_type IN ('Import', 'Export'))"""

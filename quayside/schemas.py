@@ -29,11 +29,17 @@ class Feed(NamedTuple):
 IMPORTS = Feed("Imp", "import_lines", IMPORT, 10, True, "ODPFN014_", "ODPFN022")
 TOTAL_EXPORTS = Feed("Exp", "export_lines", EXPORT, 8, False, "ODPFN017_", "ODPFN021")
 DOMESTIC_EXPORTS = Feed("DomExp", "domestic_lines", EXPORT, 2, True, "ODPFN020_", None)
+COUNTRY_TOKEN = "CtyDesc"
 
 FEEDS = (IMPORTS, TOTAL_EXPORTS, DOMESTIC_EXPORTS)
 # Domestic exports are a share of total exports, so only these two add up to national trade.
 NATIONAL_FEEDS = (IMPORTS, TOTAL_EXPORTS)
 
+# The one shape in which operators take the detail lines of any feed.
+LINE_SCHEMA = (
+    "feed string, archive_year int, ym int, hs_raw bigint, country_code string, province string, value_cad bigint"
+)
+
 FACT_KEY = ("date", "trade_type", "hs2", "country_code", "province")
 FACT_COLUMNS = ("date", "trade_type", "hs2", "country_code", "country_name", "province", "value_cad")
 FACT_SCHEMA = (

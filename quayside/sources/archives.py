@@ -1,7 +1,7 @@
 """The publisher's yearly ZIP archives as DataFrames.
 
 Archives are unpacked in parallel, in one pass that streams out raw fields; typing and all later work
-happen in Spark. A single ZIP cannot be split, so a large feed should come in several volumes.
+happen in Spark. One task has to inflate a ZIP, but its lines are then shared out among many.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from quayside.schemas import FEEDS
 from quayside.sources.files import write_files
+from quayside.sources.headers import CSV_FIELDS
 from quayside.sources.tables import LANDING_OPTIONS
 from quayside.sources.unzip import (
     ACCEPTED,
@@ -24,7 +25,6 @@ from quayside.sources.unzip import (
     CHUNK_LINES,
     CONTROL,
     COUNTRY,
-    CSV_FIELDS,
     DETAIL,
     RAW_LINE,
     VERDICT,
@@ -127,15 +127,16 @@ def records(chunks: DataFrame) -> DataFrame:
     Chunks are regrouped first. That deals a large archive out over many tasks, and gathers the small
     ones of a feed and year.
     """
-
-    def typed(name: str) -> Column:
-        text = F.col("raw")[name]
-        return F.when(text != "", text).try_cast(FIELD_TYPES.get(name, "string")).alias(name)
-
     regrouped = chunks.hint("rebalance", "feed", "archive_year", "lines_before")
     raw = regrouped.select("*", F.posexplode_outer("lines").alias("index", "raw"))
     row_no = (F.col("lines_before") + F.col("index") + 1).alias("row_no")
-    return raw.select(*IDENTITY, "kind", row_no, *map(typed, CSV_FIELDS), "raw.line", "verdict")
+    fields = (typed_field(F.col(f"raw.{name}"), name) for name in CSV_FIELDS)
+    return raw.select(*IDENTITY, "kind", row_no, *fields, "raw.line", "verdict")
+
+
+def typed_field(text: Column, name: str) -> Column:
+    """A raw CSV field as its column: null if it is empty, or should be an integer and is not."""
+    return F.when(text != "", text).try_cast(FIELD_TYPES.get(name, "string")).alias(name)
 
 
 def detail_rows(chunks: DataFrame) -> DataFrame:

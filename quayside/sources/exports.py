@@ -58,9 +58,11 @@ def _rendered(rows: DataFrame, files: Files, file_format: str, **options: object
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of a file that `write_json` wrote. A malformed file is an error."""
     return spark.read.schema(schema).options(multiLine=True, mode="FAILFAST").json(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of a file that `write_csv` wrote. A malformed file is an error."""
     reader = spark.read.schema(schema).options(header=True, multiLine=True, mode="FAILFAST", **CSV_DIALECT)
     return reader.csv(path)

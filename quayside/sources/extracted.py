@@ -1,0 +1,86 @@
+"""Archives that were unzipped beforehand, each into a folder of its name, such as `Imp_2025/`.
+
+Spark splits plain CSV over many tasks, so this is the way in for an archive too large for one.
+Splitting requires that no field holds a line break.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quayside.schemas import COUNTRY_TOKEN, FEEDS, IMPORTS, Feed
+from quayside.sources.archives import typed_field
+from quayside.sources.files import Files
+from quayside.sources.headers import CSV_FIELDS, control_positions, detail_positions
+
+
+@dataclass(frozen=True)
+class ExtractedArchive:
+    """One folder of members. Someone unpacked it on purpose, so a fault is an error and not a verdict."""
+
+    spark: SparkSession
+    path: str
+    archive_id: int
+    feed: Feed
+    year: int
+
+    def lines(self) -> DataFrame:
+        member = self._member(self.feed.detail_token, ".csv")
+        if member is None:
+            raise ValueError(f"{self.path} has no {self.feed.detail_token}*.csv")
+        rows = self._read_csv(member)
+        if (positions := detail_positions(rows.columns, self.feed)) is None:
+            raise ValueError(f"{member} lacks a period, product code, country or value column")
+        return self._typed(rows, positions)
+
+    def controls(self) -> DataFrame | None:
+        if not (member := self.feed.control_token and self._member(self.feed.control_token, ".csv")):
+            return None
+        rows = self._read_csv(member)
+        positions = control_positions(rows.columns)
+        return positions and self._typed(rows, positions).withColumn("trade_type", F.lit(self.feed.flow))
+
+    def country_lines(self) -> DataFrame | None:
+        if self.feed != IMPORTS or not (member := self._member(COUNTRY_TOKEN, "")):
+            return None
+        return self.spark.read.text(member, wholetext=True).select(
+            F.lit(self.year).alias("archive_year"),
+            F.lit(self.archive_id).alias("archive_id"),
+            F.posexplode(F.split("value", "^\N{BYTE ORDER MARK}|\\R")).alias("line_no", "line"),
+        )
+
+    def _member(self, token: str, suffix: str) -> str | None:
+        entries = Files(self.spark).entries(self.path)
+        found = [entry.path for entry in entries if token in entry.name and entry.name.endswith(suffix)]
+        if len(found) > 1:
+            raise ValueError(f"{self.path} has several {token} files, and a folder does not say which came first")
+        return found[0] if found else None
+
+    def _read_csv(self, member: str) -> DataFrame:
+        return self.spark.read.csv(member, header=True, escape='"')
+
+    def _typed(self, rows: DataFrame, positions: dict[str, int]) -> DataFrame:
+        fields = {name: F.col(f"field_{position}") for name, position in positions.items()}
+        typed = rows.toDF(*(f"field_{n}" for n in range(len(rows.columns)))).select(
+            F.lit(self.feed.name).alias("feed"),
+            F.lit(self.year).alias("archive_year"),
+            *(typed_field(fields.get(name, F.lit("")), name) for name in CSV_FIELDS),
+        )
+        return typed.where(F.col("ym").isNotNull())
+
+
+def extracted_archives(spark: SparkSession, folder: str) -> list[ExtractedArchive]:
+    """The archive folders directly under a folder; other entries are ignored."""
+    files, feeds = Files(spark), {feed.name: feed for feed in FEEDS}
+    if not files.exists(folder):
+        raise FileNotFoundError(folder)
+    pattern = re.compile(rf"(?:(\d+)_)?({'|'.join(feeds)})_(\d{{4}})")
+    return [
+        ExtractedArchive(spark, entry.path, int(name[1] or 0), feeds[name[2]], int(name[3]))
+        for entry in sorted(files.entries(folder))
+        if (name := pattern.fullmatch(entry.name))
+    ]

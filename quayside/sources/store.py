@@ -25,6 +25,7 @@ def staged_batch() -> Column:
 
 
 def staged_batches(years: Iterable[int]) -> list[str]:
+    """The staged batches of some archive years, two for each."""
     return [f"{year}_{token}" for year in years for token in FLOW_TOKENS.values()]
 
 

@@ -20,6 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the `TABLE_SCHEMAS` from a folder of input tables."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -30,10 +31,10 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def stack_feeds(tables: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Feed tables, static or streaming, in the one shape that all line operators take.
+    """Feed tables, static or streaming, as one frame of the `LINE_SCHEMA`.
 
-    Columns: feed, archive_year, ym, hs_raw, country_code, province, value_cad. `feed` is a constant
-    in each branch of the union, so conditions on it fold away and filters still reach each scan.
+    `feed` is a constant in each branch of the union, so conditions on it fold away and filters still
+    reach each scan.
     """
     branches = (
         table.select(

@@ -15,7 +15,8 @@ from operator import itemgetter
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 
-from quayside.schemas import IMPORTS, Feed
+from quayside.schemas import COUNTRY_TOKEN, IMPORTS, Feed
+from quayside.sources.headers import CSV_FIELDS, bind_header, control_positions, detail_positions
 
 ACCEPTED, UNREADABLE, NO_DETAIL, BAD_HEADER = "accepted", "unreadable", "no_detail", "bad_header"
 UNKNOWN_FEED = "unknown_feed"
@@ -23,18 +24,6 @@ UNKNOWN_FEED = "unknown_feed"
 # An archive gives one verdict and, if it is accepted, the lines of up to three members.
 VERDICT, DETAIL, CONTROL, COUNTRY = "verdict", "detail", "control", "country"
 
-# Keywords of the publisher's bilingual headers, in the order in which they are tried.
-HEADER_KEYWORDS = {
-    "ym": ("year", "mois"),
-    "hs_raw": ("hs{digits}",),
-    "country_code": ("country", "pays"),
-    "province": ("province",),
-    "state": ("tat",),
-    "value_cad": ("value", "valeur"),
-}
-COUNTRY_TOKEN = "CtyDesc"
-CSV_FIELDS = ("ym", "hs_raw", "country_code", "province", "value_cad")
-REQUIRED_FIELDS = frozenset(CSV_FIELDS) - {"province"}
 RAW_LINE = pa.struct([(name, pa.string()) for name in (*CSV_FIELDS, "line")])
 
 # What damaged, encrypted or wrongly encoded content raises.
@@ -43,17 +32,6 @@ BLOCK_BYTES = 1 << 20
 CHUNK_LINES = 20_000
 
 
-def bind_header(header: str, feed: Feed) -> str | None:
-    """The column that a detail header stands for, if any."""
-    text = header.lower()
-    for column, keywords in HEADER_KEYWORDS.items():
-        if any(keyword.format(digits=feed.digits) in text for keyword in keywords):
-            return column
-        if column == "hs_raw" and text.startswith("hs"):
-            return column
-    return None
-
-
 def read_archive(content: bytes, feed: Feed | None, kinds: Collection[str]) -> Iterator[dict]:
     """Yield the wanted kinds of line in chunks of bounded size, and then the archive's verdict."""
     verdict = {"status": UNKNOWN_FEED if feed is None else UNREADABLE, "has_control": False, "has_lookup": False}
@@ -89,29 +67,23 @@ class _Archive:
                 while text.read(BLOCK_BYTES):
                     pass
         self.header = next(self._rows(self.detail), [])
-        self.columns = [bind_header(name, feed) for name in self.header]
+        self.positions = detail_positions(self.header, feed)
 
     def verdict(self) -> dict:
-        usable = REQUIRED_FIELDS <= set(self.columns)
         return {
-            "status": NO_DETAIL if self.detail is None else ACCEPTED if usable else BAD_HEADER,
+            "status": NO_DETAIL if self.detail is None else ACCEPTED if self.positions else BAD_HEADER,
             "detail_member": self.detail and self.detail.filename,
             "has_control": self.control is not None,
             "has_lookup": self.lookup is not None,
-            "headers": list(dict(zip(self.header, self.columns)).items()),
+            "headers": [(name, bind_header(name, self.feed)) for name in dict.fromkeys(self.header)],
         }
 
     def detail_lines(self) -> Iterator[pa.StructArray]:
-        positions = {name: self.columns.index(name) for name in CSV_FIELDS if name in self.columns}
-        return self._fields(self.detail, positions)
+        return self._fields(self.detail, self.positions)
 
     def control_lines(self) -> Iterator[pa.StructArray]:
-        positions: dict[str, int] = {}
-        for position, header in enumerate(next(self._rows(self.control), [])):
-            for column in ("ym", "value_cad"):
-                if any(keyword in header.lower() for keyword in HEADER_KEYWORDS[column]):
-                    positions.setdefault(column, position)
-        return self._fields(self.control, positions) if len(positions) == 2 else iter(())
+        if positions := control_positions(next(self._rows(self.control), [])):
+            yield from self._fields(self.control, positions)
 
     def country_lines(self) -> Iterator[pa.StructArray]:
         if self.lookup is not None and self.feed == IMPORTS:

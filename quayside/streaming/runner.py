@@ -26,6 +26,7 @@ def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, inbox: str, feeds: Sequence[Feed]) -> DataFrame:
+    """The detail lines of some feeds, as they land."""
     return stack_feeds({feed: stream_table(spark, inbox, feed.table) for feed in feeds})
 
 

@@ -179,7 +179,8 @@ def _archives(rng: random.Random) -> list[tuple]:
         return f"Valeur,Value in thousands,MOIS\n20,1,{year}01\n,1,{year}02\n9,1,\n"
 
     def countries(year: int) -> bytes:
-        return "\r\n".join(_country_file(year + rng.randint(0, 99))).encode() + b"\nQC 1 198801 999912 Bad \xff byte"
+        text = "\r\n".join(["QD 1 198801 999912 First line", *_country_file(year + rng.randint(0, 99))])
+        return text.encode("utf-8-sig") + b"\nQC 1 198801 999912 Bad \xff byte"
 
     files = []
     for year in (2018, 2024, 2025, 2025, 2026, 2026):

@@ -15,12 +15,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.schemas import BATCH_SCHEMA, FACT_SCHEMA, TABLE_SCHEMAS
+from quayside.schemas import BATCH_SCHEMA, FACT_SCHEMA, LINE_SCHEMA, TABLE_SCHEMAS
 from quayside.sources.tables import table_path
 
-LINE_SCHEMA = (
-    "feed string, archive_year int, ym int, hs_raw bigint, country_code string, province string, value_cad bigint"
-)
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -7,16 +7,18 @@ import io
 import re
 import zipfile
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from quayside.plans import extract
-from quayside.plans.feeds import zipped_feeds
+from quayside.plans.feeds import extracted_feeds, zipped_feeds
 from quayside.queries import ingest, jobs, quality, streams
 from quayside.schemas import FEEDS, IMPORTS, TABLE_SCHEMAS
-from quayside.sources import archives, unzip
+from quayside.sources import archives, headers, unzip
+from quayside.sources.store import Warehouse
 from quayside.sources.tables import table_path
 from tests.support import arrow_table, assert_same_table, bag, database, frame, run_queries, zipped
 
@@ -157,7 +159,7 @@ def test_a_large_member_is_read_whole_whatever_its_shape(spark, irregular_at):
     content = zipped({"ODPFN014_1.csv": "\N{BYTE ORDER MARK}" + HEADER + text.getvalue() + "\r\n"})
     archive = frame(spark, [(1, "Imp_2024.zip", content)], "archive_id bigint, file_name string, zip_bytes binary")
 
-    rows = archives.detail_rows(archives.unpack(archive)).select("row_no", *unzip.CSV_FIELDS).toArrow()
+    rows = archives.detail_rows(archives.unpack(archive)).select("row_no", *headers.CSV_FIELDS).toArrow()
 
     expected = [(n, *(None if f == "" else f for f in (r + [None] * 3)[:5])) for n, r in enumerate(records, 1)]
     assert [tuple(row.values()) for row in rows.sort_by("row_no").to_pylist()] == expected
@@ -194,3 +196,33 @@ def test_extract_sets_bad_archives_aside_and_reports_skipped_years(warehouse, tm
             (9, "Notes", 2025, "unknown_feed", landed["9_Notes_2025.zip"]),
         ]
     )
+
+
+def test_unzipped_folders_give_what_their_archives_give(spark, odd_dir, tmp_path):
+    (tmp_path / "zips").mkdir()
+    for row in pq.read_table(table_path(odd_dir, "trade_archives")).to_pylist():
+        if (archive := _open(row))["status"] == "accepted":
+            path = tmp_path / "zips" / f"{row['archive_id']}_{row['file_name']}"
+            path.write_bytes(row["zip_bytes"])
+            (folder := tmp_path / "folders" / path.stem).mkdir(parents=True)
+            for member in filter(None, map(archive.get, ("detail", "control", "lookup"))):
+                (folder / Path(member).name).write_bytes(zipfile.ZipFile(path).read(member))
+
+    def outcome(source, name: str) -> tuple:
+        warehouse = Warehouse.at(spark, str(tmp_path / f"from-{name}"))
+        extraction = extract.extract(source(str(tmp_path / name)), warehouse, range(2019, 2027))
+        return extraction, bag(warehouse.staging.read()), Path(warehouse.audit_dir, "reconciliation.csv").read_text()
+
+    expected = outcome(zipped_feeds, "zips")
+    assert expected[0].staged_years == [2024, 2025, 2026] and outcome(extracted_feeds, "folders") == expected
+
+
+@pytest.mark.parametrize(
+    "members", [{}, {"ODPFN014_1.csv": "Year,HS\n"}, {"ODPFN014_1.csv": HEADER, "ODPFN014_2.csv": HEADER}]
+)
+def test_an_unusable_folder_stops_the_extract(warehouse, tmp_path, members):
+    (tmp_path / "Imp_2024").mkdir()
+    for name, text in members.items():
+        (tmp_path / "Imp_2024" / name).write_text(text)
+    with pytest.raises(ValueError, match="Imp_2024"):
+        extract.extract(extracted_feeds(str(tmp_path)), warehouse)
