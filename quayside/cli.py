@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from quayside.plans import extract, forecast, merge, publish, update
 from quayside.plans.feeds import FeedSource, extracted_feeds, unpacked_feeds, zipped_feeds
+from quayside.queries.catalog import ready_made_queries
 from quayside.session import get_session
 from quayside.settings import ForecastSettings, Settings
 from quayside.sources.archives import stream_archives
@@ -92,6 +94,17 @@ def run_follow_archives(args: argparse.Namespace, warehouse: Warehouse) -> None:
     follow_archives(stream_archives(warehouse.spark, args.inbox), warehouse, f"{args.warehouse}/streams/archives")
 
 
+def list_queries(_: argparse.Namespace) -> None:
+    """List the ready-made queries and what each answers."""
+    for name, query in ready_made_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
+def run_query(args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of input tables and write its result as Parquet."""
+    ready_made_queries()[args.name](get_session(), args.tables).write.parquet(args.output)
+
+
 JOBS = {
     "update": (run_update, (*LOAD_OPTIONS, "--names", "--top-n", "--partner", "--horizon")),
     "extract": (run_extract, (*LOAD_OPTIONS, "--store")),
@@ -110,7 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, (run, options) in JOBS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=partial(_in_warehouse, run))
         command.add_argument("--warehouse", required=True, help="folder for the store, staging, audits and site")
         if run in (run_update, run_extract, run_backfill):
             source = command.add_mutually_exclusive_group(required=True)
@@ -119,6 +132,13 @@ def build_parser() -> argparse.ArgumentParser:
             source.add_argument("--feeds", help="folder of feed tables in Parquet")
         for option in options:
             command.add_argument(option, **OPTIONS[option])
+
+    commands.add_parser("queries", help=list_queries.__doc__).set_defaults(run=list_queries)
+    query = commands.add_parser("query", help=run_query.__doc__, description=run_query.__doc__)
+    query.set_defaults(run=run_query)
+    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of those that `queries` lists")
+    query.add_argument("--tables", required=True, help="folder with one <table>.parquet per input table")
+    query.add_argument("--output", required=True, help="folder for the result; it must not exist yet")
     return parser
 
 
@@ -127,7 +147,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
-    args.run(args, Warehouse.at(get_session(), args.warehouse))
+    args.run(args)
+
+
+def _in_warehouse(run: Callable[[argparse.Namespace, Warehouse], None], args: argparse.Namespace) -> None:
+    run(args, Warehouse.at(get_session(), args.warehouse))
 
 
 def _settings(args: argparse.Namespace) -> Settings:

@@ -31,7 +31,10 @@ def publish_forecast(store: DataFrame | None, site_dir: str, settings: Settings)
 
 
 def publish_all_forecasts(store: DataFrame | None, site_dir: str, settings: Settings) -> str | None:
-    """Write `forecast_<code>.json` for every partner, replacing earlier ones, and return their folder."""
+    """Write `forecast_<code>.json` for every partner, replacing earlier ones, and return their folder.
+
+    Nothing is deleted, so the document of a partner that has left the store stays, with its old stamp.
+    """
     if store is None:
         log.warning("There is no store, so no forecasts are published")
         return None

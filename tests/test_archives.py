@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 import re
 import zipfile
 from collections import defaultdict
@@ -172,6 +173,19 @@ def test_damage_at_the_end_of_a_member_gives_no_lines():
     assert only["verdict"]["status"] == unzip.UNREADABLE
 
 
+@pytest.mark.parametrize("compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_a_damaged_archive_gives_all_of_its_lines_or_none(compression):
+    members = {"ODPFN014_1.csv": HEADER + "202401,1,BR,ON,5\n" * 9, "ODPFN022.csv": "Year,Value\n1,2", "CtyDesc": "x"}
+    sound, rng = zipped(members, compression), random.Random(0)
+    for _ in range(3000):
+        # Bytes are corrupted on purpose.
+        content, at = bytearray(sound), rng.randrange(len(sound))
+        content[at : at + rng.choice([1, 1, 1, 4, 50])] = rng.randbytes(rng.choice([1, 1, 1, 0, 4]))
+        *chunks, last = unzip.read_archive(bytes(content), IMPORTS, [unzip.DETAIL, unzip.CONTROL, unzip.COUNTRY])
+        lines = sum(len(chunk["lines"]) for chunk in chunks if chunk["kind"] == unzip.DETAIL)
+        assert lines == 9 if last["verdict"]["status"] == unzip.ACCEPTED else not chunks
+
+
 def test_extract_sets_bad_archives_aside_and_reports_skipped_years(warehouse, tmp_path):
     landed = {
         "Imp_2024.zip": zipped({"ODPFN014_1.csv": HEADER + "202401,901110000,NA,ON,5\n"}),

@@ -42,6 +42,16 @@ def test_batch_files_are_merged_from_a_folder(spark, tmp_path):
     assert bag(read_store(spark, str(tmp_path / "store"))) == bag([fact(value=2)])
 
 
+def test_ready_made_queries_are_listed_and_run(spark, tmp_path, capsys):
+    main(["queries"])
+    listing = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert "report_monthly" in listing and all(purpose.endswith(".") for purpose in listing.values())
+
+    write_table(tmp_path, "trade_facts", [fact(value=3)])
+    main(["query", "report_monthly", "--tables", str(tmp_path), "--output", str(tmp_path / "out")])
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([("2024-01", 3, 0, -3)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)

@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
-import quayside.queries
+from quayside.queries.catalog import ready_made_queries
 from tests.support import assert_same_table, database
 
-
-def _stated_queries() -> dict[str, tuple]:
-    found = {}
-    for info in pkgutil.iter_modules(quayside.queries.__path__):
-        members = vars(importlib.import_module(f"quayside.queries.{info.name}"))
-        for name, query in members.items():
-            if callable(query) and f"{name.upper()}_SQL" in members:
-                found[name] = (query, members[f"{name.upper()}_SQL"])
-    return found
-
-
-STATED_QUERIES = _stated_queries()
+QUERIES = ready_made_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +24,7 @@ def results(spark, request):
     """The selected queries, started a few at a time, because each alone leaves most cores idle."""
 
     def run(name: str, folder: str) -> pa.Table:
-        return STATED_QUERIES[name][0](spark, folder).toArrow()
+        return QUERIES[name](spark, folder).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
@@ -43,7 +36,7 @@ def results(spark, request):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED_QUERIES)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_sql(name, tables, results, request):
-    expected = pa.table(database(request.getfixturevalue(tables)).sql(STATED_QUERIES[name][1]))
+    expected = pa.table(database(request.getfixturevalue(tables)).sql(STATEMENTS[name]))
     assert_same_table(results[name, tables].result(), expected)
