@@ -30,6 +30,7 @@ DIGEST_SCHEMA = (
     "ym int, hs_raw bigint, country_code string, province string, status string, zip_bytes binary, "
     "value_cad bigint"
 )
+DIGEST_KEY = [column.split()[0] for column in DIGEST_SCHEMA.split(", ")[:-1]]
 
 
 @dataclass(frozen=True)
@@ -133,8 +134,7 @@ def digest_archives(zipped: DataFrame) -> DataFrame:
 
 def merge_digests(rows: DataFrame) -> DataFrame:
     """The stacked rows of several digests as one digest."""
-    keys = [name for name in rows.columns if name != "value_cad"]
-    return rows.groupBy(keys).agg(F.sum("value_cad").alias("value_cad"))
+    return rows.groupBy(DIGEST_KEY).agg(F.sum("value_cad").alias("value_cad"))
 
 
 def feeds_in_digest(digest: DataFrame) -> Feeds:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.operators.common import in_months
 from quayside.operators.conform import conform_facts
 from quayside.operators.upsert import as_stored, upsert_latest
-from quayside.schemas import BATCH_COLUMNS, FACT_COLUMNS
+from quayside.schemas import FACT_COLUMNS, FACT_KEY
 from quayside.settings import utc_stamp
 from quayside.sources.store import Warehouse, staged_batch, staged_batches, store_partitions
 from quayside.sources.versioned import VersionedTable
@@ -32,14 +32,15 @@ def merge_batches(
 ) -> set[str]:
     """Upsert batch rows and return the months they touch. Without rows, nothing is written.
 
-    Only those months are shuffled. The rest of their years is copied, and other years are not read.
+    Other years are not read. Of the touched years, only what the batches can affect is shuffled: the
+    same keys if the batches are small, else the same months. The rest is copied.
     """
-    months = {row.date for row in batches.select("date").distinct().collect()}
+    counts = dict(batches.groupBy("date").count().collect())
+    months = set(counts)
     if months:
         years = store_partitions(months)
-        stored, is_touched = store.read(years), in_months(months)
-        merged = upsert(stored.where(is_touched), batches.select(*BATCH_COLUMNS))
-        store.replace(stored.where(~is_touched).unionByName(merged), years)
+        affected, spared = store.split(years, batches, sum(counts.values()), FACT_KEY, coarse=in_months(months))
+        store.replace(spared.unionByName(upsert(affected, store.typed(batches))), years)
     log.info("Merged batches for %d month(s) into %s", len(months), store.path)
     return months
 

@@ -1,7 +1,7 @@
 """The monthly update: plan, ingest, reconcile, merge, then publish reports and the forecast.
 
 To recover from a failure, run it again. The store changes in a single commit, so until that commit a
-retry plans the same years as the run that failed, and after it the merge has nothing left to change.
+retry plans the same years as the run that failed. After it, a retry is simply the next run.
 """
 
 from __future__ import annotations

@@ -153,7 +153,7 @@ def verdicts(chunks: DataFrame) -> DataFrame:
 def set_aside(archive_verdicts: DataFrame, quarantine: VersionedTable) -> None:
     """Copy each archive that cannot be loaded to the quarantine, once. The original stays where it is."""
     rejected = archive_verdicts.where(F.col("status") != ACCEPTED)
-    quarantine.fold(rejected.select(*IDENTITY, "status", "zip_bytes"), DataFrame.distinct)
+    quarantine.fold(rejected, IDENTITY, DataFrame.distinct)
 
 
 def header_layouts(chunks: DataFrame) -> DataFrame:

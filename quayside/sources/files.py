@@ -50,6 +50,11 @@ class Files:
         fs, located = self._locate(path)
         return fs.exists(located)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        fs, located = self._locate(path)
+        return fs.getContentSummary(located).getLength()
+
     def entries(self, path: str) -> Iterator[Entry]:
         """What Spark would see in a folder, in no order. A file lists itself; a missing path, nothing."""
         fs, located = self._locate(path)

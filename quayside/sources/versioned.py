@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,10 @@ from quayside.sources.files import Files
 from quayside.sources.tables import empty_table
 
 NULL_PARTITION = "none"
+# New keys are broadcast, as eight-byte hashes, only up to this many. Doing so costs a second scan, which
+# pays once there are about ten stored rows for each of them.
+MAX_BROADCAST_KEYS = 1_000_000
+MIN_STORED_BYTES_PER_KEY = 100
 
 
 @dataclass(frozen=True)
@@ -55,18 +59,30 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or those of some partitions. A missing table has no rows."""
-        paths = [
-            self._folder(version, partition)
-            for partition, version in sorted(self._head().folders.items())
-            if partitions is None or partition in partitions
-        ]
+        paths = self._paths(partitions)
         if not paths:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that rows belong to; there are as few as the table has folders."""
-        return sorted(row.part for row in rows.select(self._part()).distinct().collect())
+    def split(
+        self, partitions: Collection[str], new: DataFrame, new_rows: int, keys: Sequence[str], coarse: Column
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows of some partitions that may share a key with new rows, and those known not to.
+
+        The second part can be copied without a shuffle. Few new rows are matched by the hashes of their
+        keys, where a collision does no harm; for many, the `coarse` condition picks the first part.
+        """
+        stored = self.read(partitions)
+        stored_bytes = sum(map(Files(self.spark).size, self._paths(partitions)))
+        if new_rows > min(MAX_BROADCAST_KEYS, stored_bytes / MIN_STORED_BYTES_PER_KEY):
+            return stored.where(coarse), stored.where(~coarse)
+        hashes = F.broadcast(self.typed(new).select(F.xxhash64(*keys).alias("new_key")))
+        is_match = F.xxhash64(*keys) == F.col("new_key")
+        return stored.join(hashes, is_match, "left_semi"), stored.join(hashes, is_match, "left_anti")
+
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Rows with just the table's columns, in its order and types."""
+        return rows.to(StructType.fromDDL(self.schema))
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, delivery: int | None = None
@@ -84,13 +100,19 @@ class VersionedTable:
         Files(self.spark).compose(f"{self.path}/commits/{commit.number:010d}.json", [record])
 
     def fold(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], delivery: int | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        delivery: int | None = None,
     ) -> list[str]:
-        """Combine new rows with the partitions they belong to, once per delivery; return those."""
-        partitions = self.partitions_of(rows)
-        if partitions and (delivery is None or not self.includes(delivery)):
-            self.replace(combine(self.read(partitions).unionByName(rows)), partitions, delivery)
-        return partitions
+        """Combine new rows with the stored ones of the same keys, once per delivery; return their partitions."""
+        rows = self.typed(rows)
+        counts = dict(rows.groupBy(self._part()).count().collect())
+        if counts and (delivery is None or not self.includes(delivery)):
+            affected, spared = self.split(counts, rows, sum(counts.values()), keys, coarse=F.lit(True))
+            self.replace(spared.unionByName(combine(affected.union(rows))), counts, delivery)
+        return sorted(counts)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to drop while no writer runs."""
@@ -109,6 +131,10 @@ class VersionedTable:
     def _folder(self, version: str, partition: str) -> str:
         return f"{self.path}/versions/{version}/part={partition}"
 
+    def _paths(self, partitions: Collection[str] | None) -> list[str]:
+        live = sorted(self._head().folders.items())
+        return [self._folder(version, part) for part, version in live if partitions is None or part in partitions]
+
     def _partitions_in(self, version: str) -> list[str]:
         entries = Files(self.spark).entries(f"{self.path}/versions/{version}")
         return [entry.name.removeprefix("part=") for entry in entries]
@@ -120,6 +146,6 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         version = uuid.uuid4().hex
-        typed = rows.to(StructType.fromDDL(self.schema))
-        typed.select("*", self._part()).write.partitionBy("part").parquet(f"{self.path}/versions/{version}")
+        writer = self.typed(rows).select("*", self._part()).write
+        writer.partitionBy("part").parquet(f"{self.path}/versions/{version}")
         return dict.fromkeys(self._partitions_in(version), version)

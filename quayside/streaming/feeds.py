@@ -14,7 +14,7 @@ from quayside.operators.ingest import chapter_lines, is_feed, with_text_keys
 from quayside.operators.labels import with_country_name
 from quayside.operators.reconcile import national_totals, open_gaps
 from quayside.plans.extract import plan_extraction, stage
-from quayside.plans.feeds import DIGEST_SCHEMA, digest_archives, feeds_in_digest, merge_digests
+from quayside.plans.feeds import DIGEST_KEY, DIGEST_SCHEMA, digest_archives, feeds_in_digest, merge_digests
 from quayside.schemas import TOTAL_EXPORTS
 from quayside.session import concurrently, materialize
 from quayside.sources.archives import set_aside
@@ -63,7 +63,7 @@ def _follow_sums(lines: DataFrame, measures: dict[str, Column], schema: str, job
         return rows.groupBy(keys).agg(*(F.sum(name).alias(name) for name in measures))
 
     amounts = lines.select(*keys, *(measure.alias(name) for name, measure in measures.items()))
-    catch_up(amounts, job_dir, lambda rows, delivery: table.fold(rows, add_up, delivery))
+    catch_up(amounts, job_dir, lambda rows, delivery: table.fold(rows, keys, add_up, delivery))
     return with_text_keys(table.read())
 
 
@@ -94,7 +94,7 @@ def follow_archives(zipped: DataFrame, warehouse: Warehouse, job_dir: str) -> No
         without_bytes = digest.withColumn("zip_bytes", F.lit(None).cast("binary"))
         touched, _ = concurrently(
             warehouse.spark,
-            lambda: digests.fold(without_bytes, merge_digests, delivery),
+            lambda: digests.fold(without_bytes, DIGEST_KEY, merge_digests, delivery),
             lambda: set_aside(digest, warehouse.quarantine),
         )
         feeds = feeds_in_digest(digests.read(touched))

@@ -84,7 +84,7 @@ def follow_ledger(batches: DataFrame, job_dir: str) -> DataFrame:
         return rows.groupBy(*content).agg(F.min("landed_at").alias("landed_at"), F.sum("copies").alias("copies"))
 
     def deliver(rows: DataFrame, delivery: int) -> None:
-        days = seen.fold(rows.select(*content, "landed_at", F.lit(1).alias("copies")), count_copies, delivery)
+        days = seen.fold(rows.withColumn("copies", F.lit(1)), content, count_copies, delivery)
         untouched = ledger.read().where(~day.isin(days)).drop("is_late")
         ledger.replace(_with_lateness(untouched.unionByName(_batch_totals(seen.read(days)))))
 

@@ -13,16 +13,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quayside.operators import coverage
+from quayside.operators.conform import conform_facts
 from quayside.operators.ingest import split_exports
+from quayside.operators.upsert import upsert_newest
 from quayside.plans import extract, update
 from quayside.plans.drill import HalfWrittenTable, Interrupted, recovery_drill
 from quayside.plans.feeds import unpacked_feeds
 from quayside.plans.merge import import_store, merge_batches
+from quayside.queries.sql import MERGED_STORE
+from quayside.schemas import FACT_KEY
 from quayside.settings import Settings
 from quayside.sources.batches import batch_files, read_batches
 from quayside.sources.store import fact_store, read_store
 from quayside.sources.tables import read_table
-from tests.support import bag, batches, fact, facts, frame, lines, month, write_table
+from quayside.sources.versioned import MAX_BROADCAST_KEYS
+from tests.support import bag, batches, database, fact, facts, frame, lines, month, write_table
 
 SETTINGS = Settings(now=datetime(2026, 11, 15))
 
@@ -61,6 +66,27 @@ def test_a_merge_replaces_null_keys_and_rewrites_only_touched_years(spark, wareh
     assert [Path(folder).name for folder in warehouse.store.superseded_folders()] == ["part=2024"] * 2
 
 
+def test_a_small_batch_spares_all_other_keys_the_shuffle(spark, warehouse):
+    rows = [fact(code=f"P{n}", province=None) for n in range(1000)]
+    import_store(warehouse.store, facts(spark, *rows))
+    revised = fact(code="P7", province=None, value=9)
+    small = batches(spark, ("a", 1, *revised))
+
+    for new_rows, sizes in {1: [1, 999], MAX_BROADCAST_KEYS + 1: [1000, 0]}.items():
+        parts = warehouse.store.split(["2024"], small, new_rows, FACT_KEY, coarse=F.lit(True))
+        assert [part.count() for part in parts] == sizes
+    merge_batches(warehouse.store, small)
+    assert bag(warehouse.facts()) == bag([*rows[:7], revised, *rows[8:]])
+
+
+def test_batches_merged_a_few_rows_at_a_time_give_the_same_store(spark, warehouse, odd_dir):
+    import_store(warehouse.store, read_table(spark, odd_dir, "trade_facts"))
+    rows = conform_facts(read_table(spark, odd_dir, "staged_facts"))
+    for delivery in ("row_no < 8", "row_no >= 20", "row_no BETWEEN 5 AND 19"):
+        merge_batches(warehouse.store, rows.where(delivery), upsert_newest)
+    assert bag(warehouse.facts()) == bag(database(odd_dir).sql(MERGED_STORE).fetchall())
+
+
 def test_a_later_merge_wins_whatever_its_batches_are_called(spark, warehouse):
     merge_batches(warehouse.store, batches(spark, ("z", 9, *fact(value=1)), ("z", 10, *fact(date=None, value=1))))
     merge_batches(warehouse.store, batches(spark, ("a", 1, *fact(value=2)), ("a", 2, *fact(date=None, value=2))))
