@@ -14,7 +14,7 @@ from quayside.functions.codes import province_bucket
 from quayside.functions.money import dollars
 from quayside.functions.months import year_of
 from quayside.operators.common import flow_sums, is_flow, join_null_safe
-from quayside.operators.upsert import MERGE_KEY, as_stored, with_merge_key
+from quayside.operators.upsert import MERGE_KEY, as_stored, has_name_only, with_merge_key
 from quayside.schemas import BATCH_COLUMNS, BATCH_ORDER, EXPORT, FACT_COLUMNS, FACT_KEY, IMPORT
 from quayside.session import materialize
 
@@ -134,6 +134,21 @@ def withdrawn(facts: DataFrame, batches: DataFrame) -> DataFrame:
     return omitted.select(*FACT_COLUMNS, "run_day")
 
 
+def schema_overlaps(facts: DataFrame) -> DataFrame:
+    """The months, flows and partner names that have both a name-only total and rows by chapter.
+
+    Their keys differ, so neither replaces the other in a merge, and the reports count both.
+    """
+    is_old = has_name_only()
+    groups = facts.where(F.col("country_name").isNotNull()).groupBy("date", "trade_type", "country_name")
+    both = groups.agg(
+        F.sum(F.when(is_old, F.col("value_cad"))).alias("legacy_value"),
+        F.sum(F.when(~is_old, F.col("value_cad"))).alias("detailed_value"),
+        F.count_if(~is_old).alias("detailed_rows"),
+    )
+    return both.dropna(subset=["legacy_value", "detailed_value"])
+
+
 def store_changes(before: DataFrame, after: DataFrame, run_name: str) -> DataFrame:
     """What a finished run did to each year and flow of the store.
 

@@ -11,6 +11,11 @@ from quayside.schemas import BATCH_ORDER, FACT_KEY
 MERGE_KEY = ("key_order", *FACT_KEY, "name_key")
 
 
+def has_name_only() -> Column:
+    """Whether a row comes from an older schema, which had neither chapters nor partner codes."""
+    return F.col("hs2").isNull() & F.col("country_code").isNull()
+
+
 def with_merge_key(rows: DataFrame) -> DataFrame:
     """Add the two derived columns of the `MERGE_KEY`.
 
@@ -18,7 +23,7 @@ def with_merge_key(rows: DataFrame) -> DataFrame:
     speeds up sorting: Spark compares the first eight bytes of a key without touching the row, and
     these eight are nearly unique while still putting months in order.
     """
-    name = F.when(F.col("hs2").isNull() & F.col("country_code").isNull(), F.col("country_name"))
+    name = F.when(has_name_only(), F.col("country_name"))
     order = F.shiftleft(month_index("date").cast("bigint"), 32) + F.hash(*FACT_KEY, name)
     return rows.withColumns({"key_order": order, "name_key": name})
 

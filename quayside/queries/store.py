@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import coverage, revisions
+from quayside.operators.upsert import as_stored, upsert_latest
 from quayside.plans.merge import merge_batches
 from quayside.queries import sql
 from quayside.queries.common import PLANNING, empty_warehouse, facts, staged, stocked_warehouse, store_if_any
@@ -47,6 +48,22 @@ def legacy_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts().select("date", "trade_type", "country_name", "value_cad")
 
 
+LEGACY_OVERLAP_SQL = f"""
+    WITH store AS ({MERGE_STAGED_BATCHES_SQL})
+    SELECT date, trade_type, country_name, legacy.value_cad AS legacy_value,
+           sum(detailed.value_cad)::BIGINT AS detailed_value, count(*) AS detailed_rows
+    FROM store legacy JOIN store detailed USING (date, trade_type, country_name)
+    WHERE coalesce(legacy.hs2, legacy.country_code) IS NULL
+      AND coalesce(detailed.hs2, detailed.country_code) IS NOT NULL
+    GROUP BY ALL"""
+
+
+def legacy_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the merged store would count a partner's month twice: as an old total and again by chapter."""
+    merged = upsert_latest(as_stored(facts(spark, data_dir)), batch_union(spark, data_dir))
+    return revisions.schema_overlaps(merged)
+
+
 STORE_MONTH_COVERAGE_SQL = """
     WITH months AS (
         SELECT printf('%d-%02d', 2019 + n // 12, n % 12 + 1) AS date FROM range(96) t(n)
