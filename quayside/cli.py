@@ -27,7 +27,7 @@ from quayside.streaming.store import follow_batches
 OPTIONS = {
     "--store": {"help": "read this Parquet file or folder instead of the warehouse's store"},
     "--names": {"help": "folder with hs_names.parquet and province_names.parquet (default: built-in labels)"},
-    "--batches": {"help": "folder of Parquet batch files of any schema (default: the staged batches)"},
+    "--batches": {"help": "folder of Parquet batch files of any schema (default: the newly staged batches)"},
     "--parquet": {"required": True, "help": "Parquet file or folder of facts, in any accepted schema"},
     "--inbox": {"required": True, "help": "folder in which files land"},
     "--now": {"type": datetime.fromisoformat, "help": "the run's date and time (default: now, in UTC)"},
@@ -62,7 +62,7 @@ def run_merge(args: argparse.Namespace, warehouse: Warehouse) -> None:
         spark = warehouse.spark
         merge.merge_batches(warehouse.store, read_batches(spark, batch_files(spark, args.batches)))
     else:
-        merge.merge_staged(warehouse, None, _settings(args).now)
+        merge.merge_staged(warehouse, _settings(args).now)
 
 
 def run_import(args: argparse.Namespace, warehouse: Warehouse) -> None:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,8 @@ from quayside.operators.conform import conform_facts
 from quayside.operators.upsert import as_stored, upsert_latest
 from quayside.schemas import FACT_COLUMNS, FACT_KEY
 from quayside.settings import utc_stamp
-from quayside.sources.store import Warehouse, staged_batch, staged_batches, store_partitions
+from quayside.sources.files import Files
+from quayside.sources.store import Warehouse, staged_batch, store_partitions
 from quayside.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -45,8 +47,17 @@ def merge_batches(
     return months
 
 
-def merge_staged(warehouse: Warehouse, years: Collection[int] | None, now: datetime) -> set[str]:
-    """Upsert the staged batches of some archive years, or all. Where two years give one key, the later wins."""
+def merge_staged(warehouse: Warehouse, now: datetime) -> set[str]:
+    """Upsert the batches staged since the last merge. Where two archive years give one key, the later wins.
+
+    A receipt keeps an old batch from being merged again, which would undo later corrections. It is
+    written last, so a stop just before it only repeats this merge.
+    """
+    files, receipt = Files(warehouse.spark), f"{warehouse.staging.path}/merged.json"
+    merged = json.loads(files.read_text(receipt)) if files.exists(receipt) else {}
+    staged = warehouse.staging.versions()
+    waiting = warehouse.staging.read([batch for batch, version in staged.items() if merged.get(batch) != version])
     name = F.concat_ws("_", F.lit(utc_stamp(now)), staged_batch())
-    staged = warehouse.staging.read(None if years is None else staged_batches(years))
-    return merge_batches(warehouse.store, staged.withColumns({"batch_name": name, "row_no": F.lit(0)}))
+    months = merge_batches(warehouse.store, waiting.withColumns({"batch_name": name, "row_no": F.lit(0)}))
+    files.compose(receipt, [json.dumps(staged)], replace=True)
+    return months

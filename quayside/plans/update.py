@@ -45,7 +45,7 @@ def backfill_provinces(source: FeedSource, warehouse: Warehouse, settings: Setti
 
 
 def load_years(source: FeedSource, warehouse: Warehouse, years: Collection[int], settings: Settings) -> Extraction:
-    """Stage, reconcile and merge the given archive years."""
+    """Stage and reconcile the given archive years, and merge them with any other batches that are waiting."""
     extraction = extract(source, warehouse, years)
-    merge_staged(warehouse, extraction.staged_years, settings.now)
+    merge_staged(warehouse, settings.now)
     return extraction

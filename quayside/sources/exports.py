@@ -1,7 +1,7 @@
 """Published files: one ordered JSON or CSV file per dataset, as a dashboard fetches them.
 
 Executors sort and render the rows into part files. The parts are then joined byte for byte, and the
-result replaces the earlier file in one step. This suits reports, whose size is set by the numbers of
+result is renamed over the earlier file. This suits reports, whose size is set by the numbers of
 months, partners, chapters and provinces. Whatever grows with the data is written as Parquet instead.
 """
 

@@ -87,7 +87,7 @@ class Files:
             stream.close()
 
     def move(self, source: str, target: str, replace: bool = False) -> None:
-        """Rename in one step. Fails if the target exists, unless it is to be replaced."""
+        """Rename, as atomically as the file system can. Fails if the target exists and is not to be replaced."""
         fs, located = self._locate(target)
         if not fs.exists(located):
             if not fs.rename(self._path_class(source), located):

@@ -53,6 +53,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._head().number > 0
 
+    def versions(self) -> dict[str, str]:
+        """For each partition, an id that changes whenever the partition is replaced."""
+        return self._head().folders
+
     def includes(self, delivery: int) -> bool:
         """Whether a stream delivery was committed already, so that its replay must be skipped."""
         return delivery <= self._head().delivery
@@ -116,7 +120,7 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to drop while no writer runs."""
-        files, live = Files(self.spark), self._head().folders
+        files, live = Files(self.spark), self.versions()
         return [
             self._folder(version.name, partition)
             for version in files.entries(f"{self.path}/versions")
@@ -132,7 +136,7 @@ class VersionedTable:
         return f"{self.path}/versions/{version}/part={partition}"
 
     def _paths(self, partitions: Collection[str] | None) -> list[str]:
-        live = sorted(self._head().folders.items())
+        live = sorted(self.versions().items())
         return [self._folder(version, part) for part, version in live if partitions is None or part in partitions]
 
     def _partitions_in(self, version: str) -> list[str]:

@@ -19,12 +19,12 @@ from quayside.operators.upsert import upsert_newest
 from quayside.plans import extract, update
 from quayside.plans.drill import HalfWrittenTable, Interrupted, recovery_drill
 from quayside.plans.feeds import unpacked_feeds
-from quayside.plans.merge import import_store, merge_batches
+from quayside.plans.merge import import_store, merge_batches, merge_staged
 from quayside.queries.sql import MERGED_STORE
 from quayside.schemas import FACT_KEY
 from quayside.settings import Settings
 from quayside.sources.batches import batch_files, read_batches
-from quayside.sources.store import fact_store, read_store
+from quayside.sources.store import fact_store, read_store, staged_batches
 from quayside.sources.tables import read_table
 from quayside.sources.versioned import MAX_BROADCAST_KEYS
 from tests.support import bag, batches, database, fact, facts, frame, lines, month, write_table
@@ -93,6 +93,20 @@ def test_a_later_merge_wins_whatever_its_batches_are_called(spark, warehouse):
     assert bag(warehouse.facts()) == bag([fact(value=2), fact(date=None, value=2)])
 
 
+def test_a_staged_batch_is_merged_once_and_cannot_undo_a_later_correction(spark, warehouse):
+    def stage_and_merge(year: int, value: int) -> set[str]:
+        rows = facts(spark, fact(f"{year}-01", value=value)).withColumn("archive_year", F.lit(year))
+        warehouse.staging.replace(rows, staged_batches([year]))
+        return merge_staged(warehouse, SETTINGS.now)
+
+    stage_and_merge(2024, 1)
+    merge_batches(warehouse.store, batches(spark, ("fix", 1, *fact(value=2))))
+    assert stage_and_merge(2025, 3) == {"2025-01"} and merge_staged(warehouse, SETTINGS.now) == set()
+    assert bag(warehouse.facts()) == bag([fact(value=2), fact("2025-01", value=3)])
+    stage_and_merge(2024, 4)
+    assert bag(warehouse.facts([2024])) == bag([fact(value=4)])
+
+
 def test_without_batch_rows_the_store_is_left_alone(spark, warehouse, tmp_path):
     nothing = read_batches(spark, batch_files(spark, str(tmp_path / "missing")))
     merge_batches(warehouse.store, nothing)
