@@ -39,10 +39,13 @@ REPORTING = frozenset(
 ADDRESSING = frozenset("you your yourself ur bist dich dein toi vous eres tú usted".split())
 WINDOW_WORDS, WINDOW_BYTES = 4, 120
 
-FEATURES = ("constant", "exact", "misspelled", "aimed", "quoted")
-PRIOR_WEIGHTS = (-3.0, 4.5, 3.0, 2.5, 0.0)
+# `abuse` sums all hits as their context and spelling weigh them. The other features let labels correct that.
+FEATURES = ("constant", "abuse", "misspelled", "aimed", "quoted")
+PRIOR_WEIGHTS = (-3.0, 5.0, 0.0, 0.0, 0.0)
 STEM_LENGTH = 4
 MAX_TERMS = 20_000
+MIN_LOG_LIKELIHOOD_RATIO = 7
+MAX_STRENGTH = 0.2
 
 
 def context_scores(before: str, after: str) -> tuple[float, float]:
@@ -96,13 +99,14 @@ class ToxicityModel:
     def assess(self, texts: pa.Array) -> pa.StructArray:
         """Per text its score, the `FEATURES` behind it and the distinct matched words.
 
-        A misspelling counts by its edits, and less each time it recurs, since one that recurs is likely a word.
+        A hit that is aimed counts double. A misspelling counts half or less, by its edits, and less again each
+        time it recurs, since one that recurs is likely a word of its own.
         """
         evidence, matched = np.zeros((len(texts), len(FEATURES) - 1)), [Counter() for _ in range(len(texts))]
         for row, form, edits, quoted, aimed in self.hits(items(texts)):
-            weight = 0.25 ** matched[row][form] / edits**2 if edits else 1.0
+            weight = 0.25 ** matched[row][form] / (2 * edits**2) if edits else 1.0
             used = weight * (1 - quoted)
-            evidence[row] += (0 if edits else used, used if edits else 0, used * aimed, weight * quoted)
+            evidence[row] += (used * (1 + aimed), used if edits else 0, used * aimed, weight * quoted)
             matched[row][form] += 1
         features = np.column_stack([np.ones(len(texts)), np.log1p(evidence)])
         return records(
@@ -151,8 +155,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     """The words of toxic examples that account for the label, by themselves or by their stem.
 
     Stems pool the evidence for rare inflections. A key, word or stem, is a candidate if it is far more frequent
-    in toxic examples than chance has it; `_blame` then tells causes from bystanders. What three or more terms
-    of one stem begin with also enters the lexicon, for the inflections that no example shows.
+    in toxic examples than chance has it; `_blame` then tells causes from bystanders.
     """
 
     def stem(word: Column) -> Column:
@@ -168,7 +171,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     candidates = (
         keyed.groupBy("key")
         .agg(F.count("*").alias("seen"), F.sum("label").alias("toxic"))
-        .where((share > base_rate + (1 - base_rate) / 3) & (surprise > 4))
+        .where((share > base_rate + (1 - base_rate) / 3) & (surprise > MIN_LOG_LIKELIHOOD_RATIO))
         .orderBy(surprise.desc(), "key")
         .limit(max_terms)
     )
@@ -179,16 +182,31 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         .select(F.explode("words").alias("word"))
         .where(F.length(word).between(1, MAX_TERM_LENGTH) & (word.isin(causes) | stem(word).isin(causes)))
     )
-    terms = sorted(row.word for row in blamed.groupBy(word).count().orderBy(F.desc("count"), word).take(max_terms))
-    families = (list(family) for _, family in groupby(terms, lambda term: term[:STEM_LENGTH]))
-    return Lexicon(terms, (commonprefix(family) for family in families if len(family) >= 3))
+    return _lexicon_of(dict(blamed.groupBy(word).count().orderBy(F.desc("count"), word).take(max_terms)), set(causes))
+
+
+def _lexicon_of(uses: dict[str, int], causes: set[str]) -> Lexicon:
+    """Blamed words as terms, and what several inflections of one begin with as a stem, to catch unseen ones.
+
+    A stem that owes most of its uses to one word says nothing about the other words that begin alike.
+    """
+    terms, stems = [], []
+    for _, words in groupby(sorted(uses), lambda word: word[:STEM_LENGTH]):
+        leader, *others = family = sorted(words, key=uses.get, reverse=True)
+        if uses[leader] < sum(map(uses.get, others)):
+            terms += family
+            stems.append(commonprefix(family))
+        else:
+            terms += [leader, *causes.intersection(others)]
+    return Lexicon(terms, stems)
 
 
 def _blame(uses: pa.Table) -> list[str]:
     """The keys that a noisy-or model, fitted by expectation maximisation, finds to make examples toxic.
 
     A toxic example shares its blame among its keys. So the ordinary words of a much-copied toxic text, or words
-    that met real terms by chance, end with next to none.
+    that met real terms by chance, end with next to none. No key may explain more than `MAX_STRENGTH` of an
+    example, so real terms that tend to come together do not explain each other away.
     """
     uses = uses.sort_by([("key", "ascending"), ("example", "ascending")])
     keys, examples = (uses[name].combine_chunks().dictionary_encode() for name in ("key", "example"))
@@ -196,8 +214,8 @@ def _blame(uses: pa.Table) -> list[str]:
     strength = np.full(len(keys.dictionary), 0.01)
     for _ in range(30):
         explained = 1 - 0.99 * np.exp(np.bincount(example, np.log1p(-strength[key])))
-        strength = np.bincount(key, strength[key] / explained[example] / (seen + 1))
-    return items(keys.dictionary.filter(strength > 0.2))
+        strength = np.minimum(np.bincount(key, strength[key] / explained[example] / (seen + 1)), MAX_STRENGTH)
+    return items(keys.dictionary.filter(strength > MAX_STRENGTH / 2))
 
 
 def _learn_harmless(examples: DataFrame, model: ToxicityModel, max_words: int) -> tuple[str, ...]:

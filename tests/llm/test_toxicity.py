@@ -6,6 +6,7 @@ All insults and sentences here are made up for the tests.
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -106,8 +107,10 @@ def test_without_labels_nothing_is_toxic(spark):
 
 
 def test_held_out_documents_are_judged_right(spark, sample_dir):
-    judged = queries.toxicity_scores(spark, sample_dir).join(read_corpus(spark, sample_dir, "labels"), "doc_id")
+    # Smaller samples have too few toxic examples to learn the terms of every language.
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    judged = queries.toxicity_scores(spark, data_dir).join(read_corpus(spark, data_dir, "labels"), "doc_id")
     rows = judged.where("held_out").collect()
     caught = [row.predicted for row in rows if row.toxic]
-    assert sum(caught) >= 0.8 * len(caught) > 0
-    assert sum(row.predicted for row in rows if not row.toxic) <= 0.02 * len(rows)
+    assert sum(caught) >= 0.9 * len(caught) > 0
+    assert sum(row.predicted for row in rows if not row.toxic) <= 0.01 * len(rows)
