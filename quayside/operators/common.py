@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +30,10 @@ def trade_slice(
     first_month: str | None = None,
     last_month: str | None = None,
 ) -> DataFrame:
-    """The facts of a partner code, a flow and an inclusive range of months; all reach the scan."""
+    """The facts of a partner code, a flow and an inclusive range of months.
+
+    All reach the scan. The store is partitioned by month, so there the other months are not even opened.
+    """
     if partner is not None:
         facts = facts.where(F.col("country_code") == partner)
     if flow is not None:
@@ -42,12 +45,6 @@ def trade_slice(
     return facts
 
 
-def in_months(months: Collection[str | None]) -> Column:
-    """Whether a row's `date` is one of the given ones; never null, so it can be negated."""
-    listed = F.col("date").isNotNull() & F.col("date").isin(sorted(set(months) - {None}))
-    return listed | F.col("date").isNull() if None in months else listed
-
-
 def flow_sums() -> list[Column]:
     """The aggregates `imports` and `exports`. Conditional sums take one shuffle; a pivot takes two."""
     return [dollars(where=is_flow(IMPORT)).alias("imports"), dollars(where=is_flow(EXPORT)).alias("exports")]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.months import month_index
@@ -46,10 +46,15 @@ def latest_per_key(rows: DataFrame, *order: str) -> DataFrame:
 
 def upsert_latest(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """Stored rows with the batches applied on top, in order of batch name and then row number."""
-    rows = stored.withColumn("is_new", F.lit(False)).unionByName(
-        batches.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-    )
-    return latest_per_key(rows, "is_new", *BATCH_ORDER).drop("is_new")
+    return latest_per_key(_stacked(stored, batches), "is_new", *BATCH_ORDER).drop("is_new")
+
+
+def upsert_releases(stored: DataFrame, batches: DataFrame) -> DataFrame:
+    """Like `upsert_latest`, but a row of a later `archive_year` holds against one of an earlier year.
+
+    So loading an old release again cannot undo what a later one revised. Stored rows without a year always yield.
+    """
+    return latest_per_key(_stacked(stored, batches), "archive_year", "is_new", *BATCH_ORDER).drop("is_new")
 
 
 def upsert_newest(stored: DataFrame, batches: DataFrame) -> DataFrame:
@@ -58,3 +63,8 @@ def upsert_newest(stored: DataFrame, batches: DataFrame) -> DataFrame:
     The outcome does not depend on the order in which batches arrive, nor on how often.
     """
     return latest_per_key(stored.unionByName(batches), *BATCH_ORDER)
+
+
+def _stacked(stored: DataFrame, batches: DataFrame) -> DataFrame:
+    old, new = stored.withColumn("is_new", F.lit(False)), batches.withColumn("is_new", F.lit(True))
+    return old.unionByName(new, allowMissingColumns=True)

@@ -26,7 +26,7 @@ class HalfCommittedTable(VersionedTable):
 
     def replace(self, rows: DataFrame, partitions: Collection[str], delivery: int | None = None) -> None:
         half = sorted(partitions)[::2]
-        super().replace(rows.where(self._part().isin(half)), half)
+        super().replace(rows.where(self.partition_of_row().isin(half)), half)
         raise Interrupted(f"after staging {len(half)} of {len(partitions)} batches")
 
 
@@ -35,8 +35,8 @@ class HalfWrittenTable(VersionedTable):
 
     def replace(self, rows: DataFrame, partitions: Collection[str], delivery: int | None = None) -> None:
         half = sorted(partitions)[::2]
-        self._write(rows.where(self._part().isin(half)))
-        raise Interrupted(f"after writing {len(half)} of {len(partitions)} years of the store")
+        self._write(rows.where(self.partition_of_row().isin(half)))
+        raise Interrupted(f"after writing {len(half)} of {len(partitions)} months of the store")
 
 
 def recovery_drill(source: FeedSource, warehouse: Warehouse, settings: Settings) -> list[str]:

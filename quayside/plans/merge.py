@@ -1,8 +1,7 @@
-"""The merge job: upsert batches into the store, rewriting only the years that they touch."""
+"""The jobs that change the store: import, merge and clean-up. A merge rewrites only the months that it touches."""
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable
 from datetime import datetime
@@ -10,21 +9,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.common import in_months
 from quayside.operators.conform import conform_facts
-from quayside.operators.upsert import as_stored, upsert_latest
-from quayside.schemas import FACT_COLUMNS, FACT_KEY
+from quayside.operators.upsert import latest_per_key, upsert_latest, upsert_releases
+from quayside.schemas import BATCH_ORDER, FACT_COLUMNS
 from quayside.settings import utc_stamp
 from quayside.sources.files import Files
-from quayside.sources.store import Warehouse, staged_batch, store_partitions
+from quayside.sources.store import Warehouse, staged_batch
 from quayside.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 
 def import_store(store: VersionedTable, facts: DataFrame) -> None:
-    """Make existing facts, of any accepted schema, the whole content of a store."""
-    store.replace(as_stored(conform_facts(facts).select(*FACT_COLUMNS)))
+    """Make existing facts, of any accepted schema, the whole content of a store, with one row per key.
+
+    Of rows that repeat a key, the last by `batch_name` and `row_no` stays; `as_batch_rows` gives a file's rows
+    those. Without them, the greatest value stays. Any batch that is merged later beats every imported row.
+    """
+    unique = latest_per_key(_store_rows(store, conform_facts(facts)), *BATCH_ORDER, "value_cad", "country_name")
+    store.replace(unique.select(*FACT_COLUMNS))
 
 
 def merge_batches(
@@ -32,17 +35,10 @@ def merge_batches(
     batches: DataFrame,
     upsert: Callable[[DataFrame, DataFrame], DataFrame] = upsert_latest,
 ) -> set[str]:
-    """Upsert batch rows and return the months they touch. Without rows, nothing is written.
-
-    Other years are not read. Of the touched years, only what the batches can affect is shuffled: the
-    same keys if the batches are small, else the same months. The rest is copied.
-    """
-    counts = dict(batches.groupBy("date").count().collect())
-    months = set(counts)
-    if months:
-        years = store_partitions(months)
-        affected, spared = store.split(years, batches, sum(counts.values()), FACT_KEY, coarse=in_months(months))
-        store.replace(spared.unionByName(upsert(affected, store.typed(batches))), years)
+    """Upsert batch rows and return the months they touch. No other month is read, and without rows none is written."""
+    rows = _store_rows(store, batches)
+    if months := store.partitions_of(rows):
+        store.replace(upsert(store.read(months), rows), months)
     log.info("Merged batches for %d month(s) into %s", len(months), store.path)
     return months
 
@@ -54,10 +50,23 @@ def merge_staged(warehouse: Warehouse, now: datetime) -> set[str]:
     written last, so a stop just before it only repeats this merge.
     """
     files, receipt = Files(warehouse.spark), f"{warehouse.staging.path}/merged.json"
-    merged = json.loads(files.read_text(receipt)) if files.exists(receipt) else {}
-    staged = warehouse.staging.versions()
+    merged, staged = files.read_record(receipt), warehouse.staging.versions()
     waiting = warehouse.staging.read([batch for batch, version in staged.items() if merged.get(batch) != version])
-    name = F.concat_ws("_", F.lit(utc_stamp(now)), staged_batch())
-    months = merge_batches(warehouse.store, waiting.withColumns({"batch_name": name, "row_no": F.lit(0)}))
-    files.compose(receipt, [json.dumps(staged)], replace=True)
+    place = {"batch_name": F.concat_ws("_", F.lit(utc_stamp(now)), staged_batch()), "row_no": F.lit(0)}
+    months = merge_batches(warehouse.store, waiting.withColumns(place), upsert_releases)
+    files.write_record(receipt, staged)
     return months
+
+
+def clean_up(store: VersionedTable) -> list[str]:
+    """Remove the data that this run wrote to the store and has since superseded. Its rows stay as they are.
+
+    What earlier runs left behind is never removed here, only returned, for a retention policy to act on.
+    """
+    store.drop_own_superseded()
+    return store.superseded_folders()
+
+
+def _store_rows(store: VersionedTable, rows: DataFrame) -> DataFrame:
+    """Rows as the store keeps them. A folder name cannot tell an empty month from a missing one."""
+    return store.typed(rows).withColumn("date", F.nullif("date", F.lit("")))

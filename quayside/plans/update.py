@@ -1,7 +1,8 @@
 """The monthly update: plan, ingest, reconcile, merge, then publish reports and the forecast.
 
 To recover from a failure, run it again. The store changes in a single commit, so until that commit a
-retry plans the same years as the run that failed. After it, a retry is simply the next run.
+retry plans the same years as the run that failed. After it, a retry loads again what is always due,
+which changes nothing, because an earlier release never replaces the rows of a later one.
 """
 
 from __future__ import annotations

@@ -2,45 +2,54 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Iterable
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quayside.operators.conform import conform_facts
 from quayside.schemas import BATCH_COLUMNS, BATCH_SCHEMA
-from quayside.session import concurrently
-from quayside.sources.files import Files
+from quayside.sources.files import Files, list_files, open_file
 from quayside.sources.tables import empty_table
 
 
-def batch_files(spark: SparkSession, folder: str) -> list[str]:
-    """The Parquet files in a folder; none if it is missing."""
-    return sorted(entry.path for entry in Files(spark).entries(folder) if entry.name.endswith(".parquet"))
+def read_batches(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """All rows of a few Parquet tables as batch rows, whichever schema each has."""
+    return _stacked(spark, (spark.read.parquet(path) for path in paths))
 
 
-def read_batches(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """All rows of the given Parquet files as batch rows, whichever schema each file has.
+def read_batch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Likewise for any number of Parquet files under a folder; no rows if it is missing.
 
-    Files of one schema share a scan. Rows that do not state their place in the merge order take
-    their file's name and their position in it.
+    Executors read the files' schemas, and files of one schema share a scan.
     """
-    schemas = concurrently(spark, *(partial(_schema_of, spark, path) for path in paths))
-    layouts: dict[StructType, list[str]] = defaultdict(list)
-    for schema, path in zip(schemas, paths):
-        layouts[schema].append(path)
-    scans = [_as_batch_rows(spark.read.schema(schema).parquet(*files)) for schema, files in layouts.items()]
-    return reduce(DataFrame.unionByName, scans) if scans else empty_table(spark, BATCH_SCHEMA)
 
+    @F.arrow_udf("string")
+    def schema_digest(paths: pa.Array) -> pa.Array:
+        def digest(path: str) -> str:
+            with open_file(path) as file:
+                return hashlib.sha256(pq.read_schema(file).remove_metadata().serialize()).hexdigest()
 
-def _schema_of(spark: SparkSession, path: str) -> StructType:
-    return spark.read.parquet(path).schema
+        return pa.array(map(digest, paths.to_pylist()), pa.string())
 
+    layouts = defaultdict(list)
+    if Files(spark).exists(folder):
+        for path, layout in list_files(spark, folder, r".*\.parquet").select("path", schema_digest("path")).collect():
+            layouts[layout].append(path)
+    return _stacked(spark, (spark.read.parquet(*files) for files in layouts.values()))
 
-def _as_batch_rows(scan: DataFrame) -> DataFrame:
+
+def as_batch_rows(scan: DataFrame) -> DataFrame:
+    """A scan's rows as batch rows. Those that do not state their place take their file's name and their position."""
     place = {"batch_name": F.col("_metadata.file_name"), "row_no": F.col("_metadata.row_index") + 1}
     placed = scan.withColumns({name: value for name, value in place.items() if name not in scan.columns})
     return conform_facts(placed).select(*BATCH_COLUMNS)
+
+
+def _stacked(spark: SparkSession, scans: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, map(as_batch_rows, scans), empty_table(spark, BATCH_SCHEMA))

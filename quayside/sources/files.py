@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import io
+import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from py4j.java_gateway import get_java_class
@@ -14,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.session import work_folder
 
+READ_BUFFER_BYTES = 1 << 20
+TASK_BYTES = 16 << 20
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -42,19 +49,15 @@ class Files:
         # On a local disk Hadoop would leave a hidden checksum file beside each published file.
         return fs.getRawFileSystem() if self._checksummed.isInstance(fs) else fs, located
 
-    def uri(self, path: str) -> str:
+    def qualified(self, path: str) -> str:
+        """An absolute path with its scheme, which means the same on every machine."""
         fs, located = self._locate(path)
-        return fs.makeQualified(located).toUri().toASCIIString()
+        return fs.makeQualified(located).toString()
 
     def exists(self, path: str) -> bool:
         fs, located = self._locate(path)
         return fs.exists(located)
 
-    def size(self, path: str) -> int:
-        """The bytes of a file, or of all files under a folder."""
-        fs, located = self._locate(path)
-        return fs.getContentSummary(located).getLength()
-
     def entries(self, path: str) -> Iterator[Entry]:
         """What Spark would see in a folder, in no order. A file lists itself; a missing path, nothing."""
         fs, located = self._locate(path)
@@ -67,12 +70,16 @@ class Files:
     def scratch_folder(self) -> Iterator[str]:
         """A new folder in the shared folder, which is removed again with all that was put into it."""
         folder = work_folder(self._spark, "scratch")
-        fs, located = self._locate(folder)
-        fs.mkdirs(located)
+        self.make_folder(folder)
         try:
             yield folder
         finally:
-            fs.delete(located, True)
+            self.remove(folder)
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder. Callers pass only folders that they made themselves, under a fresh name, in this run."""
+        fs, located = self._locate(folder)
+        fs.delete(located, True)
 
     def make_folder(self, path: str) -> None:
         fs, located = self._locate(path)
@@ -86,6 +93,13 @@ class Files:
         finally:
             stream.close()
 
+    def read_record(self, path: str) -> dict:
+        """The content of a small JSON file; empty if there is none."""
+        return json.loads(self.read_text(path)) if self.exists(path) else {}
+
+    def write_record(self, path: str, record: dict) -> None:
+        self.compose(path, [json.dumps(record)], replace=True)
+
     def move(self, source: str, target: str, replace: bool = False) -> None:
         """Rename, as atomically as the file system can. Fails if the target exists and is not to be replaced."""
         fs, located = self._locate(target)
@@ -129,6 +143,68 @@ class Files:
             stream.close()
 
 
+class StorageError(Exception):
+    """The file system failed. That says nothing about a file's content, so the task should be tried again."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file of Arrow's, whose failures cannot be mistaken for those of a reader of damaged content."""
+
+    def __init__(self, file: pa.NativeFile):
+        self.file, self.size, self.position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if (position := offset + (0, self.position, self.size)[whence]) < 0:
+            raise OSError("Seek before the start of the file")
+        self.position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self.file.read_at(len(buffer), self.position) if self.position < self.size else b""
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(data)] = data
+        self.position += len(data)
+        return len(data)
+
+
+def _on_arrow(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Arrow's file system for a `qualified` path, and the path within it."""
+    return arrow_fs.FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
+
+
+@contextmanager
+def open_file(path: str) -> Iterator[BinaryIO]:
+    """A file of `list_files`, of any size, opened for random access within a task."""
+    fs, inner = _on_arrow(path)
+    with fs.open_input_file(inner) as file:
+        yield io.BufferedReader(_StoredFile(file), min(file.size() + 1, READ_BUFFER_BYTES))
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The `path` and `length` of the visible files under a folder whose names match, empty ones included.
+
+    They are dealt out to as many tasks as their bytes call for.
+    """
+    base = Files(spark).qualified(folder)
+    fs, root = _on_arrow(base)
+    sizes = {
+        base + info.path.removeprefix(root): info.size
+        for info in fs.get_file_info(arrow_fs.FileSelector(root, recursive=True))
+        if info.is_file and re.fullmatch(pattern, info.base_name) and not re.search("/[_.]", info.path[len(root) :])
+    }
+    listing = pa.table({"path": pa.array(list(sizes), pa.string()), "length": pa.array(sizes.values(), pa.int64())})
+    tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // TASK_BYTES)
+    return spark.createDataFrame(listing).repartition(max(1, min(tasks, len(sizes))))
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's `content` to the file `folder/name`, in parallel on the executors.
 
@@ -138,10 +214,10 @@ def write_files(files: DataFrame, folder: str) -> None:
     """
     file_system = Files(files.sparkSession)
     file_system.make_folder(folder)
-    uri = file_system.uri(folder).replace("s3a://", "s3://", 1)
+    target = file_system.qualified(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = arrow_fs.FileSystem.from_uri(uri)
+        fs, root = _on_arrow(target)
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 draft = f"{root}/.draft-{uuid.uuid4().hex}"

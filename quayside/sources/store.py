@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -11,9 +10,8 @@ from pyspark.sql import functions as F
 
 from quayside.schemas import BATCH_SCHEMA, EXPORT, FACT_COLUMNS, FACT_SCHEMA, IMPORT
 from quayside.sources.files import Files
-from quayside.sources.versioned import NULL_PARTITION, VersionedTable
+from quayside.sources.versioned import VersionedTable
 
-YEAR = "^[0-9]{4}"
 # How batch names spell the flows, as in `2025_imp`.
 FLOW_TOKENS = {IMPORT: "imp", EXPORT: "exp"}
 
@@ -30,16 +28,10 @@ def staged_batches(years: Iterable[int]) -> list[str]:
 
 
 def fact_store(spark: SparkSession, path: str) -> VersionedTable:
-    """The store, partitioned by year. Each row remembers the batch and position that wrote it."""
+    """The store, partitioned by month. Each row remembers the batch, position and archive year that it came from."""
     if _holds_plain_parquet(spark, path):
         raise ValueError(f"{path} holds other files than a store's. Import them into a store at a new path.")
-    return VersionedTable(spark, path, BATCH_SCHEMA, F.regexp_substr("date", F.lit(YEAR)))
-
-
-def store_partitions(months: Iterable[str | None]) -> set[str]:
-    """The partitions of the store that hold some months."""
-    years = (re.match(YEAR, month or "") for month in months)
-    return {year[0] if year else NULL_PARTITION for year in years}
+    return VersionedTable(spark, path, f"{BATCH_SCHEMA}, archive_year int", "date")
 
 
 def staging_area(spark: SparkSession, path: str) -> VersionedTable:
@@ -49,8 +41,8 @@ def staging_area(spark: SparkSession, path: str) -> VersionedTable:
 
 def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
     """The archives that could not be loaded, each with the reason as its `status`."""
-    schema = "archive_id bigint, feed string, archive_year int, status string, zip_bytes binary"
-    return VersionedTable(spark, path, schema, F.col("archive_year"))
+    schema = "archive_id bigint, feed string, archive_year int, status string, path string, zip_bytes binary"
+    return VersionedTable(spark, path, schema, "archive_year")
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
@@ -97,4 +89,6 @@ class Warehouse:
 
     def facts(self, years: Iterable[int] | None = None) -> DataFrame:
         """The stored facts; none before the first load. Given years, no other year's files are listed."""
-        return self.store.read(None if years is None else set(map(str, years))).select(*FACT_COLUMNS)
+        prefixes = ("",) if years is None else tuple(f"{year}-" for year in years)
+        months = [month for month in self.store.versions() if month.startswith(prefixes)]
+        return self.store.read(months).select(*FACT_COLUMNS)

@@ -4,19 +4,20 @@ Spark's own partition overwrite swaps folders one by one, so a job that dies hal
 that is part old and part new. Here each write goes to a new folder, and counts only once a small
 commit file names it:
 
-    <table>/versions/<id>/part=2025/*.parquet
-    <table>/commits/0000000007.json     {"folders": {"2025": "<id>", ...}, "delivery": 3}
+    <table>/versions/version=<id>/date=2025-01/*.parquet
+    <table>/commits/0000000007.json     {"partitions": {"2025-01": "version=<id>/date=2025-01"}, "delivery": 3}
 
-Nothing is ever overwritten or deleted, so a frame that was read earlier stays valid. A table has
-one writer at a time.
+Nothing is ever overwritten, so a frame that was read earlier stays valid until a clean-up. A table
+has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,37 +26,38 @@ from pyspark.sql.types import StructType
 from quayside.sources.files import Files
 from quayside.sources.tables import empty_table
 
-NULL_PARTITION = "none"
-# New keys are broadcast, as eight-byte hashes, only up to this many. Doing so costs a second scan, which
-# pays once there are about ten stored rows for each of them.
-MAX_BROADCAST_KEYS = 1_000_000
-MIN_STORED_BYTES_PER_KEY = 100
+# What Spark names the folder of a partition whose value is null or empty.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """Which version holds each partition, and the last stream delivery that the table includes."""
+    """Which folder holds each partition, and the last stream delivery that the table includes."""
 
     number: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
+    partitions: dict[str, str] = field(default_factory=dict)
     delivery: int = -1
 
 
 @dataclass(frozen=True, eq=False)
 class VersionedTable:
-    """A table at `path`. `partition` maps a row to a plain token, such as its year."""
+    """A table at `path`, partitioned by one of its columns or by an expression.
+
+    Filters on a partition column skip the other partitions' files. `own_versions` are those that this object wrote.
+    """
 
     spark: SparkSession
     path: str
     schema: str
-    partition: Column | None = None
+    partition: Column | str | None = None
+    own_versions: set[str] = field(default_factory=set)
 
     def exists(self) -> bool:
         return self._head().number > 0
 
     def versions(self) -> dict[str, str]:
         """For each partition, an id that changes whenever the partition is replaced."""
-        return self._head().folders
+        return self._head().partitions
 
     def includes(self, delivery: int) -> bool:
         """Whether a stream delivery was committed already, so that its replay must be skipped."""
@@ -63,85 +65,80 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or those of some partitions. A missing table has no rows."""
-        paths = self._paths(partitions)
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def split(
-        self, partitions: Collection[str], new: DataFrame, new_rows: int, keys: Sequence[str], coarse: Column
-    ) -> tuple[DataFrame, DataFrame]:
-        """The rows of some partitions that may share a key with new rows, and those known not to.
+        live = sorted(self.versions().items())
+        return self._scan([folder for part, folder in live if partitions is None or part in partitions])
 
-        The second part can be copied without a shuffle. Few new rows are matched by the hashes of their
-        keys, where a collision does no harm; for many, the `coarse` condition picks the first part.
-        """
-        stored = self.read(partitions)
-        stored_bytes = sum(map(Files(self.spark).size, self._paths(partitions)))
-        if new_rows > min(MAX_BROADCAST_KEYS, stored_bytes / MIN_STORED_BYTES_PER_KEY):
-            return stored.where(coarse), stored.where(~coarse)
-        hashes = F.broadcast(self.typed(new).select(F.xxhash64(*keys).alias("new_key")))
-        is_match = F.xxhash64(*keys) == F.col("new_key")
-        return stored.join(hashes, is_match, "left_semi"), stored.join(hashes, is_match, "left_anti")
+    def read_all_files(self) -> DataFrame:
+        """The rows of every file that the table takes up, current or not."""
+        return self._scan(self._all_folders())
 
     def typed(self, rows: DataFrame) -> DataFrame:
-        """Rows with just the table's columns, in its order and types."""
+        """Rows with just the table's columns, in its order and types. Columns that they lack are null."""
         return rows.to(StructType.fromDDL(self.schema))
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, delivery: int | None = None
-    ) -> None:
+    def partition_of_row(self) -> Column:
+        value = F.col(self.partition) if isinstance(self.partition, str) else self.partition
+        text = F.lit("all") if value is None else value.cast("string")
+        return F.when(text != "", text).otherwise(NULL_PARTITION)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        return {part for (part,) in rows.select(self.partition_of_row()).distinct().collect()}
+
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, delivery: int | None = None) -> None:
         """Make `rows` the content of the table, or of the given partitions, which may end up empty."""
         head = self._head()
         written = self._write(rows)
         if partitions is None:
-            partitions = {*head.folders, *written}
+            partitions = {*head.partitions, *written}
         if stray := written.keys() - set(partitions):
             raise ValueError(f"Rows fall outside the partitions to replace: {sorted(stray)}")
-        kept = {part: version for part, version in head.folders.items() if part not in partitions}
+        kept = {part: folder for part, folder in head.partitions.items() if part not in partitions}
         commit = Commit(head.number + 1, kept | written, head.delivery if delivery is None else delivery)
         record = json.dumps(asdict(commit))
         Files(self.spark).compose(f"{self.path}/commits/{commit.number:010d}.json", [record])
 
     def fold(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        delivery: int | None = None,
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], delivery: int | None = None
     ) -> list[str]:
-        """Combine new rows with the stored ones of the same keys, once per delivery; return their partitions."""
+        """Combine new rows with the stored ones of their partitions, once per delivery; return those partitions.
+
+        The rows are read twice, so they should be reduced and materialized first.
+        """
         rows = self.typed(rows)
-        counts = dict(rows.groupBy(self._part()).count().collect())
-        if counts and (delivery is None or not self.includes(delivery)):
-            affected, spared = self.split(counts, rows, sum(counts.values()), keys, coarse=F.lit(True))
-            self.replace(spared.unionByName(combine(affected.union(rows))), counts, delivery)
-        return sorted(counts)
+        touched = self.partitions_of(rows)
+        if touched and (delivery is None or not self.includes(delivery)):
+            self.replace(combine(self.read(touched).union(rows)), touched, delivery)
+        return sorted(touched)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses, for a retention job to drop while no writer runs."""
-        files, live = Files(self.spark), self.versions()
-        return [
-            self._folder(version.name, partition)
-            for version in files.entries(f"{self.path}/versions")
-            for partition in self._partitions_in(version.name)
-            if live.get(partition) != version.name
-        ]
-
-    def _part(self) -> Column:
-        token = F.lit("all") if self.partition is None else self.partition.cast("string")
-        return F.coalesce(token, F.lit(NULL_PARTITION)).alias("part")
-
-    def _folder(self, version: str, partition: str) -> str:
-        return f"{self.path}/versions/{version}/part={partition}"
-
-    def _paths(self, partitions: Collection[str] | None) -> list[str]:
-        live = sorted(self.versions().items())
-        return [self._folder(version, part) for part, version in live if partitions is None or part in partitions]
+        """Folders that the table no longer uses, or never did. They can go while no job is using the table."""
+        return [self._located(folder) for folder in self._superseded()]
+
+    def drop_own_superseded(self) -> None:
+        """Remove those of the `superseded_folders` that this object wrote. Stopping midway does no harm."""
+        files = Files(self.spark)
+        for folder in self._superseded():
+            if folder.partition("/")[0] in self.own_versions:
+                files.remove(self._located(folder))
+
+    def _superseded(self) -> list[str]:
+        return sorted(set(self._all_folders()) - set(self.versions().values()))
+
+    def _located(self, folder: str) -> str:
+        return f"{self.path}/versions/{folder}"
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._located(""))
+        return self.typed(reader.parquet(*map(self._located, folders)))
+
+    def _folders_of(self, version: str) -> list[str]:
+        return [f"{version}/{entry.name}" for entry in Files(self.spark).entries(self._located(version))]
 
-    def _partitions_in(self, version: str) -> list[str]:
-        entries = Files(self.spark).entries(f"{self.path}/versions/{version}")
-        return [entry.name.removeprefix("part=") for entry in entries]
+    def _all_folders(self) -> list[str]:
+        versions = Files(self.spark).entries(self._located(""))
+        return [folder for version in versions for folder in self._folders_of(version.name)]
 
     def _head(self) -> Commit:
         files = Files(self.spark)
@@ -149,7 +146,11 @@ class VersionedTable:
         return Commit(**json.loads(files.read_text(latest.path))) if latest else Commit()
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        version = uuid.uuid4().hex
-        writer = self.typed(rows).select("*", self._part()).write
-        writer.partitionBy("part").parquet(f"{self.path}/versions/{version}")
-        return dict.fromkeys(self._partitions_in(version), version)
+        """Write a new version. A partition gets as many files as its size calls for, however many tasks made it."""
+        version, rows = f"version=v{uuid.uuid4().hex}", self.typed(rows)
+        column = self.partition if isinstance(self.partition, str) else "part"
+        if column not in rows.columns:
+            rows = rows.withColumn(column, self.partition_of_row())
+        self.own_versions.add(version)
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(self._located(version))
+        return {unquote(folder.rpartition("=")[2]): folder for folder in self._folders_of(version)}

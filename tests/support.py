@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections import Counter
 from collections.abc import Callable
@@ -89,6 +90,27 @@ def bag(rows: DataFrame | pa.Table | list[tuple], *columns: str) -> Counter:
     return Counter(map(tuple, rows))
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> Counter:
+    """How many rows the Parquet scans of a job deliver, by the name of the table that they read."""
+    executions = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return executions.executionsList().last().executionId() if executions.executionsCount() else -1
+
+    first, counts = last_execution() + 1, Counter()
+    job()
+    for execution in range(first, last_execution() + 1):
+        values = executions.executionMetrics(execution).mkString("\n")
+        for node in as_list(executions.planGraph(execution).allNodes()):
+            if table := re.search(r"^FileScan .*/(\w+)\.parquet", node.desc()):
+                (metric,) = (m for m in as_list(node.metrics()) if m.name() == "number of output rows")
+                rows = re.search(rf"^{metric.accumulatorId()} -> ([\d,]+)", values, re.MULTILINE)
+                counts[table[1]] += int(rows[1].replace(",", "")) if rows else 0
+    return counts
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each input table."""
     connection = duckdb.connect()

@@ -13,21 +13,22 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quayside.operators import coverage
+from quayside.operators.common import trade_slice
 from quayside.operators.conform import conform_facts
 from quayside.operators.ingest import split_exports
 from quayside.operators.upsert import upsert_newest
 from quayside.plans import extract, update
 from quayside.plans.drill import HalfWrittenTable, Interrupted, recovery_drill
 from quayside.plans.feeds import unpacked_feeds
-from quayside.plans.merge import import_store, merge_batches, merge_staged
+from quayside.plans.merge import clean_up, import_store, merge_batches, merge_staged
 from quayside.queries.sql import MERGED_STORE
-from quayside.schemas import FACT_KEY
+from quayside.schemas import BATCH_COLUMNS, FEEDS
+from quayside.session import session_setting
 from quayside.settings import Settings
-from quayside.sources.batches import batch_files, read_batches
+from quayside.sources.batches import read_batch_folder, read_batches
 from quayside.sources.store import fact_store, read_store, staged_batches
 from quayside.sources.tables import read_table
-from quayside.sources.versioned import MAX_BROADCAST_KEYS
-from tests.support import bag, batches, database, fact, facts, frame, lines, month, write_table
+from tests.support import bag, batches, database, fact, facts, frame, lines, month, rows_read, write_table
 
 SETTINGS = Settings(now=datetime(2026, 11, 15))
 
@@ -51,32 +52,50 @@ def test_residuals_keep_zeros_negatives_and_null_partners(spark):
     )
 
 
-def test_a_merge_replaces_null_keys_and_rewrites_only_touched_years(spark, warehouse):
-    residual, other_year = fact(flow="Export", province=None, value=10), fact("2023-05")
-    import_store(warehouse.store, facts(spark, residual, other_year))
+def test_a_merge_replaces_null_keys_and_rewrites_only_touched_months(spark, warehouse):
+    residual, others = fact(flow="Export", province=None, value=10), [fact("2023-05"), fact("2024-02")]
+    import_store(warehouse.store, facts(spark, residual, *others))
     before = warehouse.facts()
-    untouched = warehouse.facts([2023]).inputFiles()
 
     for _ in range(2):
         assert merge_batches(warehouse.store, batches(spark, ("b", 1, *residual[:-1], 0))) == {"2024-01"}
-        assert bag(warehouse.facts()) == bag([(*residual[:-1], 0), other_year])
+        assert bag(warehouse.facts()) == bag([(*residual[:-1], 0), *others])
 
-    assert warehouse.facts([2023]).inputFiles() == untouched
-    assert bag(before) == bag([residual, other_year])
-    assert [Path(folder).name for folder in warehouse.store.superseded_folders()] == ["part=2024"] * 2
+    rewritten = set(warehouse.facts().inputFiles()) - set(before.inputFiles())
+    assert [Path(file).parent.name for file in rewritten] == ["date=2024-01"]
+    assert bag(before) == bag([residual, *others]) and bag(warehouse.facts([2023])) == bag(others[:1])
+    assert [Path(folder).name for folder in warehouse.store.superseded_folders()] == ["date=2024-01"] * 2
 
 
-def test_a_small_batch_spares_all_other_keys_the_shuffle(spark, warehouse):
-    rows = [fact(code=f"P{n}", province=None) for n in range(1000)]
-    import_store(warehouse.store, facts(spark, *rows))
-    revised = fact(code="P7", province=None, value=9)
-    small = batches(spark, ("a", 1, *revised))
+def test_a_range_of_months_opens_no_other_month(spark, warehouse):
+    import_store(warehouse.store, facts(spark, *(fact(month(n)) for n in range(10, 17))))
+    wanted = ["2019-12", "2020-01", "2020-02"]
+    for file in Path(warehouse.store.path).rglob("*.parquet"):
+        if file.parent.name.removeprefix("date=") not in wanted:
+            # Corrupted on purpose, so that opening it would fail.
+            file.write_bytes(b"not Parquet")
+    chosen = trade_slice(warehouse.facts(), first_month=wanted[0], last_month=wanted[-1])
+    assert bag(chosen) == bag(list(map(fact, wanted)))
 
-    for new_rows, sizes in {1: [1, 999], MAX_BROADCAST_KEYS + 1: [1000, 0]}.items():
-        parts = warehouse.store.split(["2024"], small, new_rows, FACT_KEY, coarse=F.lit(True))
-        assert [part.count() for part in parts] == sizes
-    merge_batches(warehouse.store, small)
-    assert bag(warehouse.facts()) == bag([*rows[:7], revised, *rows[8:]])
+
+@pytest.mark.parametrize("batch_rows", [1, 5_000])
+def test_an_imported_store_keeps_the_last_row_of_each_key_whatever_is_merged(spark, warehouse, tmp_path, batch_rows):
+    write_table(tmp_path, "trade_facts", [fact(code=f"P{n % 3}", value=9 - n) for n in range(9)])
+    import_store(warehouse.store, read_batches(spark, [str(tmp_path / "trade_facts.parquet")]))
+    merge_batches(warehouse.store, batches(spark, *(("a", n, *fact(value=7)) for n in range(batch_rows))))
+    assert bag(warehouse.facts()) == bag([fact(value=7), *(fact(code=f"P{n}", value=3 - n) for n in range(3))])
+
+
+def test_a_clean_up_removes_only_superseded_data_of_its_own_run(spark, warehouse):
+    import_store(fact_store(spark, warehouse.store.path), facts(spark, fact(value=1), fact("2024-02")))
+    for value in (2, 3):
+        merge_batches(warehouse.store, batches(spark, ("a", 1, *fact(value=value))))
+
+    for _ in range(2):
+        (left_by_the_import,) = clean_up(warehouse.store)
+        assert pq.read_table(left_by_the_import)["value_cad"].to_pylist() == [1]
+        assert bag(warehouse.facts()) == bag([fact(value=3), fact("2024-02")])
+        assert warehouse.store.read_all_files().count() == 3
 
 
 def test_batches_merged_a_few_rows_at_a_time_give_the_same_store(spark, warehouse, odd_dir):
@@ -108,7 +127,7 @@ def test_a_staged_batch_is_merged_once_and_cannot_undo_a_later_correction(spark,
 
 
 def test_without_batch_rows_the_store_is_left_alone(spark, warehouse, tmp_path):
-    nothing = read_batches(spark, batch_files(spark, str(tmp_path / "missing")))
+    nothing = read_batch_folder(spark, str(tmp_path / "missing"))
     merge_batches(warehouse.store, nothing)
     assert read_store(spark, warehouse.store.path) is None
 
@@ -128,7 +147,7 @@ def test_batch_files_of_every_schema_merge_in_order_of_name_and_row(spark, wareh
     for (name, columns), values in zip(tables.items(), (["1", "2.9"], [3.0, 4.9], [5, 6])):
         pq.write_table(pa.table(columns | {"value_cad": values}), tmp_path / f"{name}.parquet")
 
-    merge_batches(warehouse.store, read_batches(spark, batch_files(spark, str(tmp_path))))
+    merge_batches(warehouse.store, read_batch_folder(spark, str(tmp_path)))
 
     assert bag(warehouse.facts(), "trade_type", "country_name", "province", "value_cad") == bag(
         [("Import", "Peru", None, 4), ("Import", "Chile", None, 2), ("Export", "Brazil", None, 6)]
@@ -146,8 +165,8 @@ def test_a_failed_write_changes_nothing(spark, warehouse):
     with pytest.raises(PySparkException):
         warehouse.store.replace(rows.repartition(2).withColumn("value_cad", failing))
     with pytest.raises(ValueError):
-        warehouse.store.replace(rows, ["2023"])
-    assert bag(warehouse.store.read()) == bag(rows)
+        warehouse.store.replace(rows, ["2023-01"])
+    assert bag(warehouse.store.read(), *BATCH_COLUMNS) == bag(rows)
 
 
 def test_of_two_writers_only_the_first_commits(spark, warehouse):
@@ -205,6 +224,25 @@ def test_imports_and_total_exports_are_enough_to_load(warehouse, tmp_path):
     )
 
 
+def test_extract_reads_each_feed_once_and_writes_a_file_per_batch(spark, warehouse, odd_dir):
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        counts = rows_read(spark, lambda: extract.extract(unpacked_feeds(odd_dir), warehouse))
+    for feed in FEEDS:
+        assert counts[feed.table] == pq.read_metadata(f"{odd_dir}/{feed.table}.parquet").num_rows
+    assert len(warehouse.staging.read().inputFiles()) == len(warehouse.staging.versions())
+
+
+def test_reloading_a_year_that_is_always_due_does_not_undo_a_later_release(warehouse, tmp_path):
+    periods = [(2024, 202412, 5), *((2025, ym, 7) for ym in (202412, *range(202501, 202513)))]
+    write_table(tmp_path, "import_lines", [(year, ym, 1, "BR", "ON", None, value) for year, ym, value in periods])
+    write_table(tmp_path, "export_lines", [(year, year * 100 + 1, None, "BR", None, 1) for year in (2024, 2025)])
+    runs = []
+    for _ in range(2):
+        extraction = update.refresh_store(unpacked_feeds(str(tmp_path)), warehouse, SETTINGS)
+        runs.append((extraction.staged_years, bag(warehouse.facts(), "value_cad")))
+    assert runs == [([2024, 2025], bag([(7,)] * 13)), ([2024], bag([(7,)] * 13))]
+
+
 def test_the_drill_stops_twice_and_loading_again_changes_nothing(spark, warehouse, odd_dir):
     import_store(warehouse.store, read_table(spark, odd_dir, "trade_facts"))
     source, years = unpacked_feeds(odd_dir), extract.due_years(warehouse.facts(), SETTINGS)
