@@ -53,6 +53,21 @@ def padded_code() -> Column:
     return by_feed(lambda feed: hs_text("hs_raw", feed.digits)).alias("hs_code")
 
 
+def chapter_start() -> Column:
+    """The first product code of the line's chapter; null if its own code is unusable."""
+    scale = by_feed(lambda feed: 10 ** (feed.digits - CHAPTER_DIGITS))
+    return F.when(has_usable_code(), code_prefix(CHAPTER_DIGITS) * scale).alias("hs_raw")
+
+
+def summed_lines(lines: DataFrame) -> DataFrame:
+    """One line per feed, release, month, chapter, partner and province, with unusable codes as one more chapter.
+
+    Whatever works at the level of chapters gives the same result on these few as on all the lines.
+    """
+    keys = "feed", "archive_year", "ym", chapter_start(), "country_code", "province"
+    return lines.groupBy(*keys).agg(F.sum("value_cad").alias("value_cad"))
+
+
 def usable_lines(lines: DataFrame) -> DataFrame:
     """The lines that ingest keeps, each with its `trade_type`."""
     return lines.where(has_usable_code()).select("*", line_flow())

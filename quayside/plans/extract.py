@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from quayside.operators.coverage import years_to_refresh
 from quayside.operators.ingest import lines_to_facts
 from quayside.operators.labels import country_lookup
-from quayside.operators.reconcile import monthly_gaps, national_totals, overall_gaps
+from quayside.operators.reconcile import monthly_gaps, national_totals, overall_gaps, store_gaps
 from quayside.plans.feeds import Feeds, FeedSource
 from quayside.schemas import NATIONAL_FEEDS
 from quayside.session import concurrently, materialize
@@ -38,21 +38,15 @@ def due_years(store: DataFrame | None, settings: Settings) -> list[int]:
     return sorted(row.trade_year for row in due.collect())
 
 
-def extract(
-    source: FeedSource, warehouse: Warehouse, years: Collection[int] | None = None, reconcile_skipped: bool = False
-) -> Extraction:
-    """Stage and reconcile some archive years, or all. Other staged years and the store are left alone.
-
-    With `reconcile_skipped`, the report also covers what was delivered of the years that are skipped.
-    """
+def extract(source: FeedSource, warehouse: Warehouse, years: Collection[int] | None = None) -> Extraction:
+    """Stage and reconcile some archive years, or all. Other staged years and the store are left alone."""
     delivered = source(warehouse, years)
     extraction = plan_extraction(delivered, years)
     usable = delivered.of_years(extraction.staged_years)
-    checked = delivered if reconcile_skipped else usable
     concurrently(
         warehouse.spark,
         lambda: stage(usable, warehouse, extraction.staged_years),
-        lambda: reconcile(checked.lines, checked.controls, f"{warehouse.audit_dir}/reconciliation.csv"),
+        lambda: reconcile(usable.lines, usable.controls, f"{warehouse.audit_dir}/reconciliation.csv"),
     )
     return extraction
 
@@ -85,3 +79,10 @@ def reconcile(lines: DataFrame, controls: DataFrame, path: str) -> DataFrame:
         for flow in overall_gaps(totals).collect():
             log.info("Reconciliation: %s", flow.asDict())
     return report
+
+
+def reconcile_store(warehouse: Warehouse, controls: DataFrame) -> DataFrame:
+    """Write and return the gaps between the store as it stands and the publisher's current totals."""
+    report = materialize(store_gaps(warehouse.facts(), controls))
+    write_csv(report.orderBy("trade_type", "date"), f"{warehouse.audit_dir}/store_reconciliation.csv")
+    return report

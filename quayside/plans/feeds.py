@@ -1,20 +1,20 @@
-"""The forms in which the publisher's feeds reach the extract job: tables, ZIP files and unzipped folders."""
+"""The forms in which the publisher's feeds reach the extract job: tables and ZIP files.
+
+Either is read once, into sums per chapter from which the plan, the batches and the reconciliation all derive.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.codes import CHAPTER_DIGITS
-from quayside.operators.ingest import by_feed, code_prefix, has_usable_code, line_flow
-from quayside.schemas import DOMESTIC_EXPORTS, FEEDS, LINE_SCHEMA, TABLE_SCHEMAS
+from quayside.operators.ingest import chapter_start, has_usable_code, line_flow, summed_lines
+from quayside.schemas import DOMESTIC_EXPORTS, FEEDS, TABLE_SCHEMAS
 from quayside.session import materialize
 from quayside.sources import archives
-from quayside.sources.extracted import ExtractedArchive, extracted_archives
 from quayside.sources.files import Files
 from quayside.sources.store import Warehouse
 from quayside.sources.tables import empty_table, read_table, stack_feeds, table_path
@@ -24,9 +24,9 @@ from quayside.sources.unzip import ACCEPTED, CONTROL, COUNTRY, DETAIL, VERDICT
 OPTIONAL_TABLES = (DOMESTIC_EXPORTS.table, "control_lines", "country_lines")
 
 # A digest holds four kinds of row. Detail and control rows use the columns of a line, country rows
-# use `archive_id`, `line_no` and `line`, and verdicts use `archive_id`, `status` and `zip_bytes`.
+# use `archive_id`, `line_no` and `line`, and verdicts use `archive_id`, `path`, `status` and `zip_bytes`.
 DIGEST_SCHEMA = (
-    "kind string, feed string, archive_year int, archive_id bigint, line_no bigint, line string, "
+    "kind string, feed string, archive_year int, archive_id bigint, path string, line_no bigint, line string, "
     "ym int, hs_raw bigint, country_code string, province string, status string, zip_bytes binary, "
     "value_cad bigint"
 )
@@ -53,87 +53,55 @@ class Feeds:
 FeedSource = Callable[[Warehouse, Collection[int] | None], Feeds]
 
 
-def unpacked_feeds(data_dir: str) -> FeedSource:
-    """The feeds as Parquet tables in a folder."""
+def read_feeds(spark: SparkSession, data_dir: str, years: Collection[int] | None = None) -> Feeds:
+    """Some archive years, or all, of the feeds that lie as Parquet tables in a folder."""
+    files = Files(spark)
 
-    def open_tables(warehouse: Warehouse, years: Collection[int] | None) -> Feeds:
-        spark, files = warehouse.spark, Files(warehouse.spark)
+    def table(name: str) -> DataFrame:
+        is_absent = name in OPTIONAL_TABLES and not files.exists(table_path(data_dir, name))
+        rows = empty_table(spark, TABLE_SCHEMAS[name]) if is_absent else read_table(spark, data_dir, name)
+        return rows if years is None else rows.where(F.col("archive_year").isin(list(years)))
 
-        def table(name: str) -> DataFrame:
-            is_absent = name in OPTIONAL_TABLES and not files.exists(table_path(data_dir, name))
-            return empty_table(spark, TABLE_SCHEMAS[name]) if is_absent else read_table(spark, data_dir, name)
+    lines = materialize(summed_lines(stack_feeds({feed: table(feed.table) for feed in FEEDS})))
+    return Feeds(lines, table("control_lines"), table("country_lines"), lines.select("archive_year", "feed"))
 
-        lines = stack_feeds({feed: table(feed.table) for feed in FEEDS})
-        releases = lines.select("archive_year", "feed")
-        return Feeds(lines, table("control_lines"), table("country_lines"), releases).of_years(years)
 
-    return open_tables
+def unpacked_feeds(data_dir: str) -> FeedSource:
+    """The feeds as Parquet tables in a folder."""
+    return lambda warehouse, years: read_feeds(warehouse.spark, data_dir, years)
 
 
 def zipped_feeds(folder: str) -> FeedSource:
     """The feeds as ZIP files in a folder. Opening them sets the unusable ones aside."""
 
     def open_archives(warehouse: Warehouse, years: Collection[int] | None) -> Feeds:
-        digest = materialize(digest_archives(archives.read_archives(warehouse.spark, folder, years)))
+        digest = digest_archives(archives.read_archives(warehouse.spark, folder, years))
         archives.set_aside(digest, warehouse.quarantine)
         return feeds_in_digest(digest)
 
     return open_archives
 
 
-def extracted_feeds(folder: str) -> FeedSource:
-    """The feeds as unzipped archives, each in its own folder under the given one."""
-
-    def open_folders(warehouse: Warehouse, years: Collection[int] | None) -> Feeds:
-        spark = warehouse.spark
-        found = [archive for archive in extracted_archives(spark, folder) if years is None or archive.year in years]
-
-        def stack(read: Callable[[ExtractedArchive], DataFrame | None], schema: str) -> DataFrame:
-            none = empty_table(spark, schema)
-            members = (member.select(none.columns) for member in map(read, found) if member is not None)
-            return reduce(DataFrame.unionByName, members, none)
-
-        return Feeds(
-            lines=stack(ExtractedArchive.lines, LINE_SCHEMA),
-            controls=stack(ExtractedArchive.controls, TABLE_SCHEMAS["control_lines"]),
-            country_lines=stack(ExtractedArchive.country_lines, f"archive_id bigint, {TABLE_SCHEMAS['country_lines']}"),
-            releases=spark.createDataFrame([(a.year, a.feed.name) for a in found], "archive_year int, feed string"),
-        )
-
-    return open_folders
-
-
 def digest_archives(zipped: DataFrame) -> DataFrame:
-    """All that ingest needs of some archives, from one pass over them and with lines summed per chapter.
+    """All that ingest needs of some archives, with lines summed per chapter, stored after one pass over them.
 
-    Digests add up: `merge_digests` of two equals the digest of both sets of archives.
+    Digests add up: `merge_digests` of two holds what the digest of both sets of archives does.
     """
     kind = F.col("kind")
     is_line = kind.isin(DETAIL, CONTROL)
     is_wanted = ~is_line | (F.col("ym").isNotNull() & ((kind == CONTROL) | has_usable_code()))
-    chapter_start = code_prefix(CHAPTER_DIGITS) * by_feed(lambda feed: 10 ** (feed.digits - CHAPTER_DIGITS))
-    records = archives.records(archives.unpack(zipped)).where(is_wanted)
-    return merge_digests(
-        records.select(
-            "kind",
-            "feed",
-            "archive_year",
-            F.when(~is_line, F.col("archive_id")).alias("archive_id"),
-            F.when(~is_line, F.col("row_no")).alias("line_no"),
-            "line",
-            "ym",
-            chapter_start.alias("hs_raw"),
-            "country_code",
-            "province",
-            "verdict.status",
-            "verdict.zip_bytes",
-            "value_cad",
-        )
-    )
+    records = archives.records(archives.unpack(zipped)).where(is_wanted).select("*", "verdict.*")
+    keyed = records.withColumns({"line_no": F.when(~is_line, F.col("row_no")), "hs_raw": chapter_start()})
+    return archives.without_damaged(materialize(_sum_values(keyed)), "status")
 
 
 def merge_digests(rows: DataFrame) -> DataFrame:
-    """The stacked rows of several digests as one digest."""
+    """The stacked rows of several digests as one, in which the lines of all archives are pooled."""
+    is_line = F.col("kind").isin(DETAIL, CONTROL)
+    return _sum_values(rows.withColumns({name: F.when(~is_line, F.col(name)) for name in ("archive_id", "path")}))
+
+
+def _sum_values(rows: DataFrame) -> DataFrame:
     return rows.groupBy(DIGEST_KEY).agg(F.sum("value_cad").alias("value_cad"))
 
 

@@ -18,7 +18,7 @@ from quayside.session import materialize, work_folder
 from quayside.settings import Settings
 from quayside.sources import archives
 from quayside.sources.tables import read_lines, read_table
-from quayside.sources.unzip import DETAIL
+from quayside.sources.unzip import DETAIL, ROW_COUNT
 
 
 def archive_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +30,10 @@ def archive_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every archive; those that cannot be loaded are copied to a quarantine."""
-    chunks = archives.unpack(read_table(spark, data_dir, "trade_archives"), kinds=())
+    chunks = archives.unpack(read_table(spark, data_dir, "trade_archives"), [ROW_COUNT])
     verdicts = materialize(archives.verdicts(chunks))
     archives.set_aside(verdicts, empty_warehouse(spark).quarantine)
-    return verdicts.drop("headers", "zip_bytes")
+    return verdicts.drop("path", "headers", "zip_bytes")
 
 
 def archive_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,7 @@ def archive_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives' detail against the control files packed with them, month by month."""
-    digest = materialize(digest_archives(read_table(spark, data_dir, "trade_archives")))
-    feeds = feeds_in_digest(digest)
+    feeds = feeds_in_digest(digest_archives(read_table(spark, data_dir, "trade_archives")))
     return monthly_gaps(national_totals(feeds.lines, feeds.controls))
 
 
@@ -52,7 +51,7 @@ def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archives as ZIP files, run the extract job on them and return the staged batches."""
     warehouse, landing = empty_warehouse(spark), work_folder(spark, "landing")
     archives.land_archives(read_table(spark, data_dir, "trade_archives"), landing)
-    extract(zipped_feeds(landing), warehouse, reconcile_skipped=True)
+    extract(zipped_feeds(landing), warehouse)
     return warehouse.staging.read()
 
 

@@ -20,7 +20,6 @@ from quayside.queries.quality import RECONCILE_MONTHLY_SQL
 from quayside.queries.reports import monthly_sql, province_snapshot_sql
 from quayside.schemas import DOMESTIC_EXPORTS, IMPORTS, NATIONAL_FEEDS, TOTAL_EXPORTS
 from quayside.session import work_folder
-from quayside.sources.archives import stream_archives
 from quayside.sources.tables import read_table
 from quayside.streaming.feeds import follow_archives, follow_gaps, follow_imports, follow_residuals
 from quayside.streaming.replay import replay_archives, replay_tables
@@ -105,7 +104,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest ZIP archives as they land, and return the staged batches."""
     warehouse, job, inbox = empty_warehouse(spark), work_folder(spark, "stream"), work_folder(spark, "inbox")
     for _ in replay_archives(read_table(spark, data_dir, "trade_archives"), inbox):
-        follow_archives(stream_archives(spark, inbox), warehouse, job)
+        follow_archives(inbox, warehouse, job)
     return warehouse.staging.read()
 
 

@@ -1,11 +1,13 @@
 """The publisher's yearly ZIP archives as DataFrames.
 
 Archives are unpacked in parallel, in one pass that streams out raw fields; typing and all later work
-happen in Spark. One task has to inflate a ZIP, but its lines are then shared out among many.
+happen in Spark. One task has to inflate a ZIP, but its lines are then shared out among many. An archive
+is a row with its `archive_id`, its `file_name`, and either the `path` of a file of any size or its `zip_bytes`.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Collection, Iterator
 from itertools import accumulate
 
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayside.schemas import FEEDS
-from quayside.sources.files import write_files
+from quayside.schemas import FEEDS, Feed
+from quayside.session import materialize
+from quayside.sources.files import list_files, open_file, write_files
 from quayside.sources.headers import CSV_FIELDS
 from quayside.sources.tables import LANDING_OPTIONS
 from quayside.sources.unzip import (
@@ -27,6 +30,7 @@ from quayside.sources.unzip import (
     COUNTRY,
     DETAIL,
     RAW_LINE,
+    UNREADABLE,
     VERDICT,
     read_archive,
 )
@@ -39,11 +43,12 @@ VOLUME_ID = r"^(-?\d+)_"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 IDENTITY = ["archive_id", "feed", "archive_year"]
 CHUNK_SCHEMA = (
-    "archive_id bigint, feed string, archive_year int, kind string, lines_before bigint, "
+    "archive_id bigint, feed string, archive_year int, path string, kind string, lines_before bigint, "
     f"lines array<struct<{', '.join(f'{name}: string' for name in RAW_LINE.names)}>>, "
     "verdict struct<status: string, detail_member: string, detail_rows: bigint, has_control: boolean, "
     "has_lookup: boolean, headers: array<struct<header: string, bound_to: string>>, zip_bytes: binary>"
 )
+MAX_BROADCAST_ARCHIVES = 100_000
 FIELD_TYPES = {"ym": "int", "hs_raw": "bigint", "value_cad": "bigint"}
 
 
@@ -55,15 +60,15 @@ def land_archives(archives: DataFrame, folder: str) -> None:
 
 def read_archives(spark: SparkSession, folder: str, years: Collection[int] | None = None) -> DataFrame:
     """The ZIP files under a folder. Given years, the files of other years are never opened."""
-    pattern = "*.zip" if years is None else f"*_{{{','.join(map(str, years))}}}.zip"
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return _as_archives(reader.load(folder))
+    pattern = r".*\.zip" if years is None else rf".*_({'|'.join(map(str, years))})\.zip"
+    return _as_archives(list_files(spark, folder, pattern))
 
 
 def stream_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP files under a folder, as they land."""
+    """The ZIP files under a folder, as they land. Spark's file stream never reports an empty file."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    return _as_archives(reader.options(pathGlobFilter="*.zip", **LANDING_OPTIONS).load(folder))
+    landed = reader.options(pathGlobFilter="*.zip", **LANDING_OPTIONS).load(folder)
+    return _as_archives(landed).repartition(spark.sparkContext.defaultParallelism)
 
 
 def _as_archives(files: DataFrame) -> DataFrame:
@@ -72,15 +77,16 @@ def _as_archives(files: DataFrame) -> DataFrame:
     return files.select(
         F.coalesce(volume, F.lit(0)).alias("archive_id"),
         F.regexp_replace(name, VOLUME_ID, "").alias("file_name"),
-        F.col("content").alias("zip_bytes"),
+        "path",
+        "length",
     )
 
 
 def unpack(archives: DataFrame, kinds: Collection[str] = (DETAIL, CONTROL, COUNTRY)) -> DataFrame:
     """All archives as chunks of raw lines and one verdict each, told apart by `kind`.
 
-    Catalyst cannot prune inside Python, so `kinds` says which lines are wanted. Materialize the
-    result before taking more than one view of it.
+    Catalyst cannot prune inside Python, so `kinds` says which lines are wanted. Materialize the result,
+    or sums of it, and take the lines `without_damaged`.
     """
     schema = StructType.fromDDL(CHUNK_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
@@ -89,7 +95,7 @@ def unpack(archives: DataFrame, kinds: Collection[str] = (DETAIL, CONTROL, COUNT
         pending, size = [], 0
         for chunk in _read_chunks(batches, kinds):
             pending.append(chunk)
-            size += chunk["lines"].nbytes + len(chunk.get("verdict", {}).get("zip_bytes", b""))
+            size += chunk["lines"].nbytes + len(chunk.get("verdict", {}).get("zip_bytes") or b"")
             if size >= BLOCK_BYTES or len(pending) >= CHUNK_LINES:
                 yield _as_batch(pending, arrow_schema)
                 pending, size = [], 0
@@ -100,7 +106,8 @@ def unpack(archives: DataFrame, kinds: Collection[str] = (DETAIL, CONTROL, COUNT
         "archive_id",
         F.regexp_extract("file_name", ARCHIVE_NAME, 1).alias("feed"),
         F.regexp_extract("file_name", ARCHIVE_NAME, 2).try_cast("int").alias("archive_year"),
-        "zip_bytes",
+        "path" if "path" in archives.columns else F.lit(None).cast("string").alias("path"),
+        "zip_bytes" if "zip_bytes" in archives.columns else F.lit(None).cast("binary").alias("zip_bytes"),
     )
     return named.mapInArrow(read, schema)
 
@@ -109,9 +116,13 @@ def _read_chunks(batches: Iterator[pa.RecordBatch], kinds: Collection[str]) -> I
     feeds = {feed.name: feed for feed in FEEDS}
     no_lines = {"lines": pa.array([], RAW_LINE)}
     for batch in batches:
-        for identity, content in zip(batch.select(IDENTITY).to_pylist(), batch["zip_bytes"]):
-            for chunk in read_archive(content.as_py(), feeds.get(identity["feed"]), kinds):
-                yield identity | no_lines | chunk
+        for identity, cell in zip(batch.select([*IDENTITY, "path"]).to_pylist(), batch["zip_bytes"]):
+            content = cell.as_py()
+            with open_file(identity["path"]) if identity["path"] else io.BytesIO(content) as file:
+                for chunk in read_archive(file, feeds.get(identity["feed"]), kinds):
+                    if chunk["kind"] == VERDICT and chunk["verdict"]["status"] != ACCEPTED:
+                        chunk["verdict"]["zip_bytes"] = content
+                    yield identity | no_lines | chunk
 
 
 def _as_batch(chunks: list[dict], schema: pa.Schema) -> pa.RecordBatch:
@@ -130,30 +141,46 @@ def records(chunks: DataFrame) -> DataFrame:
     regrouped = chunks.hint("rebalance", "feed", "archive_year", "lines_before")
     raw = regrouped.select("*", F.posexplode_outer("lines").alias("index", "raw"))
     row_no = (F.col("lines_before") + F.col("index") + 1).alias("row_no")
-    fields = (typed_field(F.col(f"raw.{name}"), name) for name in CSV_FIELDS)
-    return raw.select(*IDENTITY, "kind", row_no, *fields, "raw.line", "verdict")
+    fields = (_typed_field(F.col(f"raw.{name}"), name) for name in CSV_FIELDS)
+    return raw.select(*IDENTITY, "path", "kind", row_no, *fields, "raw.line", "verdict")
 
 
-def typed_field(text: Column, name: str) -> Column:
+def _typed_field(text: Column, name: str) -> Column:
     """A raw CSV field as its column: null if it is empty, or should be an integer and is not."""
     return F.when(text != "", text).try_cast(FIELD_TYPES.get(name, "string")).alias(name)
 
 
+def without_damaged(rows: DataFrame, status: str = "verdict.status") -> DataFrame:
+    """Materialized rows of `unpack`, less the lines that an archive gave before it turned out to be unreadable."""
+    archive = F.struct(*IDENTITY, "path")
+    damaged = rows.where(F.col(status) == UNREADABLE).select(archive.alias("damaged"))
+    if len(known := damaged.limit(MAX_BROADCAST_ARCHIVES + 1).toArrow()) <= MAX_BROADCAST_ARCHIVES:
+        damaged = F.broadcast(rows.sparkSession.createDataFrame(known)) if len(known) else damaged.limit(0)
+    return rows.join(damaged, (archive == F.col("damaged")) & (F.col("kind") != VERDICT), "left_anti")
+
+
 def detail_rows(chunks: DataFrame) -> DataFrame:
     """The detail lines of accepted archives, bad codes and repeats included."""
-    details = records(chunks.where(F.col("kind") == DETAIL))
+    details = records(without_damaged(chunks).where(F.col("kind") == DETAIL))
     return details.select("archive_id", "row_no", "feed", "archive_year", *CSV_FIELDS)
 
 
+def archive_lines(spark: SparkSession, folder: str, feeds: Collection[Feed]) -> DataFrame:
+    """The detail lines of some feeds, at full product detail, from the accepted ZIP files under a folder."""
+    wanted = F.regexp_extract("file_name", ARCHIVE_NAME, 1).isin([feed.name for feed in feeds])
+    chunks = materialize(unpack(read_archives(spark, folder).where(wanted), [DETAIL]))
+    return detail_rows(chunks).where(F.col("ym").isNotNull())
+
+
 def verdicts(chunks: DataFrame) -> DataFrame:
     """One row per archive, saying whether it can be loaded and what it holds."""
-    return chunks.where(F.col("kind") == VERDICT).select(*IDENTITY, "verdict.*")
+    return chunks.where(F.col("kind") == VERDICT).select(*IDENTITY, "path", "verdict.*")
 
 
 def set_aside(archive_verdicts: DataFrame, quarantine: VersionedTable) -> None:
-    """Copy each archive that cannot be loaded to the quarantine, once. The original stays where it is."""
+    """Enter each archive that cannot be loaded in the quarantine, once: a file by its path, else with its bytes."""
     rejected = archive_verdicts.where(F.col("status") != ACCEPTED)
-    quarantine.fold(rejected, IDENTITY, DataFrame.distinct)
+    quarantine.fold(rejected, DataFrame.distinct)
 
 
 def header_layouts(chunks: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ import lzma
 import zipfile
 import zlib
 from collections.abc import Collection, Iterable, Iterator
-from contextlib import suppress
-from itertools import islice
+from contextlib import contextmanager, suppress
+from itertools import batched
 from operator import itemgetter
+from typing import BinaryIO, TextIO
 
 import pyarrow as pa
-from pyarrow import csv as arrow_csv
 
 from quayside.schemas import COUNTRY_TOKEN, IMPORTS, Feed
 from quayside.sources.headers import CSV_FIELDS, bind_header, control_positions, detail_positions
@@ -21,8 +21,8 @@ from quayside.sources.headers import CSV_FIELDS, bind_header, control_positions,
 ACCEPTED, UNREADABLE, NO_DETAIL, BAD_HEADER = "accepted", "unreadable", "no_detail", "bad_header"
 UNKNOWN_FEED = "unknown_feed"
 
-# An archive gives one verdict and, if it is accepted, the lines of up to three members.
-VERDICT, DETAIL, CONTROL, COUNTRY = "verdict", "detail", "control", "country"
+# An archive gives the lines of up to three members, and one verdict. `ROW_COUNT` asks only to count the detail.
+VERDICT, DETAIL, CONTROL, COUNTRY, ROW_COUNT = "verdict", "detail", "control", "country", "row_count"
 
 RAW_LINE = pa.struct([(name, pa.string()) for name in (*CSV_FIELDS, "line")])
 
@@ -32,111 +32,82 @@ BLOCK_BYTES = 1 << 20
 CHUNK_LINES = 20_000
 
 
-def read_archive(content: bytes, feed: Feed | None, kinds: Collection[str]) -> Iterator[dict]:
-    """Yield the wanted kinds of line in chunks of bounded size, and then the archive's verdict."""
+def read_archive(file: BinaryIO, feed: Feed | None, kinds: Collection[str]) -> Iterator[dict]:
+    """Yield the wanted kinds of line in chunks of bounded size, and then the archive's verdict.
+
+    Each member that the feed uses is inflated once, wanted or not. Damage may show only at its end, so
+    lines count only if the verdict after them accepts the archive.
+    """
     verdict = {"status": UNKNOWN_FEED if feed is None else UNREADABLE, "has_control": False, "has_lookup": False}
     if feed is not None:
         with suppress(*DAMAGE):
-            archive = _Archive(content, feed)
-            verdict = archive.verdict()
-    if verdict["status"] != ACCEPTED:
-        yield {"kind": VERDICT, "verdict": verdict | {"zip_bytes": content}}
-        return
-
-    members = {DETAIL: archive.detail_lines, CONTROL: archive.control_lines, COUNTRY: archive.country_lines}
-    counts = dict.fromkeys([DETAIL, *kinds], 0)
-    for kind in counts:
-        for lines in members[kind]():
-            if kind in kinds and len(lines):
-                yield {"kind": kind, "lines_before": counts[kind], "lines": lines}
-            counts[kind] += len(lines)
-    yield {"kind": VERDICT, "verdict": verdict | {"detail_rows": counts[DETAIL]}}
-
-
-class _Archive:
-    """An opened archive. Its members are read through once first, so damage shows before any line."""
-
-    def __init__(self, content: bytes, feed: Feed):
-        self.zip = zipfile.ZipFile(io.BytesIO(content))
-        self.feed = feed
-        self.detail = self._first_member(feed.detail_token, ".csv")
-        self.control = self._first_member(feed.control_token, ".csv") if feed.control_token else None
-        self.lookup = self._first_member(COUNTRY_TOKEN, "")
-        for member in filter(None, (self.detail, self.control, self.lookup)):
-            with self._open(member) as text:
-                while text.read(BLOCK_BYTES):
-                    pass
-        self.header = next(self._rows(self.detail), [])
-        self.positions = detail_positions(self.header, feed)
-
-    def verdict(self) -> dict:
-        return {
-            "status": NO_DETAIL if self.detail is None else ACCEPTED if self.positions else BAD_HEADER,
-            "detail_member": self.detail and self.detail.filename,
-            "has_control": self.control is not None,
-            "has_lookup": self.lookup is not None,
-            "headers": [(name, bind_header(name, self.feed)) for name in dict.fromkeys(self.header)],
-        }
-
-    def detail_lines(self) -> Iterator[pa.StructArray]:
-        return self._fields(self.detail, self.positions)
-
-    def control_lines(self) -> Iterator[pa.StructArray]:
-        if positions := control_positions(next(self._rows(self.control), [])):
-            yield from self._fields(self.control, positions)
-
-    def country_lines(self) -> Iterator[pa.StructArray]:
-        if self.lookup is not None and self.feed == IMPORTS:
-            with self._open(self.lookup) as text:
-                yield from _chunks({"line": line} for piece in text for line in piece.splitlines())
-
-    def _first_member(self, token: str, suffix: str) -> zipfile.ZipInfo | None:
-        members = (member for member in self.zip.infolist() if token in member.filename)
-        return next((member for member in members if member.filename.endswith(suffix)), None)
-
-    def _open(self, member: zipfile.ZipInfo) -> io.TextIOWrapper:
-        errors = "strict" if member is self.detail else "replace"
-        return io.TextIOWrapper(self.zip.open(member), encoding="utf-8-sig", errors=errors, newline="")
-
-    def _rows(self, member: zipfile.ZipInfo | None) -> Iterator[list[str]]:
-        """The non-blank CSV records of a member, header first. Fields may be of any length."""
-        if member is not None:
-            csv.field_size_limit(2**31 - 1)
-            with self._open(member) as text:
-                yield from (row for row in csv.reader(text) if len(row) > 1 or (row and row[0].strip()))
-
-    def _fields(self, member: zipfile.ZipInfo, positions: dict[str, int]) -> Iterator[pa.StructArray]:
-        """The fields at some positions of every data record; null where a short record lacks one.
-
-        Arrow reads a large member many times faster, but stops at a record of irregular shape. The
-        `csv` module then carries on from the first record that was not delivered.
-        """
-        records_read = 0
-        if member.file_size > BLOCK_BYTES:
-            with suppress(pa.ArrowInvalid, pa.ArrowKeyError), self.zip.open(member) as stream:
-                for lines in _regular_records(stream, positions):
-                    yield lines if records_read else lines[1:]
-                    records_read += len(lines)
-                return
-        padding = [None] * (max(positions.values()) + 1)
-        pick = itemgetter(*(positions.get(name, -1) for name in RAW_LINE.names))
-        yield from _chunks(pick(row + padding) for row in islice(self._rows(member), max(records_read, 1), None))
-
-
-def _regular_records(stream: io.BufferedIOBase, positions: dict[str, int]) -> Iterator[pa.StructArray]:
-    columns = {name: f"f{position}" for name, position in positions.items()}
-    as_text = dict.fromkeys(columns.values(), pa.string())
-    for block in arrow_csv.open_csv(
-        stream,
-        arrow_csv.ReadOptions(autogenerate_column_names=True, block_size=BLOCK_BYTES, use_threads=False),
-        arrow_csv.ParseOptions(newlines_in_values=True),
-        arrow_csv.ConvertOptions(column_types=as_text, include_columns=list(as_text)),
-    ):
-        absent = pa.nulls(len(block), pa.string())
-        fields = [block[columns[name]] if name in columns else absent for name in RAW_LINE.names]
-        yield pa.StructArray.from_arrays(fields, RAW_LINE.names)
-
-
-def _chunks(lines: Iterable[tuple | dict]) -> Iterator[pa.StructArray]:
-    while chunk := list(islice(lines, CHUNK_LINES)):
-        yield pa.array(chunk, RAW_LINE)
+            verdict = yield from _read_members(zipfile.ZipFile(file), feed, kinds)
+    yield {"kind": VERDICT, "verdict": verdict}
+
+
+def _read_members(archive: zipfile.ZipFile, feed: Feed, kinds: Collection[str]) -> Iterator[dict]:
+    """Yield chunks of lines and return the verdict."""
+    detail = _first_member(archive, feed.detail_token, ".csv")
+    control = feed.control_token and _first_member(archive, feed.control_token, ".csv")
+    lookup = _first_member(archive, COUNTRY_TOKEN, "")
+    verdict = {"status": NO_DETAIL, "has_control": control is not None, "has_lookup": lookup is not None}
+    if detail is None:
+        return verdict
+
+    with _read_to_end(archive, detail, "strict") as text:
+        rows = _rows(text)
+        header = next(rows, [])
+        bound = [(name, bind_header(name, feed)) for name in dict.fromkeys(header)]
+        verdict |= {"status": BAD_HEADER, "detail_member": detail.filename, "headers": bound}
+        if not (positions := detail_positions(header, feed)):
+            return verdict
+        if DETAIL in kinds:
+            verdict["detail_rows"] = yield from _chunks(DETAIL, _fields(rows, positions))
+        elif ROW_COUNT in kinds:
+            verdict["detail_rows"] = sum(1 for _ in rows)
+    if control is not None:
+        with _read_to_end(archive, control, "replace") as text:
+            rows = _rows(text)
+            if CONTROL in kinds and (positions := control_positions(next(rows, []))):
+                yield from _chunks(CONTROL, _fields(rows, positions))
+    if lookup is not None and feed == IMPORTS:
+        with _read_to_end(archive, lookup, "replace") as text:
+            if COUNTRY in kinds:
+                yield from _chunks(COUNTRY, ({"line": line} for piece in text for line in piece.splitlines()))
+    return verdict | {"status": ACCEPTED}
+
+
+def _first_member(archive: zipfile.ZipFile, token: str, suffix: str) -> zipfile.ZipInfo | None:
+    members = (member for member in archive.infolist() if token in member.filename)
+    return next((member for member in members if member.filename.endswith(suffix)), None)
+
+
+@contextmanager
+def _read_to_end(archive: zipfile.ZipFile, member: zipfile.ZipInfo, errors: str) -> Iterator[TextIO]:
+    """A member as text. Whatever the caller leaves unread is still checked for its encoding and checksum."""
+    with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", errors=errors, newline="") as text:
+        yield text
+        while text.read(BLOCK_BYTES):
+            pass
+
+
+def _rows(text: TextIO) -> Iterator[list[str]]:
+    """The non-blank CSV records, header first. Fields may be of any length."""
+    csv.field_size_limit(2**31 - 1)
+    return (row for row in csv.reader(text) if len(row) > 1 or (row and row[0].strip()))
+
+
+def _fields(rows: Iterable[list[str]], positions: dict[str, int]) -> Iterator[tuple]:
+    """The fields at some positions of every record; null where a short record lacks one."""
+    padding = [None] * (max(positions.values()) + 1)
+    pick = itemgetter(*(positions.get(name, -1) for name in RAW_LINE.names))
+    return (pick(row + padding) for row in rows)
+
+
+def _chunks(kind: str, lines: Iterable[tuple | dict]) -> Iterator[dict]:
+    """Yield lines in chunks and return their number."""
+    count = 0
+    for chunk in batched(lines, CHUNK_LINES):
+        yield {"kind": kind, "lines_before": count, "lines": pa.array(chunk, RAW_LINE)}
+        count += len(chunk)
+    return count

@@ -1,7 +1,7 @@
 """Streams of detail lines and of ZIP archives.
 
-Sums are additive, so each delivery is added to the table of sums. The table's commit records the
-delivery's number, which is what makes a repeated micro-batch count once.
+Sums are additive, so each delivery is summed and added to the months of the table that it touches. The
+table's commit records the delivery's number, which is what makes a repeated micro-batch count once.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from quayside.operators.ingest import chapter_lines, is_feed, with_text_keys
 from quayside.operators.labels import with_country_name
 from quayside.operators.reconcile import national_totals, open_gaps
 from quayside.plans.extract import plan_extraction, stage
-from quayside.plans.feeds import DIGEST_KEY, DIGEST_SCHEMA, digest_archives, feeds_in_digest, merge_digests
+from quayside.plans.feeds import DIGEST_SCHEMA, digest_archives, feeds_in_digest, merge_digests
 from quayside.schemas import TOTAL_EXPORTS
 from quayside.session import concurrently, materialize
-from quayside.sources.archives import set_aside
+from quayside.sources.archives import read_archives, set_aside, stream_archives, unpack, verdicts
 from quayside.sources.store import Warehouse
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.runner import catch_up, catch_up_totals
@@ -56,14 +56,14 @@ def follow_residuals(export_lines: DataFrame, job_dir: str) -> DataFrame:
 
 def _follow_sums(lines: DataFrame, measures: dict[str, Column], schema: str, job_dir: str) -> DataFrame:
     """Add the measures of each delivery to a table that is keyed by the other columns of its schema."""
-    table = VersionedTable(lines.sparkSession, f"{job_dir}/sums", schema, F.col("archive_year"))
+    table = VersionedTable(lines.sparkSession, f"{job_dir}/sums", schema, "ym")
     keys = [name for name in StructType.fromDDL(schema).names if name not in measures]
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(keys).agg(*(F.sum(name).alias(name) for name in measures))
 
     amounts = lines.select(*keys, *(measure.alias(name) for name, measure in measures.items()))
-    catch_up(amounts, job_dir, lambda rows, delivery: table.fold(rows, keys, add_up, delivery))
+    catch_up(amounts, job_dir, lambda rows, delivery: table.fold(materialize(add_up(rows)), add_up, delivery))
     return with_text_keys(table.read())
 
 
@@ -81,24 +81,27 @@ def follow_gaps(lines: DataFrame, controls: DataFrame, job_dir: str) -> DataFram
     return alerts.read()
 
 
-def follow_archives(zipped: DataFrame, warehouse: Warehouse, job_dir: str) -> None:
-    """Keep the staged batches current while the archives of a year arrive one by one.
+def follow_archives(inbox: str, warehouse: Warehouse, job_dir: str) -> None:
+    """Keep the staged batches current while the archives of a year land in a folder one by one.
 
     Each archive is opened once. Its digest joins those of its year, and that year is staged again from
-    the digests, because a new volume can change any of its sums, residuals and names.
+    the digests, because a new volume can change any of its sums, residuals and names. Empty files, which
+    the stream does not report, are set aside from a listing.
     """
-    digests = VersionedTable(warehouse.spark, f"{job_dir}/digests", DIGEST_SCHEMA, F.col("archive_year"))
+    digests = VersionedTable(warehouse.spark, f"{job_dir}/digests", DIGEST_SCHEMA, "archive_year")
 
     def deliver(archives: DataFrame, delivery: int) -> None:
-        digest = materialize(digest_archives(archives))
+        digest = digest_archives(archives)
         without_bytes = digest.withColumn("zip_bytes", F.lit(None).cast("binary"))
         touched, _ = concurrently(
             warehouse.spark,
-            lambda: digests.fold(without_bytes, DIGEST_KEY, merge_digests, delivery),
+            lambda: digests.fold(without_bytes, merge_digests, delivery),
             lambda: set_aside(digest, warehouse.quarantine),
         )
         feeds = feeds_in_digest(digests.read(touched))
         years = plan_extraction(feeds, None).staged_years
         stage(feeds.of_years(years), warehouse, years)
 
-    catch_up(zipped, job_dir, deliver)
+    catch_up(stream_archives(warehouse.spark, inbox), job_dir, deliver)
+    empty_files = read_archives(warehouse.spark, inbox).where(F.col("length") == 0)
+    set_aside(verdicts(unpack(empty_files)), warehouse.quarantine)

@@ -15,15 +15,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayside.plans import extract
-from quayside.plans.feeds import extracted_feeds, zipped_feeds
+from quayside.plans.feeds import zipped_feeds
 from quayside.queries import ingest, jobs, quality, streams
-from quayside.schemas import FEEDS, IMPORTS, TABLE_SCHEMAS
+from quayside.schemas import FEEDS, IMPORTS, TABLE_SCHEMAS, TOTAL_EXPORTS
 from quayside.sources import archives, headers, unzip
 from quayside.sources.store import Warehouse
 from quayside.sources.tables import table_path
-from tests.support import arrow_table, assert_same_table, bag, database, frame, run_queries, zipped
+from quayside.streaming.feeds import follow_archives
+from tests.support import arrow_table, assert_same_table, bag, database, frame, run_queries, write_table, zipped
 
 HEADER = "Year,HS,Country,Province,Value\n"
+ALL_KINDS = unzip.DETAIL, unzip.CONTROL, unzip.COUNTRY
 
 
 def _bind(header: str, digits: int) -> str | None:
@@ -166,24 +168,51 @@ def test_a_large_member_is_read_whole_whatever_its_shape(spark, irregular_at):
     assert [tuple(row.values()) for row in rows.sort_by("row_no").to_pylist()] == expected
 
 
-def test_damage_at_the_end_of_a_member_gives_no_lines():
+def test_a_quoted_line_end_survives_at_every_offset_of_a_large_member():
+    # A record's length is odd, so over this many, the pair straddles every power-of-two boundary up to a megabyte.
+    record, count = '2024,1,BR,"O\r\nN",5\n', 2**20 + 1
+    content = zipped({"ODPFN014_1.csv": HEADER + record * count})
+    *chunks, _ = unzip.read_archive(io.BytesIO(content), IMPORTS, [unzip.DETAIL])
+    provinces = pa.chunked_array([chunk["lines"].field("province") for chunk in chunks])
+    assert len(record) % 2 and provinces.value_counts().to_pylist() == [{"values": "O\r\nN", "counts": count}]
+
+
+def test_damage_at_the_end_of_a_member_gives_no_lines(spark, tmp_path):
     # The last value is corrupted on purpose, so that only the checksum reveals it.
-    content = zipped({"ODPFN014_1.csv": HEADER + "202401,1,BR,ON,5\n" * 200_000 + "202401,1,BR,ON,777\n"}, 0)
-    (only,) = unzip.read_archive(content.replace(b",777", b",778"), IMPORTS, [unzip.DETAIL])
-    assert only["verdict"]["status"] == unzip.UNREADABLE
+    content = zipped({"ODPFN014_1.csv": HEADER + "202401,1,BR,ON,5\n" * 50_000 + "202401,1,BR,ON,777\n"}, 0)
+    sound = zipped({"ODPFN014_1.csv": HEADER + "202401,1,BR,ON,3\n"})
+    volumes = enumerate([content.replace(b",777", b",778"), sound])
+    write_table(tmp_path, "trade_archives", [(number, "Imp_2024.zip", None, volume) for number, volume in volumes])
+    found = run_queries(spark, str(tmp_path), ingest.archive_detail_rows, ingest.archive_reconciliation)
+    assert found["archive_detail_rows"]["value_cad"].to_pylist() == [3]
+    assert found["archive_reconciliation"]["detail_total"].to_pylist() == [3]
+
+
+def test_only_members_that_a_feed_uses_are_read_and_each_once(monkeypatch):
+    # The country file is corrupted on purpose.
+    members = {"ODPFN017_1.csv": HEADER, "ODPFN014_1.csv": HEADER, "ODPFN021.csv": "Year,Value", "CtyDesc": "sound"}
+    content, opened, open_member = zipped(members, 0).replace(b"sound", b"wrong"), [], zipfile.ZipFile.open
+    monkeypatch.setattr(zipfile.ZipFile, "open", lambda *args: opened.append(args[1].filename) or open_member(*args))
+
+    def status(feed) -> str:
+        return list(unzip.read_archive(io.BytesIO(content), feed, ALL_KINDS))[-1]["verdict"]["status"]
+
+    assert status(TOTAL_EXPORTS) == unzip.ACCEPTED and opened == ["ODPFN017_1.csv", "ODPFN021.csv"]
+    assert status(IMPORTS) == unzip.UNREADABLE
 
 
 @pytest.mark.parametrize("compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
-def test_a_damaged_archive_gives_all_of_its_lines_or_none(compression):
+def test_a_damaged_archive_gives_all_of_its_lines_or_none_that_count(compression):
     members = {"ODPFN014_1.csv": HEADER + "202401,1,BR,ON,5\n" * 9, "ODPFN022.csv": "Year,Value\n1,2", "CtyDesc": "x"}
     sound, rng = zipped(members, compression), random.Random(0)
     for _ in range(3000):
         # Bytes are corrupted on purpose.
         content, at = bytearray(sound), rng.randrange(len(sound))
         content[at : at + rng.choice([1, 1, 1, 4, 50])] = rng.randbytes(rng.choice([1, 1, 1, 0, 4]))
-        *chunks, last = unzip.read_archive(bytes(content), IMPORTS, [unzip.DETAIL, unzip.CONTROL, unzip.COUNTRY])
+        *chunks, last = unzip.read_archive(io.BytesIO(content), IMPORTS, ALL_KINDS)
         lines = sum(len(chunk["lines"]) for chunk in chunks if chunk["kind"] == unzip.DETAIL)
-        assert lines == 9 if last["verdict"]["status"] == unzip.ACCEPTED else not chunks
+        status = last["verdict"]["status"]
+        assert lines == 9 if status == unzip.ACCEPTED else status == unzip.UNREADABLE or not chunks
 
 
 def test_extract_sets_bad_archives_aside_and_reports_skipped_years(warehouse, tmp_path):
@@ -206,37 +235,35 @@ def test_extract_sets_bad_archives_aside_and_reports_skipped_years(warehouse, tm
     assert bag(warehouse.staging.read()) == bag([(2024, "2024-01", "Import", "09", "NA", "Other (NA)", "ON", 5)])
     assert bag(warehouse.quarantine.read()) == bag(
         [
-            (7, "Exp", 2025, "unreadable", landed["7_Exp_2025.zip"]),
-            (9, "Notes", 2025, "unknown_feed", landed["9_Notes_2025.zip"]),
+            (7, "Exp", 2025, "unreadable", f"file:{tmp_path}/landing/7_Exp_2025.zip", None),
+            (9, "Notes", 2025, "unknown_feed", f"file:{tmp_path}/landing/9_Notes_2025.zip", None),
         ]
     )
 
 
-def test_unzipped_folders_give_what_their_archives_give(spark, odd_dir, tmp_path):
-    (tmp_path / "zips").mkdir()
-    for row in pq.read_table(table_path(odd_dir, "trade_archives")).to_pylist():
-        if (archive := _open(row))["status"] == "accepted":
-            path = tmp_path / "zips" / f"{row['archive_id']}_{row['file_name']}"
-            path.write_bytes(row["zip_bytes"])
-            (folder := tmp_path / "folders" / path.stem).mkdir(parents=True)
-            for member in filter(None, map(archive.get, ("detail", "control", "lookup"))):
-                (folder / Path(member).name).write_bytes(zipfile.ZipFile(path).read(member))
-
-    def outcome(source, name: str) -> tuple:
-        warehouse = Warehouse.at(spark, str(tmp_path / f"from-{name}"))
-        extraction = extract.extract(source(str(tmp_path / name)), warehouse, range(2019, 2027))
-        return extraction, bag(warehouse.staging.read()), Path(warehouse.audit_dir, "reconciliation.csv").read_text()
-
-    expected = outcome(zipped_feeds, "zips")
-    assert expected[0].staged_years == [2024, 2025, 2026] and outcome(extracted_feeds, "folders") == expected
-
-
-@pytest.mark.parametrize(
-    "members", [{}, {"ODPFN014_1.csv": "Year,HS\n"}, {"ODPFN014_1.csv": HEADER, "ODPFN014_2.csv": HEADER}]
-)
-def test_an_unusable_folder_stops_the_extract(warehouse, tmp_path, members):
-    (tmp_path / "Imp_2024").mkdir()
-    for name, text in members.items():
-        (tmp_path / "Imp_2024" / name).write_text(text)
-    with pytest.raises(ValueError, match="Imp_2024"):
-        extract.extract(extracted_feeds(str(tmp_path)), warehouse)
+def test_an_archive_of_several_gigabytes_is_read_in_batch_and_stream(spark, tmp_path):
+    (landing := tmp_path / "landing é%20").mkdir()
+    (landing / "Exp_2024.zip").write_bytes(zipped({"ODPFN017_1.csv": HEADER}))
+    (landing / "2_Exp_2024.zip").touch()
+    with open(landing / "Imp_2024.zip", "wb") as file:
+        # The hole takes no space on disk, and a ZIP file may begin with anything.
+        file.seek(3 << 30)
+        file.write(zipped({"ODPFN014_1.csv": HEADER + "202401,1,BR,ON,5\n"}))
+    batch, stream = (Warehouse.at(spark, str(tmp_path / name)) for name in ("batch", "stream"))
+
+    extract.extract(zipped_feeds(str(landing)), batch)
+    follow_archives(str(landing), stream, str(tmp_path / "job"))
+
+    for warehouse in (batch, stream):
+        assert bag(warehouse.staging.read(), "value_cad") == bag([(5,)])
+        assert bag(warehouse.quarantine.read(), "archive_id", "status") == bag([(2, "unreadable")])
+
+
+@pytest.mark.parametrize("query", [ingest.archive_detail_rows, ingest.archive_validation])
+def test_rejected_rows_of_the_archive_table_are_quarantined_whole(spark, warehouse, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(ingest, "empty_warehouse", lambda _: warehouse)
+    query(spark, odd_dir)
+    rows = pq.read_table(table_path(odd_dir, "trade_archives")).to_pylist()
+    judged = [(row["archive_id"], _open(row)["status"], row["zip_bytes"]) for row in rows]
+    quarantined = bag(warehouse.quarantine.read(), "archive_id", "status", "zip_bytes")
+    assert quarantined == bag([archive for archive in judged if archive[1] != "accepted"])
