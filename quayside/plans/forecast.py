@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from quayside.operators.conform import conform_facts
 from quayside.session import materialize
 from quayside.settings import Settings
 from quayside.sources.exports import write_text
-from quayside.sources.files import write_files
+from quayside.sources.files import Files, write_files
 from quayside.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
@@ -31,16 +32,19 @@ def publish_forecast(store: DataFrame | None, site_dir: str, settings: Settings)
 
 
 def publish_all_forecasts(store: DataFrame | None, site_dir: str, settings: Settings) -> str | None:
-    """Write `forecast_<code>.json` for every partner, replacing earlier ones, and return their folder.
+    """Write `forecast_<code>.json` for every partner to a new folder under `forecasts`, and return that folder.
 
-    Nothing is deleted, so the document of a partner that has left the store stays, with its old stamp.
+    `forecasts/current.json` then names it, which replaces the whole earlier set at once. So readers never get
+    documents of two runs, nor that of a partner who has left the store.
     """
     if store is None:
         log.warning("There is no store, so no forecasts are published")
         return None
-    folder = f"{site_dir}/forecasts"
+    edition = f"{settings.now:%Y%m%d}-{uuid.uuid4().hex}"
+    folder = f"{site_dir}/forecasts/{edition}"
     name = F.concat(F.lit("forecast_"), F.url_encode("country_code"), F.lit(".json"))
     write_files(_documents(store, settings).select(name.alias("name"), F.col("document").alias("content")), folder)
+    Files(store.sparkSession).write_record(f"{site_dir}/forecasts/current.json", {"folder": edition})
     return folder
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -13,14 +13,13 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.money import dollars
 from quayside.operators import reports
-from quayside.operators.common import in_months
+from quayside.operators.products import top_products
 from quayside.schemas import FACT_COLUMNS
 from quayside.session import concurrently, materialize
 from quayside.settings import Settings
 from quayside.sources.exports import read_csv, read_json, write_csv, write_json
 from quayside.sources.files import Files
 from quayside.sources.names import Names
-from quayside.sources.store import store_partitions
 from quayside.sources.tables import empty_table
 from quayside.sources.versioned import VersionedTable
 
@@ -82,6 +81,36 @@ def publish_reports(store: DataFrame | None, names: Names, site_dir: str, settin
     return dict(zip(datasets, concurrently(store.sparkSession, *(partial(publish, name) for name in datasets))))
 
 
+def publish_product_reports(
+    store: DataFrame, lines: DataFrame, hs_names: DataFrame, site_dir: str
+) -> dict[str, StructType]:
+    """Publish `hs2_summary` from the store and `products_top100` from detail lines, and return their schemas."""
+    datasets = {
+        "hs2_summary": reports.chapters(reports.reportable(store), hs_names),
+        "products_top100": top_products(lines, hs_names),
+    }
+    jobs = (partial(publish_dataset, report, site_dir, name) for name, report in datasets.items())
+    return dict(zip(datasets, concurrently(store.sparkSession, *jobs)))
+
+
+def published_products(spark: SparkSession, site_dir: str, schemas: Mapping[str, StructType]) -> DataFrame:
+    """The numbered records of each product report's two files. One task reads each of these short files in order."""
+
+    def numbered(name: str, file_format: str) -> DataFrame:
+        rows = READERS[file_format](spark, dataset_path(site_dir, name, file_format), schemas[name])
+        code, label, *amounts = rows.columns
+        return rows.select(
+            F.lit(name).alias("dataset"),
+            F.lit(file_format).alias("file_format"),
+            (F.monotonically_increasing_id() + 1).cast("int").alias("position"),
+            F.col(code).alias("code"),
+            F.coalesce(label, F.lit("")).alias("name"),
+            *amounts,
+        )
+
+    return reduce(DataFrame.union, (numbered(name, file_format) for name in schemas for file_format in READERS))
+
+
 def measure_published(spark: SparkSession, site_dir: str, schemas: Mapping[str, StructType]) -> DataFrame:
     """Row counts and flow sums of each published file, as a reader of that file finds them."""
 
@@ -103,16 +132,19 @@ class MonthlyRollup:
     path: str
     dimensions: tuple[str, ...] = ()
 
-    def refresh(self, months: Collection[str] = ()) -> DataFrame:
-        """Redo the sums of some months, or of all on first use, and return the whole rollup."""
+    def refresh(self) -> DataFrame:
+        """Redo the sums of the months that the store has replaced since the last time, and return all sums.
+
+        Which versions were summed is noted last, so a stop before that only repeats the work.
+        """
         keys = ", ".join(f"{name} string" for name in ("date", "trade_type", *self.dimensions))
         table = VersionedTable(self.store.spark, self.path, f"{keys}, value_cad bigint, fact_rows bigint")
-        if not table.exists():
-            table.replace(self._sums(self.store.read()))
-        elif months:
-            is_stale = in_months(months)
-            fresh = self._sums(self.store.read(store_partitions(months)).where(is_stale))
-            table.replace(table.read().where(~is_stale).unionByName(fresh).hint("rebalance"))
+        files, receipt = Files(self.store.spark), f"{self.path}/summed.json"
+        summed, current = files.read_record(receipt), self.store.versions()
+        if stale := {month for month in summed | current if summed.get(month) != current.get(month)}:
+            unchanged = table.read().where(~self.store.partition_of_row().isin(stale))
+            table.replace(unchanged.unionByName(self._sums(self.store.read(stale))))
+            files.write_record(receipt, current)
         return table.read()
 
     def _sums(self, stored: DataFrame) -> DataFrame:

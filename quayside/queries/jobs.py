@@ -14,16 +14,18 @@ from quayside.plans.drill import recovery_drill
 from quayside.plans.feeds import unpacked_feeds, zipped_feeds
 from quayside.plans.merge import merge_batches
 from quayside.queries import sql
-from quayside.queries.common import PLANNING, empty_warehouse, staged, stocked_warehouse, store_if_any
+from quayside.queries.common import PLANNING, empty_warehouse, facts, hs_names, staged, stocked_warehouse, store_if_any
 from quayside.queries.ingest import INGEST_FEEDS_SQL
-from quayside.queries.reports import top_series_sql
+from quayside.queries.products import PRODUCTS_TOP100_SQL
+from quayside.queries.reports import HS2_SUMMARY_SQL, top_series_sql
 from quayside.queries.store import YEARS_MISSING_PROVINCE_SQL, YEARS_TO_REFRESH_SQL
+from quayside.schemas import NATIONAL_FEEDS
 from quayside.session import work_folder
 from quayside.settings import Settings, utc_stamp
 from quayside.sources.archives import land_archives
 from quayside.sources.names import Names
 from quayside.sources.store import Warehouse
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_lines, read_table
 
 MONTHLY_SCHEMA = "date string, imports bigint, exports bigint, balance bigint"
 COUNTRIES_MONTHLY_SCHEMA = "date string, partner string, imports bigint, exports bigint, total bigint"
@@ -54,6 +56,20 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.measure_published(spark, site, schemas)
 
 
+PUBLISH_PRODUCT_REPORTS_SQL = f"""
+    SELECT dataset, unnest(['json', 'csv']) AS file_format, position, hs2 AS code, hs2_name AS name,
+           imports, exports, total
+    FROM (SELECT 'hs2_summary' AS dataset, * FROM ({HS2_SUMMARY_SQL})
+          UNION ALL SELECT 'products_top100', * FROM ({PRODUCTS_TOP100_SQL}))"""
+
+
+def publish_product_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the chapter summary and the hundred largest products as JSON and CSV, and return their records."""
+    site, lines = work_folder(spark, "site"), read_lines(spark, data_dir, NATIONAL_FEEDS)
+    schemas = publish.publish_product_reports(facts(spark, data_dir), lines, hs_names(spark, data_dir), site)
+    return publish.published_products(spark, site, schemas)
+
+
 PUBLISH_LEGACY_REPORTS_SQL = top_series_sql(
     f"(SELECT DISTINCT * FROM ({sql.LEGACY_ROWS}))", "country_name", "partner"
 )
@@ -75,8 +91,8 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, name = stocked_warehouse(spark, data_dir), "countries_monthly"
     rollup = publish.MonthlyRollup(warehouse.store, work_folder(spark, "rollup"), ("partner",))
     publish.publish_dataset(reports.countries_monthly(rollup.refresh()), warehouse.site_dir, name)
-    touched = merge_batches(warehouse.store, staged(spark, data_dir))
-    publish.publish_dataset(reports.countries_monthly(rollup.refresh(touched)), warehouse.site_dir, name)
+    merge_batches(warehouse.store, staged(spark, data_dir))
+    publish.publish_dataset(reports.countries_monthly(rollup.refresh()), warehouse.site_dir, name)
     return publish.read_dataset(spark, warehouse.site_dir, name, COUNTRIES_MONTHLY_SCHEMA)
 
 

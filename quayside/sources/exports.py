@@ -65,4 +65,4 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The rows of a file that `write_csv` wrote. A malformed file is an error."""
     reader = spark.read.schema(schema).options(header=True, multiLine=True, mode="FAILFAST", **CSV_DIALECT)
-    return reader.csv(path)
+    return reader.csv(path, lineSep="\n")

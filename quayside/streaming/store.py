@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from quayside.operators.conform import conform_facts
 from quayside.operators.revisions import run_day
 from quayside.operators.upsert import upsert_newest
 from quayside.plans.merge import merge_batches
-from quayside.plans.publish import MonthlyRollup, dataset_path, publish_dataset
-from quayside.sources.files import Files
+from quayside.plans.publish import MonthlyRollup, publish_dataset
+from quayside.session import materialize
 from quayside.sources.store import Warehouse
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.runner import catch_up
@@ -31,17 +31,16 @@ def follow_batches(
     batches: DataFrame,
     store: VersionedTable,
     job_dir: str,
-    after_merge: Callable[[Collection[str]], None] | None = None,
+    after_merge: Callable[[], None] | None = None,
 ) -> None:
-    """Upsert a stream of batch rows; `after_merge` is told which months each delivery touched.
+    """Upsert a stream of batch rows; `after_merge` is called after each delivery that had any.
 
     Stored rows remember their batch, so one that lands late or twice cannot undo a newer one.
     """
 
     def deliver(rows: DataFrame, _: int) -> None:
-        months = merge_batches(store, conform_facts(rows), upsert_newest)
-        if months and after_merge:
-            after_merge(months)
+        if merge_batches(store, conform_facts(rows), upsert_newest) and after_merge:
+            after_merge()
 
     catch_up(batches, job_dir, deliver)
 
@@ -56,15 +55,19 @@ def follow_report(
 ) -> None:
     """Upsert a stream of batch rows and republish one report after each delivery.
 
-    `report` is built from a rollup by `dimensions`, in which only the touched months are summed again.
+    `report` is built from a rollup by `dimensions`, in which only the months that changed in the store are
+    summed again, whichever job changed them. A run without deliveries republishes too.
     """
     rollup = MonthlyRollup(warehouse.store, f"{job_dir}/rollup", dimensions)
+    is_current = False
 
-    def republish(months: Collection[str] = ()) -> None:
-        publish_dataset(report(rollup.refresh(months)), warehouse.site_dir, name)
+    def republish() -> None:
+        nonlocal is_current
+        publish_dataset(report(rollup.refresh()), warehouse.site_dir, name)
+        is_current = True
 
     follow_batches(batches, warehouse.store, job_dir, republish)
-    if not Files(warehouse.spark).exists(dataset_path(warehouse.site_dir, name, "json")):
+    if not is_current:
         republish()
 
 
@@ -84,7 +87,7 @@ def follow_ledger(batches: DataFrame, job_dir: str) -> DataFrame:
         return rows.groupBy(*content).agg(F.min("landed_at").alias("landed_at"), F.sum("copies").alias("copies"))
 
     def deliver(rows: DataFrame, delivery: int) -> None:
-        days = seen.fold(rows.withColumn("copies", F.lit(1)), content, count_copies, delivery)
+        days = seen.fold(materialize(count_copies(rows.withColumn("copies", F.lit(1)))), count_copies, delivery)
         untouched = ledger.read().where(~day.isin(days)).drop("is_late")
         ledger.replace(_with_lateness(untouched.unionByName(_batch_totals(seen.read(days)))))
 

@@ -12,14 +12,21 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quayside.operators import reports
-from quayside.plans.publish import dataset_path, publish_reports
-from quayside.queries import jobs
+from quayside.plans.merge import import_store, merge_batches
+from quayside.plans.publish import (
+    MonthlyRollup,
+    dataset_path,
+    publish_product_reports,
+    publish_reports,
+    published_products,
+)
+from quayside.queries import jobs, products
 from quayside.queries import reports as report_queries
 from quayside.settings import Settings
 from quayside.sources.exports import write_csv, write_json
 from quayside.sources.names import Names
 from quayside.sources.tables import read_table
-from tests.support import bag, database, fact, facts, frame
+from tests.support import bag, batches, database, fact, facts, frame, lines
 
 PARTNER_DATASETS = ["monthly", "countries", "countries_monthly"]
 PRODUCT_DATASETS = ["commodities", "commodities_monthly"]
@@ -108,6 +115,43 @@ def test_a_store_may_bring_its_own_commodities(spark):
     assert bag(report(own), "commodity", "position") == bag([("Tea", 1), ("Total", 2)])
 
 
+def test_product_reports_replace_their_own_files_in_order_and_no_others(spark, tmp_path):
+    (other := tmp_path / "json" / "monthly.json").parent.mkdir()
+    other.write_text("[]")
+    awkward = ' Tea, "fine"\r\nand é '
+    names = frame(spark, [("09", awkward), ("84", "")], "code string, name string")
+    store = facts(spark, fact(value=1), fact(hs2="09", value=2))
+    sold = lines(spark, ("Exp", 2024, 202401, 9011100, "BR", None, 4), ("Imp", 2024, 202401, 1, "BR", None, 3))
+
+    schemas = publish_product_reports(store, sold, names, str(tmp_path))
+
+    assert [list(row.values()) for row in published(tmp_path, "hs2_summary")] == [
+        ["09", awkward, 2, 0, 2],
+        ["84", "", 1, 0, 1],
+    ]
+    assert [row["hs"] for row in published(tmp_path, "products_top100")] == ["0901.11.00", "0000.00.00 01"]
+    read_back = published_products(spark, str(tmp_path), schemas).where("dataset = 'hs2_summary'")
+    assert bag(read_back, "position", "code", "name") == bag([(1, "09", awkward), (2, "84", "")] * 2)
+    publish_product_reports(store.limit(0), sold.limit(0), names, str(tmp_path))
+    assert [published(tmp_path, name) for name in schemas] == [[], []] and other.read_text() == "[]"
+
+
+def test_the_top_products_query_writes_what_it_returns(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(products, "work_folder", lambda *_: str(tmp_path))
+    returned = products.products_top100(spark, odd_dir).orderBy("position").drop("position")
+    assert published(tmp_path, "products_top100") == [row.asDict() for row in returned.collect()]
+
+
+def test_a_rollup_sums_only_the_months_that_changed(spark, warehouse, tmp_path):
+    import_store(warehouse.store, facts(spark, fact(value=1), fact("2024-02", value=2)))
+    rollup = MonthlyRollup(warehouse.store, str(tmp_path / "rollup"))
+    rollup.refresh()
+    # Corrupted on purpose, so that summing this month again would fail.
+    next(Path(warehouse.store.path).rglob("date=2024-02/*.parquet")).write_bytes(b"not Parquet")
+    merge_batches(warehouse.store, batches(spark, ("a", 1, *fact(value=5))))
+    assert bag(rollup.refresh(), "date", "value_cad") == bag([("2024-01", 5), ("2024-02", 2)])
+
+
 def test_many_parts_and_awkward_text_survive_both_formats(spark, tmp_path):
     texts = ["a,b", 'say "hi"', "two\nlines", "carriage\rreturn", " padded\t", "back\\slash", "#hash", "é←", None]
     text = F.get(F.lit(texts), (F.col("id") % len(texts)).cast("int"))
