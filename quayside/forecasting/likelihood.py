@@ -30,10 +30,11 @@ def grid_start(w: np.ndarray, sizes: np.ndarray, ar_order: int) -> np.ndarray:
     return grid[_deviance(squares[sizes - 1], log_det[sizes - 1], sizes[:, None]).argmin(axis=1)]
 
 
-def maximise(w: np.ndarray, sizes: np.ndarray, start: np.ndarray) -> np.ndarray:
+def maximise(w: np.ndarray, sizes: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The (ar, ma, seasonal_ma) of greatest likelihood, by Newton steps within a trust region.
 
-    Each fit stops by its own progress, so its result does not depend on the others.
+    Each fit stops by its own progress, so its result does not depend on the others. The second array says
+    which fits did so within `MAX_ITERATIONS`; the rest keep the best point that they reached.
     """
     fits, dimensions = start.shape
     best, trial, lowest = start.copy(), start.copy(), np.full(fits, np.inf)
@@ -57,7 +58,7 @@ def maximise(w: np.ndarray, sizes: np.ndarray, start: np.ndarray) -> np.ndarray:
         active = active[-(slope * step).sum(axis=1)[active] > MIN_GAIN]
         if not active.size:
             break
-    return np.where(np.isfinite(lowest), _coefficients(best), 0.0)
+    return np.where(np.isfinite(lowest), _coefficients(best), 0.0), ~np.isin(np.arange(fits), active)
 
 
 def noise_and_loglik(w: np.ndarray, sizes: np.ndarray, coefficients: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -7,6 +7,7 @@ values runs in Python, on whole Arrow batches.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,8 @@ ESTIMATES = ("ar", "ma", "seasonal_ma", "sigma2", "loglik")
 # `drift` is the expected sum of the coming differences; `variance` is that sum's, for unit noise.
 PATHS = ("drift", "variance")
 PATH_FIELDS = ", ".join(f"{name}: array<double>" for name in PATHS)
-FIT_TYPE = f"struct<train_points: int, {', '.join(f'{name}: double' for name in ESTIMATES)}, {PATH_FIELDS}>"
+ESTIMATE_FIELDS = ", ".join(f"{name}: double" for name in ESTIMATES)
+FIT_TYPE = f"struct<train_points: int, converged: boolean, {ESTIMATE_FIELDS}, {PATH_FIELDS}>"
 
 # Differences below this are what floating point leaves of an exactly repeating pattern.
 NOISE_FLOOR = 1e-13
@@ -114,16 +116,19 @@ def _fit_batch(differences: pa.Array, orders: pa.Array, lengths: pa.Array, horiz
     sizes = lengths.flatten().to_numpy() - LOST_POINTS
 
     estimates = np.zeros((len(ESTIMATES), len(sizes)))
-    paths = np.zeros((2, len(sizes), horizon))
+    paths, converged = np.zeros((2, len(sizes), horizon)), np.zeros(len(sizes), bool)
     for fits, starts in _passes(w, rows, ar_orders, sizes):
         data = w[:, rows[fits]], sizes[fits]
-        coefficients = likelihood.maximise(*data, starts)
+        coefficients, converged[fits] = likelihood.maximise(*data, starts)
         estimates[:, fits] = [*coefficients, *likelihood.noise_and_loglik(*data, coefficients)]
         paths[:, fits] = likelihood.predict(*data, coefficients, horizon)
+    if not converged.all():
+        warnings.warn(f"{(~converged).sum()} of {len(sizes)} fits reached the limit of steps", stacklevel=2)
 
     finite_estimates = (pa.array(values, mask=~np.isfinite(values)) for values in estimates)
     results = pa.StructArray.from_arrays(
-        [lengths.flatten(), *finite_estimates, *map(_as_lists, paths)], ["train_points", *ESTIMATES, *PATHS]
+        [lengths.flatten(), converged, *finite_estimates, *map(_as_lists, paths)],
+        ["train_points", "converged", *ESTIMATES, *PATHS],
     )
     return pa.ListArray.from_arrays([0, *lengths.value_lengths().to_numpy().cumsum()], results)
 

@@ -31,10 +31,11 @@ MODEL_TEXT = "SARIMAX(%d, 1, 1)x(0, 1, 1, 12) on log, train from %s"
 
 
 def fitted_models(trimmed: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """The maximum-likelihood estimates of every candidate on all of its points."""
+    """The maximum-likelihood estimates of every candidate on all of its points, and whether they `converged`."""
     candidates = backtest.with_ar_orders(training_windows(trimmed, settings).where(is_all_positive()), settings)
     fits = model.fit(F.col("ar_order"), F.array("points"), settings.horizon)
-    return candidates.select("*", F.inline(fits)).select(*backtest.CANDIDATE_KEY, "points", *model.ESTIMATES)
+    fitted = candidates.select("*", F.inline(fits))
+    return fitted.select(*backtest.CANDIDATE_KEY, "points", *model.ESTIMATES, "converged")
 
 
 def model_scores(trimmed: DataFrame, settings: ForecastSettings) -> DataFrame:

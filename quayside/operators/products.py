@@ -6,7 +6,7 @@ lines is reduced on the map side before anything is ranked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.codes import SUBHEADING_DIGITS, hs_display, hs_text, province_bucket
@@ -45,9 +45,9 @@ def partner_top_products(lines: DataFrame, hs_names: DataFrame, limit: int = 10)
     lane = ["country_code", "feed"]
     rows = usable_lines(lines).where(_has_partner())
     products = rows.groupBy(*lane, "hs_raw").agg(dollars().alias("value_cad"))
-    leading = ranked(products, "value_cad", ["hs_raw"], within=lane, limit=limit)
-    with_totals = leading.join(rows.groupBy(lane).agg(dollars().alias("partner_total")), lane)
-    return with_product_name(with_totals.select("*", padded_code()), hs_names).select(
+    with_totals = products.withColumn("partner_total", F.sum("value_cad").over(Window.partitionBy(lane)))
+    leading = ranked(with_totals, "value_cad", ["hs_raw"], within=lane, limit=limit)
+    return with_product_name(leading.select("*", padded_code()), hs_names).select(
         "country_code",
         line_flow(),
         "hs_code",

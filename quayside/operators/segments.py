@@ -72,5 +72,5 @@ def _best_model(profiles: DataFrame, segments: int) -> KMeansModel:
         runs += concurrently(profiles.sparkSession, *(partial(run, first + n) for n in range(RESTARTS)))
         empty, _, _, model = min(runs)
         if not empty:
-            break
-    return model
+            return model
+    raise RuntimeError(f"Each of {MAX_RESTARTS} runs left one of {segments} segments empty; ask for fewer.")

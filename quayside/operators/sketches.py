@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.codes import CHAPTER_DIGITS, hs_text
 from quayside.functions.money import dollars
 from quayside.functions.months import year_of_period
 from quayside.operators.ingest import code_prefix, padded_code, usable_lines
+from quayside.session import materialize
 
 # 2**14 hashes per sketch: exact up to that many products, and within about 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of a quantile is off by at most one in this many lines.
 QUANTILE_ACCURACY = 10_000
+EXACT_IN_DOUBLE = 2**53
 
 
 def product_variety(lines: DataFrame) -> DataFrame:
@@ -38,22 +40,35 @@ def product_variety(lines: DataFrame) -> DataFrame:
 
 
 def line_value_quantiles(lines: DataFrame) -> DataFrame:
-    """The median, upper quantiles and maximum of line values per flow and chapter."""
-    valued = usable_lines(lines).where(F.col("value_cad").isNotNull())
+    """The median, upper quantiles and maximum of line values per flow and chapter. Each is a value of its group.
+
+    The sketch works in doubles, so values too large for those are kept beside it and ranked exactly. Sums fit
+    64 bits, which leaves room for only about a thousand of them of each sign.
+    """
+    value = F.col("value_cad")
+    ordinary = F.when(value.between(-EXACT_IN_DOUBLE, EXACT_IN_DOUBLE), value)
+    valued = usable_lines(lines).where(value.isNotNull())
     chapters = valued.withColumn("chapter", code_prefix(CHAPTER_DIGITS)).groupBy("chapter", "trade_type")
     summaries = chapters.agg(
         F.count("*").alias("line_count"),
-        F.percentile_approx("value_cad", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
-        F.max("value_cad").alias("max_value"),
-    )
-    return summaries.select(
-        "trade_type",
-        hs_text("chapter", CHAPTER_DIGITS).alias("hs2"),
-        "line_count",
-        *(F.least(F.get("quantiles", n), "max_value").alias(name) for n, name in enumerate(QUANTILES)),
-        "max_value",
+        F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates"),
+        F.max(value).alias("max_value"),
+        F.min(ordinary).alias("floor"),
+        F.max(ordinary).alias("ceiling"),
+        F.sort_array(F.collect_list(F.when(value < -EXACT_IN_DOUBLE, value))).alias("lowest"),
+        F.sort_array(F.collect_list(F.when(value > EXACT_IN_DOUBLE, value)), asc=False).alias("highest"),
     )
 
+    def quantile(number: int, name: str) -> Column:
+        rank = F.ceil(F.col("line_count") * QUANTILES[name])
+        below, above = (rank - 1).try_cast("int"), (F.col("line_count") - rank).try_cast("int")
+        exact = F.get("lowest", below), F.get("highest", above)
+        return F.coalesce(*exact, F.greatest("floor", F.least(F.get("estimates", number), "ceiling"))).alias(name)
+
+    quantiles = (quantile(number, name) for number, name in enumerate(QUANTILES))
+    hs2 = hs_text("chapter", CHAPTER_DIGITS).alias("hs2")
+    return summaries.select("trade_type", hs2, "line_count", *quantiles, "max_value")
+
 
 def dominant_lanes(import_lines: DataFrame, one_in: int = 1000) -> DataFrame:
     """The (product, partner, province) lanes that carry at least one in `one_in` positive dollars.
@@ -62,12 +77,10 @@ def dominant_lanes(import_lines: DataFrame, one_in: int = 1000) -> DataFrame:
     broadcast, and only their lanes are summed, so the values come out exact at a sketch's cost.
     """
     rows = usable_lines(import_lines).where(F.col("value_cad") > 0)
-    total = rows.agg(dollars()).scalar()
+    products = materialize(rows.groupBy("hs_raw").agg(dollars().alias("value_estimate")))
+    total = products.agg(dollars("value_estimate")).scalar()
     is_dominant = F.col("value_estimate").cast("decimal(19,0)") * one_in >= total
-
-    def dominant(candidates: DataFrame, *keys: str) -> DataFrame:
-        return candidates.groupBy(*keys).agg(dollars().alias("value_estimate")).where(is_dominant)
-
-    candidates = rows.join(F.broadcast(dominant(rows, "hs_raw")), "hs_raw", "left_semi")
-    lanes = dominant(candidates, "feed", "hs_raw", "country_code", "province")
+    candidates = rows.join(F.broadcast(products.where(is_dominant)), "hs_raw", "left_semi")
+    sums = candidates.groupBy("feed", "hs_raw", "country_code", "province").agg(dollars().alias("value_estimate"))
+    lanes = sums.where(is_dominant)
     return lanes.select(padded_code(), "country_code", "province", "value_estimate", total.alias("total_imports"))

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from quayside.forecasting import backtest, outlook, series
+from quayside.forecasting import backtest, likelihood, outlook, series
 from quayside.plans.forecast import publish_all_forecasts, publish_forecast
 from quayside.queries import forecasts, jobs
 from quayside.settings import ForecastSettings, Settings, TrainingStart
@@ -390,10 +390,18 @@ def test_a_partner_without_facts_gets_a_low_document_and_no_store_gets_none(spar
     assert contents == [([], [], "low")] * 3
 
 
+def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
+    data = np.random.default_rng(0).normal(size=(50, 1)), np.array([50]), np.array([[0.8, 0.8]])
+    assert likelihood.maximise(*data)[1].tolist() == [True]
+    monkeypatch.setattr(likelihood, "MAX_ITERATIONS", 2)
+    coefficients, converged = likelihood.maximise(*data)
+    assert converged.tolist() == [False] and np.isfinite(coefficients).all()
+
+
 def test_documents_replace_earlier_ones_and_stay_in_their_folder(spark, tmp_path):
-    for value in (1, 2):
-        store = import_facts(spark, {"BR": [value], "../x": [value]})
-        folder = Path(publish_all_forecasts(store, str(tmp_path), Settings()))
+    for partners in ({"BR": [1], "GONE": [1]}, {"BR": [2], "../x": [2]}):
+        folder = Path(publish_all_forecasts(import_facts(spark, partners), str(tmp_path), Settings()))
+    assert json.loads(folder.with_name("current.json").read_bytes()) == {"folder": folder.name}
     documents = {path.name: json.loads(path.read_bytes()) for path in folder.iterdir()}
     assert set(documents) == {"forecast_BR.json", "forecast_..%2Fx.json"}
     assert {document["series"]["total"]["history"][0]["actual"] for document in documents.values()} == {2}

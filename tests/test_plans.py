@@ -6,11 +6,13 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.operators.upsert import as_stored, upsert_latest
 from quayside.queries import dashboard, forecasts, ingest, products, quality, reports, store
 from quayside.queries.common import facts, staged
+from tests.support import rows_read
 
 LAZY_QUERIES = [
     reports.report_countries_monthly,
@@ -55,6 +57,20 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir):
     assert "province" not in plan and "partner_state" not in plan
 
 
+@pytest.mark.parametrize(
+    "query, table, passes",
+    [
+        (products.partner_top_products, "import_lines", 1),
+        (products.dominant_lanes, "import_lines", 2),
+        (quality.additivity_audit, "export_lines", 1),
+        (quality.late_line_overwrites, "import_lines", 1),
+    ],
+)
+def test_lines_are_scanned_no_more_often_than_needed(spark, sample_dir, query, table, passes):
+    counts = rows_read(spark, lambda: query(spark, sample_dir).toArrow())
+    assert counts[table] == passes * pq.read_metadata(f"{sample_dir}/{table}.parquet").num_rows
+
+
 def test_the_export_split_is_one_shuffle_of_partial_sums(spark, sample_dir):
     operators = operators_of(ingest.export_residual_split(spark, sample_dir))
     assert operators.count("Exchange") == 1 and operators[operators.index("Exchange") - 1] == "HashAggregate"
