@@ -12,14 +12,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from quayside.plans import extract, forecast, merge, publish, update
-from quayside.plans.feeds import FeedSource, extracted_feeds, unpacked_feeds, zipped_feeds
+from quayside.plans.feeds import FeedSource, unpacked_feeds, zipped_feeds
 from quayside.queries.catalog import ready_made_queries
+from quayside.schemas import NATIONAL_FEEDS, TABLE_SCHEMAS
 from quayside.session import get_session
 from quayside.settings import ForecastSettings, Settings
-from quayside.sources.archives import stream_archives
-from quayside.sources.batches import batch_files, read_batches
+from quayside.sources.archives import archive_lines
+from quayside.sources.batches import read_batch_folder, read_batches
 from quayside.sources.names import Names
 from quayside.sources.store import Warehouse, read_store
+from quayside.sources.tables import read_lines
 from quayside.streaming.feeds import follow_archives
 from quayside.streaming.runner import stream_table
 from quayside.streaming.store import follow_batches
@@ -29,6 +31,7 @@ OPTIONS = {
     "--names": {"help": "folder with hs_names.parquet and province_names.parquet (default: built-in labels)"},
     "--batches": {"help": "folder of Parquet batch files of any schema (default: the newly staged batches)"},
     "--parquet": {"required": True, "help": "Parquet file or folder of facts, in any accepted schema"},
+    "--controls": {"required": True, "help": "Parquet table of the publisher's totals by month, flow and chapter"},
     "--inbox": {"required": True, "help": "folder in which files land"},
     "--now": {"type": datetime.fromisoformat, "help": "the run's date and time (default: now, in UTC)"},
     "--first-year": {"type": int, "help": f"first year of the history (default: {Settings.first_year})"},
@@ -59,17 +62,16 @@ def run_backfill(args: argparse.Namespace, warehouse: Warehouse) -> None:
 def run_merge(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Upsert batches into the store; the last write wins."""
     if args.batches:
-        spark = warehouse.spark
-        merge.merge_batches(warehouse.store, read_batches(spark, batch_files(spark, args.batches)))
+        merge.merge_batches(warehouse.store, read_batch_folder(warehouse.spark, args.batches))
     else:
         merge.merge_staged(warehouse, _settings(args).now)
 
 
 def run_import(args: argparse.Namespace, warehouse: Warehouse) -> None:
-    """Start a store from existing facts."""
+    """Start a store from existing facts. Of rows that repeat a key, the last stays."""
     if warehouse.store.exists():
         raise SystemExit(f"There is a store at {warehouse.store.path} already; use merge to add to it.")
-    merge.import_store(warehouse.store, warehouse.spark.read.parquet(args.parquet))
+    merge.import_store(warehouse.store, read_batches(warehouse.spark, [args.parquet]))
 
 
 def run_reports(args: argparse.Namespace, warehouse: Warehouse) -> None:
@@ -77,6 +79,26 @@ def run_reports(args: argparse.Namespace, warehouse: Warehouse) -> None:
     publish.publish_reports(_store(args, warehouse), _names(args, warehouse), warehouse.site_dir, _settings(args))
 
 
+def run_products(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Publish the chapter summary and the hundred largest products as JSON and CSV."""
+    read = archive_lines if args.archives else read_lines
+    lines = read(warehouse.spark, args.archives or args.feeds, NATIONAL_FEEDS)
+    publish.publish_product_reports(warehouse.facts(), lines, _names(args, warehouse).hs, warehouse.site_dir)
+
+
+def run_reconcile(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Check the store against the publisher's current totals, and write the gaps as CSV."""
+    controls = warehouse.spark.read.schema(TABLE_SCHEMAS["store_controls"]).parquet(args.controls)
+    extract.reconcile_store(warehouse, controls)
+
+
+def run_superseded(_: argparse.Namespace, warehouse: Warehouse) -> None:
+    """List the folders that the warehouse's tables no longer use, for a retention policy to remove."""
+    for table in (warehouse.store, warehouse.staging, warehouse.quarantine):
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 def run_forecast(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Publish the forecast of one partner, or of all."""
     job = forecast.publish_all_forecasts if args.all_partners else forecast.publish_forecast
@@ -91,7 +113,7 @@ def run_follow_batches(args: argparse.Namespace, warehouse: Warehouse) -> None:
 
 def run_follow_archives(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Stage the ZIP archives that landed since the last run."""
-    follow_archives(stream_archives(warehouse.spark, args.inbox), warehouse, f"{args.warehouse}/streams/archives")
+    follow_archives(args.inbox, warehouse, f"{args.warehouse}/streams/archives")
 
 
 def list_queries(_: argparse.Namespace) -> None:
@@ -112,6 +134,9 @@ JOBS = {
     "merge": (run_merge, ("--batches", "--now")),
     "import": (run_import, ("--parquet",)),
     "reports": (run_reports, ("--store", "--names", "--now", "--top-n")),
+    "products": (run_products, ("--names",)),
+    "reconcile": (run_reconcile, ("--controls",)),
+    "superseded": (run_superseded, ()),
     "forecast": (run_forecast, ("--store", "--now", "--partner", "--horizon", "--all-partners")),
     "follow-batches": (run_follow_batches, ("--inbox",)),
     "follow-archives": (run_follow_archives, ("--inbox",)),
@@ -125,10 +150,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=partial(_in_warehouse, run))
         command.add_argument("--warehouse", required=True, help="folder for the store, staging, audits and site")
-        if run in (run_update, run_extract, run_backfill):
+        if run in (run_update, run_extract, run_backfill, run_products):
             source = command.add_mutually_exclusive_group(required=True)
             source.add_argument("--archives", help="folder of landed ZIP archives")
-            source.add_argument("--extracted", help="folder of unzipped archives, one folder each")
             source.add_argument("--feeds", help="folder of feed tables in Parquet")
         for option in options:
             command.add_argument(option, **OPTIONS[option])
@@ -163,9 +187,7 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 
 def _source(args: argparse.Namespace) -> FeedSource:
-    if args.archives:
-        return zipped_feeds(args.archives)
-    return extracted_feeds(args.extracted) if args.extracted else unpacked_feeds(args.feeds)
+    return zipped_feeds(args.archives) if args.archives else unpacked_feeds(args.feeds)
 
 
 def _store(args: argparse.Namespace, warehouse: Warehouse) -> DataFrame | None:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.codes import CHAPTER_DIGITS, NO_PROVINCE, SPECIAL_CHAPTERS, province_bucket
 from quayside.functions.money import dollars
-from quayside.functions.months import month_of_period
+from quayside.functions.months import month_of_period, year_of
+from quayside.operators.common import traded
 from quayside.operators.ingest import (
     chapter_lines,
     code_prefix,
@@ -91,6 +92,29 @@ def province_gaps(lines: DataFrame, controls: DataFrame) -> DataFrame:
     )
 
 
+def store_gaps(facts: DataFrame, controls: DataFrame) -> DataFrame:
+    """Per flow and month, the store's gap to the publisher's current totals, and how many chapters differ.
+
+    The control side and the gaps are null in a calendar year and flow that has no control rows at all.
+    """
+    keys, value = ("trade_type", "date", "hs2"), F.coalesce("value_cad", F.lit(0))
+    stacked = traded(facts).select(*keys, value.alias("stored"))
+    stacked = stacked.unionByName(controls.select(*keys, value.alias("control")), allowMissingColumns=True)
+    chapters = stacked.groupBy(*keys).agg(dollars("stored").alias("stored"), F.sum("control").alias("control"))
+    months = chapters.groupBy("trade_type", "date").agg(
+        dollars("stored").alias("detail_total"),
+        F.sum("control").alias("control"),
+        F.count_if(F.col("stored") != F.coalesce("control", F.lit(0))).alias("differing"),
+    )
+    is_checked = F.count("control").over(Window.partitionBy("trade_type", year_of("date"))) > 0
+    gaps = _with_gaps(months.withColumn("ref_total", F.when(is_checked, F.coalesce("control", F.lit(0)))))
+    return (
+        gaps.withColumn("gap_chapters", F.when(F.col("ref_total").isNotNull(), F.col("differing")))
+        .withColumnRenamed("detail_total", "store_total")
+        .drop("control", "differing")
+    )
+
+
 def _release_has_controls() -> Column:
     return F.count("ref_total").over(Window.partitionBy(*RELEASE)) > 0
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.forecasting import backtest, outlook, series
+from quayside.forecasting import backtest, outlook, seasonality, series
 from quayside.forecasting.series import CHAPTER_SERIES_KEY, SERIES_KEY
 from quayside.queries import sql
 from quayside.queries.common import facts, saved
@@ -60,6 +60,31 @@ def partial_month_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trimmed(spark, data_dir).drop("months", "actuals")
 
 
+SEASONAL_ADJUSTMENT_SQL = f"""
+    WITH points AS (
+        SELECT country_code, series, month, actual, month[:4]::INT * 12 + month[6:]::INT AS n
+        FROM ({BILATERAL_SERIES_SQL}) JOIN ({PARTIAL_MONTH_TRIM_SQL}) USING (country_code, series)
+        WHERE month <= trained_through),
+    trends AS (
+        SELECT p.*, p.n % 12 AS season,
+               CASE WHEN count(*) = 13 THEN sum(q.actual::HUGEINT * if(abs(q.n - p.n) = 6, 1, 2)) / 24 END AS trend
+        FROM points p JOIN points q ON {sql.same("p", "q", "country_code, series")} AND abs(q.n - p.n) <= 6
+        GROUP BY ALL),
+    factors AS (
+        SELECT country_code, series, season, avg(actual / trend) / avg(avg(actual / trend)) OVER own AS seasonal_factor
+        FROM trends WHERE trend > 0
+        GROUP BY country_code, series, season HAVING count(*) >= 2 AND avg(actual / trend) > 0
+        WINDOW own AS (PARTITION BY country_code, series)
+        QUALIFY count(*) OVER own = 12)
+    SELECT country_code, series, month, actual, trend, seasonal_factor, actual / seasonal_factor AS adjusted
+    FROM trends LEFT JOIN factors USING (country_code, series, season)"""
+
+
+def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every partner series with its trend, and with the usual seasonal swings taken out."""
+    return seasonality.seasonal_adjustment(_trimmed(spark, data_dir))
+
+
 KEPT_POINTS = f"""
     SELECT country_code, series, month, actual, position
     FROM ({BILATERAL_SERIES_SQL}) JOIN ({PARTIAL_MONTH_TRIM_SQL}) USING (country_code, series)
@@ -149,7 +174,7 @@ def forecast_given_coefficients(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the estimated coefficients of every candidate model of every series."""
-    return saved(outlook.fitted_models(_trimmed(spark, data_dir), SETTINGS), "models")
+    return saved(outlook.fitted_models(_trimmed(spark, data_dir), SETTINGS), "models").drop("converged")
 
 
 def backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:

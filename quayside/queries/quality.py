@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import reconcile
-from quayside.operators.ingest import split_exports
+from quayside.operators.ingest import lines_to_facts, split_exports, summed_lines
 from quayside.plans import extract
+from quayside.plans.feeds import read_feeds
+from quayside.plans.merge import merge_batches
 from quayside.queries import sql
-from quayside.queries.ingest import (
-    COUNTRY_LOOKUP_SQL,
-    EXPORT_RESIDUAL_SPLIT_SQL,
-    INGEST_FEEDS_SQL,
-    country_lookup,
-    ingest_feeds,
-)
+from quayside.queries.common import staged, stocked_warehouse
+from quayside.queries.ingest import COUNTRY_LOOKUP_SQL, EXPORT_RESIDUAL_SPLIT_SQL, INGEST_FEEDS_SQL, country_lookup
 from quayside.schemas import DOMESTIC_EXPORTS, IMPORTS, NATIONAL_FEEDS, TOTAL_EXPORTS
-from quayside.session import work_folder
+from quayside.session import materialize, work_folder
 from quayside.sources.tables import read_lines, read_table
 
 GAP_COLUMNS = """
@@ -80,6 +77,29 @@ def reconcile_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.province_gaps(lines, _controls(spark, data_dir))
 
 
+STORE_RECONCILIATION_SQL = f"""
+    WITH chapters AS (
+        SELECT trade_type, date, hs2, coalesce(sum(kept), 0) AS kept, coalesce(sum(control), 0) AS control
+        FROM (SELECT *, value_cad AS kept FROM {sql.traded(f"({sql.MERGED_STORE})")}
+              UNION ALL BY NAME SELECT *, value_cad AS control FROM store_controls)
+        GROUP BY trade_type, date, hs2),
+    months AS (
+        SELECT trade_type, date, sum(kept)::BIGINT AS detail_total, count(*) FILTER (kept <> control) AS differing,
+               CASE WHEN date[:4] || trade_type IN (SELECT date[:4] || trade_type FROM store_controls)
+                    THEN sum(control)::BIGINT END AS ref_total
+        FROM chapters GROUP BY trade_type, date)
+    SELECT trade_type, date, detail_total AS store_total, ref_total, {GAP_COLUMNS},
+           CASE WHEN ref_total IS NOT NULL THEN differing END AS gap_chapters
+    FROM months"""
+
+
+def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged store against the publisher's current totals, which exposes stale and doubled value."""
+    warehouse = stocked_warehouse(spark, data_dir)
+    merge_batches(warehouse.store, staged(spark, data_dir))
+    return extract.reconcile_store(warehouse, read_table(spark, data_dir, "store_controls"))
+
+
 ADDITIVITY_AUDIT_SQL = f"""
     WITH totals AS (SELECT date, {sql.VALUE} AS amount FROM {sql.EXPORT_LINES} GROUP BY date),
     domestic AS (SELECT date, {sql.VALUE} AS amount FROM {sql.DOMESTIC_LINES} GROUP BY date),
@@ -95,7 +115,7 @@ ADDITIVITY_AUDIT_SQL = f"""
 
 def additivity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, whether provinces add up to domestic exports, and with re-exports to total exports."""
-    lines = read_lines(spark, data_dir, [TOTAL_EXPORTS, DOMESTIC_EXPORTS])
+    lines = materialize(summed_lines(read_lines(spark, data_dir, [TOTAL_EXPORTS, DOMESTIC_EXPORTS])))
     return reconcile.additivity(lines, split_exports(lines))
 
 
@@ -110,7 +130,9 @@ LATE_LINE_OVERWRITES_SQL = f"""
 
 def late_line_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a late line of the next release would overwrite an earlier sum, and the loss."""
-    return reconcile.late_line_overwrites(ingest_feeds(spark, data_dir))
+    feeds = read_feeds(spark, data_dir)
+    usable = feeds.of_years(extract.plan_extraction(feeds, None).staged_years)
+    return reconcile.late_line_overwrites(lines_to_facts(usable.lines, country_lookup(spark, data_dir)))
 
 
 COMPLETENESS_AUDIT_SQL = f"""

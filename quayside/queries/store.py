@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.functions.money import dollars
 from quayside.operators import coverage, revisions
 from quayside.operators.upsert import as_stored, upsert_latest
-from quayside.plans.merge import merge_batches
+from quayside.plans.merge import clean_up, import_store, merge_batches
 from quayside.queries import sql
 from quayside.queries.common import PLANNING, empty_warehouse, facts, staged, stocked_warehouse, store_if_any
 from quayside.schemas import FACT_SCHEMA
@@ -38,6 +40,34 @@ def merge_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts()
 
 
+MERGE_IMPORTED_STORE_SQL = sql.merged(
+    f"SELECT NULL::VARCHAR AS batch_name, NULL::BIGINT AS row_no, * FROM ({sql.merged(sql.LEGACY_ROWS)})",
+    sql.STAGED_ROWS,
+)
+
+
+def merge_imported_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over a legacy store whose keys repeat, upsert the waiting batches into it and return it."""
+    warehouse = empty_warehouse(spark)
+    import_store(warehouse.store, read_batches(spark, [table_path(data_dir, "legacy_rows")]))
+    merge_batches(warehouse.store, staged(spark, data_dir))
+    return warehouse.facts()
+
+
+STORE_CLEANUP_SQL = f"""
+    SELECT date, trade_type, count(*) AS fact_rows, {sql.VALUE} AS value_cad FROM ({sql.MERGED_STORE}) GROUP BY ALL"""
+
+
+def store_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each run day's batches into a copy of the store, clean it up and measure the files that remain."""
+    store, batches = stocked_warehouse(spark, data_dir).store, staged(spark, data_dir)
+    for (day,) in batches.select(revisions.run_day()).distinct().orderBy("run_day").collect():
+        merge_batches(store, batches.where(revisions.run_day().eqNullSafe(day)))
+    clean_up(store)
+    months = store.read_all_files().groupBy("date", "trade_type")
+    return months.agg(F.count("*").alias("fact_rows"), dollars().alias("value_cad"))
+
+
 LEGACY_STORE_UPSERT_SQL = f"SELECT date, trade_type, country_name, value_cad FROM ({sql.merged(sql.LEGACY_ROWS)})"
 
 

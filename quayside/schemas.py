@@ -72,6 +72,7 @@ TABLE_SCHEMAS = {
         "batch_name string, row_no bigint, month string, flow string, partner string, value_cad string, "
         "row_type string"
     ),
+    "store_controls": "date string, trade_type string, hs2 string, value_cad bigint",
     "country_lines": "archive_year int, line_no bigint, line string",
     "hs_names": "code string, name string",
     "province_names": "code string, name string",

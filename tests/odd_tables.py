@@ -54,6 +54,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         "hs_names": [("01", 'Live, "fresh"'), ("09", "Café\nthé"), ("84", "Machines"), ("85", "Machines")]
         + [("840001", "Pumps"), ("090000", "x" * 3000)],
         "province_names": [("GA", "Gaspé"), ("ZZ", "In transit")],
+        "store_controls": _store_controls(store),
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -141,6 +142,11 @@ def _staged(rng: random.Random, store: list[tuple]) -> list[tuple]:
     return rows + rows[::7]
 
 
+def _store_controls(store: list[tuple]) -> list[tuple]:
+    rows = [(*row[:3], row[6] or None) for row in store if row[1] != "Re-export" and row[:2] != ("2024-10", "Export")]
+    return [*rows, *rows[::50], ("2026-11", "Import", None, None)]
+
+
 def _legacy(rng: random.Random) -> list[tuple]:
     flows = ["import", "IMPORT", "export", "Export", " import", "re-export", "net Balance", ""]
     partners = [None, " Land BR", "LAND BR", *(f"Land {code}" for code in CODES)]

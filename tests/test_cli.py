@@ -11,7 +11,7 @@ from quayside.cli import main
 from quayside.session import shared_folder
 from quayside.sources.store import read_store
 from quayside.sources.tables import table_path
-from tests.support import bag, fact, write_table
+from tests.support import bag, fact, write_table, zipped
 
 
 def test_the_separate_jobs_publish_what_one_update_does(spark, odd_dir, tmp_path):
@@ -42,6 +42,25 @@ def test_batch_files_are_merged_from_a_folder(spark, tmp_path):
     assert bag(read_store(spark, str(tmp_path / "store"))) == bag([fact(value=2)])
 
 
+def test_products_reconciliation_and_retention(spark, tmp_path, capsys):
+    def run(job: str, *options: object) -> None:
+        main([job, "--warehouse", str(tmp_path), *map(str, options)])
+
+    write_table(tmp_path / "raw", "trade_facts", [fact(value=2)])
+    write_table(tmp_path, "store_controls", [("2024-01", "Import", "84", 8)])
+    detail = "Year,HS,Country,Value\n202401,901110000,BR,5"
+    (tmp_path / "raw" / "Imp_2024.zip").write_bytes(zipped({"ODPFN014_1.csv": detail}))
+    for _ in range(2):
+        run("merge", "--batches", tmp_path / "raw")
+    run("products", "--archives", tmp_path / "raw")
+    run("reconcile", "--controls", tmp_path / "store_controls.parquet")
+    run("superseded")
+
+    assert json.loads((tmp_path / "site/json/products_top100.json").read_bytes())[0]["hs"] == "0901.11.00 00"
+    assert (tmp_path / "audit/store_reconciliation.csv").read_text().endswith("\nImport,2024-01,2,8,6,75.0,1\n")
+    assert [line.rpartition("/")[2] for line in capsys.readouterr().out.splitlines()] == ["date=2024-01"]
+
+
 def test_ready_made_queries_are_listed_and_run(spark, tmp_path, capsys):
     main(["queries"])
     listing = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
