@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.blocks import block_udf, count_pairs, items, lists, records, utf8, with_fields
 from quayside.llm.lexicon import MAX_TERM_LENGTH, NO_MATCH, Lexicon
+from quayside.llm.simhash import fingerprint
 from quayside.llm.training import MAX_EXAMPLES, labelled_examples, sigmoid
 from quayside.llm.words import NOT_ALPHANUMERIC, Words, positions_in, split_words
 from quayside.session import materialize
@@ -46,6 +47,7 @@ STEM_LENGTH = 4
 MAX_TERMS = 20_000
 MIN_LOG_LIKELIHOOD_RATIO = 7
 MAX_STRENGTH = 0.2
+COPY_BITS = 14
 
 
 def context_scores(before: str, after: str) -> tuple[float, float]:
@@ -143,7 +145,7 @@ def fit_toxicity(
     kinds no term stands out, and all texts score alike.
     """
     examples = materialize(labelled_examples(docs, labels, label, F.col(text), doc_id, max_examples))
-    model = ToxicityModel(_learn_lexicon(examples, max_terms))
+    model = ToxicityModel(_learn_lexicon(_without_toxic_copies(examples), max_terms))
     model = replace(model, harmless=_learn_harmless(examples, model, max_terms))
     rows = examples.select("example", "label", model.assessment("content")["features"].alias("features")).toArrow()
     rows = rows.sort_by("example")
@@ -151,6 +153,16 @@ def fit_toxicity(
     return replace(model, weights=_learn_weights(features, rows["label"].to_numpy()))
 
 
+def _without_toxic_copies(examples: DataFrame) -> DataFrame:
+    """One of each group of similar toxic examples, or every rare word of a much-copied text would look toxic."""
+    toxic = examples.where(F.col("label") == 1).select("example", fingerprint("content").alias("print")).toArrow()
+    toxic = toxic.sort_by("example")
+    prints = toxic["print"].to_numpy().view(np.uint64)
+    is_copy = [(np.bitwise_count(prints[:row] ^ own) <= COPY_BITS).any() for row, own in enumerate(prints)]
+    copies = examples.sparkSession.createDataFrame(toxic.filter(np.array(is_copy, bool)))
+    return examples.join(F.broadcast(copies), "example", "left_anti")
+
+
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     """The words of toxic examples that account for the label, by themselves or by their stem.
 
@@ -204,9 +216,9 @@ def _lexicon_of(uses: dict[str, int], causes: set[str]) -> Lexicon:
 def _blame(uses: pa.Table) -> list[str]:
     """The keys that a noisy-or model, fitted by expectation maximisation, finds to make examples toxic.
 
-    A toxic example shares its blame among its keys. So the ordinary words of a much-copied toxic text, or words
-    that met real terms by chance, end with next to none. No key may explain more than `MAX_STRENGTH` of an
-    example, so real terms that tend to come together do not explain each other away.
+    A toxic example shares its blame among its keys. So words that met real terms by chance end with next to
+    none. No key may explain more than `MAX_STRENGTH` of an example, so real terms that tend to come together
+    do not explain each other away.
     """
     uses = uses.sort_by([("key", "ascending"), ("example", "ascending")])
     keys, examples = (uses[name].combine_chunks().dictionary_encode() for name in ("key", "example"))
