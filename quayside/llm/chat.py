@@ -206,5 +206,5 @@ def audit_conversations(
 
     schema = StructType([*encoded.select("conv_id").schema.toNullable(), *StructType.fromDDL(AUDIT_FIELDS)])
     runs = block_udf(partial(_masked_texts, vocabulary), "array<binary>")("token_ids", "loss_mask")
-    parts = encoded.select("conv_id", "part", "formatted", runs.alias("runs"))
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").drop("part").mapInArrow(audit_all, schema)
+    parts = encoded.select("conv_id", "part", "formatted", runs.alias("runs")).repartition("conv_id")
+    return parts.sortWithinPartitions("conv_id", "part").drop("part").mapInArrow(audit_all, schema)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
-from itertools import accumulate, groupby
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,11 +25,11 @@ SURGE_SHARE = 0.4
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("audio button canvas datalist iframe noframes noscript object select svg template video".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-CONTAINERS = FURNITURE.union("article body center div html main section td".split())
+CONTAINERS = FURNITURE.union("article body center div html main td".split())
 PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 ITEMS = frozenset("dd dt li td th tr".split())
 BLOCKS = CONTAINERS.union(
-    PROSE, ITEMS, "address br caption details dl fieldset figcaption figure hr ol summary table ul".split()
+    PROSE, ITEMS, "address br caption details dl fieldset figcaption figure hr ol section summary table ul".split()
 )
 # Words in a class, id or role that mark furniture, unless the name is one such as "has-sidebar".
 FURNITURE_WORDS = frozenset(
@@ -38,6 +38,7 @@ FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing
     sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
 )
+PAGE_HEADER_NAME = re.compile(r"(?:site|global|top)?[-_]?header", re.IGNORECASE)
 QUALIFIED_NAME = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -50,6 +51,7 @@ MARKUP = re.compile(
         | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+SELF_CLOSING = ("/", " /", '"/', "'/")
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # A decimal reference padded with zeros or past all code points, cut to the digits that decide its meaning.
 LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -88,7 +90,7 @@ class LineReader:
                 self._end_line()
             if markup["end"]:
                 self._close(tag)
-            elif tag and tag not in VOID and not markup["attributes"].endswith("/"):
+            elif tag and tag not in VOID and markup["attributes"][-2:] not in SELF_CLOSING:
                 self._open(tag, markup["attributes"], position)
         self._add_text(html[position:])
         self._end_line()
@@ -149,7 +151,8 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     words = (word.lower() for name in names if not QUALIFIED_NAME.search(name) for word in NAME_WORD.findall(name))
-    return tag not in ("html", "body") and not FURNITURE_WORDS.isdisjoint(words)
+    is_named = not FURNITURE_WORDS.isdisjoint(words) or any(map(PAGE_HEADER_NAME.fullmatch, names))
+    return is_named and tag not in ("html", "body")
 
 
 def weighted_lines(html: str, gap: int) -> list[tuple[str, int]]:
@@ -172,19 +175,20 @@ def weighted_lines(html: str, gap: int) -> list[tuple[str, int]]:
 
 
 def main_text(html: str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
-    """The lines of every hill of the distribution that surges to `surge_share` of the page's peak.
+    """The lines from the first surge of the distribution to the dive after the last.
 
-    A hill reaches from the dive before its surge to the dive after it, so it keeps its short first and last lines.
+    A hill, which reaches from one dive to the next, is a surge if it has `surge_share` of the greatest height
+    and of the greatest area on the page. It is kept from its foot, with its short first and last lines.
     """
-    lines = weighted_lines(html, gap=window)
+    lines = weighted_lines(html, gap=window) + [("", 0)] * window
     totals = [0] * window + list(accumulate(weight for _, weight in lines))
     sums = [later - earlier for earlier, later in zip(totals, totals[window:])]
-    surge, kept = max(1, surge_share * max(sums, default=0)), []
-    for _, run in groupby(range(len(lines)), lambda number: sums[number] > 0):
-        hill = list(run)
-        if max(sums[number] for number in hill) >= surge:
-            kept += [lines[number][0] for number in hill]
-    return "\n".join(filter(None, kept))
+    dives = [-1, *(number for number, total in enumerate(sums) if not total)]
+    hills = [slice(before + 1, after) for before, after in pairwise(dives) if after > before + 1]
+    height, area = (surge_share * max((measure(sums[hill]) for hill in hills), default=0) for measure in (max, sum))
+    broad = [hill for hill in hills if sum(sums[hill]) >= area]
+    surges = [hill for hill in broad if max(sums[hill]) >= height] or broad
+    return "\n".join(text for text, _ in lines[surges[0].start : surges[-1].stop] if text) if surges else ""
 
 
 def extract_text(

@@ -1,4 +1,12 @@
-"""The corpus tables: one Parquet file or folder per table, read with its declared schema."""
+"""The corpus tables, one Parquet file or folder each.
+
+    documents      doc_id, text, lang, source, n_chars
+    labels         doc_id, quality, toxic
+    benchmark      item_id, text
+    pages          page_id, url, html
+    conversations  conv_id, turn, role, text
+    embeddings     vec_id, embedding
+"""
 
 from __future__ import annotations
 
@@ -6,16 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.sources.tables import table_path
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-}
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the `CORPUS_SCHEMAS` from a folder of input tables."""
-    return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A corpus table as it was written, since vectors and ids come in several widths and columns get added."""
+    return spark.read.parquet(table_path(data_dir, name))

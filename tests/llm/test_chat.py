@@ -17,8 +17,7 @@ from quayside.llm.chat import (
     render_conversations,
     with_loss_mask,
 )
-from quayside.llm.tables import CORPUS_SCHEMAS
-from tests.llm.support import prose, with_clashes
+from tests.llm.support import CORPUS_SCHEMAS, prose, with_clashes
 from tests.support import bag, frame
 
 FRAGMENTS = [*INSTRUCTION_TEMPLATE.controls(), "<", "[", "\\", "/s>", "INST]", "<\\/s>", " ", "\n", "é🙂", "$1", "a"]
@@ -35,7 +34,8 @@ def odd_rows() -> list[tuple]:
         (draw.choice([None, *range(40)]), draw.choice([None, -1, *range(9)]), draw.choice(roles), text)
         for text in ("".join(draw.choices(FRAGMENTS, k=draw.randrange(6))) for _ in range(400))
     ]
-    return [*rows, *rows[:20], (50, 0, "assistant", None), (51, 0, "user", "alone"), (52, 0, "assistant", prose(1, 30_000))]
+    single_turns = [(50, 0, "assistant", None), (51, 0, "user", "alone"), (52, 0, "assistant", prose(1, 30_000))]
+    return rows + rows[:20] + single_turns
 
 
 def source_digests(rows: list[tuple]) -> list[tuple]:

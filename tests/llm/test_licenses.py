@@ -21,7 +21,8 @@ def plain_matches(text: str | None, templates: list[Template], stride: int) -> l
             containment = len(set(wanted) & set(words[start : start + 2 * stride])) / len(set(wanted))
             places = [place for place in range(start, start + stride) if words[place : place + len(wanted)] == wanted]
             if places if template.threshold is None else containment >= template.threshold:
-                matches.append((template.text, template.label, start, containment, [] if template.threshold else places))
+                listed = places if template.threshold is None else []
+                matches.append((template.text, template.label, start, containment, listed))
     return sorted(matches)
 
 
@@ -45,7 +46,8 @@ def test_a_reworded_notice_is_found_at_the_end_of_a_long_text(spark):
         "associated documentation files, to deal in the Software"
     )
     rows = [(None, f"{prose(1, 30_000)} {notice}"), (1, "the license of MIT"), (2, "CC-BY-SA"), (2, "CC-BY-SA")]
-    labels = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "array_join(array_distinct(matches.label), ' ')")
+    scanned = scan_licenses(documents(spark, rows))
+    labels = scanned.selectExpr("doc_id", "array_join(array_distinct(matches.label), ' ')")
     assert bag(labels.collect()) == bag([(None, "mit-text"), (1, ""), (2, "cc-by cc-by-sa"), (2, "cc-by cc-by-sa")])
 
 

@@ -8,8 +8,8 @@ import pytest
 import corpus_pipeline
 from quayside.llm import queries
 from quayside.llm.bpe import Vocabulary, decode
-from quayside.llm.tables import CORPUS_SCHEMAS, read_corpus
-from tests.llm.support import prose, with_clashes
+from quayside.llm.tables import read_corpus
+from tests.llm.support import CORPUS_SCHEMAS, prose, with_clashes
 from tests.support import arrow_table, bag
 
 PASSAGE = "Which of these ten words was asked in the hidden exam question"

@@ -25,11 +25,12 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(0)
     parameters = random.normal(0, 0.3, (4, N_FEATURES + 1))
     machine = FactorisationMachine(parameters, np.zeros(N_FEATURES), np.ones(N_FEATURES))
-    rows = [dict(zip(random.choice(N_FEATURES, size, replace=False), random.uniform(-1, 1, size))) for size in (1, 2, 9)]
+    rows = [dict(zip(random.choice(N_FEATURES, n, replace=False), random.uniform(-1, 1, n))) for n in (1, 2, 9)]
+    factors = parameters[1:].T
     expected = [
         parameters[0, -1]
         + sum(parameters[0, feature] * value for feature, value in row.items())
-        + sum(parameters[1:, one] @ parameters[1:, other] * row[one] * row[other] for one, other in combinations(row, 2))
+        + sum(factors[one] @ factors[other] * row[one] * row[other] for one, other in combinations(row, 2))
         for row in rows
     ]
     entries = pa.array([[{"feature": feature, "value": value} for feature, value in row.items()] for row in rows])

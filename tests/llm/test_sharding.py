@@ -21,8 +21,8 @@ DIMENSIONS = ["source", "year"]
 
 def odd_rows() -> list[tuple]:
     draw = random.Random(0)
-    years = [None, math.nan, -math.inf, -3.0, 1999.0, 2024.0]
-    rows = [(n, prose(n, draw.randrange(1, 60)), draw.choice(["hot", "hot", "a", None]), draw.choice(years)) for n in range(400)]
+    sources, years = ["hot", "hot", "a", None], [None, math.nan, -math.inf, -3.0, 1999.0, 2024.0]
+    rows = [(n, prose(n, draw.randrange(1, 60)), draw.choice(sources), draw.choice(years)) for n in range(400)]
     rows += [(n, "small twin", draw.choice("abcdef"), float(n)) for n in range(400, 410)]
     rows += [(n, prose(-1, 30), "hot", 2024.0) for n in range(500, 700)]
     return [*rows, *[(1, prose(-2, 30), "hot", 2024.0)] * 300, (None, None, None, None), (None, "", None, None)]
