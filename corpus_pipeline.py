@@ -6,6 +6,8 @@ which it reads what it learns from or searches for. All but the last return the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from quayside.llm.quality import score_quality
 from quayside.llm.simhash import drop_near_duplicates
 from quayside.llm.tables import read_corpus
 from quayside.llm.toxicity import score_toxicity
-from quayside.session import work_folder
+from quayside.session import get_session, work_folder
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -71,13 +73,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the `STAGES` to the folder's documents, and return the last result.
 
-    Each result is written as Parquet to a new folder under `spark.checkpoint.dir`, and read back from there.
+    Each result is written as Parquet to `<output>/<stage>`, which must not exist yet, and read back from there.
+    By default `output` is a new folder under `spark.checkpoint.dir`.
     """
-    folder, docs = work_folder(spark, "corpus"), read_corpus(spark, sf_dir, "documents")
+    folder, docs = output or work_folder(spark, "corpus"), read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--tables", required=True, help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(get_session("corpus pipeline"), arguments.tables, arguments.output)
