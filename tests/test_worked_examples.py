@@ -38,6 +38,10 @@ def export_line(value, hs=COFFEE_8, code="BR", ym=202401, year=2024) -> tuple:
     return year, ym, hs, code, None, value
 
 
+def legacy(row_no: int, flow: str, partner: str | None, value: str) -> tuple:
+    return FEB, row_no, "2024-01", flow, partner, value, None
+
+
 def batch(name: str, *rows: tuple) -> list[tuple]:
     return [(name, number, None, *row) for number, row in enumerate(rows, 1)][::-1]
 
@@ -218,12 +222,12 @@ example(
     store.legacy_overlap,
     [("2024-01", "Import", "Brazil", 12, 3, 2)],
     trade_facts=[fact(value=1), fact(hs2="09", value=2), sale()],
-    legacy_rows=[(JAN, 1, "2024-01", "IMPORT", "Brazil", "12.9", None), (JAN, 2, "2024-01", "export", "Peru", "1", None)],
+    legacy_rows=[legacy(1, "IMPORT", "Brazil", "12.9"), legacy(2, "export", "Peru", "1")],
 )
 example(
     store.merge_imported_store,
     [fact(hs2=None, code=None, name=name, province=None, value=value) for name, value in {"Peru": 2, None: 0}.items()],
-    legacy_rows=[(FEB, n, "2024-01", "import", name, str(12 - n), None) for n, name in {9: "Peru", 10: "Peru", 1: None}.items()],
+    legacy_rows=[legacy(10, "import", "Peru", "2"), legacy(9, "Import", "Peru", "3"), legacy(1, "import", None, "11")],
     staged_facts=batch(JAN, fact(hs2=None, code=None, name=None, province=None, value=None)),
 )
 
@@ -242,7 +246,8 @@ example(
         ("Import", "2024-01", "QC", 797, 800, 3, 0.38),
         ("Import", "2024-01", "on", 2, 0, -2, -200.0),
     ],
-    import_lines=[line(799), line(797, province="QC "), line(2, province="on"), line(9, province=""), line(9, year=2025)],
+    import_lines=[line(799), line(797, province="QC "), line(2, province="on")]
+    + [line(9, province=""), line(9, year=2025)],
     domestic_lines=[line(9, 9)],
     control_lines=[(2024, "Import", 202401, province, 800) for province in (" ON", "QC", None)],
 )
@@ -256,7 +261,8 @@ example(
     ],
     trade_facts=[fact(), fact("2024-02"), sale(), fact(flow="Re-export")],
     staged_facts=batch(JAN, fact(value=5)),
-    store_controls=[*[("2024-01", "Import", "84", 2)] * 2, ("2024-01", "Import", None, 1), ("2024-03", "Import", "84", None)],
+    store_controls=[("2024-01", "Import", "84", 2)] * 2
+    + [("2024-01", "Import", None, 1), ("2024-03", "Import", "84", None)],
 )
 example(
     quality.additivity_audit,
@@ -311,7 +317,8 @@ def _level_with_a_december_peak() -> None:
         trend = 100.0 if 6 <= n < 30 else None
         rows += [("BR", series, date, value, trend, value / 100, 100.0) for series in ("imports", "total")]
         rows.append(("BR", "exports", date, 0, trend and 0.0, None, None))
-    example(forecasts.seasonal_adjustment, rows, trade_facts=[fact(date, value=value) for date, value in values.items()])
+    stored = [fact(date, value=value) for date, value in values.items()]
+    example(forecasts.seasonal_adjustment, rows, trade_facts=stored)
 
 
 _level_with_a_december_peak()
