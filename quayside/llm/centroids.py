@@ -54,8 +54,8 @@ class CentroidGraph:
     def closure(self, points: np.ndarray, max_replicas: int, slack: float) -> np.ndarray:
         """Per point its nearest centroid and further ones within `slack` of that distance, padded with -1.
 
-        A centroid is skipped if it is on the same side of the point as one that is taken: nearer to that one
-        than a fraction of its own distance. Queries that reach it would reach the other as well.
+        A centroid is skipped if it is nearer to one that is taken than to the point, since queries that reach
+        it would reach the other as well.
         """
         candidates, distances = self.nearest(points, 4 * max_replicas)
         taken = np.zeros(candidates.shape, bool)
@@ -63,7 +63,7 @@ class CentroidGraph:
         places = self.centroids[candidates]
         for column in range(1, candidates.shape[1]):
             apart = np.square(places[:, :column] - places[:, column, None]).sum(axis=2)
-            shadowed = (taken[:, :column] & (10 * apart < distances[:, column, None])).any(axis=1)
+            shadowed = (taken[:, :column] & (apart < distances[:, column, None])).any(axis=1)
             on_boundary = distances[:, column] <= (1 + slack) ** 2 * distances[:, 0]
             taken[:, column] = on_boundary & ~shadowed & (taken.sum(axis=1) < max_replicas)
         return np.where(taken, candidates, -1)

@@ -42,10 +42,8 @@ class Router:
 
     def probe(self, queries: pa.ListArray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The lists that the walk finds for each query, and the ratio of their distances to the least of them."""
-        directions = _matrix(queries, self.width)
-        directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), np.finfo(float).tiny)
-        walks = [self.graph.search(chunk, beam) for chunk in chunks(np.pad(directions, [(0, 0), (0, 1)]))]
-        found, distances = map(np.vstack, zip(*walks))
+        points = np.pad(_unit_rows(_matrix(queries, self.width)), [(0, 0), (0, 1)])
+        found, distances = map(np.vstack, zip(*(self.graph.search(chunk, beam) for chunk in chunks(points))))
         return found, (distances + 1e-9) / (distances[:, :1] + 1e-9)
 
 
@@ -90,6 +88,10 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
+
+
 def _on_sphere(vectors: pa.ListArray, width: int, norm: float) -> np.ndarray:
     scaled = _matrix(vectors, width) / norm
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))])
@@ -105,7 +107,7 @@ def build_index(
     """Index all `usable_vectors`, by default in as many lists as the square root of their number.
 
     Centroids are fitted on a sample of at most `max_sample_values` components in all, and there is at most one
-    for every eight sampled vectors.
+    for every eight sampled vectors. They get unit length, or those of loose clusters would seem near to everything.
     """
     vectors = materialize(vectors)
     squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
@@ -114,7 +116,7 @@ def build_index(
     sample = bounded_sample(vectors, "id", max(1, max_sample_values // width)).toArrow()["vector"].combine_chunks()
     points = _on_sphere(sample, width, norm) if len(sample) else np.zeros((1, width + 1))
     n_lists = max(1, min(n_lists or math.isqrt(n_rows), len(points) // MIN_SAMPLE_PER_LIST))
-    graph = CentroidGraph(balanced_centroids(points, n_lists))
+    graph = CentroidGraph(_unit_rows(balanced_centroids(points, n_lists)))
 
     def post(block: pa.ListArray) -> pa.ListArray:
         parts = chunks(_on_sphere(block, width, norm))
