@@ -39,7 +39,7 @@ def block_udf(step: Callable[..., pa.Array], returns: str, block_size: int = BLO
 def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing those of the same names.
 
-    A generator unpacks the struct, so that a later filter on a field does not compute it a second time.
+    A generator unpacks the struct, or Catalyst would compute it again for each filter or function that uses it.
     """
     holder = f"record_{uuid.uuid4().hex}"
     held = frame.withColumn(holder, record)

@@ -16,8 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayside.llm.blocks import block_udf, items, lists, offsets, run_starts, utf8
+from quayside.llm.blocks import block_udf, items, lists, offsets, run_starts, utf8, with_fields
 from quayside.llm.words import positions_in
 
 # Contractions, letters, digits, other signs and white space: the split that the rank files were made with.
@@ -174,7 +175,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
     A null or empty text has no ids. Rows are encoded independently, so repeated rows stay, other columns may
     hold anything, and an empty table gives an empty table.
     """
-    return docs.withColumn(output, block_udf(vocabulary.encode, "array<int>", BLOCK_BYTES)(utf8(text)))
+    ids = block_udf(vocabulary.encode, "array<int>", BLOCK_BYTES)(utf8(text))
+    return with_fields(docs, F.struct(ids.alias(output)))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", output: str = "decoded") -> DataFrame:

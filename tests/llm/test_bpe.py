@@ -55,7 +55,7 @@ def library(vocabulary):
 def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(spark, vocabulary, library):
     docs = with_clashes(numbered(spark, ODD_TEXTS), "token_ids", "decoded")
     result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).toArrow().sort_by("doc_id")
-    assert result.column_names == docs.columns
+    assert sorted(result.column_names) == sorted(docs.columns)
     assert result["token_ids"].to_pylist() == [library.encode_ordinary(text or "") for text in ODD_TEXTS]
     assert result["decoded"].to_pylist() == [(text or "").encode() for text in ODD_TEXTS]
 
@@ -103,7 +103,7 @@ def test_repeated_rows_stay_and_an_empty_table_stays_empty(spark, vocabulary):
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
-def test_the_query_digests_every_document_without_a_shuffle(spark, sample_dir, library):
+def test_the_query_encodes_every_document_once_without_a_shuffle(spark, sample_dir, library):
     def digests(doc_id: int, text: str) -> tuple:
         ids = library.encode_ordinary(text)
         packed = struct.pack(f"<{len(ids)}I", *ids)
@@ -111,5 +111,5 @@ def test_the_query_digests_every_document_without_a_shuffle(spark, sample_dir, l
 
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     result = queries.token_round_trip(spark, sample_dir)
-    assert "Exchange" not in physical_plan(result)
+    assert "Exchange" not in physical_plan(result) and physical_plan(result).count("makeValid") == 1
     assert sorted(map(tuple, result.collect())) == sorted(map(digests, docs["doc_id"], docs["text"]))
