@@ -33,12 +33,13 @@ BLOCKS = CONTAINERS.union(
 )
 # Words in a class, id or role that mark furniture, unless the name is one such as "has-sidebar".
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr login masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
+    """ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion footer gdpr login
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
+    replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar trending""".split()
 )
-PAGE_HEADER_NAME = re.compile(r"(?:site|global|top)?[-_]?header", re.IGNORECASE)
+# Names that mark furniture only as a whole, since "post-header" or "left-side" may well hold the article.
+FURNITURE_NAME = re.compile(r"(?:site|global|top)?[-_]?(?:header|side|foot)", re.IGNORECASE)
 QUALIFIED_NAME = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -151,23 +152,28 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     words = (word.lower() for name in names if not QUALIFIED_NAME.search(name) for word in NAME_WORD.findall(name))
-    is_named = not FURNITURE_WORDS.isdisjoint(words) or any(map(PAGE_HEADER_NAME.fullmatch, names))
+    is_named = not FURNITURE_WORDS.isdisjoint(words) or any(map(FURNITURE_NAME.fullmatch, names))
     return is_named and tag not in ("html", "body")
 
 
 def weighted_lines(html: str, gap: int) -> list[tuple[str, int]]:
     """The text and weight of each line, with `gap` blank lines wherever the layout container changes.
 
-    A headline runs on into the text after it. If `article` elements hold a headline or a fair share of the
-    weight, the lines outside them are blank too.
+    A headline runs on into the text after it, and tables or figures make no gap within the text of the
+    heaviest container. If `article` elements hold a headline or a fair share of the weight, the lines outside
+    them are blank.
     """
-    stripped = LineReader(html).lines
+    stripped, boxes = LineReader(html).lines, Counter()
+    for line in stripped:
+        boxes[line.element.box] += line.weight
+    heaviest = max(boxes, key=boxes.get, default=None)
+    body = [number for number, line in enumerate(stripped) if line.element.box == heaviest]
     inside = [line for line in stripped if line.element.in_article]
     headed = any(line.element.block == "h1" for line in inside)
-    marked = headed or 4 * sum(line.weight for line in inside) > sum(line.weight for line in stripped)
+    marked = headed or 4 * sum(line.weight for line in inside) > boxes.total()
     lines, previous = [], Element()
-    for text, weight, element in stripped:
-        if element.box != previous.box and previous.block != "h1":
+    for number, (text, weight, element) in enumerate(stripped):
+        if element.box != previous.box and previous.block != "h1" and not body[0] < number <= body[-1]:
             lines += [("", 0)] * gap
         lines.append((text, weight) if element.in_article or not marked else ("", 0))
         previous = element
