@@ -25,6 +25,7 @@ TARGET_BYTES = 1 << 30
 COORDINATE_BITS, TEXT_BITS, ROW_BITS = 12, 26, 24
 HISTOGRAM_BARS, MIN_BARS_PER_NODE = 1 << 14, 8
 LANE_ROWS, MIN_LANES = 1 << 20, 64
+STRETCH_SLOTS = 1 << 14
 
 
 def assign_shards(
@@ -86,12 +87,16 @@ def write_shards(
     """Write the id, text and dimensions of assigned documents to a new folder, with a subfolder per shard.
 
     Files hold consecutive slots in order. They are cut by range, so a large shard is written by many tasks.
+    A repeated row travels once for each stretch of slots, and is multiplied only where it is written.
     """
     columns = list(dict.fromkeys([doc_id, text, *dimensions]))
     key = F.struct(F.col(doc_id).alias("id"), _row_hash(dimensions, doc_id, text).alias("row_hash"))
     copies = docs.select(key.alias("key"), F.struct(*columns).alias("row")).distinct()
-    places = assignment.select(F.struct(F.col(doc_id).alias("id"), "row_hash").alias("key"), "shard", "slot")
-    rows = places.join(copies, "key").select("shard", "slot", "row.*").repartitionByRange("shard", "slot")
+    assigned = F.struct(F.col(doc_id).alias("id"), "row_hash").alias("key")
+    stretch = F.floor(F.col("slot") / STRETCH_SLOTS).alias("stretch")
+    places = assignment.groupBy(assigned, "shard", stretch).agg(F.collect_list("slot").alias("slots"))
+    dealt = places.join(copies, "key").repartitionByRange("shard", "stretch")
+    rows = dealt.select("shard", F.explode("slots").alias("slot"), "row.*")
     rows.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
 
 
