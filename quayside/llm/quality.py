@@ -40,7 +40,7 @@ FEATURES_TYPE = "array<struct<feature int, value float>>"
 
 EXAMPLES_PER_TASK = 2500
 AVERAGINGS, STEPS, BATCH_EXAMPLES = 2, 120, 32
-LEARNING_RATE, WEIGHT_DECAY = 0.2, 1e-3
+LEARNING_RATE, WEIGHT_DECAY = 0.2, 1e-4
 
 
 def _statistics(texts: list[bytes], words: Words, n_distinct: np.ndarray, concentration: np.ndarray) -> np.ndarray:
@@ -61,7 +61,7 @@ def _statistics(texts: list[bytes], words: Words, n_distinct: np.ndarray, concen
 
 
 def _features(texts: pa.Array, metadata: pa.ListArray) -> pa.ListArray:
-    """Per text its statistics, then its metadata buckets, then its word counts by bucket, scaled to unit length."""
+    """Per text the roots of its statistics, its metadata buckets, and its word counts by bucket at unit length."""
     texts, n = items(texts), len(texts)
     words = split_words(texts, WHITE_SPACE)
     buckets = np.fromiter(map(zlib.crc32, items(words.vocabulary)), np.int64) % WORD_BUCKETS
@@ -69,7 +69,7 @@ def _features(texts: pa.Array, metadata: pa.ListArray) -> pa.ListArray:
     n_distinct, length = np.bincount(text, minlength=n), np.sqrt(np.bincount(text, count**2, n))
     marks = metadata.flatten().to_numpy().reshape(n, -1)
     dense_features = np.hstack([np.tile(np.arange(N_STATISTICS), (n, 1)), N_STATISTICS + marks])
-    dense_values = np.hstack([_statistics(texts, words, n_distinct, length), np.ones(marks.shape)])
+    dense_values = np.hstack([np.sqrt(_statistics(texts, words, n_distinct, length)), np.ones(marks.shape)])
     ahead = np.repeat(offsets(n_distinct)[:-1], dense_features.shape[1])
     entries = records(
         feature=np.insert(N_FEATURES - WORD_BUCKETS + bucket, ahead, dense_features.ravel()).astype(np.int32),

@@ -200,16 +200,16 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
 def _lexicon_of(uses: dict[str, int], causes: set[str]) -> Lexicon:
     """Blamed words as terms, and what several inflections of one begin with as a stem, to catch unseen ones.
 
-    A stem that owes most of its uses to one word says nothing about the other words that begin alike.
+    A stem that owes most of its uses to one word says nothing about the other words that begin alike. Nor
+    do strays, far rarer than the rest of a family, shorten its stem.
     """
     terms, stems = [], []
     for _, words in groupby(sorted(uses), lambda word: word[:STEM_LENGTH]):
         leader, *others = family = sorted(words, key=uses.get, reverse=True)
+        terms += [leader, *causes.intersection(others)]
         if uses[leader] < sum(map(uses.get, others)):
-            terms += family
-            stems.append(commonprefix(family))
-        else:
-            terms += [leader, *causes.intersection(others)]
+            stems.append(commonprefix([word for word in family if 10 * uses[word] > uses[others[0]]]))
+            terms += [word for word in family if word.startswith(stems[-1])]
     return Lexicon(terms, stems)
 
 
