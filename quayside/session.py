@@ -32,14 +32,16 @@ def get_session(app_name: str = "quayside") -> SparkSession:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
-    """Change a setting of the session for a moment. Callers take turns, so each restores the original."""
+    """Change a tuning setting for a moment. Of callers that overlap, the one that changed it restores it."""
     with _setting_lock:
         original = spark.conf.get(name)
         spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(name, original)
+    try:
+        yield
+    finally:
+        if original != str(value):
+            with _setting_lock:
+                spark.conf.set(name, original)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.session import session_setting
 from quayside.sources.files import Files
 from quayside.sources.tables import empty_table
 
@@ -152,5 +153,7 @@ class VersionedTable:
         if column not in rows.columns:
             rows = rows.withColumn(column, self.partition_of_row())
         self.own_versions.add(version)
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(self._located(version))
+        # Even a tiny file takes time to create, so small partitions should not all be merged into one task.
+        with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+            rows.hint("rebalance", column).write.partitionBy(column).parquet(self._located(version))
         return {unquote(folder.rpartition("=")[2]): folder for folder in self._folders_of(version)}

@@ -16,10 +16,8 @@ DELIVERIES = 3
 
 
 def delivery_number(rows: DataFrame, deliveries: int) -> Column:
-    """Which delivery a row comes in: by `landed_at` if rows have one, else in no order at all."""
-    if "landed_at" not in rows.columns:
-        return F.pmod(F.hash(*rows.columns), F.lit(deliveries))
-    landed = F.unix_micros("landed_at")
+    """Which delivery a row comes in: by `landed_at` if rows have one, else by the release that carried it."""
+    landed = F.unix_micros("landed_at") if "landed_at" in rows.columns else F.col("archive_year")
     (cuts,) = rows.agg(F.percentile_approx(landed, [(n + 1) / deliveries for n in range(deliveries)])).first()
     return sum(((landed > cut).cast("int") for cut in (cuts or [])[:-1]), F.lit(0))
 

@@ -8,7 +8,6 @@ import random
 import re
 import zipfile
 from collections import defaultdict
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
