@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.blocks import block_udf, items, lists, offsets, run_starts, utf8, with_fields
@@ -169,14 +169,18 @@ class Vocabulary:
         return at[urgent_before == urgent_before[np.searchsorted(piece[at], piece[at])]]
 
 
+def token_ids(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """The ids of a text as an expression. A Python function that is its only use gets them without a copy."""
+    return block_udf(vocabulary.encode, "array<int>", BLOCK_BYTES)(utf8(text))
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids") -> DataFrame:
     """Add the token ids of each whole text as `output`, replacing a column of that name.
 
     A null or empty text has no ids. Rows are encoded independently, so repeated rows stay, other columns may
     hold anything, and an empty table gives an empty table.
     """
-    ids = block_udf(vocabulary.encode, "array<int>", BLOCK_BYTES)(utf8(text))
-    return with_fields(docs, F.struct(ids.alias(output)))
+    return with_fields(docs, F.struct(token_ids(text, vocabulary).alias(output)))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", output: str = "decoded") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Buffer, Iterable
 from itertools import pairwise
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import bpe, neighbours
-from quayside.llm.blocks import block_udf, offsets
+from quayside.llm.blocks import block_udf, items, offsets, records, with_fields
 from quayside.llm.decontamination import find_contamination
 from quayside.llm.html_text import extract_text
 from quayside.llm.licenses import LICENSE_NAMES, scan_licenses
@@ -52,27 +53,33 @@ def _verdicts(score: str, threshold: float) -> list[Column]:
     return [F.col("doc_id"), held_out().alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted")]
 
 
-def _id_digests(ids: pa.ListArray) -> pa.Array:
-    flat, bounds = ids.flatten().to_numpy().astype("<u4"), offsets(ids.value_lengths().to_numpy())
-    return pa.array([hashlib.sha256(flat[start:end]).hexdigest() for start, end in pairwise(bounds)])
+def with_checked_tokens(docs: DataFrame, vocabulary: bpe.Vocabulary, keep_ids: bool = True) -> DataFrame:
+    """Add `n_tokens`, SHA-256 digests of the ids (32-bit, little-endian) and of their decoding, and the `token_ids`.
 
+    Encoding, decoding and digests share one Python worker, so the ids leave it only if they are kept.
+    """
 
-def with_checked_tokens(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
-    """Add `token_ids`, `n_tokens`, and SHA-256 digests of the ids (32-bit, little-endian) and of their decoding."""
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, output="decoded_sha256")
-    return decoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "ids_sha256": block_udf(_id_digests, "string")("token_ids"),
-            "decoded_sha256": F.sha2("decoded_sha256", 256),
-        }
-    )
+    def check(ids: pa.ListArray) -> pa.StructArray:
+        lengths, flat = ids.value_lengths().to_numpy(), ids.flatten().to_numpy().astype("<u4")
+        return records(
+            n_tokens=lengths.astype("int64"),
+            ids_sha256=_digests(flat[start:end] for start, end in pairwise(offsets(lengths))),
+            decoded_sha256=_digests(items(vocabulary.decode(ids))),
+            **({"token_ids": ids} if keep_ids else {}),
+        )
+
+    returns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * keep_ids
+    return with_fields(docs, block_udf(check, returns, block_size=1 << 19)(bpe.token_ids("text", vocabulary)))
+
+
+def _digests(contents: Iterable[Buffer]) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents])
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.load(rank_file(tokenizer_dir))
-    checked = with_checked_tokens(read_corpus(spark, data_dir, "documents"), vocabulary)
+    checked = with_checked_tokens(read_corpus(spark, data_dir, "documents"), vocabulary, keep_ids=False)
     return checked.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
