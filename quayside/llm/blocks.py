@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -27,11 +27,14 @@ def block_udf(step: Callable[..., pa.Array], returns: str, block_size: int = BLO
     memory of a task follows that size and the longest row, not the size of its partition.
     """
 
-    def run(*columns: pa.Array) -> pa.Array:
-        measure = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
-        block = offsets(measure(columns[0]).fill_null(0).to_numpy())[:-1] // block_size
-        cuts = pairwise([*run_starts(block), len(block)])
-        return pa.concat_arrays([step(*(column[start:end] for column in columns)) for start, end in cuts])
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            # Spark passes several arguments as a tuple, and a single one as it is.
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            measure = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
+            block = offsets(measure(columns[0]).fill_null(0).to_numpy())[:-1] // block_size
+            for start, end in pairwise([*run_starts(block), len(block)]):
+                yield step(*(column[start:end] for column in columns))
 
     return F.arrow_udf(run, returns)
 
