@@ -78,6 +78,15 @@ def test_a_crowd_of_equal_vectors_is_tiled_and_ties_go_to_small_ids(spark):
     assert recall(hits_by_query(result), matrix, 5) == 1
 
 
+def test_equal_centroids_and_their_empty_lists_do_no_harm(spark):
+    matrix = np.random.default_rng(2).normal(size=(900, 8))
+    matrix[::2] = matrix[0]
+    index = build_index(vectors(spark, list(enumerate(matrix))))
+    asking = index.rows.where("id % 5 = 0")
+    hits = hits_by_query(search(index, asking, 20, tune_probing(index, asking, 20)))
+    assert index.sizes.min() == 0 and len(hits) == 180 and recall(hits, matrix, 20) >= 0.9
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-1.0]), (3, [0.0, 1.0, 5.0]), (3, [9.0]), (None, [1.0, 1.0])]
     rows += [(4, None), (5, []), (6, [0.0, -0.0]), (7, [1.0, None]), (8, [1.0, math.nan]), (9, [-math.inf, 1.0])]
