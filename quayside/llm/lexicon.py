@@ -67,19 +67,20 @@ class Lexicon:
             np.add.at(states, owner[at], bit[at])
             return states
 
-        def walk(node: TrieNode, alive: np.ndarray, states: list[np.ndarray]) -> None:
-            if node.ends_stem:
-                best[alive[states[0] != 0]] = 0
-            for edits in range(node.edits + 1):
-                np.minimum.at(best, alive[states[edits] & final[alive] != 0], edits)
-            for character, child in node.children.items():
-                read = reading(character)[alive]
-                moved = [states[0] << 1 & read]
-                for spare, state in zip(states[: child.reach], states[1:]):
-                    moved.append(state << 1 & read | spare | spare << 1 | moved[-1] << 1)
-                if len(surviving := np.flatnonzero(moved[-1] != 0)):
-                    walk(child, alive[surviving], [state[surviving] for state in moved])
-
         short = np.flatnonzero(lengths <= MAX_TERM_LENGTH + MAX_EDITS)
-        walk(self.root, short, [np.full(len(short), (2 << edits) - 1, np.uint32) for edits in range(MAX_EDITS + 1)])
+        initial = [np.full(len(short), (2 << edits) - 1, np.uint32) for edits in range(MAX_EDITS + 1)]
+        edges = [(*edge, short, initial) for edge in self.root.children.items()]
+        while edges:
+            character, node, alive, before = edges.pop()
+            read = reading(character)[alive]
+            states = [before[0] << 1 & read]
+            for spare, state in zip(before[: node.reach], before[1:]):
+                states.append(state << 1 & read | spare | spare << 1 | states[-1] << 1)
+            if len(surviving := np.flatnonzero(states[-1] != 0)):
+                alive, states = alive[surviving], [state[surviving] for state in states]
+                if node.ends_stem:
+                    best[alive[states[0] != 0]] = 0
+                for edits in range(node.edits + 1):
+                    np.minimum.at(best, alive[states[edits] & final[alive] != 0], edits)
+                edges += [(*edge, alive, states) for edge in node.children.items()]
         return best
