@@ -24,11 +24,11 @@ from quayside.sources.unzip import ACCEPTED, CONTROL, COUNTRY, DETAIL, VERDICT
 OPTIONAL_TABLES = (DOMESTIC_EXPORTS.table, "control_lines", "country_lines")
 
 # A digest holds four kinds of row. Detail and control rows use the columns of a line, country rows
-# use `archive_id`, `line_no` and `line`, and verdicts use `archive_id`, `path`, `status` and `zip_bytes`.
+# use `archive_id`, `line_no` and `line`, and verdicts use `archive_id`, `path`, `status`, `zip_bytes` and `is_torn`.
 DIGEST_SCHEMA = (
     "kind string, feed string, archive_year int, archive_id bigint, path string, line_no bigint, line string, "
     "ym int, hs_raw bigint, country_code string, province string, status string, zip_bytes binary, "
-    "value_cad bigint"
+    "is_torn boolean, value_cad bigint"
 )
 DIGEST_KEY = [column.split()[0] for column in DIGEST_SCHEMA.split(", ")[:-1]]
 
@@ -92,7 +92,7 @@ def digest_archives(zipped: DataFrame) -> DataFrame:
     is_wanted = ~is_line | (F.col("ym").isNotNull() & ((kind == CONTROL) | has_usable_code()))
     records = archives.records(archives.unpack(zipped)).where(is_wanted).select("*", "verdict.*")
     keyed = records.withColumns({"line_no": F.when(~is_line, F.col("row_no")), "hs_raw": chapter_start()})
-    return archives.without_damaged(materialize(_sum_values(keyed)), "status")
+    return archives.without_damaged(materialize(_sum_values(keyed)), "is_torn")
 
 
 def merge_digests(rows: DataFrame) -> DataFrame:

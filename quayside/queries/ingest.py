@@ -33,7 +33,7 @@ def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks = archives.unpack(read_table(spark, data_dir, "trade_archives"), [ROW_COUNT])
     verdicts = materialize(archives.verdicts(chunks))
     archives.set_aside(verdicts, empty_warehouse(spark).quarantine)
-    return verdicts.drop("path", "headers", "zip_bytes")
+    return verdicts.drop("path", "is_torn", "headers", "zip_bytes")
 
 
 def archive_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,6 @@ from quayside.sources.unzip import (
     COUNTRY,
     DETAIL,
     RAW_LINE,
-    UNREADABLE,
     VERDICT,
     read_archive,
 )
@@ -46,7 +45,8 @@ CHUNK_SCHEMA = (
     "archive_id bigint, feed string, archive_year int, path string, kind string, lines_before bigint, "
     f"lines array<struct<{', '.join(f'{name}: string' for name in RAW_LINE.names)}>>, "
     "verdict struct<status: string, detail_member: string, detail_rows: bigint, has_control: boolean, "
-    "has_lookup: boolean, headers: array<struct<header: string, bound_to: string>>, zip_bytes: binary>"
+    "has_lookup: boolean, headers: array<struct<header: string, bound_to: string>>, zip_bytes: binary, "
+    "is_torn: boolean>"
 )
 MAX_BROADCAST_ARCHIVES = 100_000
 FIELD_TYPES = {"ym": "int", "hs_raw": "bigint", "value_cad": "bigint"}
@@ -119,9 +119,9 @@ def _read_chunks(batches: Iterator[pa.RecordBatch], kinds: Collection[str]) -> I
         for identity, cell in zip(batch.select([*IDENTITY, "path"]).to_pylist(), batch["zip_bytes"]):
             content = cell.as_py()
             with open_file(identity["path"]) if identity["path"] else io.BytesIO(content) as file:
-                for chunk in read_archive(file, feeds.get(identity["feed"]), kinds):
+                for number, chunk in enumerate(read_archive(file, feeds.get(identity["feed"]), kinds)):
                     if chunk["kind"] == VERDICT and chunk["verdict"]["status"] != ACCEPTED:
-                        chunk["verdict"]["zip_bytes"] = content
+                        chunk["verdict"] |= {"zip_bytes": content, "is_torn": number > 0}
                     yield identity | no_lines | chunk
 
 
@@ -150,10 +150,10 @@ def _typed_field(text: Column, name: str) -> Column:
     return F.when(text != "", text).try_cast(FIELD_TYPES.get(name, "string")).alias(name)
 
 
-def without_damaged(rows: DataFrame, status: str = "verdict.status") -> DataFrame:
+def without_damaged(rows: DataFrame, is_torn: str = "verdict.is_torn") -> DataFrame:
     """Materialized rows of `unpack`, less the lines that an archive gave before it turned out to be unreadable."""
     archive = F.struct(*IDENTITY, "path")
-    damaged = rows.where(F.col(status) == UNREADABLE).select(archive.alias("damaged"))
+    damaged = rows.where(is_torn).select(archive.alias("damaged"))
     if len(known := damaged.limit(MAX_BROADCAST_ARCHIVES + 1).toArrow()) <= MAX_BROADCAST_ARCHIVES:
         damaged = F.broadcast(rows.sparkSession.createDataFrame(known)) if len(known) else damaged.limit(0)
     return rows.join(damaged, (archive == F.col("damaged")) & (F.col("kind") != VERDICT), "left_anti")
