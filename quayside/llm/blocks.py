@@ -49,6 +49,11 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     return held.drop(*held.schema[holder].dataType.names).select("*", F.inline(F.array(holder))).drop(holder)
 
 
+def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """`with_fields` for a single column."""
+    return with_fields(frame, F.struct(value.alias(name)))
+
+
 def items(array: pa.Array) -> list:
     """The bytes or strings of an array, several times faster than `to_pylist`."""
     return array.to_numpy(zero_copy_only=False).tolist()

@@ -16,9 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from quayside.llm.blocks import block_udf, items, lists, offsets, run_starts, utf8, with_fields
+from quayside.llm.blocks import block_udf, items, lists, offsets, run_starts, utf8, with_computed
 from quayside.llm.words import positions_in
 
 # Contractions, letters, digits, other signs and white space: the split that the rank files were made with.
@@ -180,7 +179,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
     A null or empty text has no ids. Rows are encoded independently, so repeated rows stay, other columns may
     hold anything, and an empty table gives an empty table.
     """
-    return with_fields(docs, F.struct(token_ids(text, vocabulary).alias(output)))
+    return with_computed(docs, output, token_ids(text, vocabulary))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
@@ -189,4 +188,4 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
     They are bytes because a slice of ids may end inside a character. An empty list gives no bytes; a list that
     is null, or holds a null or unknown id, gives null.
     """
-    return docs.withColumn(output, block_udf(vocabulary.decode, "binary", block_size=1 << 19)(ids))
+    return with_computed(docs, output, block_udf(vocabulary.decode, "binary", block_size=1 << 19)(ids))

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quayside.llm.blocks import block_udf, items, utf8
+from quayside.llm.blocks import block_udf, items, utf8, with_computed
 
 WINDOW_LINES = 3
 SURGE_SHARE = 0.4
@@ -216,4 +216,4 @@ def extract_text(
         texts = [main_text(page.decode("utf-8-sig"), window_lines, surge_share) for page in items(block)]
         return pa.array(texts, pa.string())
 
-    return pages.withColumn(output, block_udf(extract, "string")(utf8(html)))
+    return with_computed(pages, output, block_udf(extract, "string")(utf8(html)))

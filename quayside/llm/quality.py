@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from quayside.llm.blocks import block_udf, count_pairs, items, lists, offsets, records, utf8
+from quayside.llm.blocks import block_udf, count_pairs, items, lists, offsets, records, utf8, with_computed
 from quayside.llm.training import MAX_EXAMPLES, labelled_examples, sigmoid
 from quayside.llm.words import WHITE_SPACE, Words, split_words
 from quayside.session import materialize
@@ -193,4 +193,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", outp
     """
     machine = model.machine
     score = block_udf(lambda *columns: pa.array(machine.predict(_features(*columns))), "double", block_size=1 << 20)
-    return docs.withColumn(output, score(utf8(text), _metadata_buckets(docs, model.metadata)))
+    return with_computed(docs, output, score(utf8(text), _metadata_buckets(docs, model.metadata)))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.blocks import block_udf, count_pairs, items, lists, records, utf8, with_fields
+from quayside.llm.blocks import block_udf, count_pairs, items, lists, records, utf8, with_computed, with_fields
 from quayside.llm.lexicon import MAX_TERM_LENGTH, NO_MATCH, Lexicon
 from quayside.llm.simhash import fingerprint
 from quayside.llm.training import MAX_EXAMPLES, labelled_examples, sigmoid
@@ -174,7 +174,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         return F.concat(F.substring(word, 1, STEM_LENGTH), F.lit("-"))
 
     base_rate = examples.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    worded = examples.withColumn("words", block_udf(_distinct_forms, "array<string>")(utf8("content")))
+    worded = with_computed(examples, "words", block_udf(_distinct_forms, "array<string>")(utf8("content")))
     keys = F.concat("words", F.array_distinct(F.transform("words", stem)))
     keyed = worded.select("example", "label", F.explode(keys).alias("key"))
     toxic, clean = F.col("toxic"), F.col("seen") - F.col("toxic")
