@@ -22,7 +22,7 @@ from quayside.llm.words import positions_in
 
 # Contractions, letters, digits, other signs and white space: the split that the rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 NONE = -1
 
 

@@ -154,7 +154,7 @@ def with_loss_mask(
     """
     if not set(template.controls()) <= set(vocabulary.specials):
         raise ValueError("Load the vocabulary with the template's control strings as its specials.")
-    mask = block_udf(partial(_mask, vocabulary), "token_ids array<int>, loss_mask array<boolean>", BLOCK_BYTES // 2)
+    mask = block_udf(partial(_mask, vocabulary), "token_ids array<int>, loss_mask array<boolean>", BLOCK_BYTES)
     return with_fields(rendered, mask(utf8("formatted"), "loss_spans"))
 
 
