@@ -7,7 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.session import materialize
+
 SALTS = 1024
+MAX_BROADCAST_KEYS = 500_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Store and count narrow rows of a fixed width. Few are marked for broadcast, and more are left to a shuffle."""
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.hint("merge")
 
 
 def with_group_totals(frame: DataFrame, key: str, spread: Column, **totals: Column) -> DataFrame:
@@ -22,6 +31,12 @@ def with_group_totals(frame: DataFrame, key: str, spread: Column, **totals: Colu
     return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
 
 
+def with_looked_up(frame: DataFrame, table: DataFrame, key: str, spread: Column) -> DataFrame:
+    """A left join with a table of unique keys, salted like `with_group_totals`."""
+    salted = frame.withColumn("salt", F.pmod(F.hash(spread), F.lit(SALTS)))
+    return salted.join(salted.select(key, "salt").distinct().join(table, key), [key, "salt"], "left").drop("salt")
+
+
 def with_numbers(frame: DataFrame, name: str, key: str, lane: Column, order: Sequence[str]) -> DataFrame:
     """Number the rows of each `key`, which must not be null, from 0 without gaps, by `lane` and then `order`.
 

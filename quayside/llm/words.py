@@ -7,11 +7,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-from quayside.llm.blocks import offsets
+from quayside.llm.blocks import items, offsets, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
+# An odd multiplier that mixes well: 2^64 divided by the golden ratio.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,23 @@ class Words:
         origin = self.origins[self.text_of(first)]
         return self.edges[first, 0] - origin, self.edges[last, 1] - origin
 
+    def runs(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, first word and length of every run of `width` words. A shorter text with any words is one run."""
+        counts = self.counts()
+        n_runs = np.where(counts >= width, counts - width + 1, counts > 0)
+        text = np.repeat(np.arange(len(counts)), n_runs)
+        return text, ranges(self.bounds[:-1], n_runs), np.minimum(counts, width)[text]
+
+    def hashes(self, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each of some runs of words, which is the same in whichever block the run stands."""
+        spellings = items(self.vocabulary)
+        of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.ids]
+        hashes = np.zeros(len(first), np.uint64)
+        for place in range(lengths.max(initial=0)):
+            mixed = (hashes + of_word.take(first + place, mode="clip")) * MIXER
+            hashes = np.where(place < lengths, mixed ^ mixed >> 32, hashes)
+        return hashes
+
 
 def split_words(texts: list[bytes], separators: bytes = NOT_ALPHANUMERIC) -> Words:
     """The runs of bytes between `separators`, which must include the space, with A to Z in lower case."""
