@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from quayside.llm import bpe, neighbours
 from quayside.llm.blocks import block_udf, items, offsets, records, with_fields
 from quayside.llm.decontamination import find_contamination
+from quayside.llm.filter_audit import audit_filters, common_failures, text_signals
 from quayside.llm.html_text import extract_text
 from quayside.llm.licenses import LICENSE_NAMES, scan_licenses
+from quayside.llm.minhash import MinMaxHash, minhash_groups
+from quayside.llm.prefix_trie import conversation_steps, prefix_trie
 from quayside.llm.quality import QualityModel, fit_quality, score_quality
 from quayside.llm.sharding import assign_shards
 from quayside.llm.simhash import near_duplicate_groups
@@ -156,6 +159,64 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked where they share 80% of their four-word shingles."""
+    return minhash_groups(read_corpus(spark, data_dir, "documents"), MinMaxHash(shingle_words=4))
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix trie of the conversations, with the characters that a prefix cache would save under each node."""
+    return prefix_trie(conversation_steps(read_corpus(spark, data_dir, "conversations")))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five common filters remove at each step of their 120 orders, and which labels that costs."""
+    signals = text_signals(read_corpus(spark, data_dir, "documents"), part=F.col("lang"))
+    marks = (F.bool_or(F.col(label) == 1).alias(label) for label in ("quality", "toxic"))
+    labels = read_corpus(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("id")).agg(*marks)
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filters(signals.join(labels, "id", "left"), common_failures(), F.col("part"), losses)
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS (
+    SELECT part,
+        concat(if(len(words) < 100, 'A', ''), if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 10 * length(whole), 'C', ''),
+            if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+            if(min(doc_id) OVER (PARTITION BY whole) < doc_id, 'E', '')) AS fails,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts),
+orders AS (
+    WITH RECURSIVE grown(filter_order) AS (
+        SELECT ''
+        UNION ALL
+        SELECT filter_order || letter FROM (SELECT *, unnest(['A', 'B', 'C', 'D', 'E']) AS letter FROM grown)
+        WHERE NOT contains(filter_order, letter))
+    SELECT list(filter_order) AS all_orders FROM grown WHERE length(filter_order) = 5),
+steps AS (
+    SELECT *, filter_order[step] AS letter, contains(fails, letter) AS fails_here,
+        translate(fails, left(filter_order, step - 1), '') <> fails AS failed_before
+    FROM (
+        SELECT *, unnest([1, 2, 3, 4, 5]) AS step
+        FROM (SELECT *, unnest((FROM orders)) AS filter_order FROM judged))),
+counted AS (
+    SELECT part, filter_order, step, letter,
+        count(*) FILTER (NOT fails_here AND NOT failed_before) AS kept,
+        count(*) FILTER (fails_here AND NOT failed_before) AS removed,
+        count(*) FILTER (fails_here AND failed_before) AS redundant,
+        count(*) FILTER (fails = letter) AS unique_fails,
+        count(*) FILTER (fails_here AND NOT failed_before AND good) AS good_lost,
+        count(*) FILTER (fails_here AND NOT failed_before AND toxic) AS toxic_lost
+    FROM steps GROUP BY ALL)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counted
+"""
+
 _WORDS_SQL = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import arrow_table, frame
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -38,6 +41,20 @@ def numbered(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     return documents(spark, list(enumerate(texts)))
 
 
+def write_corpus(folder: Path, **tables: list[tuple]) -> str:
+    """A folder with the given rows in the tables of `CORPUS_SCHEMAS`. The other tables are empty."""
+    for name, schema in CORPUS_SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def corpus_database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for name in CORPUS_SCHEMAS:
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    return connection
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns named like those that an operator makes, and one whose name needs quoting."""
     return rows.select("*", *(F.lit("extra").alias(name) for name in (*names, "a.b `c`")))
