@@ -1,7 +1,7 @@
 """The publisher's yearly ZIP archives as DataFrames.
 
-Archives are unpacked in parallel, in one pass that streams out raw fields; typing and all later work
-happen in Spark. One task has to inflate a ZIP, but its lines are then shared out among many. An archive
+One task has to inflate a ZIP, but it only cuts the text into blocks of records. Those are shared out, and many
+tasks parse them; Spark does the typing. Files are dealt to the inflating tasks by their bytes. An archive
 is a row with its `archive_id`, its `file_name`, and either the `path` of a file of any size or its `zip_bytes`.
 """
 
@@ -19,20 +19,11 @@ from pyspark.sql.types import StructType
 
 from quayside.schemas import FEEDS, Feed
 from quayside.session import materialize
+from quayside.sources.delimited import pick_columns
 from quayside.sources.files import list_files, open_file, write_files
 from quayside.sources.headers import CSV_FIELDS
 from quayside.sources.tables import LANDING_OPTIONS
-from quayside.sources.unzip import (
-    ACCEPTED,
-    BLOCK_BYTES,
-    CHUNK_LINES,
-    CONTROL,
-    COUNTRY,
-    DETAIL,
-    RAW_LINE,
-    VERDICT,
-    read_archive,
-)
+from quayside.sources.unzip import ACCEPTED, CONTROL, COUNTRY, DETAIL, VERDICT, read_archive
 from quayside.sources.versioned import VersionedTable
 
 # `Imp_2025.zip` is volume 0 of its feed and year. Further volumes land with a leading id: `17_Imp_2025.zip`.
@@ -43,11 +34,13 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 IDENTITY = ["archive_id", "feed", "archive_year"]
 CHUNK_SCHEMA = (
     "archive_id bigint, feed string, archive_year int, path string, kind string, lines_before bigint, "
-    f"lines array<struct<{', '.join(f'{name}: string' for name in RAW_LINE.names)}>>, "
+    "positions array<int>, lines array<string>, "
     "verdict struct<status: string, detail_member: string, detail_rows: bigint, has_control: boolean, "
     "has_lookup: boolean, headers: array<struct<header: string, bound_to: string>>, zip_bytes: binary, "
     "is_torn: boolean>"
 )
+PARSED_LINES = f"array<struct<{', '.join(f'{name}: string' for name in (*CSV_FIELDS, 'line'))}>>"
+BATCH_BYTES, BATCH_CHUNKS = 1 << 20, 10_000
 MAX_BROADCAST_ARCHIVES = 100_000
 FIELD_TYPES = {"ym": "int", "hs_raw": "bigint", "value_cad": "bigint"}
 
@@ -67,8 +60,7 @@ def read_archives(spark: SparkSession, folder: str, years: Collection[int] | Non
 def stream_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP files under a folder, as they land. Spark's file stream never reports an empty file."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    landed = reader.options(pathGlobFilter="*.zip", **LANDING_OPTIONS).load(folder)
-    return _as_archives(landed).repartition(spark.sparkContext.defaultParallelism)
+    return _as_archives(reader.options(pathGlobFilter="*.zip", **LANDING_OPTIONS).load(folder))
 
 
 def _as_archives(files: DataFrame) -> DataFrame:
@@ -83,7 +75,7 @@ def _as_archives(files: DataFrame) -> DataFrame:
 
 
 def unpack(archives: DataFrame, kinds: Collection[str] = (DETAIL, CONTROL, COUNTRY)) -> DataFrame:
-    """All archives as chunks of raw lines and one verdict each, told apart by `kind`.
+    """All archives as chunks of unparsed lines and one verdict each, told apart by `kind`.
 
     Catalyst cannot prune inside Python, so `kinds` says which lines are wanted. Materialize the result,
     or sums of it, and take the lines `without_damaged`.
@@ -96,7 +88,7 @@ def unpack(archives: DataFrame, kinds: Collection[str] = (DETAIL, CONTROL, COUNT
         for chunk in _read_chunks(batches, kinds):
             pending.append(chunk)
             size += chunk["lines"].nbytes + len(chunk.get("verdict", {}).get("zip_bytes") or b"")
-            if size >= BLOCK_BYTES or len(pending) >= CHUNK_LINES:
+            if size >= BATCH_BYTES or len(pending) >= BATCH_CHUNKS:
                 yield _as_batch(pending, arrow_schema)
                 pending, size = [], 0
         if pending:
@@ -114,7 +106,7 @@ def unpack(archives: DataFrame, kinds: Collection[str] = (DETAIL, CONTROL, COUNT
 
 def _read_chunks(batches: Iterator[pa.RecordBatch], kinds: Collection[str]) -> Iterator[dict]:
     feeds = {feed.name: feed for feed in FEEDS}
-    no_lines = {"lines": pa.array([], RAW_LINE)}
+    no_lines = {"positions": [None] * len(CSV_FIELDS), "lines": pa.array([], pa.string())}
     for batch in batches:
         for identity, cell in zip(batch.select([*IDENTITY, "path"]).to_pylist(), batch["zip_bytes"]):
             content = cell.as_py()
@@ -128,18 +120,35 @@ def _read_chunks(batches: Iterator[pa.RecordBatch], kinds: Collection[str]) -> I
 def _as_batch(chunks: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     """Many small archives share one Arrow batch; their lines are never turned back into Python objects."""
     lines = [chunk.pop("lines") for chunk in chunks]
+    return _with_lines(pa.RecordBatch.from_pylist(chunks, schema), lines)
+
+
+def _with_lines(chunks: pa.RecordBatch, lines: list[pa.Array]) -> pa.RecordBatch:
     nested = pa.ListArray.from_arrays([0, *accumulate(map(len, lines))], pa.concat_arrays(lines))
-    return pa.RecordBatch.from_pylist(chunks, schema).set_column(schema.get_field_index("lines"), "lines", nested)
+    return chunks.set_column(chunks.schema.get_field_index("lines"), "lines", nested)
+
+
+def _parse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn CSV records into their raw fields. The lines of a country file stay whole."""
+
+    def parsed(kind: str, positions: list[int | None], lines: pa.Array) -> pa.StructArray:
+        whole = lines if kind == COUNTRY else pa.nulls(len(lines), pa.string())
+        return pa.StructArray.from_arrays([*pick_columns(lines, positions), whole], [*CSV_FIELDS, "line"])
+
+    for batch in batches:
+        lines = (cell.values.cast(pa.string()) for cell in batch["lines"])
+        yield _with_lines(batch, list(map(parsed, batch["kind"].to_pylist(), batch["positions"].to_pylist(), lines)))
 
 
 def records(chunks: DataFrame) -> DataFrame:
     """One typed row for each line of `unpack`'s chunks, and one for each verdict.
 
-    Chunks are regrouped first. That deals a large archive out over many tasks, and gathers the small
-    ones of a feed and year.
+    Chunks are regrouped before they are parsed. That deals a large archive out over many tasks, and gathers the
+    small ones of a feed and year.
     """
     regrouped = chunks.hint("rebalance", "feed", "archive_year", "lines_before")
-    raw = regrouped.select("*", F.posexplode_outer("lines").alias("index", "raw"))
+    parsed = regrouped.mapInArrow(_parse_chunks, chunks.withColumn("lines", F.lit(None).cast(PARSED_LINES)).schema)
+    raw = parsed.select("*", F.posexplode_outer("lines").alias("index", "raw"))
     row_no = (F.col("lines_before") + F.col("index") + 1).alias("row_no")
     fields = (_typed_field(F.col(f"raw.{name}"), name) for name in CSV_FIELDS)
     return raw.select(*IDENTITY, "path", "kind", row_no, *fields, "raw.line", "verdict")

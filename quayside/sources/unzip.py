@@ -1,21 +1,20 @@
-"""The part of archive reading that Spark cannot do: streaming raw fields out of one ZIP file."""
+"""The part of archive reading that Spark cannot do: inflating one ZIP file and cutting it into blocks of records."""
 
 from __future__ import annotations
 
-import csv
 import io
 import lzma
 import zipfile
 import zlib
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager, suppress
-from itertools import batched
-from operator import itemgetter
+from itertools import batched, chain
 from typing import BinaryIO, TextIO
 
 import pyarrow as pa
 
 from quayside.schemas import COUNTRY_TOKEN, IMPORTS, Feed
+from quayside.sources.delimited import BLOCK_CHARS, parse_record, record_blocks
 from quayside.sources.headers import CSV_FIELDS, bind_header, control_positions, detail_positions
 
 ACCEPTED, UNREADABLE, NO_DETAIL, BAD_HEADER = "accepted", "unreadable", "no_detail", "bad_header"
@@ -24,16 +23,13 @@ UNKNOWN_FEED = "unknown_feed"
 # An archive gives the lines of up to three members, and one verdict. `ROW_COUNT` asks only to count the detail.
 VERDICT, DETAIL, CONTROL, COUNTRY, ROW_COUNT = "verdict", "detail", "control", "country", "row_count"
 
-RAW_LINE = pa.struct([(name, pa.string()) for name in (*CSV_FIELDS, "line")])
-
 # What damaged, encrypted or wrongly encoded content raises.
 DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
-BLOCK_BYTES = 1 << 20
 CHUNK_LINES = 20_000
 
 
 def read_archive(file: BinaryIO, feed: Feed | None, kinds: Collection[str]) -> Iterator[dict]:
-    """Yield the wanted kinds of line in chunks of bounded size, and then the archive's verdict.
+    """Yield the wanted kinds of line, unparsed, in chunks of bounded size, and then the archive's verdict.
 
     Each member that the feed uses is inflated once, wanted or not. Damage may show only at its end, so
     lines count only if the verdict after them accepts the archive.
@@ -55,25 +51,25 @@ def _read_members(archive: zipfile.ZipFile, feed: Feed, kinds: Collection[str])
         return verdict
 
     with _read_to_end(archive, detail, "strict") as text:
-        rows = _rows(text)
-        header = next(rows, [])
+        header, blocks = _header_and_blocks(text)
         bound = [(name, bind_header(name, feed)) for name in dict.fromkeys(header)]
         verdict |= {"status": BAD_HEADER, "detail_member": detail.filename, "headers": bound}
         if not (positions := detail_positions(header, feed)):
             return verdict
         if DETAIL in kinds:
-            verdict["detail_rows"] = yield from _chunks(DETAIL, _fields(rows, positions))
+            verdict["detail_rows"] = yield from _chunks(DETAIL, blocks, positions)
         elif ROW_COUNT in kinds:
-            verdict["detail_rows"] = sum(1 for _ in rows)
+            verdict["detail_rows"] = sum(map(len, blocks))
     if control is not None:
         with _read_to_end(archive, control, "replace") as text:
-            rows = _rows(text)
-            if CONTROL in kinds and (positions := control_positions(next(rows, []))):
-                yield from _chunks(CONTROL, _fields(rows, positions))
+            header, blocks = _header_and_blocks(text)
+            if CONTROL in kinds and (positions := control_positions(header)):
+                yield from _chunks(CONTROL, blocks, positions)
     if lookup is not None and feed == IMPORTS:
         with _read_to_end(archive, lookup, "replace") as text:
             if COUNTRY in kinds:
-                yield from _chunks(COUNTRY, ({"line": line} for piece in text for line in piece.splitlines()))
+                lines = (line for piece in text for line in piece.splitlines())
+                yield from _chunks(COUNTRY, map(pa.array, batched(lines, CHUNK_LINES)), {})
     return verdict | {"status": ACCEPTED}
 
 
@@ -85,29 +81,23 @@ def _first_member(archive: zipfile.ZipFile, token: str, suffix: str) -> zipfile.
 @contextmanager
 def _read_to_end(archive: zipfile.ZipFile, member: zipfile.ZipInfo, errors: str) -> Iterator[TextIO]:
     """A member as text. Whatever the caller leaves unread is still checked for its encoding and checksum."""
-    with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", errors=errors, newline="") as text:
+    with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", errors=errors, newline="\n") as text:
         yield text
-        while text.read(BLOCK_BYTES):
+        while text.read(BLOCK_CHARS):
             pass
 
 
-def _rows(text: TextIO) -> Iterator[list[str]]:
-    """The non-blank CSV records, header first. Fields may be of any length."""
-    csv.field_size_limit(2**31 - 1)
-    return (row for row in csv.reader(text) if len(row) > 1 or (row and row[0].strip()))
-
-
-def _fields(rows: Iterable[list[str]], positions: dict[str, int]) -> Iterator[tuple]:
-    """The fields at some positions of every record; null where a short record lacks one."""
-    padding = [None] * (max(positions.values()) + 1)
-    pick = itemgetter(*(positions.get(name, -1) for name in RAW_LINE.names))
-    return (pick(row + padding) for row in rows)
+def _header_and_blocks(text: TextIO) -> tuple[list[str], Iterator[pa.Array]]:
+    """The fields of the first non-blank record, and the records after it."""
+    blocks = record_blocks(text)
+    first = next(blocks, pa.array([""]))
+    return parse_record(first[0].as_py()), filter(len, chain([first[1:]], blocks))
 
 
-def _chunks(kind: str, lines: Iterable[tuple | dict]) -> Iterator[dict]:
-    """Yield lines in chunks and return their number."""
-    count = 0
-    for chunk in batched(lines, CHUNK_LINES):
-        yield {"kind": kind, "lines_before": count, "lines": pa.array(chunk, RAW_LINE)}
-        count += len(chunk)
+def _chunks(kind: str, blocks: Iterable[pa.Array], positions: dict[str, int]) -> Iterator[dict]:
+    """Yield each block with all that another task needs to parse and number it. Return the number of lines."""
+    count, places = 0, [positions.get(name) for name in CSV_FIELDS]
+    for block in blocks:
+        yield {"kind": kind, "lines_before": count, "positions": places, "lines": block}
+        count += len(block)
     return count

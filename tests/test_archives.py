@@ -167,12 +167,12 @@ def test_a_large_member_is_read_whole_whatever_its_shape(spark, irregular_at):
     assert [tuple(row.values()) for row in rows.sort_by("row_no").to_pylist()] == expected
 
 
-def test_a_quoted_line_end_survives_at_every_offset_of_a_large_member():
+def test_a_quoted_line_end_survives_at_every_offset_of_a_large_member(spark):
     # A record's length is odd, so over this many, the pair straddles every power-of-two boundary up to a megabyte.
     record, count = '2024,1,BR,"O\r\nN",5\n', 2**20 + 1
     content = zipped({"ODPFN014_1.csv": HEADER + record * count})
-    *chunks, _ = unzip.read_archive(io.BytesIO(content), IMPORTS, [unzip.DETAIL])
-    provinces = pa.chunked_array([chunk["lines"].field("province") for chunk in chunks])
+    archive = frame(spark, [(1, "Imp_2024.zip", content)], "archive_id bigint, file_name string, zip_bytes binary")
+    provinces = archives.detail_rows(archives.unpack(archive)).select("province").toArrow()["province"]
     assert len(record) % 2 and provinces.value_counts().to_pylist() == [{"values": "O\r\nN", "counts": count}]
 
 
