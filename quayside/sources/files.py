@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import heapq
 import io
 import json
+import math
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -20,6 +22,8 @@ from quayside.session import work_folder
 
 READ_BUFFER_BYTES = 1 << 20
 TASK_BYTES = 16 << 20
+# Opening a file takes about as long as reading this much of one.
+OPEN_COST_BYTES = 64 << 10
 
 
 class Entry(NamedTuple):
@@ -28,6 +32,7 @@ class Entry(NamedTuple):
     name: str
     path: str
     size: int
+    is_folder: bool
 
 
 class Files:
@@ -64,7 +69,7 @@ class Files:
         for status in fs.listStatus(located) if fs.exists(located) else ():
             child = status.getPath().toString()
             if not (name := child.rpartition("/")[2]).startswith(("_", ".")):
-                yield Entry(name, child, status.getLen())
+                yield Entry(name, child, status.getLen(), status.isDirectory())
 
     @contextmanager
     def scratch_folder(self) -> Iterator[str]:
@@ -175,7 +180,7 @@ class _StoredFile(io.RawIOBase):
         return len(data)
 
 
-def _on_arrow(path: str) -> tuple[arrow_fs.FileSystem, str]:
+def on_arrow(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system for a `qualified` path, and the path within it."""
     return arrow_fs.FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
 
@@ -183,7 +188,7 @@ def _on_arrow(path: str) -> tuple[arrow_fs.FileSystem, str]:
 @contextmanager
 def open_file(path: str) -> Iterator[BinaryIO]:
     """A file of `list_files`, of any size, opened for random access within a task."""
-    fs, inner = _on_arrow(path)
+    fs, inner = on_arrow(path)
     with fs.open_input_file(inner) as file:
         yield io.BufferedReader(_StoredFile(file), min(file.size() + 1, READ_BUFFER_BYTES))
 
@@ -191,18 +196,36 @@ def open_file(path: str) -> Iterator[BinaryIO]:
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The `path` and `length` of the visible files under a folder whose names match, empty ones included.
 
-    They are dealt out to as many tasks as their bytes call for.
+    They come `dealt_by_bytes`.
     """
     base = Files(spark).qualified(folder)
-    fs, root = _on_arrow(base)
+    fs, root = on_arrow(base)
     sizes = {
         base + info.path.removeprefix(root): info.size
         for info in fs.get_file_info(arrow_fs.FileSelector(root, recursive=True))
         if info.is_file and re.fullmatch(pattern, info.base_name) and not re.search("/[_.]", info.path[len(root) :])
     }
     listing = pa.table({"path": pa.array(list(sizes), pa.string()), "length": pa.array(sizes.values(), pa.int64())})
-    tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // TASK_BYTES)
-    return spark.createDataFrame(listing).repartition(max(1, min(tasks, len(sizes))))
+    return dealt_by_bytes(spark, listing)
+
+
+def dealt_by_bytes(spark: SparkSession, listing: pa.Table) -> DataFrame:
+    """A listing with `path` and `length` as a frame whose tasks have about the same number of bytes to read.
+
+    The largest file goes first, and each goes to the task with the least so far. So large files start at once and
+    in different tasks, and one of `TASK_BYTES` or more has its task to itself.
+    """
+    listing = listing.sort_by([("length", "descending"), ("path", "ascending")])
+    costs = [length + OPEN_COST_BYTES for length in listing["length"].to_pylist()]
+    needed = math.ceil(sum(min(cost, TASK_BYTES) for cost in costs) / TASK_BYTES)
+    n_tasks = max(1, needed, min(spark.sparkContext.defaultParallelism, len(costs)))
+    loads, tasks = [(0, task) for task in range(n_tasks)], []
+    for cost in costs:
+        load, task = loads[0]
+        heapq.heapreplace(loads, (load + cost, task))
+        tasks.append(task)
+    dealt = spark.createDataFrame(listing.append_column("task", pa.array(tasks, pa.int32())))
+    return dealt.repartitionById(n_tasks, "task").drop("task")
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -217,7 +240,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     target = file_system.qualified(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = _on_arrow(target)
+        fs, root = on_arrow(target)
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 draft = f"{root}/.draft-{uuid.uuid4().hex}"

@@ -18,6 +18,7 @@ from quayside.plans.feeds import DIGEST_SCHEMA, digest_archives, feeds_in_digest
 from quayside.schemas import TOTAL_EXPORTS
 from quayside.session import concurrently, materialize
 from quayside.sources.archives import read_archives, set_aside, stream_archives, unpack, verdicts
+from quayside.sources.files import dealt_by_bytes
 from quayside.sources.store import Warehouse
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.runner import catch_up, catch_up_totals
@@ -91,7 +92,7 @@ def follow_archives(inbox: str, warehouse: Warehouse, job_dir: str) -> None:
     digests = VersionedTable(warehouse.spark, f"{job_dir}/digests", DIGEST_SCHEMA, "archive_year")
 
     def deliver(archives: DataFrame, delivery: int) -> None:
-        digest = digest_archives(archives)
+        digest = digest_archives(dealt_by_bytes(warehouse.spark, archives.toArrow()))
         without_bytes = digest.withColumn("zip_bytes", F.lit(None).cast("binary"))
         touched, _ = concurrently(
             warehouse.spark,
