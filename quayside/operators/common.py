@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.money import dollars
 from quayside.functions.months import shift_month
-from quayside.schemas import EXPORT, FLOWS, IMPORT
+from quayside.schemas import EXPORT, FLOWS, IMPORT, PARTITION_VALUES
 
 
 def is_flow(flow: str) -> Column:
@@ -94,14 +94,27 @@ def leader(key: str, amount: str, where: Column | None = None) -> Column:
     return F.min(candidate if where is None else F.when(where, candidate))
 
 
-def latest_month(rows: DataFrame, shift: int = 0) -> Column:
-    """The latest `date` of the rows, moved by some months, as a scalar subquery."""
-    return rows.agg(shift_month(F.max("date"), shift)).scalar()
+def latest_month(rows: DataFrame) -> Column:
+    """The latest `date` of the rows; null if there are none.
+
+    Rows that come from the store carry its list of months. Those are probed from the newest until one has any of
+    the rows, so no older month is opened, and the result is a constant that prunes later scans. The list only says
+    where to look first: rows without one, or with one that is out of date, give the same month.
+    """
+    unprobed = rows
+    for month in sorted(rows.schema["date"].metadata.get(PARTITION_VALUES, ()), reverse=True):
+        if (found := unprobed.where(F.col("date") >= month).agg(F.max("date")).first()[0]) is not None:
+            return F.lit(found)
+        unprobed = rows.where(F.col("date") < month)
+    return unprobed.agg(F.max("date")).scalar()
 
 
-def trailing_window(rows: DataFrame, months: int) -> DataFrame:
-    """The rows of the last calendar months, counted from the data's own end and not from the clock."""
-    return rows.where(F.col("date") >= latest_month(rows, 1 - months))
+def trailing_window(rows: DataFrame, months: int, end: Column | None = None) -> DataFrame:
+    """The rows of the last calendar months, counted from the data's own end and not from the clock.
+
+    Pass the rows' `latest_month` as `end` if it has been found already.
+    """
+    return rows.where(F.col("date") >= shift_month(latest_month(rows) if end is None else end, 1 - months))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

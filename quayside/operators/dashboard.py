@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.codes import NO_PROVINCE, province_bucket
 from quayside.functions.money import dollars, percent, share
-from quayside.functions.months import month_index, year_of
+from quayside.functions.months import month_index, shift_month, year_of
 from quayside.operators.common import (
     balance,
     flow_pivot,
@@ -206,8 +206,9 @@ def trade_cube(facts: DataFrame) -> DataFrame:
 def growth_contributions(facts: DataFrame, months: int = 12) -> DataFrame:
     """How much each partner and chapter adds to the change between the last two periods."""
     rows = traded(facts)
-    recent = trailing_window(rows, 2 * months)
-    recent = recent.withColumn("is_current", F.col("date") >= latest_month(rows, 1 - months))
+    end = latest_month(rows)
+    recent = trailing_window(rows, 2 * months, end)
+    recent = recent.withColumn("is_current", F.col("date") >= shift_month(end, 1 - months))
     current, prior = dollars(where=F.col("is_current")), dollars(where=~F.col("is_current"))
     cells = recent.groupBy("trade_type", "country_code", "hs2").agg(
         current.alias("current_value"), prior.alias("prior_value"), (current - prior).alias("value_change")

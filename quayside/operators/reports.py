@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.codes import province_bucket
 from quayside.functions.money import dollars
+from quayside.functions.months import shift_month
 from quayside.operators.common import (
     balance,
     flow_pivot,
@@ -94,14 +95,15 @@ def chapters(facts: DataFrame, hs_names: DataFrame) -> DataFrame:
 def provinces(facts: DataFrame, province_names: DataFrame, months: int = SNAPSHOT_MONTHS) -> DataFrame:
     """Trade per province over the latest months. Re-exports are the province `ZZ`."""
     rows = _by_province(facts)
-    totals = ranked(_pivot(trailing_window(rows, months), "code"), "total", ["code"])
+    end = latest_month(rows)
+    totals = ranked(_pivot(trailing_window(rows, months, end), "code"), "total", ["code"])
     return with_province_name(totals, province_names).select(
         "code",
         *AMOUNTS,
         "name",
         "total",
-        latest_month(rows, 1 - months).alias("period_start"),
-        latest_month(rows).alias("period_end"),
+        shift_month(end, 1 - months).alias("period_start"),
+        end.alias("period_end"),
         "position",
     )
 

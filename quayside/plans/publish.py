@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.money import dollars
 from quayside.operators import reports
+from quayside.operators.common import traded, trailing_window
 from quayside.operators.products import top_products
 from quayside.schemas import FACT_COLUMNS
 from quayside.session import concurrently, materialize
@@ -81,6 +82,20 @@ def publish_reports(store: DataFrame | None, names: Names, site_dir: str, settin
     return dict(zip(datasets, concurrently(store.sparkSession, *(partial(publish, name) for name in datasets))))
 
 
+def publish_snapshots(store: DataFrame | None, names: Names, site_dir: str, settings: Settings) -> None:
+    """Publish only the two province datasets of the latest months. No older month of the store is opened."""
+    if store is None:
+        log.warning("There is no store, so no snapshots are published")
+        return
+    months = settings.snapshot_months
+    recent = materialize(reports.rollup(trailing_window(traded(reports.reportable(store)), months), "province", "hs2"))
+    datasets = {
+        "provinces": reports.provinces(recent, names.provinces, months),
+        "provinces_commodities": reports.provinces_commodities(recent, names.hs, months),
+    }
+    concurrently(store.sparkSession, *(partial(publish_dataset, datasets[name], site_dir, name) for name in datasets))
+
+
 def publish_product_reports(
     store: DataFrame, lines: DataFrame, hs_names: DataFrame, site_dir: str
 ) -> dict[str, StructType]:

@@ -77,3 +77,6 @@ TABLE_SCHEMAS = {
     "hs_names": "code string, name string",
     "province_names": "code string, name string",
 }
+
+# The key, in a partition column's metadata, of the values that its table holds.
+PARTITION_VALUES = "partition_values"

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.schemas import PARTITION_VALUES
 from quayside.session import session_setting
 from quayside.sources.files import Files
 from quayside.sources.tables import empty_table
@@ -60,14 +61,24 @@ class VersionedTable:
         """For each partition, an id that changes whenever the partition is replaced."""
         return self._head().partitions
 
+    def commits(self) -> list[Commit]:
+        """Every commit so far, oldest first."""
+        files = Files(self.spark)
+        return [Commit(**files.read_record(entry.path)) for entry in sorted(files.entries(f"{self.path}/commits"))]
+
     def includes(self, delivery: int) -> bool:
         """Whether a stream delivery was committed already, so that its replay must be skipped."""
         return delivery <= self._head().delivery
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The committed rows, or those of some partitions. A missing table has no rows."""
-        live = sorted(self.versions().items())
-        return self._scan([folder for part, folder in live if partitions is None or part in partitions])
+        """The committed rows, or those of some partitions. A missing table has no rows.
+
+        A partition column lists its values in its metadata, so that operators need not scan the rows for them.
+        """
+        live = {part: folder for part, folder in self.versions().items() if partitions is None or part in partitions}
+        rows = self._scan(sorted(live.values()))
+        values = {PARTITION_VALUES: sorted(live.keys() - {NULL_PARTITION})}
+        return rows.withMetadata(self.partition, values) if isinstance(self.partition, str) else rows
 
     def read_all_files(self) -> DataFrame:
         """The rows of every file that the table takes up, current or not."""
