@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quayside.operators.conform import conform_facts
 from quayside.operators.upsert import latest_per_key, upsert_latest, upsert_releases
 from quayside.schemas import BATCH_ORDER, FACT_COLUMNS
+from quayside.session import materialize
 from quayside.settings import utc_stamp
 from quayside.sources.files import Files
 from quayside.sources.store import Warehouse, staged_batch
@@ -35,8 +36,12 @@ def merge_batches(
     batches: DataFrame,
     upsert: Callable[[DataFrame, DataFrame], DataFrame] = upsert_latest,
 ) -> set[str]:
-    """Upsert batch rows and return the months they touch. No other month is read, and without rows none is written."""
+    """Upsert batch rows and return the months they touch. No other month is read, and without rows none is written.
+
+    The batches are read once, and cut down to the winning row of each key before they meet the store.
+    """
     rows = _store_rows(store, batches)
+    rows = materialize(upsert(rows.limit(0), rows))
     if months := store.partitions_of(rows):
         store.replace(upsert(store.read(months), rows), months)
     log.info("Merged batches for %d month(s) into %s", len(months), store.path)

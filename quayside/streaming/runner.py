@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.schemas import TABLE_SCHEMAS, Feed
 from quayside.session import session_setting
 from quayside.sources.files import Files
 from quayside.sources.tables import LANDING_OPTIONS, stack_feeds
 
+log = logging.getLogger(__name__)
+
 STATE_PARTITIONS = 4
 
 # Takes a micro-batch and its number.
@@ -36,7 +39,7 @@ def catch_up(stream: DataFrame, job_dir: str, deliver: Deliver) -> None:
     After a failure Spark repeats the last micro-batch under the same number, so `deliver` must be
     idempotent. A job's tables and its progress belong together: never reset only one of them.
     """
-    _writer(stream, job_dir, deliver).start().awaitTermination()
+    _finish(_writer(stream, job_dir, deliver).start(), job_dir)
 
 
 def catch_up_totals(totals: DataFrame, job_dir: str, deliver: Deliver) -> None:
@@ -47,7 +50,13 @@ def catch_up_totals(totals: DataFrame, job_dir: str, deliver: Deliver) -> None:
     """
     with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
         query = _writer(totals, job_dir, deliver).outputMode("complete").start()
+    _finish(query, job_dir)
+
+
+def _finish(query: StreamingQuery, job_dir: str) -> None:
     query.awaitTermination()
+    for progress in query.recentProgress:
+        log.info("%s read %d row(s) in delivery %d", job_dir, progress.numInputRows, progress.batchId)
 
 
 def _writer(stream: DataFrame, job_dir: str, deliver: Deliver) -> DataStreamWriter:
