@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quayside.plans import extract, forecast, merge, publish, update
+from quayside.plans import extract, forecast, merge, monitor, publish, retention, update
 from quayside.plans.feeds import FeedSource, unpacked_feeds, zipped_feeds
 from quayside.queries.catalog import ready_made_queries
 from quayside.schemas import NATIONAL_FEEDS, TABLE_SCHEMAS
@@ -19,6 +19,7 @@ from quayside.session import get_session
 from quayside.settings import ForecastSettings, Settings
 from quayside.sources.archives import archive_lines
 from quayside.sources.batches import read_batch_folder, read_batches
+from quayside.sources.exports import write_csv
 from quayside.sources.names import Names
 from quayside.sources.store import Warehouse, read_store
 from quayside.sources.tables import read_lines
@@ -32,6 +33,10 @@ OPTIONS = {
     "--batches": {"help": "folder of Parquet batch files of any schema (default: the newly staged batches)"},
     "--parquet": {"required": True, "help": "Parquet file or folder of facts, in any accepted schema"},
     "--controls": {"required": True, "help": "Parquet table of the publisher's totals by month, flow and chapter"},
+    "--old-site": {"required": True, "help": "a copy of the site folder as it was published earlier"},
+    "--output": {"required": True, "help": "folder for the result; it must not exist yet"},
+    "--kept": {"required": True, "help": "the folder that keep-forecasts wrote"},
+    "--jobs": {"nargs": "*", "default": [], "help": "folders of streaming jobs that lie outside the warehouse"},
     "--inbox": {"required": True, "help": "folder in which files land"},
     "--now": {"type": datetime.fromisoformat, "help": "the run's date and time (default: now, in UTC)"},
     "--first-year": {"type": int, "help": f"first year of the history (default: {Settings.first_year})"},
@@ -79,6 +84,16 @@ def run_reports(args: argparse.Namespace, warehouse: Warehouse) -> None:
     publish.publish_reports(_store(args, warehouse), _names(args, warehouse), warehouse.site_dir, _settings(args))
 
 
+def run_snapshots(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Publish only the two province datasets of the latest twelve months, from those months alone."""
+    publish.publish_snapshots(_store(args, warehouse), _names(args, warehouse), warehouse.site_dir, _settings(args))
+
+
+def run_changes(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Write the records that were added, revised or removed since an earlier publication, as Parquet."""
+    monitor.changed_records(warehouse.spark, args.old_site, warehouse.site_dir).write.parquet(args.output)
+
+
 def run_products(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Publish the chapter summary and the hundred largest products as JSON and CSV."""
     read = archive_lines if args.archives else read_lines
@@ -92,19 +107,34 @@ def run_reconcile(args: argparse.Namespace, warehouse: Warehouse) -> None:
     extract.reconcile_store(warehouse, controls)
 
 
-def run_superseded(_: argparse.Namespace, warehouse: Warehouse) -> None:
-    """List the folders that the warehouse's tables no longer use, for a retention policy to remove."""
-    for table in (warehouse.store, warehouse.staging, warehouse.quarantine):
-        for folder in table.superseded_folders():
+def run_superseded(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """List the folders that tables, streams and forecasts no longer use, for a retention policy to remove."""
+    for root in (args.warehouse, *args.jobs):
+        for folder in retention.superseded_under(warehouse.spark, root):
             print(folder)
 
 
+def run_growth(_: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Write the rows and bytes that each merge added to the store's folder, as CSV."""
+    write_csv(retention.growth(warehouse.store).orderBy("commit_no"), f"{warehouse.audit_dir}/store_growth.csv")
+
+
 def run_forecast(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Publish the forecast of one partner, or of all."""
     job = forecast.publish_all_forecasts if args.all_partners else forecast.publish_forecast
     job(_store(args, warehouse), warehouse.site_dir, _settings(args))
 
 
+def run_keep_forecasts(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Write every partner's forecasts as Parquet, to be scored when their months have come."""
+    monitor.keep_forecasts(warehouse.facts(), args.output, _settings(args).forecast)
+
+
+def run_score_forecasts(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Score kept forecasts against the store as it stands, and write the errors as Parquet."""
+    monitor.score_forecasts(warehouse.spark.read.parquet(args.kept), warehouse.facts()).write.parquet(args.output)
+
+
 def run_follow_batches(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Upsert the batch files that landed under INBOX/staged_facts since the last run."""
     batches = stream_table(warehouse.spark, args.inbox, "staged_facts")
@@ -134,10 +164,15 @@ JOBS = {
     "merge": (run_merge, ("--batches", "--now")),
     "import": (run_import, ("--parquet",)),
     "reports": (run_reports, ("--store", "--names", "--now", "--top-n")),
+    "snapshots": (run_snapshots, ("--store", "--names")),
+    "changes": (run_changes, ("--old-site", "--output")),
     "products": (run_products, ("--names",)),
     "reconcile": (run_reconcile, ("--controls",)),
-    "superseded": (run_superseded, ()),
+    "superseded": (run_superseded, ("--jobs",)),
+    "growth": (run_growth, ()),
     "forecast": (run_forecast, ("--store", "--now", "--partner", "--horizon", "--all-partners")),
+    "keep-forecasts": (run_keep_forecasts, ("--horizon", "--output")),
+    "score-forecasts": (run_score_forecasts, ("--kept", "--output")),
     "follow-batches": (run_follow_batches, ("--inbox",)),
     "follow-archives": (run_follow_archives, ("--inbox",)),
 }
@@ -162,7 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.set_defaults(run=run_query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of those that `queries` lists")
     query.add_argument("--tables", required=True, help="folder with one <table>.parquet per input table")
-    query.add_argument("--output", required=True, help="folder for the result; it must not exist yet")
+    query.add_argument("--output", **OPTIONS["--output"])
     return parser
 
 

@@ -9,15 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.forecasting.document import document_points, document_sizes
 from quayside.operators import reports, revisions
 from quayside.operators.coverage import months_present
-from quayside.plans import forecast, publish, update
+from quayside.plans import forecast, monitor, publish, update
 from quayside.plans.drill import recovery_drill
 from quayside.plans.feeds import unpacked_feeds, zipped_feeds
 from quayside.plans.merge import merge_batches
 from quayside.queries import sql
-from quayside.queries.common import PLANNING, empty_warehouse, facts, hs_names, staged, stocked_warehouse, store_if_any
+from quayside.queries.common import (
+    PLANNING,
+    empty_warehouse,
+    facts,
+    hs_names,
+    saved,
+    staged,
+    stocked_warehouse,
+    store_if_any,
+)
 from quayside.queries.ingest import INGEST_FEEDS_SQL
 from quayside.queries.products import PRODUCTS_TOP100_SQL
-from quayside.queries.reports import HS2_SUMMARY_SQL, top_series_sql
+from quayside.queries.reports import HS2_SUMMARY_SQL, PUBLISHED_RECORDS, top_series_sql
 from quayside.queries.store import YEARS_MISSING_PROVINCE_SQL, YEARS_TO_REFRESH_SQL
 from quayside.schemas import NATIONAL_FEEDS
 from quayside.session import work_folder
@@ -96,6 +105,38 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.read_dataset(spark, warehouse.site_dir, name, COUNTRIES_MONTHLY_SCHEMA)
 
 
+PUBLICATION_CHANGES_SQL = f"""
+    WITH merged AS MATERIALIZED ({sql.MERGED_STORE}),
+    earlier AS ({PUBLISHED_RECORDS}),
+    later AS (WITH trade_facts AS (FROM merged) {PUBLISHED_RECORDS})
+    SELECT coalesce(e.dataset, l.dataset) AS dataset, coalesce(e.date, l.date) AS date,
+           coalesce(e.member, l.member) AS member, coalesce(e.hs2, l.hs2) AS hs2,
+           CASE WHEN e.dataset IS NULL THEN 'added' WHEN l.dataset IS NULL THEN 'removed' ELSE 'revised' END
+               AS change_type,
+           e.imports AS imports_before, e.exports AS exports_before,
+           l.imports AS imports_after, l.exports AS exports_after
+    FROM (FROM earlier EXCEPT FROM later) e FULL JOIN (FROM later EXCEPT FROM earlier) l
+        ON {sql.same("e", "l", "dataset, date, member, hs2")}"""
+
+
+def publication_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the datasets before and after the batches are merged, and return the records that changed."""
+    warehouse, names, settings = stocked_warehouse(spark, data_dir), Names.read(spark, data_dir), Settings()
+    old_site = work_folder(spark, "site")
+    publish.publish_reports(warehouse.facts(), names, old_site, settings)
+    merge_batches(warehouse.store, staged(spark, data_dir))
+    publish.publish_reports(warehouse.facts(), names, warehouse.site_dir, settings)
+    return saved(monitor.changed_records(spark, old_site, warehouse.site_dir), "changes")
+
+
+def published_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every partner's forecasts, merge the batches, and score the forecasts against the months that came."""
+    warehouse, path = stocked_warehouse(spark, data_dir), work_folder(spark, "kept-forecasts")
+    monitor.keep_forecasts(warehouse.facts(), path, Settings().forecast)
+    merge_batches(warehouse.store, staged(spark, data_dir))
+    return monitor.score_forecasts(spark.read.parquet(path), warehouse.facts())
+
+
 def publish_forecast(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Publish the forecast document of the partner in the settings, and return its points."""
     store, site = store_if_any(spark, data_dir), work_folder(spark, "site")

@@ -152,6 +152,20 @@ def report_provinces_commodities_monthly(spark: SparkSession, data_dir: str) ->
     return reports.provinces_commodities_monthly(_reportable(spark, data_dir), hs_names(spark, data_dir))
 
 
+PUBLISHED_RECORDS = f"""
+    SELECT * EXCLUDE (position), coalesce(partner, code, commodity) AS member FROM (
+        SELECT 'monthly' AS dataset, * FROM ({REPORT_MONTHLY_SQL})
+        UNION ALL BY NAME SELECT 'countries' AS dataset, * FROM ({REPORT_COUNTRIES_SQL})
+        UNION ALL BY NAME SELECT 'countries_monthly' AS dataset, * FROM ({REPORT_COUNTRIES_MONTHLY_SQL})
+        UNION ALL BY NAME SELECT 'commodities' AS dataset, * FROM ({REPORT_COMMODITIES_SQL})
+        UNION ALL BY NAME SELECT 'commodities_monthly' AS dataset, * FROM ({REPORT_COMMODITIES_MONTHLY_SQL})
+        UNION ALL BY NAME SELECT 'provinces' AS dataset, * FROM ({REPORT_PROVINCES_SQL})
+        UNION ALL BY NAME SELECT 'provinces_commodities' AS dataset, * FROM ({REPORT_PROVINCES_COMMODITIES_SQL})
+        UNION ALL BY NAME SELECT 'provinces_monthly' AS dataset, * FROM ({REPORT_PROVINCES_MONTHLY_SQL})
+        UNION ALL BY NAME
+        SELECT 'provinces_commodities_monthly' AS dataset, * FROM ({REPORT_PROVINCES_COMMODITIES_MONTHLY_SQL}))"""
+
+
 def report_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's period and size, and its exports as domestic goods and re-exports, stamped now."""
     return reports.metadata(_reportable(spark, data_dir), utc_now())

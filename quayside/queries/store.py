@@ -9,12 +9,14 @@ from quayside.functions.money import dollars
 from quayside.operators import coverage, revisions
 from quayside.operators.upsert import as_stored, upsert_latest
 from quayside.plans.merge import clean_up, import_store, merge_batches
+from quayside.plans.retention import growth
 from quayside.queries import sql
 from quayside.queries.common import PLANNING, empty_warehouse, facts, staged, stocked_warehouse, store_if_any
 from quayside.schemas import FACT_SCHEMA
 from quayside.settings import Settings
 from quayside.sources.batches import read_batches
 from quayside.sources.tables import empty_table, table_path
+from quayside.sources.versioned import VersionedTable
 
 
 def _store_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,16 +60,44 @@ STORE_CLEANUP_SQL = f"""
     SELECT date, trade_type, count(*) AS fact_rows, {sql.VALUE} AS value_cad FROM ({sql.MERGED_STORE}) GROUP BY ALL"""
 
 
-def store_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each run day's batches into a copy of the store, clean it up and measure the files that remain."""
+def _merged_by_run_day(spark: SparkSession, data_dir: str) -> VersionedTable:
     store, batches = stocked_warehouse(spark, data_dir).store, staged(spark, data_dir)
     for (day,) in batches.select(revisions.run_day()).distinct().orderBy("run_day").collect():
         merge_batches(store, batches.where(revisions.run_day().eqNullSafe(day)))
+    return store
+
+
+def store_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each run day's batches into a copy of the store, clean it up and measure the files that remain."""
+    store = _merged_by_run_day(spark, data_dir)
     clean_up(store)
     months = store.read_all_files().groupBy("date", "trade_type")
     return months.agg(F.count("*").alias("fact_rows"), dollars().alias("value_cad"))
 
 
+STORE_GROWTH_SQL = f"""
+    WITH arrivals AS (
+        SELECT 1 AS commit_no, {sql.FACT_COLUMNS} FROM trade_facts
+        UNION ALL
+        SELECT 1 + dense_rank() OVER (ORDER BY batch_name[:10]), {sql.FACT_COLUMNS} FROM staged_facts),
+    months AS (
+        SELECT commit_no, count(*) FILTER (is_first) AS added,
+               sum(count(*) FILTER (is_first)) OVER (PARTITION BY date ORDER BY commit_no) AS held
+        FROM (SELECT *, row_number() OVER (PARTITION BY {sql.MERGE_KEY} ORDER BY commit_no) = 1 AS is_first
+              FROM arrivals)
+        GROUP BY commit_no, date)
+    SELECT commit_no, count(*) AS partitions_written, sum(held)::BIGINT AS rows_written,
+           sum(held - added)::BIGINT AS rows_superseded, (sum(sum(added)) OVER so_far)::BIGINT AS rows_current,
+           (sum(sum(held)) OVER so_far)::BIGINT AS rows_on_disk
+    FROM months GROUP BY commit_no WINDOW so_far AS (ORDER BY commit_no)"""
+
+
+def store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each run day's batches into a copy of the store, and count the rows that each merge leaves on disk."""
+    commits = growth(_merged_by_run_day(spark, data_dir))
+    return commits.drop(*(name for name in commits.columns if name.startswith("bytes")))
+
+
 LEGACY_STORE_UPSERT_SQL = f"SELECT date, trade_type, country_name, value_cad FROM ({sql.merged(sql.LEGACY_ROWS)})"
 
 
