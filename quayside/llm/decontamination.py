@@ -1,12 +1,12 @@
 """Finding and removing benchmark passages, with an FM-index over each shard of training text.
 
-A shard is a block of consecutive documents within a task, so the corpus is read once and never shuffled. The
-benchmark travels to the tasks instead. It is measured first; one that is too large goes in several passes.
+A shard is a block of consecutive documents within a task. Whatever the size of the benchmark, the corpus is read
+once, indexed once and never shuffled: each shard searches the windows that the `Catalogue` has for its words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,36 +14,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.blocks import block_udf, count_pairs, items, lists, offsets, ranges, records, utf8, with_fields
+from quayside.llm.catalogue import FILE_ROWS, Catalogue
 from quayside.llm.fm_index import PADDING, FmIndex
-from quayside.llm.words import positions_in, split_words
-from quayside.session import materialize
+from quayside.llm.words import Words, positions_in, split_words
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 << 20
-PASS_BYTES = 4 << 20
-ITEM_BUCKETS = 1 << 16
 SPAN_TYPE = "struct<first_word bigint, n_words bigint, start_byte bigint, end_byte bigint>"
 END_OF_TEXT, FIRST_WORD = 1, 2
 
 
 class Windows:
-    """The distinct windows of some benchmark items, and the items that each belongs to."""
-
-    def __init__(self, benchmark: pa.Table, width: int):
-        words = split_words(items(benchmark["text"]))
-        n_windows = np.where(words.counts() >= width, words.counts() - width + 1, words.counts() > 0)
-        item = np.repeat(np.arange(len(benchmark)), n_windows)
-        members = ranges(words.bounds[1:] - n_windows, n_windows)[:, None] + np.arange(1 - width, 1)
-        phrases = np.where(members >= words.bounds[item, None], words.ids[members.clip(0)], PADDING)
+    """The distinct windows of some benchmark passages, and the items that each belongs to."""
+
+    def __init__(self, passages: pa.Table, width: int):
+        words = split_words(items(passages["text"]))
+        passage, first, length = words.runs(width)
+        members = (first + length)[:, None] + np.arange(-width, 0)
+        phrases = np.where(members >= first[:, None], words.ids[members.clip(0)], PADDING)
         self.phrases, phrase = np.unique(phrases, axis=0, return_inverse=True)
-        phrase, self.items, _ = count_pairs(phrase, item)
+        named = passages["item_id"].combine_chunks().dictionary_encode("encode")
+        phrase, self.items, _ = count_pairs(phrase, named.indices.to_numpy()[passage])
         self.item_bounds = offsets(np.bincount(phrase))
-        self.vocabulary, self.item_ids = words.vocabulary, benchmark["item_id"].combine_chunks()
+        self.vocabulary, self.item_ids = words.vocabulary, named.dictionary
 
-    def scan(self, texts: pa.Array, earlier_spans: pa.ListArray) -> pa.StructArray:
-        """Index a shard, locate the windows in it, and merge their spans with those of earlier passes."""
-        words = split_words(items(texts))
-        index = FmIndex(np.insert(words.ids + FIRST_WORD, words.bounds[1:], END_OF_TEXT))
+    def locate(self, words: Words, index: FmIndex) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+        """The first word and length of every occurrence in a shard, and the pairs of `text` and `item_id` that meet."""
         symbol_of = np.append(np.zeros(len(self.vocabulary), np.int32), np.int32(PADDING))
         shared = positions_in(words.vocabulary, self.vocabulary)
         symbol_of[shared[shared >= 0]] = np.flatnonzero(shared >= 0) + FIRST_WORD
@@ -52,25 +48,59 @@ class Windows:
         found, position = index.find(symbol_of[self.phrases[possible]])
         phrase, length = possible[found], (self.phrases[possible] != PADDING).sum(axis=1)[found]
         text = np.searchsorted(words.bounds + np.arange(len(words.bounds)), position, "right") - 1
+        return position - text, length, self._items_met(text, phrase)
 
-        earlier = earlier_spans.flatten()
-        earlier_origin = np.repeat(words.bounds[:-1], earlier_spans.value_lengths().to_numpy())
-        first, end = merge_spans(
-            np.append(position - text, earlier_origin + earlier.field("first_word").to_numpy()),
-            np.append(length, earlier.field("n_words").to_numpy()),
-        )
+    def _items_met(self, text: np.ndarray, phrase: np.ndarray) -> pa.Table:
+        text, phrase, _ = count_pairs(text, phrase)
+        n_items = self.item_bounds[phrase + 1] - self.item_bounds[phrase]
+        text, item, _ = count_pairs(np.repeat(text, n_items), self.items[ranges(self.item_bounds[phrase], n_items)])
+        return pa.table({"text": text, "item_id": self.item_ids.take(item)}).drop_null()
+
+
+@dataclass(frozen=True)
+class Scanner:
+    """What a task does with each of its shards."""
+
+    catalogue: Catalogue
+    width: int
+
+    def scan(self, texts: pa.Array) -> pa.StructArray:
+        """Index a shard, locate the windows in it and merge their spans."""
+        words = split_words(items(texts))
+        index = FmIndex(np.insert(words.ids + FIRST_WORD, words.bounds[1:], END_OF_TEXT))
+        first = end = np.zeros(0, np.int64)
+        met = pa.table({"text": first, "item_id": pa.array([], pa.string())})
+        for passages in self.catalogue.passages_in(words):
+            starts, lengths, more = Windows(passages, self.width).locate(words, index)
+            first, end = merge_spans(np.append(first, starts), np.append(end - first, lengths))
+            met = pa.concat_tables([met, more]).group_by(met.column_names, use_threads=False).aggregate([])
+
+        met = met.sort_by([("text", "ascending"), ("item_id", "ascending")])
         owner, (start_byte, end_byte) = words.text_of(first), words.byte_spans(first, end - 1)
         spans = records(
             first_word=first - words.bounds[owner], n_words=end - first, start_byte=start_byte, end_byte=end_byte
         )
-        item_ids = self._item_ids(text, phrase, len(texts))
-        return records(n_words=words.counts(), spans=lists(owner, spans, len(texts)), item_ids=item_ids)
+        return records(
+            n_words=words.counts(),
+            n_hit=np.bincount(owner, end - first, len(texts)).astype(np.int64),
+            spans=lists(owner, spans, len(texts)),
+            item_ids=lists(met["text"].to_numpy(), met["item_id"].combine_chunks(), len(texts)),
+        )
 
-    def _item_ids(self, text: np.ndarray, phrase: np.ndarray, n_texts: int) -> pa.ListArray:
-        text, phrase, _ = count_pairs(text, phrase)
-        n_items = self.item_bounds[phrase + 1] - self.item_bounds[phrase]
-        text, item, _ = count_pairs(np.repeat(text, n_items), self.items[ranges(self.item_bounds[phrase], n_items)])
-        return lists(text, self.item_ids.take(item), n_texts)
+    def clean(self, texts: pa.Array) -> pa.StructArray:
+        """Cut the spans out of a shard's texts, and search those that were cut again until none has a hit."""
+        cleaned, n_removed, rows = [None] * len(texts), np.zeros(len(texts), np.int64), np.arange(len(texts))
+        found = self.scan(texts)
+        n_words = found.field("n_words")
+        while len(hit := np.flatnonzero(n_hit := found.field("n_hit").to_numpy())):
+            n_removed[rows] += n_hit
+            rows, spans = rows[hit], found.field("spans").take(hit).to_pylist()
+            for row, text, cuts in zip(rows, items(texts.take(hit)), spans):
+                edges = [0, *(cut[edge] for cut in cuts for edge in ("start_byte", "end_byte")), len(text)]
+                cleaned[row] = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+            texts = pa.array([cleaned[row] for row in rows], pa.binary())
+            found = self.scan(texts)
+        return records(n_words=n_words, n_removed=n_removed, cleaned=pa.array(cleaned, pa.string()))
 
 
 def merge_spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,27 +109,13 @@ def merge_spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
     return starts[starts >= np.append(-1, ends)[:-1]], ends[ends <= np.append(starts, np.iinfo(np.int64).max)[1:]]
 
 
-def benchmark_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """All items, fetched in at least one part. A part exceeds `max_bytes` only if one hash bucket of it does."""
-    bucketed = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
-    bucket = F.pmod(F.xxhash64("item_id", "text"), F.lit(ITEM_BUCKETS))
-    cuts, filled = [0], 0
-    for number, size in sorted(bucketed.groupBy(bucket).agg(F.sum(F.length("text") + 16)).collect()):
-        if filled and filled + size > max_bytes:
-            cuts.append(number)
-            filled = 0
-        filled += size
-    for first, end in zip(cuts, [*cuts[1:], ITEM_BUCKETS]):
-        yield bucketed.where(bucket.between(first, end - 1)).toArrow()
-
-
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     text: str = "text",
     window_words: int = WINDOW_WORDS,
     shard_bytes: int = SHARD_BYTES,
-    pass_bytes: int = PASS_BYTES,
+    file_rows: int = FILE_ROWS,
 ) -> DataFrame:
     """Mark every word of a document that lies in an occurrence of a window of a `benchmark` (item_id, text).
 
@@ -110,18 +126,26 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. An item with a null id marks words but is not listed,
     and items that share an id count once. Texts of any length are searched whole, repeated rows each get their
-    result, and an empty benchmark marks nothing.
+    result, an empty benchmark marks nothing, and an empty table of documents gives no rows.
+    """
+    scanner = Scanner(Catalogue.write(benchmark, window_words, file_rows), window_words)
+    returns = f"n_words bigint, n_hit bigint, spans array<{SPAN_TYPE}>, item_ids array<string>"
+    return with_fields(docs, block_udf(scanner.scan, returns, shard_bytes)(utf8(text)))
+
+
+def remove_contamination(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", window_words: int = WINDOW_WORDS
+) -> DataFrame:
+    """Cut benchmark passages out of the texts until `find_contamination` would find none.
+
+    A cut can join the halves of another passage, so texts are searched again after each. `n_words` (before the
+    cuts), `n_removed` and `cleaned` (whether anything was cut) are added, or replace columns of their names. Texts
+    without a passage, null and empty ones among them, stay as they are. All else is as in `find_contamination`.
     """
-    returns = f"n_words bigint, spans array<{SPAN_TYPE}>, item_ids array<string>"
-    found = docs.withColumns(
-        {"spans": F.array().cast(f"array<{SPAN_TYPE}>"), "item_ids": F.array().cast("array<string>")}
-    )
-    for number, part in enumerate(benchmark_parts(benchmark, pass_bytes)):
-        scanned = block_udf(Windows(part, window_words).scan, returns, shard_bytes)(utf8(text), "spans")
-        item_ids = F.sort_array(F.array_compact(F.array_union("item_ids", scanned["item_ids"])))
-        found = with_fields(materialize(found) if number else found, scanned.withField("item_ids", item_ids))
-    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["n_words"])
-    return found.withColumn("n_hit", n_hit)
+    scanner = Scanner(Catalogue.write(benchmark, window_words), window_words)
+    clean = block_udf(scanner.clean, "n_words bigint, n_removed bigint, cleaned string", SHARD_BYTES)
+    changes = {text: F.coalesce("cleaned", text), "cleaned": F.isnotnull("cleaned")}
+    return with_fields(docs, clean(utf8(text))).withColumns(changes)
 
 
 def without_spans(text: str = "text", spans: str = "spans") -> Column:

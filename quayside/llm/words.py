@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -55,13 +56,16 @@ class Words:
         text = np.repeat(np.arange(len(counts)), n_runs)
         return text, ranges(self.bounds[:-1], n_runs), np.minimum(counts, width)[text]
 
+    @cached_property
+    def word_hashes(self) -> np.ndarray:
+        spellings = items(self.vocabulary)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.ids]
+
     def hashes(self, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each of some runs of words, which is the same in whichever block the run stands."""
-        spellings = items(self.vocabulary)
-        of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.ids]
         hashes = np.zeros(len(first), np.uint64)
         for place in range(lengths.max(initial=0)):
-            mixed = (hashes + of_word.take(first + place, mode="clip")) * MIXER
+            mixed = (hashes + self.word_hashes.take(first + place, mode="clip")) * MIXER
             hashes = np.where(place < lengths, mixed ^ mixed >> 32, hashes)
         return hashes
 
