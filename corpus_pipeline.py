@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import queries
 from quayside.llm.bpe import Vocabulary
-from quayside.llm.decontamination import find_contamination, without_spans
+from quayside.llm.decontamination import remove_contamination
 from quayside.llm.quality import score_quality
 from quayside.llm.simhash import drop_near_duplicates
 from quayside.llm.tables import read_corpus
@@ -27,39 +27,51 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity model does not reject. Null and empty texts stay, and so do repeated rows."""
+    """The documents that the toxicity model does not reject, each judged on its whole text, however long.
+
+    Null and empty texts stay, and repeated rows fare alike. Extra columns pass through; an empty table stays empty.
+    """
     scored = score_toxicity(_packed(docs), queries.toxicity_model(spark, sf_dir))
     return scored.where(F.col("toxicity") < queries.TOXIC_FROM).select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality model accepts. A null text is judged as an empty one, and repeats alike."""
+    """The documents that the quality model accepts, each judged on its whole text, however long.
+
+    A null text is judged as an empty one, and repeats alike. Extra columns pass through; an empty table stays empty.
+    """
     scored = score_quality(_packed(docs), queries.quality_model(spark, sf_dir))
     return scored.where(F.col("quality") >= queries.GOOD_FROM).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The one row with the least id of each SimHash group. Null and blank texts are one group."""
+    """The one row with the least id of each SimHash group, by fingerprints of whole texts, however long.
+
+    Null and blank texts are one group, null ids come last, and of repeated rows one stays. Extra columns pass
+    through; an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without their benchmark passages, with `n_chars` to match. One that held nothing else goes.
+    """The documents with no benchmark passage left in them, however long they are. One that held nothing else goes.
 
-    Clean rows, null and empty texts and repeats among them, pass unchanged.
+    Where there is an `n_chars`, it follows the cut. Clean rows, null and empty texts and repeats among them, pass
+    unchanged. Extra columns pass through; an empty table stays empty.
     """
-    found = find_contamination(_packed(docs), read_corpus(spark, sf_dir, "benchmark"))
-    clean = F.col("n_hit") == 0
-    cut = found.where(clean | (F.col("n_hit") < F.col("n_words"))).withColumn("text", without_spans())
-    n_chars = F.when(clean, F.col("row.n_chars")).otherwise(F.length("text"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cut.select(row.alias("row")).select("row.*")
+    cut = remove_contamination(_packed(docs), read_corpus(spark, sf_dir, "benchmark"))
+    row = F.col("row").withField("text", F.col("text"))
+    if n_chars_type := dict(docs.dtypes).get("n_chars"):
+        n_chars = F.when(F.col("cleaned"), F.length("text").cast(n_chars_type)).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", n_chars)
+    return cut.where("NOT cleaned OR n_removed < n_words").select(row.alias("row")).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row with `token_ids` in place of its text, their number, and digests of the ids and their decoding.
 
-    A null or empty text has no tokens. Columns with the names of the new ones are replaced.
+    A null or empty text has no tokens, a long one is encoded whole, and repeated rows stay. Columns with the names
+    of the new ones are replaced; an empty table stays empty.
     """
     return queries.with_checked_tokens(docs, Vocabulary.load(queries.rank_file())).drop("text")
 
