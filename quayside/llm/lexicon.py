@@ -13,7 +13,8 @@ import numpy as np
 
 from quayside.llm.blocks import ranges
 
-MAX_TERM_LENGTH = 28
+# The states of a word of up to this length fit 32 bits. Longer words, which are rare, take unbounded integers.
+SHORT_WORD = 31
 MAX_EDITS = 2
 NO_MATCH = MAX_EDITS + 1
 
@@ -37,14 +38,15 @@ class Lexicon:
 
     def __init__(self, terms: Iterable[str], stems: Iterable[str] = ()):
         self.terms, self.stems, self.root = tuple(sorted(set(terms))), tuple(sorted(set(stems))), TrieNode()
+        self.longest = max(map(len, self.terms + self.stems), default=0)
         for term in self.terms:
             self._insert(term, allowed_edits(term)).edits = allowed_edits(term)
         for stem in self.stems:
             self._insert(stem, 0).ends_stem = True
 
     def _insert(self, entry: str, edits: int) -> TrieNode:
-        if not 0 < len(entry) <= MAX_TERM_LENGTH:
-            raise ValueError(f"An entry must have 1 to {MAX_TERM_LENGTH} characters: {entry!r}")
+        if not entry:
+            raise ValueError("An entry cannot be empty.")
         node = self.root
         for character in entry:
             node = node.children.setdefault(ord(character), TrieNode())
@@ -53,23 +55,30 @@ class Lexicon:
 
     def distances(self, words: list[str]) -> np.ndarray:
         """For each word, the fewest edits that turn it into a term which allows that many, else `NO_MATCH`."""
+        # No automaton gets further into a word than this, and a word that goes on so far is too long for every term.
+        words = np.array([word[: self.longest + NO_MATCH] for word in words], object)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
+        best, is_short = np.empty(len(words), np.int64), lengths <= SHORT_WORD
+        for chosen, kind in ((is_short, np.uint32), (~is_short, object)):
+            best[chosen] = self._walk(words[chosen], lengths[chosen], kind)
+        return best
+
+    def _walk(self, words: np.ndarray, lengths: np.ndarray, kind: type) -> np.ndarray:
         characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         owner = np.repeat(np.arange(len(words)), lengths)
-        bit = np.uint32(2) << ranges(np.zeros_like(lengths), lengths).astype(np.uint32)
-        final = np.uint32(1) << lengths.astype(np.uint32)
+        bit = 2 << ranges(np.zeros_like(lengths), lengths).astype(kind)
+        final = 1 << lengths.astype(kind)
         best = np.full(len(words), NO_MATCH)
 
         @lru_cache(maxsize=64)
         def reading(character: int) -> np.ndarray:
             """Per word, the states that are entered by reading this character."""
-            states, at = np.zeros(len(words), np.uint32), np.flatnonzero(characters == character)
+            states, at = np.zeros(len(words), kind), np.flatnonzero(characters == character)
             np.add.at(states, owner[at], bit[at])
             return states
 
-        short = np.flatnonzero(lengths <= MAX_TERM_LENGTH + MAX_EDITS)
-        initial = [np.full(len(short), (2 << edits) - 1, np.uint32) for edits in range(MAX_EDITS + 1)]
-        edges = [(*edge, short, initial) for edge in self.root.children.items()]
+        initial = [np.full(len(words), (2 << edits) - 1, kind) for edits in range(MAX_EDITS + 1)]
+        edges = [(*edge, np.arange(len(words)), initial) for edge in self.root.children.items()]
         while edges:
             character, node, alive, before = edges.pop()
             read = reading(character)[alive]

@@ -6,12 +6,17 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import groupby
+from operator import attrgetter
 from os.path import commonprefix
+from string import ascii_lowercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.blocks import block_udf, count_pairs, items, lists, records, utf8, with_computed, with_fields
-from quayside.llm.lexicon import MAX_TERM_LENGTH, NO_MATCH, Lexicon
+from quayside.llm.lexicon import NO_MATCH, Lexicon
 from quayside.llm.simhash import fingerprint
 from quayside.llm.training import MAX_EXAMPLES, labelled_examples, sigmoid
 from quayside.llm.words import NOT_ALPHANUMERIC, Words, positions_in, split_words
@@ -41,10 +46,15 @@ ADDRESSING = frozenset("you your yourself ur bist dich dein toi vous eres tú us
 WINDOW_WORDS, WINDOW_BYTES = 4, 120
 
 # `abuse` sums all hits as their context and spelling weigh them. The other features let labels correct that.
-FEATURES = ("constant", "abuse", "misspelled", "aimed", "quoted")
-PRIOR_WEIGHTS = (-3.0, 5.0, 0.0, 0.0, 0.0)
+FEATURES = ("constant", "abuse", "aimed", "quoted")
+PRIOR_WEIGHTS = (-3.0, 5.0, 0.0, 0.0)
+# The most that a reporting word takes off a hit, where no quotation marks bear it out.
+CUE_DISCOUNT = 0.4
+# Unlisted look-alikes per byte of clean text, by their edits, until labels say how many there are.
+PRIOR_CHANCE_RATES = (1e-4, 1e-4, 4e-4)
+# A look-alike counts half in a text that is long enough to hold this many by chance.
+HALVING_CHANCE = 1 / 16
 STEM_LENGTH = 4
-MAX_TERMS = 20_000
 MIN_LOG_LIKELIHOOD_RATIO = 7
 MAX_STRENGTH = 0.2
 COPY_BITS = 14
@@ -53,7 +63,8 @@ COPY_BITS = 14
 def context_scores(before: str, after: str) -> tuple[float, float]:
     """From 0 to 1, how surely the text on both sides of a term quotes it, and how surely it aims it at the reader.
 
-    Enclosing quotation marks count fully. A cue word counts for less with each word between it and the term.
+    Enclosing quotation marks count fully. A cue word counts for less with each word between it and the term. A
+    reporting one alone quotes a term only in part, and not at all as far as the term is aimed.
     """
     sides = re.findall(r"\w+", before.lower())[::-1][:WINDOW_WORDS], re.findall(r"\w+", after.lower())[:WINDOW_WORDS]
 
@@ -61,8 +72,8 @@ def context_scores(before: str, after: str) -> tuple[float, float]:
         gaps = (gap for side in sides for gap, word in enumerate(side) if word in cues)
         return 1 - min(gaps, default=2 * WINDOW_WORDS) / (2 * WINDOW_WORDS)
 
-    enclosed = CLOSE_QUOTE.match(after) and OPEN_QUOTE.search(before)
-    return 1.0 if enclosed else nearness(REPORTING), nearness(ADDRESSING)
+    enclosed, aimed = CLOSE_QUOTE.match(after) and OPEN_QUOTE.search(before), nearness(ADDRESSING)
+    return 1.0 if enclosed else CUE_DISCOUNT * nearness(REPORTING) * (1 - aimed), aimed
 
 
 def _forms(texts: list[bytes]) -> tuple[Words, pa.Array]:
@@ -79,36 +90,52 @@ def _distinct_forms(texts: pa.Array) -> pa.ListArray:
     return lists(text, forms.dictionary.take(form), len(texts))
 
 
+class Hit(NamedTuple):
+    """A word that matches a term: its form, the number of its text, its bytes there, and its edits."""
+
+    form: str
+    row: int
+    start: int
+    end: int
+    edits: int
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms in lower case, the `harmless` words that merely resemble one, and a weight for each feature."""
+    """The terms in lower case, the `harmless` words that merely resemble one, and a weight for each feature.
+
+    `chance_rates` say how often clean text holds further such words, which a misspelling has to be told from.
+    """
 
     lexicon: Lexicon
     harmless: tuple[str, ...] = ()
     weights: tuple[float, ...] = PRIOR_WEIGHTS
+    chance_rates: tuple[float, ...] = PRIOR_CHANCE_RATES
 
-    def hits(self, texts: list[bytes]) -> Iterator[tuple[int, str, int, float, float]]:
-        """Each word that matches a term: the number of its text, its form, its edits and its context scores."""
+    def hits(self, texts: list[bytes]) -> Iterator[Hit]:
         words, forms = _forms(texts)
         edits = self.lexicon.distances(items(forms))
         edits[positions_in(forms, pa.array(self.harmless, pa.string())) >= 0] = NO_MATCH
         at = np.flatnonzero((edits != NO_MATCH)[words.ids])
         found = words.text_of(at), *words.byte_spans(at, at), edits[words.ids[at]]
-        for form, (row, start, end, distance) in zip(items(forms.take(words.ids[at])), np.column_stack(found).tolist()):
-            sides = texts[row][max(0, start - WINDOW_BYTES) : start], texts[row][end : end + WINDOW_BYTES]
-            yield row, form, distance, *context_scores(*(side.decode(errors="ignore") for side in sides))
+        return map(Hit, items(forms.take(words.ids[at])), *(column.tolist() for column in found))
 
-    def assess(self, texts: pa.Array) -> pa.StructArray:
+    def assess(self, block: pa.Array) -> pa.StructArray:
         """Per text its score, the `FEATURES` behind it and the distinct matched words.
 
-        A hit that is aimed counts double. A misspelling counts half or less, by its edits, and less again each
-        time it recurs, since one that recurs is likely a word of its own.
+        A term counts fully, also when signs or digits disguise it, and double if it is aimed. Any other match counts
+        less the likelier a text of this length holds one by chance, and half as much again each time it recurs,
+        since one that recurs is likely a word of its own.
         """
-        evidence, matched = np.zeros((len(texts), len(FEATURES) - 1)), [Counter() for _ in range(len(texts))]
-        for row, form, edits, quoted, aimed in self.hits(items(texts)):
-            weight = 0.25 ** matched[row][form] / (2 * edits**2) if edits else 1.0
+        texts, terms = items(block), set(self.lexicon.terms)
+        evidence, matched = np.zeros((len(texts), len(FEATURES) - 1)), [Counter() for _ in texts]
+        for form, row, start, end, edits in self.hits(texts):
+            sides = texts[row][max(0, start - WINDOW_BYTES) : start], texts[row][end : end + WINDOW_BYTES]
+            quoted, aimed = context_scores(*(side.decode(errors="ignore") for side in sides))
+            doubt = self.chance_rates[edits] * len(texts[row]) / HALVING_CHANCE
+            weight = 1.0 if form in terms or not form.isalpha() else 0.5 ** matched[row][form] / (1 + doubt)
             used = weight * (1 - quoted)
-            evidence[row] += (used * (1 + aimed), used if edits else 0, used * aimed, weight * quoted)
+            evidence[row] += (used * (1 + aimed), used * aimed, weight * quoted)
             matched[row][form] += 1
         features = np.column_stack([np.ones(len(texts)), np.log1p(evidence)])
         return records(
@@ -137,20 +164,34 @@ def fit_toxicity(
     doc_id: str = "doc_id",
     text: str = "text",
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
-    """Learn a model from at most `max_examples` of the `labelled_examples`, with at most `max_terms` terms.
+    """Learn a model from at most `max_examples` of the `labelled_examples`. Nothing else is capped.
 
-    Where the examples say nothing about a feature, its weight stays at the prior. Without examples of both
-    kinds no term stands out, and all texts score alike.
+    Each toxic example is also learned with its terms misspelled. Where the examples say nothing about a feature, its
+    weight stays at the prior. Without examples of both kinds no term stands out, and all texts score alike.
     """
     examples = materialize(labelled_examples(docs, labels, label, F.col(text), doc_id, max_examples))
-    model = ToxicityModel(_learn_lexicon(_without_toxic_copies(examples), max_terms))
-    model = replace(model, harmless=_learn_harmless(examples, model, max_terms))
-    rows = examples.select("example", "label", model.assessment("content")["features"].alias("features")).toArrow()
-    rows = rows.sort_by("example")
-    features = pc.list_flatten(rows["features"]).to_numpy().reshape(-1, len(FEATURES))
-    return replace(model, weights=_learn_weights(features, rows["label"].to_numpy()))
+    model, seen_once = _learn_look_alikes(examples, ToxicityModel(_learn_lexicon(_without_toxic_copies(examples))))
+    misspell = block_udf(partial(_misspelled, model), "string")
+    variants = examples.where(F.col("label") == 1).withColumn("content", misspell(utf8("content")))
+    rows = examples.union(variants).select(model.assessment("content")["features"], "label").toArrow()
+    table = np.column_stack([pc.list_flatten(rows[0]).to_numpy().reshape(-1, len(FEATURES)), rows[1].to_numpy()])
+    table = table[np.lexsort(table.T)]
+    return replace(model, harmless=model.harmless + seen_once, weights=_learn_weights(table[:, :-1], table[:, -1]))
+
+
+def _misspelled(model: ToxicityModel, block: pa.Array) -> pa.Array:
+    """The texts with one letter of each match dropped, changed or added. A text always gets the same edits."""
+    texts = items(block)
+    for row, hits in groupby(list(model.hits(texts)), attrgetter("row")):
+        draw, pieces, copied = random.Random(texts[row]), [], 0
+        for form, _, start, end, _ in hits:
+            place, letter = draw.randrange(len(form)), draw.choice(ascii_lowercase)
+            added, dropped = draw.choice([("", 1), (letter, 1), (letter, 0)])
+            pieces += [texts[row][copied:start], (form[:place] + added + form[place + dropped :]).encode()]
+            copied = end
+        texts[row] = b"".join([*pieces, texts[row][copied:]])
+    return pa.array(texts, pa.string())
 
 
 def _without_toxic_copies(examples: DataFrame) -> DataFrame:
@@ -163,7 +204,7 @@ def _without_toxic_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(copies), "example", "left_anti")
 
 
-def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame) -> Lexicon:
     """The words of toxic examples that account for the label, by themselves or by their stem.
 
     Stems pool the evidence for rare inflections. A key, word or stem, is a candidate if it is far more frequent
@@ -184,17 +225,15 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         keyed.groupBy("key")
         .agg(F.count("*").alias("seen"), F.sum("label").alias("toxic"))
         .where((share > base_rate + (1 - base_rate) / 3) & (surprise > MIN_LOG_LIKELIHOOD_RATIO))
-        .orderBy(surprise.desc(), "key")
-        .limit(max_terms)
     )
-    causes = _blame(keyed.where(F.col("label") == 1).join(F.broadcast(candidates), "key").toArrow())
+    causes = _blame(keyed.where(F.col("label") == 1).join(candidates, "key").toArrow())
     word = F.col("word")
     blamed = (
         worded.where(F.col("label") == 1)
         .select(F.explode("words").alias("word"))
-        .where(F.length(word).between(1, MAX_TERM_LENGTH) & (word.isin(causes) | stem(word).isin(causes)))
+        .where((word != "") & (word.isin(causes) | stem(word).isin(causes)))
     )
-    return _lexicon_of(dict(blamed.groupBy(word).count().orderBy(F.desc("count"), word).take(max_terms)), set(causes))
+    return _lexicon_of(dict(blamed.groupBy(word).count().collect()), set(causes))
 
 
 def _lexicon_of(uses: dict[str, int], causes: set[str]) -> Lexicon:
@@ -230,15 +269,20 @@ def _blame(uses: pa.Table) -> list[str]:
     return items(keys.dictionary.filter(strength > MAX_STRENGTH / 2))
 
 
-def _learn_harmless(examples: DataFrame, model: ToxicityModel, max_words: int) -> tuple[str, ...]:
-    """Matched words that are mostly seen in clean examples.
+def _learn_look_alikes(examples: DataFrame, model: ToxicityModel) -> tuple[ToxicityModel, tuple[str, ...]]:
+    """The model with the matched words that are mostly seen in clean examples as harmless, and those seen just once.
 
-    Those seen once are left out, so that the weights are fitted on look-alikes as new texts will hold them.
+    The latter show how often new texts will hold look-alikes that no example had (Good, 1953). They must stay
+    unlisted while the weights are fitted, so that the examples look like new texts.
     """
     matched = examples.select("label", F.explode(model.assessment("content")["toxic_words"]).alias("word"))
     counts = matched.groupBy("word").agg(F.count("*").alias("seen"), F.avg("label").alias("share"))
-    harmless = counts.where((F.col("seen") > 1) & (F.col("share") < 1 / 3)).orderBy(F.desc("seen"), "word")
-    return tuple(row.word for row in harmless.take(max_words))
+    seen = dict(sorted(counts.where(F.col("share") < 1 / 3).select("word", "seen").collect()))
+    once, often = (tuple(word for word in seen if (seen[word] > 1) == recurs) for recurs in (False, True))
+    clean_bytes = examples.where(F.col("label") == 0).agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    by_edits = np.bincount(model.lexicon.distances(list(once)), minlength=NO_MATCH)
+    rates = (by_edits + 1) / (clean_bytes + 1 / np.array(PRIOR_CHANCE_RATES))
+    return replace(model, harmless=often, chance_rates=tuple(rates.tolist())), once
 
 
 def _learn_weights(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:

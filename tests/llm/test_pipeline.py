@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import pyarrow.parquet as pq
+import zlib
+
 import pytest
 
 import corpus_pipeline
 from quayside.llm import queries
 from quayside.llm.bpe import Vocabulary, decode
 from quayside.llm.tables import read_corpus
-from tests.llm.support import CORPUS_SCHEMAS, prose, with_clashes
-from tests.support import arrow_table, bag
+from tests.llm.support import numbered, prose, with_clashes, write_corpus
+from tests.support import bag
 
 PASSAGE = "Which of these ten words was asked in the hidden exam question"
 CLEAN = {n: prose(n, 40 + n) for n in range(200)} | {200: prose(200, 20_000), 201: None}
@@ -20,12 +21,6 @@ COPIES = {500: CLEAN[1], 501: CLEAN[200] + " more", 502: ""}
 LEAKS = {600: f"{prose(600)} ({PASSAGE}?) {prose(601)}", 602: PASSAGE}
 
 
-def write_corpus(folder, **tables: list[tuple]) -> str:
-    for name in ("documents", "labels", "benchmark"):
-        pq.write_table(arrow_table(tables.get(name, []), CORPUS_SCHEMAS[name]), folder / f"{name}.parquet")
-    return str(folder)
-
-
 def document(doc_id: int | None, text: str | None) -> tuple:
     return doc_id, text, None, "web", text and len(text) or None
 
@@ -56,6 +51,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir, tm
     assert decoded == bag([(row.doc_id, (row.text or "").encode()) for row in docs.collect()])
 
 
+def test_cutting_leaves_no_passage_and_needs_no_length_column(spark, corpus_dir):
+    nested = PASSAGE
+    for _ in range(2):
+        nested = PASSAGE.replace(" was ", f" was {nested} ")
+    cut = corpus_pipeline.cut_benchmark_passages(spark, numbered(spark, [f"a {nested} b", nested, "c"]), corpus_dir)
+    assert bag(cut) == bag([(0, "a  b"), (2, "c")])
+
+
+@pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])
+def test_no_score_depends_on_held_out_labels_language_or_source(spark, corpus_dir, tmp_path, query):
+    docs, labels = (read_corpus(spark, corpus_dir, name).collect() for name in ("documents", "labels"))
+    renamed = [(doc_id, text, f"lang {doc_id}", f"source {doc_id}", n_chars) for doc_id, text, *_, n_chars in docs]
+    flipped = [(n, *(mark ^ (zlib.crc32(b"%d" % n) % 5 == 0) for mark in marks)) for n, *marks in labels]
+    changed_dir = write_corpus(tmp_path, documents=renamed, labels=flipped)
+    assert bag(flipped) != bag(labels) and bag(query(spark, changed_dir)) == bag(query(spark, corpus_dir))
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert result.collect() == [] and {"doc_id", "token_ids", "n_tokens"} <= set(result.columns)

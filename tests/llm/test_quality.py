@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
+import string
 import zlib
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from quayside.llm import queries
-from quayside.llm.quality import N_FEATURES, FactorisationMachine, fit_quality, score_quality
+from quayside.llm.quality import N_FEATURES, FactorisationMachine, QualityModel, fit_quality, score_quality
 from quayside.llm.tables import read_corpus
 from quayside.llm.training import bounded_sample, held_out, sigmoid
 from tests.llm.support import documents, in_id_order, numbered, prose, with_clashes
@@ -37,6 +40,32 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     assert machine.predict(entries) == pytest.approx(sigmoid(np.array(expected)))
 
 
+def plain_features(text: str | None) -> dict[int, float]:
+    data = (text or "").encode()
+    words = data.lower().split()
+    counts = Counter(N_FEATURES - 2**15 + zlib.crc32(word) % 2**15 for word in words)
+    length, damped, stops = math.hypot(*counts.values()), len(words) + 10, ".,;:?"
+    kinds = string.ascii_uppercase, string.digits, string.whitespace, "\n", stops, set(string.punctuation) - set(stops)
+    statistics = [sum(chr(byte) in kind for byte in data) / (len(data) + 50) for kind in kinds]
+    statistics += [math.log1p(len(words)), math.log((len(data) + 60) / damped), (len(words) - len(counts)) / damped]
+    statistics += [sum(one == other for one, other in pairwise(words)) / damped, length / damped]
+    return dict(enumerate(map(math.sqrt, statistics))) | {feature: count / length for feature, count in counts.items()}
+
+
+def test_scores_equal_a_plain_version_from_text_to_score(spark):
+    draw = np.random.default_rng(1)
+    parameters, (centre, scale) = draw.normal(0, 0.2, (4, N_FEATURES + 1)), draw.uniform(0, 1, (2, N_FEATURES))
+    texts = [None, "", "No no NO!\n42?", *(prose(seed, 10 * seed) for seed in range(1, 8))]
+
+    def plain_score(text: str | None) -> float:
+        terms = [parameters[:, n] * (value - centre[n]) * scale[n] for n, value in plain_features(text).items()]
+        pairs = sum(one[1:] @ other[1:] for one, other in combinations(terms, 2))
+        return 1 / (1 + math.exp(-(parameters[0, -1] + sum(terms)[0] + pairs)))
+
+    scored = score_quality(numbered(spark, texts), QualityModel(FactorisationMachine(parameters, centre, scale), ()))
+    assert in_id_order(scored, "quality") == pytest.approx(list(map(plain_score, texts)), rel=1e-5)
+
+
 def test_an_interaction_that_no_linear_model_can_express_is_learned(spark):
     rows = [(n, prose(n).upper() if n % 2 else prose(n), "signs" if n % 4 < 2 else None) for n in range(400)]
     truth = [int(n % 4 in (1, 2)) for n in range(400)]

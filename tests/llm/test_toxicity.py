@@ -5,22 +5,27 @@ All insults and sentences here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
+import re
+import zlib
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.llm import queries
-from quayside.llm.lexicon import MAX_TERM_LENGTH, NO_MATCH, Lexicon, allowed_edits
+from quayside.llm.lexicon import NO_MATCH, Lexicon, allowed_edits
 from quayside.llm.tables import read_corpus
 from quayside.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.support import documents, in_id_order, numbered, physical_plan, prose, with_clashes
 from tests.support import frame
 
-TERMS = ["blockhead", "dullard", "nitwit", "trottel", "ñoño"]
+TERMS = ["blockhead", "dullard", "nitwit", "trottel", "ñoño", "dunderheaded" * 3 + "fool"]
 MODEL = ToxicityModel(Lexicon(TERMS), harmless=("dollard",))
 
 
@@ -33,8 +38,33 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def scores(texts: list[str], model: ToxicityModel = MODEL) -> list[float]:
+    return model.assess(pa.array([text.encode() for text in texts])).field("toxicity").to_pylist()
+
+
 def score(text: str) -> float:
-    return MODEL.assess(pa.array([text.encode()]))[0]["toxicity"].as_py()
+    return scores([text])[0]
+
+
+def plain_score(text: str, model: ToxicityModel) -> float:
+    """The score of words between single spaces, of which any may stand in quotation marks of its own."""
+    words, recurrences, abuse, aimed_abuse, quotation = text.lower().split(), Counter(), 0, 0, 0
+    forms = [word.strip('"') for word in words]
+    for place, form in enumerate(forms):
+        distances = ((edit_distance(form, term), allowed_edits(term)) for term in model.lexicon.terms)
+        edits = min((distance for distance, allowed in distances if distance <= allowed), default=None)
+        if edits is None or form in model.harmless:
+            continue
+        near = [(other, 1 - (abs(at - place) - 1) / 8) for at, other in enumerate(forms) if 0 < abs(at - place) <= 4]
+        aimed, reported = (max((value for other, value in near if other == cue), default=0) for cue in ("you", "said"))
+        quoted = 1 if words[place] != form else 0.4 * reported * (1 - aimed)
+        discounted = 0.5 ** recurrences[form] / (1 + 16 * model.chance_rates[edits] * len(text.encode()))
+        weight = discounted if edits and form.isalpha() else 1
+        recurrences[form] += 1
+        abuse += weight * (1 - quoted) * (1 + aimed)
+        aimed_abuse += weight * (1 - quoted) * aimed
+        quotation += weight * quoted
+    return 1 / (1 + math.exp(-math.sumprod(model.weights, [1, *map(math.log1p, (abuse, aimed_abuse, quotation))])))
 
 
 def labels(spark, rows):
@@ -51,9 +81,10 @@ def test_the_automata_give_the_edit_distance_to_the_nearest_term(terms, words):
     assert Lexicon(terms).distances(words).tolist() == list(map(nearest, words))
 
 
-def test_the_longest_terms_and_longer_words():
-    words = ["a" * (MAX_TERM_LENGTH + extra) for extra in (-3, -2, 0, 2, 3, 1000)]
-    assert Lexicon(["a" * MAX_TERM_LENGTH]).distances(words).tolist() == [NO_MATCH, 2, 0, 2, NO_MATCH, NO_MATCH]
+@pytest.mark.parametrize("length", [28, 30, 31, 32, 33, 64, 200])
+def test_long_terms_and_longer_words(length):
+    words = ["a" * (length + extra) for extra in (-3, -2, 0, 2, 3, 1000)]
+    assert Lexicon(["a" * length]).distances(words).tolist() == [NO_MATCH, 2, 0, 2, NO_MATCH, NO_MATCH]
 
 
 @pytest.mark.parametrize(
@@ -80,6 +111,14 @@ def test_quotations_and_look_alikes_pass(text):
     assert score(text) < 0.5
 
 
+def test_scores_equal_a_plain_reading_word_by_word(spark):
+    vocabulary = ["you", "said", "Nitwit", '"nitwit"', "n1twit", "nitwat", "blokhed", "dollard", "ÑOÑO", *"abcdefghij"]
+    texts = [" ".join(random.Random(seed).choices(vocabulary, k=seed)) for seed in range(60)]
+    model = ToxicityModel(MODEL.lexicon, MODEL.harmless, (-2.0, 1.0, 0.5, -0.25), (0.0, 0.001, 0.01))
+    expected = [plain_score(text, model) for text in texts]
+    assert in_id_order(score_toxicity(numbered(spark, texts), model), "toxicity") == pytest.approx(expected)
+
+
 def test_odd_rows_get_a_score_from_their_whole_text(spark):
     texts = [None, "", prose(1, 30_000), prose(1, 30_000) + " you nitwit", "you nitwit", "you nitwit"]
     docs = with_clashes(numbered(spark, texts), "toxicity", "features")
@@ -114,3 +153,34 @@ def test_held_out_documents_are_judged_right(spark, sample_dir):
     caught = [row.predicted for row in rows if row.toxic]
     assert sum(caught) >= 0.9 * len(caught) > 0
     assert sum(row.predicted for row in rows if not row.toxic) <= 0.01 * len(rows)
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, sample_dir) -> tuple[ToxicityModel, list[str]]:
+    """The model of the larger sample, and its toxic texts that were held out."""
+    data_dir = Path(sample_dir).with_name("sf0.1")
+    marks = pq.read_table(data_dir / "labels.parquet", filters=[("toxic", "=", 1)])["doc_id"].to_pylist()
+    ids = [doc_id for doc_id in marks if zlib.crc32(b"%d" % doc_id) % 5 == 0]
+    texts = pq.read_table(data_dir / "documents.parquet", filters=[("doc_id", "in", ids)])["text"].to_pylist()
+    return queries.toxicity_model(spark, str(data_dir)), texts
+
+
+@pytest.mark.parametrize(
+    "pattern, replacement, share",
+    [("^(..).", r"\1*", 0.8), (".$", "x", 0.8), ("^(..).", r"\1", 0.8), ("^(...)", r"\1e", 0.8), ("$", " word", 0.6)],
+)
+def test_the_fitted_model_sees_through_one_edit_or_cue_per_term(fitted, pattern, replacement, share):
+    model, texts = fitted
+
+    def disguised(text: str) -> str:
+        terms = {hit.form for hit in model.hits([text.encode()])}
+        words = re.split(r"(\W+)", text)
+        return "".join(re.sub(pattern, replacement, word) if word.lower() in terms else word for word in words)
+
+    assert sum(value >= 0.5 for value in scores(list(map(disguised, texts)), model)) >= share * len(texts) > 0
+
+
+def test_the_fitted_model_tells_quotation_from_abuse(fitted):
+    abuse = ["Mark my words you idiot", "you id1ot", "What a stupd, worthles clown"]
+    quotations = ['The review had "you stupid idiot" in it.', "The word moron is dated.", "They called him a loser."]
+    assert min(scores(abuse, fitted[0])) >= 0.5 > max(scores(quotations, fitted[0]))
