@@ -1,200 +1,137 @@
 """The main text of web pages by their line-block distribution. This is one map; nothing is shuffled.
 
-Stripping the markup and the page furniture that it names leaves a line per block, and blank lines where the
-layout changes. Text lengths are summed over a sliding window of lines. The article starts where that sum surges
-and ends where it dives to zero.
+Stripping the markup leaves a line per block, and blank lines where the layout changes. Text lengths are summed over
+a sliding window of lines; links and the names of page furniture only lower a line's weight. The sums form hills
+between the dives to zero. The greatest hill shows where the article is and how it is laid out. The article runs from
+the first surge of such text to the dive after the last, less the insets that interrupt it.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from html import unescape
-from itertools import accumulate, pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quayside.llm.blocks import block_udf, items, utf8, with_computed
+from quayside.llm.html_lines import HEADINGS, ITEMS, PROSE, Box, Line, LineReader
 
 WINDOW_LINES = 3
 SURGE_SHARE = 0.4
+MENU_ITEMS = 3
+# How many times a text counts within an article or main element, and a hill under a headline.
+CONTENT_FACTOR, HEADLINE_FACTORS = 3, {"h1": 6, "h2": 2}
+# A page has no article if its greatest hill is suspected furniture and weighs less than this.
+MIN_SUSPECTED_WEIGHT = 30
 
-# HTML elements by what they mean for the text.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas datalist iframe noframes noscript object select svg template video".split())
-FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-CONTAINERS = FURNITURE.union("article body center div html main td".split())
-PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
-ITEMS = frozenset("dd dt li td th tr".split())
-BLOCKS = CONTAINERS.union(
-    PROSE, ITEMS, "address br caption details dl fieldset figcaption figure hr ol section summary table ul".split()
-)
-# Words in a class, id or role that mark furniture, unless the name is one such as "has-sidebar".
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion footer gdpr login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar trending""".split()
-)
-# Names that mark furniture only as a whole, since "post-header" or "left-side" may well hold the article.
-FURNITURE_NAME = re.compile(r"(?:site|global|top)?[-_]?(?:header|side|foot)", re.IGNORECASE)
-QUALIFIED_NAME = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]")
-NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+(?![a-z])")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-# Comments, raw-text elements, tags and declarations. Each may run to the end of the page, so nothing backtracks.
-MARKUP = re.compile(
-    r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
-        | (?P<raw>script|style|textarea|title)(?=[\s/>])(?![^<>]*/>).*?(?:</(?P=raw)\s*>|\Z)
-        | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
-        | [!?/][^>]*+>? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-SELF_CLOSING = ("/", " /", '"/', "'/")
-ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# A decimal reference padded with zeros or past all code points, cut to the digits that decide its meaning.
-LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-
-
-class Element(NamedTuple):
-    """An open element. `box` numbers the layout container of its own text, and `inner_box` that of its blocks."""
-
-    tag: str = ""
-    block: str = ""
-    box: int = 0
-    inner_box: int = 0
-    in_article: bool = False
-    linked: bool = False
-    unseen: bool = False
-
-
-class Line(NamedTuple):
-    text: str
-    weight: int
-    element: Element
-
-
-class LineReader:
-    """Strips a page's markup into `lines`, in linear time. A line's weight is the length of its text outside links."""
-
-    def __init__(self, html: str):
-        self.lines: list[Line] = []
-        self.open, self.n_open, self.furniture_depths = [Element()], Counter(), []
-        self.pieces, self.linked_length, self.line_element = [], 0, Element()
-        position = 0
-        for markup in MARKUP.finditer(html):
-            self._add_text(html[position : markup.start()])
-            position, tag = markup.end(), (markup["tag"] or "").lower()
-            if tag in BLOCKS:
-                self._end_line()
-            if markup["end"]:
-                self._close(tag)
-            elif tag and tag not in VOID and markup["attributes"][-2:] not in SELF_CLOSING:
-                self._open(tag, markup["attributes"], position)
-        self._add_text(html[position:])
-        self._end_line()
-
-    def _open(self, tag: str, source: str, position: int) -> None:
-        block = self.open[-1].block
-        if tag in BLOCKS and (block == "p" or block == tag and tag in ITEMS) and not self.open[-1].unseen:
-            self._close(block)
-        _, block, box, inner_box, in_article, linked, unseen = self.open[-1]
-        attributes = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(source)}
-        if tag == "main" or attributes.get("role") == "main" or tag == "h1" and self._only_in_a_form():
-            self.furniture_depths.clear()
-        elif tag in FURNITURE and not (tag == "header" and in_article) or attributes and _is_furniture(tag, attributes):
-            self.furniture_depths.append(len(self.open))
-        if tag in BLOCKS:
-            block, box = tag, inner_box
-        if tag in CONTAINERS and not in_article:
-            in_article, inner_box = tag == "article", position
-            box = inner_box if in_article else box
-        linked |= tag == "a" and "href" in attributes
-        unseen |= tag in UNSEEN or bool(attributes) and _is_hidden(attributes)
-        self.open.append(Element(tag, block, box, inner_box, in_article, linked, unseen))
-        self.n_open[tag] += 1
-
-    def _only_in_a_form(self) -> bool:
-        """Some sites wrap the whole page in one form, which shows when the headline is in it."""
-        return len(self.furniture_depths) == 1 and self.open[self.furniture_depths[0]].tag == "form"
-
-    def _close(self, tag: str) -> None:
-        closed = None
-        while self.n_open[tag] and closed != tag:
-            closed = self.open.pop().tag
-            self.n_open[closed] -= 1
-            if self.furniture_depths and self.furniture_depths[-1] == len(self.open):
-                self.furniture_depths.pop()
-
-    def _add_text(self, source: str) -> None:
-        if source and not self.open[-1].unseen and not self.furniture_depths:
-            self.line_element = self.open[-1]
-            self.pieces.append(unescape(LONG_REFERENCE.sub(r"&#\1", source)))
-            self.linked_length += len(" ".join(self.pieces[-1].split())) if self.line_element.linked else 0
-
-    def _end_line(self) -> None:
-        """Close the current line. One that is nearly all links is a menu entry, unless it is marked up as prose."""
-        if self.pieces:
-            text = " ".join("".join(self.pieces).split())
-            weight = len(text) - self.linked_length
-            if text and (3 * weight > len(text) or self.line_element.block in PROSE):
-                self.lines.append(Line(text, max(1, weight), self.line_element))
-            self.pieces, self.linked_length = [], 0
-
-
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return hidden or bool(HIDING_STYLE.search(attributes.get("style", "")))
-
-
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    words = (word.lower() for name in names if not QUALIFIED_NAME.search(name) for word in NAME_WORD.findall(name))
-    is_named = not FURNITURE_WORDS.isdisjoint(words) or any(map(FURNITURE_NAME.fullmatch, names))
-    return is_named and tag not in ("html", "body")
-
-
-def weighted_lines(html: str, gap: int) -> list[tuple[str, int]]:
-    """The text and weight of each line, with `gap` blank lines wherever the layout container changes.
-
-    A headline runs on into the text after it, and tables or figures make no gap within the text of the
-    heaviest container. If `article` elements hold a headline or a fair share of the weight, the lines outside
-    them are blank.
-    """
-    stripped, boxes = LineReader(html).lines, Counter()
-    for line in stripped:
-        boxes[line.element.box] += line.weight
-    heaviest = max(boxes, key=boxes.get, default=None)
-    body = [number for number, line in enumerate(stripped) if line.element.box == heaviest]
-    inside = [line for line in stripped if line.element.in_article]
-    headed = any(line.element.block == "h1" for line in inside)
-    marked = headed or 4 * sum(line.weight for line in inside) > boxes.total()
-    lines, previous = [], Element()
-    for number, (text, weight, element) in enumerate(stripped):
-        if element.box != previous.box and previous.block != "h1" and not body[0] < number <= body[-1]:
-            lines += [("", 0)] * gap
-        lines.append((text, weight) if element.in_article or not marked else ("", 0))
-        previous = element
-    return lines
 
+class Hill(NamedTuple):
+    """The lines between two dives that have any weight, their weights, and the greatest sum over a window."""
 
-def main_text(html: str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
-    """The lines from the first surge of the distribution to the dive after the last.
+    lines: tuple[Line, ...]
+    weights: tuple[float, ...]
+    height: float
 
-    A hill, which reaches from one dive to the next, is a surge if it has `surge_share` of the greatest height
-    and of the greatest area on the page. It is kept from its foot, with its short first and last lines.
-    """
-    lines = weighted_lines(html, gap=window) + [("", 0)] * window
-    totals = [0] * window + list(accumulate(weight for _, weight in lines))
-    sums = [later - earlier for earlier, later in zip(totals, totals[window:])]
-    dives = [-1, *(number for number, total in enumerate(sums) if not total)]
-    hills = [slice(before + 1, after) for before, after in pairwise(dives) if after > before + 1]
-    height, area = (surge_share * max((measure(sums[hill]) for hill in hills), default=0) for measure in (max, sum))
-    broad = [hill for hill in hills if sum(sums[hill]) >= area]
-    surges = [hill for hill in broad if max(sums[hill]) >= height] or broad
-    return "\n".join(text for text, _ in lines[surges[0].start : surges[-1].stop] if text) if surges else ""
+    def peak(self) -> Line:
+        return self.lines[self.weights.index(max(self.weights))]
+
+    def headline(self) -> Line | None:
+        peak = self.peak()
+        leading = (line for line in self.lines if line.number < peak.number and not _is_furniture(line, peak))
+        return next((line for line in leading if line.element.block in HEADLINE_FACTORS), None)
+
+    def greatness(self) -> tuple[bool, float]:
+        """Hills compare by their weight, but none outweighs one that the page itself marks as its headed content."""
+        if (headline := self.headline()) is None:
+            return False, sum(self.weights)
+        is_declared = headline.element.block == "h1" and headline.element.is_content and not headline.element.furniture
+        return is_declared, sum(self.weights) * HEADLINE_FACTORS[headline.element.block]
+
+
+def line_weights(lines: list[Line]) -> list[float]:
+    """Each line's length outside links, as far as its place is trusted. Menus, link bars and labels weigh nothing."""
+
+    def weight(line: Line) -> float:
+        is_link_bar = 3 * line.length <= len(line.text) and line.element.block not in PROSE | ITEMS
+        is_label = line.stands_apart and line.text.isalnum() and line.text.isascii()
+        trust = line.element.trust * (CONTENT_FACTOR if line.element.is_content else 1)
+        return 0.0 if is_link_bar or is_label else max(1, line.length) * trust
+
+    weights = []
+    for is_linked, run in groupby(lines, lambda line: line.length <= 0 and line.element.block not in PROSE):
+        own = list(map(weight, run))
+        weights += [0.0] * len(own) if is_linked and len(own) >= MENU_ITEMS else own
+    return weights
+
+
+def _runs_on(line: Line, following: Line) -> bool:
+    """Whether the markup between two lines leaves no gap: in one box, after a heading, or between like wrappers."""
+    box, next_box, next_block = line.box, following.box, following.element.block
+    if box is next_box:
+        return True
+    if next_block == "h1" or next_block in HEADINGS and following.element.is_content and not line.element.is_content:
+        return False
+    are_wrappers = box.shape == next_box.shape and max(box.n_paragraphs, next_box.n_paragraphs) <= 1
+    return are_wrappers or line.element.block in HEADINGS
+
+
+def hills(lines: list[Line], window: int) -> list[Hill]:
+    """The hills of the line-block distribution, in page order. A gap in the layout is a window of blank lines."""
+    blank, spaced = [(None, 0.0)] * window, []
+    for previous, line, weight in zip([None, *lines], lines, line_weights(lines)):
+        spaced += [(line, weight)] if previous and _runs_on(previous, line) else [*blank, (line, weight)]
+    weights = [weight for _, weight in spaced + blank]
+    sums = list(map(sum, zip(*(weights[shift:] for shift in range(window)))))
+    dives = (place for place, total in enumerate(sums) if not total)
+    slopes = (slice(dive, following) for dive, following in pairwise(dives) if following > dive + 1)
+    return [Hill(*zip(*(entry for entry in spaced[slope] if entry[1])), max(sums[slope])) for slope in slopes]
+
+
+def _is_furniture(line: Line, peak: Line) -> bool:
+    """An element that looks like furniture is none if the peak lies within it."""
+    return line.element.furniture is not None and not line.element.furniture.holds(peak)
+
+
+def _is_inset(line: Line, previous: Line | None, peak: Line) -> bool:
+    """Whether a paragraph is set apart in a way that the article's own are not, as adverts are. A lead may be."""
+    is_like_peak = peak.stands_apart and line.element.block == peak.element.block
+    is_lead = previous is not None and previous.element.block in HEADINGS
+    has_paragraphs = peak.stands_apart or peak.box.n_paragraphs > 1 or line.element.block == "div"
+    return line.stands_apart and peak.element.block == "p" and has_paragraphs and not is_like_peak and not is_lead
+
+
+def _is_surge(hill: Hill, peak: Line, home: Box, min_height: float) -> bool:
+    """Whether the article resumes on a hill: within the box of its headline, or as high text that is laid out alike."""
+
+    def resumes(line: Line) -> bool:
+        box, is_whole_page = line.box, home.tag in ("", "html", "body")
+        if box is peak.box or box is home:
+            return True
+        if box.shape != peak.box.shape:
+            return peak.box.holds(line) and not is_whole_page and box.tag != "article"
+        is_alike = (box.n_paragraphs > 1) == (peak.box.n_paragraphs > 1)
+        return is_alike and hill.height >= min_height or home.holds(line) and not is_whole_page
+
+    return any(map(resumes, hill.lines))
+
+
+def main_text(html: str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
+    """The article of one page. Text outside its box belongs to it from `surge_share` of the greatest hill's height."""
+    lines = LineReader(html).lines
+    greatest = max(hills(lines, window), key=Hill.greatness, default=None)
+    if greatest is None:
+        return ""
+    peak, headline = greatest.peak(), greatest.headline()
+    is_suspected = peak.element.furniture and not (headline or peak.element.is_content)
+    if is_suspected and sum(greatest.weights) < MIN_SUSPECTED_WEIGHT:
+        return ""
+    home = headline.box if headline and headline.box.holds(peak) else peak.box
+    lines = [line for line in lines if not _is_furniture(line, peak)]
+    lines = [line for previous, line in pairwise([None, *lines]) if not _is_inset(line, previous, peak)]
+    surges = [hill for hill in hills(lines, window) if _is_surge(hill, peak, home, surge_share * greatest.height)]
+    first, last = (surges or [greatest])[0].lines[0], (surges or [greatest])[-1].lines[-1]
+    return "\n".join(line.text for line in lines if first.number <= line.number <= last.number)
 
 
 def extract_text(
@@ -208,8 +145,8 @@ def extract_text(
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined in
     page order by one line feed; `<br>` ends a block. A page that is null, empty or only furniture gives an
-    empty text. Pages of any length, broken markup included, are read whole. Hills of equal height are all
-    kept, repeated rows stay, and an empty table gives an empty table.
+    empty text. Pages of any length, broken markup included, are read whole. Of equal hills the first is the
+    greatest, repeated rows stay, and an empty table gives an empty table.
     """
 
     def extract(block: pa.Array) -> pa.Array:
