@@ -25,8 +25,6 @@ from pyspark.sql.types import StructType
 from quayside.llm.blocks import block_udf, items, lists, offsets, records, utf8, with_fields
 from quayside.llm.bpe import BLOCK_BYTES, Vocabulary
 
-PART_TURNS = 4096
-PART_BYTES = 4 << 20
 AUDIT_FIELDS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 
 
@@ -101,34 +99,38 @@ def render_conversations(
     template: ChatTemplate = INSTRUCTION_TEMPLATE,
     loss_roles: Sequence[str] = ("assistant",),
     learn_stop: bool = True,
-    part_turns: int = PART_TURNS,
-    part_bytes: int = PART_BYTES,
+    part_turns: int | None = None,
+    part_bytes: int | None = None,
 ) -> DataFrame:
-    """Render rows of (conv_id, turn, role, text) as `conv_id`, `part`, `formatted` and `loss_spans`.
+    """Render rows of (conv_id, turn, role, text) as `conv_id`, `formatted` and `loss_spans`.
 
     The spans, in UTF-8 bytes, cover the texts of the `loss_roles`, and with `learn_stop` their closing control
     strings. Rows go by turn, nulls first, and on ties by role and text; repeated rows are all rendered. A null
     role or text is empty, and rows with a null `conv_id` are one conversation. Other columns are ignored.
 
-    A conversation is one row unless it runs past turn `part_turns` or past `part_bytes`. Then it is cut between
-    turns into rows that, in the order of `part`, spell the whole rendering. No turn is ever cut or dropped.
+    A conversation is one row, however long, and an empty table gives none. For conversations that are too long
+    for that, two options cut between turns, into rows that in the order of an added `part` spell the rendering.
+    `part_bytes` starts a part after about so many bytes, but never between a prompt and its answer. `part_turns`
+    starts one at every multiple of that turn number, which lets many tasks share a conversation.
     """
     role, text = (utf8(name).cast("string") for name in ("role", "text"))
-    stretch = F.call_function("div", F.greatest(F.col("turn").cast("bigint"), F.lit(0)), F.lit(part_turns))
+    stretch = _quotient(F.greatest(F.col("turn").cast("bigint"), F.lit(0)), part_turns)
     rows = turns.select("conv_id", "turn", stretch.alias("stretch"), role.alias("role"), text.alias("text"))
     opening, closing = template.wrapping(F.col("role"))
-    in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
-    size = F.octet_length("rendered")
+    keys = ["conv_id", "stretch"] if part_turns else ["conv_id"]
+    so_far = Window.partitionBy(*keys).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    size, is_learned = F.octet_length("rendered"), F.col("role").isin(*loss_roles)
     placed = (
-        rows.repartition("conv_id", "stretch")
+        rows.repartition(*keys)
         .withColumn("rendered", F.concat(opening, template.escape(F.col("text")), closing))
-        .withColumn("offset", F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size)
+        .withColumn("offset", F.sum(size).over(so_far) - size)
+        .withColumn("prompt_offset", F.max(F.when(is_learned, 0).otherwise(F.col("offset"))).over(so_far))
+        .withColumn("piece", _quotient(F.col("prompt_offset"), part_bytes))
     )
     start = F.col("offset") + F.octet_length(opening)
     end = F.col("offset") + size - (0 if learn_stop else F.octet_length(closing))
-    span = F.when(F.col("role").isin(*loss_roles), F.struct(start.alias("start"), end.alias("end")))
-    piece = F.call_function("div", F.col("offset"), F.lit(part_bytes))
-    parts = placed.groupBy("conv_id", "stretch", piece.alias("piece")).agg(
+    span = F.when(is_learned, F.struct(start.alias("start"), end.alias("end")))
+    parts = placed.groupBy("conv_id", "stretch", "piece").agg(
         F.min("offset").alias("origin"),
         F.sort_array(F.collect_list(F.struct("offset", "rendered"))).alias("turns"),
         F.sort_array(F.collect_list(span)).alias("spans"),
@@ -139,18 +141,24 @@ def render_conversations(
 
     return parts.select(
         "conv_id",
-        F.struct("stretch", "piece").alias("part"),
+        *([F.struct("stretch", "piece").alias("part")] if part_turns or part_bytes else []),
         F.array_join("turns.rendered", "").alias("formatted"),
         F.transform("spans", from_origin).alias("loss_spans"),
     )
 
 
+def _quotient(value: Column, divisor: int | None) -> Column:
+    return F.call_function("div", value, F.lit(divisor)) if divisor else F.lit(0).cast("bigint")
+
+
 def with_loss_mask(
     rendered: DataFrame, vocabulary: Vocabulary, template: ChatTemplate = INSTRUCTION_TEMPLATE
 ) -> DataFrame:
     """Add `token_ids` and `loss_mask`, which is true for each token that overlaps one of the `loss_spans`.
 
     The template's control strings must be special tokens, so that no token reaches across the edge of a turn.
+    A rendering of any length is encoded whole, and a null or empty one has no tokens. Repeated rows stay, columns
+    with the names of the new ones are replaced, and an empty table gives an empty table.
     """
     if not set(template.controls()) <= set(vocabulary.specials):
         raise ValueError("Load the vocabulary with the template's control strings as its specials.")
@@ -161,7 +169,7 @@ def with_loss_mask(
 def _mask(vocabulary: Vocabulary, texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
     ids = vocabulary.encode(texts)
     token_edges = offsets(pc.binary_length(vocabulary.tokens).to_numpy()[ids.flatten().to_numpy()])
-    origins = np.repeat(offsets(pc.binary_length(texts).to_numpy())[:-1], spans.value_lengths().to_numpy())
+    origins = np.repeat(offsets(pc.binary_length(texts).to_numpy())[:-1], spans.value_lengths().fill_null(0))
     starts, ends = (origins + spans.flatten().field(edge).to_numpy() for edge in ("start", "end"))
     begun, over = np.searchsorted(starts, token_edges[1:], "left"), np.searchsorted(ends, token_edges[:-1], "right")
     return records(token_ids=ids, loss_mask=pa.ListArray.from_arrays(ids.offsets, begun > over))
@@ -206,5 +214,7 @@ def audit_conversations(
 
     schema = StructType([*encoded.select("conv_id").schema.toNullable(), *StructType.fromDDL(AUDIT_FIELDS)])
     runs = block_udf(partial(_masked_texts, vocabulary), "array<binary>")("token_ids", "loss_mask")
-    parts = encoded.select("conv_id", "part", "formatted", runs.alias("runs")).repartition("conv_id")
-    return parts.sortWithinPartitions("conv_id", "part").drop("part").mapInArrow(audit_all, schema)
+    parts = encoded.withColumn("runs", runs)
+    if "part" in parts.columns:
+        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return parts.select("conv_id", "formatted", "runs").mapInArrow(audit_all, schema)

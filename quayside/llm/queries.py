@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import bpe, neighbours
 from quayside.llm.blocks import block_udf, items, offsets, records, with_fields
+from quayside.llm.chat import INSTRUCTION_TEMPLATE, audit_conversations, render_conversations, with_loss_mask
 from quayside.llm.decontamination import find_contamination
 from quayside.llm.filter_audit import audit_filters, common_failures, text_signals
 from quayside.llm.html_text import extract_text
@@ -98,6 +99,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(_verdicts("quality", GOOD_FROM))
 
 
+def checked_conversations(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Render, encode and mask whole conversations, and return the digests of what can be read back from that."""
+    vocabulary = bpe.Vocabulary.load(rank_file(tokenizer_dir), INSTRUCTION_TEMPLATE.controls())
+    return audit_conversations(with_loss_mask(render_conversations(turns, learn_stop=False), vocabulary), vocabulary)
+
+
+def chat_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each conversation's turns, and the text under its loss mask, as digests read back from its chat format."""
+    return checked_conversations(read_corpus(spark, data_dir, "conversations"), tokenizer_dir)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among 24 shards of nearly equal bytes and similar language, source and length."""
     assignment = assign_shards(read_corpus(spark, data_dir, "documents"), SHARD_DIMENSIONS, N_SHARDS)

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.llm import queries
@@ -17,7 +18,7 @@ from quayside.llm.chat import (
     render_conversations,
     with_loss_mask,
 )
-from tests.llm.support import CORPUS_SCHEMAS, prose, with_clashes
+from tests.llm.support import CORPUS_SCHEMAS, physical_plan, prose, with_clashes
 from tests.support import bag, frame
 
 FRAGMENTS = [*INSTRUCTION_TEMPLATE.controls(), "<", "[", "\\", "/s>", "INST]", "<\\/s>", " ", "\n", "é🙂", "$1", "a"]
@@ -79,6 +80,29 @@ def test_a_huge_conversation_becomes_rows_of_bounded_size(spark):
     assert [len(part.formatted) for part in parts] == [5_000] * 40
 
 
+def test_a_conversation_is_one_row_unless_cutting_is_asked_for(spark):
+    given = turns(spark, [(1, 4095 + n, ["user", "assistant"][n % 2], "x" * 1_500_000) for n in range(4)])
+    assert [len(row.loss_spans) for row in render_conversations(given).collect()] == [2]
+    parts = render_conversations(given, part_bytes=100).collect()
+    assert [(row.formatted[:6], len(row.loss_spans)) for row in parts] == [("[INST]", 1)] * 2
+
+
+def test_a_null_rendering_has_no_tokens(spark, vocabulary):
+    spans = "array<struct<start bigint, end bigint>>"
+    nulls = spark.range(1).selectExpr("NULL::string AS formatted", f"NULL::{spans} AS loss_spans", "id AS token_ids")
+    assert with_loss_mask(nulls, vocabulary).select("token_ids", "loss_mask").collect() == [([], [])]
+
+
+def test_the_query_reads_back_a_table_with_extra_columns_after_one_shuffle(spark, sample_dir, tmp_path):
+    table = extended = pq.read_table(f"{sample_dir}/conversations.parquet")
+    for name in ("source", "formatted", "part", "place", "n_turns"):
+        extended = extended.append_column(name, table["role"])
+    pq.write_table(extended, tmp_path / "conversations.parquet")
+    result = queries.chat_round_trip(spark, str(tmp_path))
+    assert physical_plan(result).count("Exchange") == 1
+    assert bag(result.drop("formatted_chars")) == bag(source_digests(list(bag(table).elements())))
+
+
 def test_an_empty_table_has_no_conversations(spark, vocabulary):
     encoded = with_loss_mask(render_conversations(turns(spark, [])), vocabulary)
     assert audit_conversations(encoded, vocabulary).collect() == []
