@@ -21,6 +21,8 @@ from quayside.session import materialize
 
 RECORD_OVERHEAD = 8
 TARGET_BYTES = 1 << 30
+# The share of a shard by which a cut may miss its aim, to keep equal texts together.
+GROUP_SLACK = 0.125
 # A position along a dimension is the coordinate, then a hash of the text, then a hash of the row.
 COORDINATE_BITS, TEXT_BITS, ROW_BITS = 12, 26, 24
 HISTOGRAM_BARS, MIN_BARS_PER_NODE = 1 << 14, 8
@@ -35,17 +37,21 @@ def assign_shards(
     target_bytes: int = TARGET_BYTES,
     doc_id: str = "doc_id",
     text: str = "text",
+    group_slack: float = GROUP_SLACK,
 ) -> DataFrame:
     """One row per document: its id, `size`, `text_crc32`, `row_hash`, `shard` and gapless `slot` within that.
 
     There are `n_shards`, or as many as give each about `target_bytes`. A size is the text's UTF-8 bytes plus 8,
-    so 8 for a null or empty text. A node for an odd number of shards is split in their proportion, and every cut
-    misses its aim by at most half of the largest document. With fewer documents than shards, some stay empty.
+    so 8 for a null or empty text. A node for an odd number of shards is split in their proportion. With fewer
+    documents than shards, some stay empty.
 
-    Numbers are placed along a dimension by their logarithm, other values by a hash, and nulls first. Equal
-    texts are one point, and share a shard if together they are no larger than the largest document; a cut may
-    pass through a larger group. Ties are broken by hashes, so partitioning does not affect the result. Repeated
-    rows and null ids get a slot each. Other columns are ignored, and an empty table gives no rows.
+    Equal texts are one point, and a cut goes to the nearer edge of the group that it falls in. It passes through
+    the group, between the two nearest documents, only if that outweighs a shard's target size, or if the edge
+    misses the aim by more than `group_slack` of it. So by default no group of up to a quarter of a shard is split.
+
+    Numbers are placed along a dimension by their logarithm, other values by a hash, and nulls first. Ties are
+    broken by hashes, so partitioning does not affect the result. Repeated rows and null ids get a slot each.
+    Other columns are ignored, and an empty table gives no rows.
     """
     rows = materialize(
         docs.select(
@@ -59,15 +65,15 @@ def assign_shards(
     )
     axes = range(max(1, len(dimensions)))
     limits = [F.array([limit(F.col("measures")[axis]) for axis in axes]) for limit in (F.min, F.max)]
-    n_rows, n_bytes, largest, lows, highs = rows.agg(F.count("*"), F.sum("size"), F.max("size"), *limits).first()
+    n_rows, n_bytes, lows, highs = rows.agg(F.count("*"), F.sum("size"), *limits).first()
     n_shards = max(1, math.ceil((n_bytes or 0) / target_bytes)) if n_shards is None else n_shards
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
 
-    points = materialize(_points(rows, largest or 0, lows, highs)).withColumn("node", F.lit(0))
+    points = materialize(_points(rows, lows, highs)).withColumn("node", F.lit(0))
     nodes = [range(n_shards)]
     while any(len(shards) > 1 for shards in nodes):
-        points = _split(points, nodes, axes)
+        points = _split(points, nodes, axes, (n_bytes or 0) / n_shards, group_slack)
         nodes = [half for shards in nodes for half in (shards[: len(shards) // 2], shards[len(shards) // 2 :])]
     placed = points.withColumn("shard", _per_node([shards.start for shards in nodes]).cast("int"))
 
@@ -117,7 +123,7 @@ def _measures(docs: DataFrame, dimensions: Sequence[str]) -> list[Column]:
     return list(map(measure, dimensions, kinds)) or [F.lit(0.0)]
 
 
-def _points(rows: DataFrame, largest: int, lows: list[float | None], highs: list[float | None]) -> DataFrame:
+def _points(rows: DataFrame, lows: list[float | None], highs: list[float | None]) -> DataFrame:
     """Give each row a unique `draw`, its text's `coordinates` on one integer scale, and a `tie_break`."""
     numbered = with_numbers(rows, "copy", "row_hash", F.spark_partition_id(), ["id"])
     drawn = numbered.withColumn("draw", F.xxhash64("row_hash", "copy"))
@@ -127,8 +133,8 @@ def _points(rows: DataFrame, largest: int, lows: list[float | None], highs: list
         for axis, (low, high) in enumerate(zip(lows, highs))
     ]
     coordinates = F.array([F.coalesce(coordinate, F.lit(0)) for coordinate in scaled])
-    grouped = with_group_totals(drawn, "text_hash", F.col("draw"), coordinates=coordinates, weight=F.sum("size"))
-    within_group = F.when(F.col("weight") > largest, F.pmod("draw", F.lit(1 << ROW_BITS))).otherwise(0)
+    grouped = with_group_totals(drawn, "text_hash", F.col("draw"), coordinates=coordinates)
+    within_group = F.pmod("draw", F.lit(1 << ROW_BITS))
     tie_break = F.shiftleft(F.pmod("text_hash", F.lit(1 << TEXT_BITS)), ROW_BITS) + within_group
     return grouped.select("id", "size", "text_crc32", "row_hash", "draw", "coordinates", tie_break.alias("tie_break"))
 
@@ -138,7 +144,7 @@ def _per_node(values: Sequence[int]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")[F.col("node")]
 
 
-def _split(points: DataFrame, nodes: list[range], axes: range) -> DataFrame:
+def _split(points: DataFrame, nodes: list[range], axes: range, target: float, slack: float) -> DataFrame:
     """Move the points of node `i` to node `2i` or `2i + 1`, which get the lower and upper half of its shards."""
     widths = [F.max(F.col("coordinates")[axis]) - F.min(F.col("coordinates")[axis]) for axis in axes]
     widest, aims = [0] * len(nodes), [0] * len(nodes)
@@ -146,34 +152,41 @@ def _split(points: DataFrame, nodes: list[range], axes: range) -> DataFrame:
         widest[node], aims[node] = width.index(max(width)), weight * (len(nodes[node]) // 2) // len(nodes[node])
     coordinate = F.col("coordinates")[_per_node(widest).cast("int")]
     placed = points.withColumn("position", F.shiftleft(coordinate, TEXT_BITS + ROW_BITS) + F.col("tie_break"))
-    upper = F.col("position") >= _per_node(_weighted_cuts(placed, aims))
+    upper = F.col("position") >= _per_node(_weighted_cuts(placed, aims, target, slack))
     return placed.withColumn("node", 2 * F.col("node") + upper.cast("int")).drop("position")
 
 
-def _weighted_cuts(points: DataFrame, aims: list[int]) -> list[int]:
-    """Per node, the position that has as nearly as possible its aim of bytes below it.
+def _weighted_cuts(points: DataFrame, aims: list[int], target: float, slack: float) -> list[int]:
+    """Per node, the position that has its aim of bytes below it, as nearly as the rule for groups allows.
 
-    Each pass sums the bytes by bar over the range that is still open, and keeps the bar that holds the aim.
+    Each pass sums the bytes by bar over the ranges that are still open, and keeps the bar that holds the aim. Bars
+    are as wide as a power of two, so none cuts through a group before the range has come down to that one group.
     """
-    cuts = [0] * len(aims)
+    cuts, missing, position = [0] * len(aims), list(aims), F.col("position")
     open_ranges = {node: (0, 1 << COORDINATE_BITS + TEXT_BITS + ROW_BITS) for node, aim in enumerate(aims) if aim}
-    position = F.col("position")
-    while open_ranges:
+
+    def is_one_group(low: int, high: int) -> bool:
+        return low >> ROW_BITS == high >> ROW_BITS
+
+    def bar_bits(low: int, high: int) -> int:
         n_bars = max(MIN_BARS_PER_NODE, HISTOGRAM_BARS // len(open_ranges))
+        return max(((high - low) // n_bars).bit_length(), 0 if is_one_group(low, high) else ROW_BITS)
+
+    while open_ranges:
         lows, highs = zip(*(open_ranges.get(node, (0, -1)) for node in range(len(aims))))
-        step = _per_node([max(0, high - low) // n_bars + 1 for low, high in zip(lows, highs)])
-        inside = F.call_function("div", position - _per_node(lows), step)
-        bar = F.when(position < _per_node(lows), -1).when(position > _per_node(highs), n_bars).otherwise(inside)
-        bars = points.groupBy("node", bar.alias("bar")).agg(F.sum("size"), F.min(position), F.max(position))
+        bar = F.call_function("shiftright", position, _per_node(list(map(bar_bits, lows, highs))).cast("int"))
+        # A filter would be pushed below all earlier levels and repeat their expressions. A generator stays here.
+        open_bar = F.explode(F.when(position.between(_per_node(lows), _per_node(highs)), F.array(bar)))
+        inside = points.withColumn("bar", open_bar)
+        bars = inside.groupBy("node", "bar").agg(F.sum("size"), F.min(position), F.max(position))
         for node, histogram in groupby(sorted(bars.collect()), attrgetter("node")):
-            if node not in open_ranges:
-                continue
-            missing = aims[node]
             for _, _, weight, low, high in histogram:
-                if missing < weight:
+                if missing[node] < weight:
                     break
-                missing -= weight
-            open_ranges[node], cuts[node] = (low, high), low if 2 * missing <= weight else high + 1
-            if low == high:
+                missing[node] -= weight
+            miss = min(missing[node], weight - missing[node])
+            is_whole_group = is_one_group(low, high) and not is_one_group(*open_ranges[node])
+            open_ranges[node], cuts[node] = (low, high), low if miss == missing[node] else high + 1
+            if low == high or is_whole_group and weight <= target and miss <= slack * target:
                 del open_ranges[node]
     return cuts

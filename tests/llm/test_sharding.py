@@ -5,14 +5,18 @@ from __future__ import annotations
 import math
 import random
 import zlib
+from bisect import bisect
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm import queries
 from quayside.llm.sharding import assign_shards, write_shards
-from tests.llm.support import physical_plan, prose, with_clashes
+from quayside.llm.tables import read_corpus
+from tests.llm.support import physical_plan, prose, with_clashes, write_corpus
 from tests.support import bag, frame
 
 SCHEMA = "doc_id bigint, text string, source string, year double"
@@ -38,6 +42,22 @@ def assert_even_and_gapless(rows: list, n_shards: int) -> None:
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+def plain_tree(points: list[tuple], shards: range, target: float) -> list[tuple]:
+    """The (text_crc32, shard) of points, each its coordinates, its text's place on a tie, its checksum and its size."""
+    if len(shards) == 1 or not points:
+        return [(point[-2], shards[0]) for point in points]
+    widths = [max(values) - min(values) for values in zip(*(point[0] for point in points))]
+    axis, half = widths.index(max(widths)), len(shards) // 2
+    points = sorted(points, key=lambda point: (point[0][axis], point[1]))
+    below = [0, *accumulate(point[-1] for point in points)]
+    aim = below[-1] * half // len(shards)
+    misses, median = [abs(weight - aim) for weight in below], points[bisect(below, aim) - 1]
+    edges = [cut for cut in range(len(below)) if cut in (0, len(points)) or points[cut - 1] != points[cut]]
+    cut, group_size = min(edges, key=misses.__getitem__), points.count(median) * median[-1]
+    cut = cut if misses[cut] <= target / 8 and group_size <= target else misses.index(min(misses))
+    return plain_tree(points[:cut], shards[:half], target) + plain_tree(points[cut:], shards[half:], target)
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     return with_clashes(frame(spark, odd_rows(), SCHEMA), "size", "node", "shard", "slot", "id", "key")
@@ -76,6 +96,27 @@ def test_splits_follow_the_widest_dimension_until_the_target_is_reached(spark):
     assert sorted(map(sorted, shards.values())) == [list(range(first, first + 40, 2)) for first in (0, 1, 40, 41)]
 
 
+@pytest.mark.parametrize("unrelated", [[], [(9999, "x" * 400, "a", 0.0)]])
+def test_small_groups_stay_whole_whatever_else_the_table_holds(spark, unrelated):
+    pairs = [(n, f"{n // 2:092d}", "abc"[n % 3], float(n)) for n in range(2_000)]
+    placed = assign_shards(frame(spark, pairs + unrelated, SCHEMA), DIMENSIONS, 6).collect()
+    assert len({(row.text_crc32, row.shard) for row in placed}) == 1_000 + len(unrelated)
+
+
+def test_the_query_equals_a_plain_recursive_tree(spark, sample_dir, tmp_path):
+    rows = list(map(tuple, read_corpus(spark, sample_dir, "documents").collect()))
+    folder = write_corpus(tmp_path, documents=rows + [(-n, prose(0, 400), "en", "hot", 2_500) for n in range(500)])
+    measures = F.array(F.hash("lang"), F.hash("source"), F.log1p("n_chars"))
+    docs = read_corpus(spark, folder, "documents").select("text", F.xxhash64("text"), measures).collect()
+    spans, least = [(min(values), max(values)) for values in zip(*(doc[2] for doc in docs))], {}
+    for text, _, values in docs:
+        steps = [math.floor((value - low) * (4094 / (high - low))) for value, (low, high) in zip(values, spans)]
+        least[text] = list(map(min, steps, least.get(text, steps)))
+    points = [(least[text], tie % 2**26, zlib.crc32(text.encode()), len(text.encode()) + 8) for text, tie, _ in docs]
+    expected = plain_tree(points, range(24), sum(point[-1] for point in points) / 24)
+    assert bag(queries.document_shards(spark, folder), "text_crc32", "shard") == bag(expected)
+
+
 def test_too_few_rows_and_one_very_long_text(spark):
     rows = [(1, "x" * 1_000_000, None, None), (2, "y", None, None)]
     placed = assign_shards(frame(spark, rows, SCHEMA), [], 4).collect()
