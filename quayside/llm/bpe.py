@@ -8,6 +8,8 @@ use. A bucket is merged in one step, so the work grows with the bytes, however l
 from __future__ import annotations
 
 import base64
+import re
+import unicodedata
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -22,6 +24,16 @@ from quayside.llm.words import positions_in
 
 # Contractions, letters, digits, other signs and white space: the split that the rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Texts are split by Unicode 16, as tiktoken splits them. These letters and digits are those that it added to 15.1.
+ADDED_IN_UNICODE_16 = re.compile(
+    "[\u1c89-\u1c8a\ua7cb-\ua7cd\ua7da-\ua7dc\U000105c0-\U000105f3\U00010d40-\U00010d65\U00010d6f-\U00010d85"
+    "\U00010ec2-\U00010ec4\U00011380-\U00011389\U0001138b\U0001138e\U00011390-\U000113b5\U000113b7\U000113d1"
+    "\U000113d3\U000116d0-\U000116e3\U00011bc0-\U00011be0\U00011bf0-\U00011bf9\U00013460-\U000143fa"
+    "\U00016100-\U0001611d\U00016130-\U00016139\U00016d40-\U00016d6c\U00016d70-\U00016d79\U00018cff"
+    "\U0001ccf0-\U0001ccf9\U0001e5d0-\U0001e5ed\U0001e5f0-\U0001e5fa]"
+)
+# Every code point below U+0378 has long been assigned.
+MAY_BE_NEW = re.compile("[^\x00-\u0377]")
 BLOCK_BYTES = 3 << 20
 NONE = -1
 
@@ -98,9 +110,17 @@ class Vocabulary:
 
     def pre_tokens(self, text: str) -> list[str]:
         if not self.specials:
-            return self.pattern.findall(text, concurrent=False)
+            return self._split(text)
         parts = enumerate(self.special_pattern.split(text))
-        return [piece for index, part in parts for piece in ([part] if index % 2 else self.pattern.findall(part))]
+        return [piece for index, part in parts for piece in ([part] if index % 2 else self._split(part))]
+
+    def _split(self, text: str) -> list[str]:
+        """The matches of the pattern, to which a character from after Unicode 16 is neither letter nor digit."""
+        unknown = (sign for sign in set(text) if unicodedata.category(sign) == "Cn") if MAY_BE_NEW.search(text) else ()
+        stand_ins = {ord(sign): "\N{REPLACEMENT CHARACTER}" for sign in unknown if not ADDED_IN_UNICODE_16.match(sign)}
+        if not stand_ins:
+            return self.pattern.findall(text, concurrent=False)
+        return [text[slice(*match.span())] for match in self.pattern.finditer(text.translate(stand_ins))]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of UTF-8 texts. A pre-token that is itself a token is taken whole."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import struct
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -61,11 +62,17 @@ def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(spark, vo
 
 
 @settings(deadline=None, max_examples=100, derandomize=True)
-@given(st.lists(st.text(st.characters(codec="utf-8", exclude_categories=["Cn"])), min_size=1))
+@given(st.lists(st.text(st.characters(codec="utf-8")), min_size=1))
 def test_any_text_encodes_as_the_library_does(vocabulary, library, texts):
     assert encoded(vocabulary, texts) == list(map(library.encode_ordinary, texts))
 
 
+def test_every_code_point_is_split_from_a_contraction_as_the_library_splits_it(vocabulary, library):
+    signs = [chr(code) for code in (*range(0xD800), *range(0xE000, 0x40000))]
+    texts = [" ".join(f"{sign}'s" for sign in some) for some in batched(signs, 4096)]
+    assert encoded(vocabulary, texts) == list(map(library.encode_ordinary, texts))
+
+
 @settings(deadline=None, max_examples=300, derandomize=True)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), min_size=8, unique=True),
