@@ -67,6 +67,9 @@ class Box:
     def holds(self, line: Line) -> bool:
         return self.start <= line.number < self.end
 
+    def is_whole_page(self) -> bool:
+        return self.tag in ("", "html", "body")
+
 
 class Element(NamedTuple):
     """An open element, with the innermost `block`, `container` and `furniture` around its text.

@@ -8,6 +8,7 @@ the first surge of such text to the dive after the last, less the insets that in
 
 from __future__ import annotations
 
+import math
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -58,10 +59,14 @@ def line_weights(lines: list[Line]) -> list[float]:
         trust = line.element.trust * (CONTENT_FACTOR if line.element.is_content else 1)
         return 0.0 if is_link_bar or is_label else max(1, line.length) * trust
 
+    def may_be_menu_item(line: Line) -> bool:
+        is_in_closed_article = line.element.container.tag == "article" and line.element.container.end < math.inf
+        return line.length <= 0 and line.element.block not in PROSE and not is_in_closed_article
+
     weights = []
-    for is_linked, run in groupby(lines, lambda line: line.length <= 0 and line.element.block not in PROSE):
+    for may_be_menu, run in groupby(lines, may_be_menu_item):
         own = list(map(weight, run))
-        weights += [0.0] * len(own) if is_linked and len(own) >= MENU_ITEMS else own
+        weights += [0.0] * len(own) if may_be_menu and len(own) >= MENU_ITEMS else own
     return weights
 
 
@@ -89,23 +94,31 @@ def hills(lines: list[Line], window: int) -> list[Hill]:
 
 
 def _is_furniture(line: Line, peak: Line) -> bool:
-    """An element that looks like furniture is none if the peak lies within it."""
-    return line.element.furniture is not None and not line.element.furniture.holds(peak)
+    """An element that looks like furniture is none if the peak lies within it, or if it heads the peak's own box."""
+    if (furniture := line.element.furniture) is None or furniture.holds(peak):
+        return False
+    return furniture.tag != "header" or furniture.parent is not peak.box or peak.box.is_whole_page()
+
 
+def _is_inset(line: Line, previous: Line | None, peak: Line, home: Box) -> bool:
+    """Whether a line is set apart as adverts are: a lone link, or a paragraph wrapped unlike the article's own.
 
-def _is_inset(line: Line, previous: Line | None, peak: Line) -> bool:
-    """Whether a paragraph is set apart in a way that the article's own are not, as adverts are. A lead may be."""
-    is_like_peak = peak.stands_apart and line.element.block == peak.element.block
-    is_lead = previous is not None and previous.element.block in HEADINGS
-    has_paragraphs = peak.stands_apart or peak.box.n_paragraphs > 1 or line.element.block == "div"
-    return line.stands_apart and peak.element.block == "p" and has_paragraphs and not is_like_peak and not is_lead
+    A lead under a heading may be wrapped in any way, and so may text that the page marks as content.
+    """
+    block, is_lead = line.element.block, previous is not None and previous.element.block in HEADINGS
+    if line.length <= 0 and line is not peak and (line.stands_apart or block == "div"):
+        return True
+    if not line.stands_apart or peak.element.block != "p" or line.element.is_content or is_lead:
+        return False
+    is_part_of_body = line.box.shape == peak.box.shape and home.holds(line) and not home.is_whole_page()
+    return block == "div" or peak.box.n_paragraphs > 1 and not is_part_of_body
 
 
 def _is_surge(hill: Hill, peak: Line, home: Box, min_height: float) -> bool:
     """Whether the article resumes on a hill: within the box of its headline, or as high text that is laid out alike."""
 
     def resumes(line: Line) -> bool:
-        box, is_whole_page = line.box, home.tag in ("", "html", "body")
+        box, is_whole_page = line.box, home.is_whole_page()
         if box is peak.box or box is home:
             return True
         if box.shape != peak.box.shape:
@@ -128,7 +141,7 @@ def main_text(html: str, window: int = WINDOW_LINES, surge_share: float = SURGE_
         return ""
     home = headline.box if headline and headline.box.holds(peak) else peak.box
     lines = [line for line in lines if not _is_furniture(line, peak)]
-    lines = [line for previous, line in pairwise([None, *lines]) if not _is_inset(line, previous, peak)]
+    lines = [line for previous, line in pairwise([None, *lines]) if not _is_inset(line, previous, peak, home)]
     surges = [hill for hill in hills(lines, window) if _is_surge(hill, peak, home, surge_share * greatest.height)]
     first, last = (surges or [greatest])[0].lines[0], (surges or [greatest])[-1].lines[-1]
     return "\n".join(line.text for line in lines if first.number <= line.number <= last.number)
