@@ -19,12 +19,24 @@ from pyspark.sql import functions as F
 from quayside.session import materialize
 
 RAKED, SPLICED, STAYS = range(3)
+RANK_BITS = 6
+TOP_RANK = (1 << RANK_BITS) - 1
+
+
+def node_id(depth: Column) -> Column:
+    """A new id for each row, which must be stored before it is used. It ends in the node's rank.
+
+    That is the number of trailing zeros of its depth. Along a chain, every other node then ranks below both of its
+    neighbours, and again so once those are gone.
+    """
+    rank = F.least(F.bit_count(depth.bitwiseAND(-depth) - F.lit(1).cast("bigint")), F.lit(TOP_RANK))
+    return F.shiftleft(F.monotonically_increasing_id(), RANK_BITS) + rank
 
 
 def subtree_totals(forest: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Each `node` with its `amounts` summed over its subtree, itself included.
 
-    `node` and `parent` are structs with the node's `depth` among their fields. A root's parent is null.
+    `node` and `parent` are `node_id`s. A root's parent is null.
     """
     return expand(contract(forest, amounts), amounts)
 
@@ -39,9 +51,7 @@ def contract(forest: DataFrame, amounts: Sequence[str]) -> list[DataFrame]:
 
 
 def _rank(node: str) -> Column:
-    """The lowest set bit of a node's depth. Along a chain, every other node ranks below both of its neighbours."""
-    depth = F.col(node)["depth"]
-    return F.when(depth > 0, depth.bitwiseAND(-depth)).otherwise(1 << 62)
+    return F.col(node).bitwiseAND(TOP_RANK)
 
 
 def _with_fates(nodes: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.blocks import items
-from quayside.llm.contraction import subtree_totals
+from quayside.llm.contraction import node_id, subtree_totals
 from quayside.llm.groups import broadcast_if_few, with_looked_up, with_numbers
 from quayside.session import materialize
 
@@ -71,37 +71,43 @@ def prefix_trie(steps: DataFrame, conversations: DataFrame | None = None, lane_t
     integers. The conversation with a null id counts as a member, but names no node and is not listed. Without
     any conversation there are no rows, not even a root.
     """
-    steps = steps.select("conv_id", "depth", "digest", "tokens")
-    members = steps.select("conv_id").union((steps if conversations is None else conversations).select("conv_id"))
-    prefixes = materialize(_prefixes(steps, lane_turns).unionByName(_roots(members), allowMissingColumns=True))
-    merged = prefixes.groupBy("node", "parent", "tokens")
-    nodes = materialize(merged.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")))
+    prefixes = materialize(_prefixes(steps.select("conv_id", "depth", "digest", "tokens"), lane_turns))
+    members = prefixes.where("node.depth = 1").select("conv_id")
+    if conversations is not None:
+        members = members.union(conversations.select("conv_id")).distinct()
+    at_root = members.withColumns({"node": _node(*(F.lit(0) for _ in NODE)), "tokens": F.lit(0)})
+    nodes = _linked_nodes(prefixes.unionByName(at_root, allowMissingColumns=True))
 
-    children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    counted = nodes.join(children, "node", "left").fillna({"n_children": 0})
     own = {"n_leaves": (F.col("n_children") == 0).cast("bigint"), "saved_tokens": F.expr("(n_convs - 1) * tokens")}
-    totals = subtree_totals(counted.withColumns(own), list(own))
+    trie = nodes.join(subtree_totals(nodes.withColumns(own), list(own)), "node")
+    ends = F.coalesce(F.lower(F.hex("ends")), F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return trie.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *own, ends)
 
-    parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    named = with_looked_up(nodes.select("node", "parent"), parents, "parent", F.col("node")).drop("parent")
-    trie = counted.join(totals, "node").join(named, "node").join(_end_digests(prefixes), "node", "left")
-    ends = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
-    return trie.select("conv_id", "node.depth", "parent_conv_id", "n_convs", "n_children", *own, ends)
+
+def _linked_nodes(prefixes: DataFrame) -> DataFrame:
+    """Equal prefixes merged, with all that needs no subtree. `node` and `parent` become ids of eight bytes."""
+    merged = prefixes.groupBy("node", "parent", "tokens")
+    nodes = merged.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
+    nodes = materialize(nodes.withColumn("id", node_id(F.col("node.depth"))))
+    children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
+    parents = nodes.select(F.col("node").alias("parent"), F.struct("id", "conv_id").alias("above"))
+    linked = with_looked_up(nodes, parents, "parent", F.col("id"))
+    described = linked.join(children, "node", "left").join(_end_digests(prefixes), "node", "left")
+    names = {"depth": "node.depth", "node": "id", "parent": "above.id", "parent_conv_id": "above.conv_id"}
+    renamed = described.withColumns({name: F.col(source) for name, source in names.items()}).drop("id", "above")
+    return materialize(renamed.fillna({"n_children": 0}))
 
 
 def _node(*fields: Column) -> Column:
     return F.struct(*(field.cast("bigint").alias(name) for field, name in zip(fields, NODE)))
 
 
-def _roots(members: DataFrame) -> DataFrame:
-    return members.distinct().withColumns({"node": _node(*(F.lit(0) for _ in NODE)), "tokens": F.lit(0)})
-
-
 def _prefixes(steps: DataFrame, lane_turns: int) -> DataFrame:
     """The `node` that each step leads to, and the `parent` that it leaves."""
     hashed = F.sha2(F.concat("digest", F.col("depth").cast("string").cast("binary")), 256)
     terms = {half: F.conv(hashed.substr(1 + 16 * n, 16), 16, -10).cast("bigint") for n, half in enumerate(HALVES)}
-    laned = steps.withColumns({"member": F.struct("conv_id"), "lane": F.floor(F.col("depth") / lane_turns)} | terms)
+    lane = {"member": F.struct("conv_id"), "lane": F.floor(F.col("depth") / lane_turns)}
+    laned = materialize(steps.withColumns(terms).drop("digest")).withColumns(lane)
 
     lanes_before = Window.partitionBy("member").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     carries = (F.bit_xor(F.bit_xor(half)).over(lanes_before).alias(f"{half}_before") for half in HALVES)
@@ -115,7 +121,7 @@ def _prefixes(steps: DataFrame, lane_turns: int) -> DataFrame:
 
 
 def _end_digests(prefixes: DataFrame) -> DataFrame:
-    """`ends_sha256` of each node at which a conversation ends.
+    """The digest of the ids that each node `ends`, if any.
 
     Ids are sorted and spelled out in short stretches by many tasks. SHA-256 is sequential, so the stretches of one
     node then stream through one digest, and are never held together.
@@ -124,18 +130,18 @@ def _end_digests(prefixes: DataFrame) -> DataFrame:
     ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").cast("binary")
     stretches = ends.groupBy("node", F.shiftright("conv_id", STRETCH_BITS).alias("stretch")).agg(ids.alias("ids"))
     in_order = stretches.repartition("node").sortWithinPartitions("node", "stretch").select("node.*", "ids")
-    digests = in_order.mapInArrow(_digest_stretches, "depth bigint, high bigint, low bigint, ends_sha256 string")
-    return digests.select(F.struct(*NODE).alias("node"), "ends_sha256")
+    digests = in_order.mapInArrow(_digest_stretches, "depth bigint, high bigint, low bigint, ends binary")
+    return digests.select(F.struct(*NODE).alias("node"), "ends")
 
 
 def _digest_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def digest(stretches: Iterator[tuple]) -> str:
+    def digest(stretches: Iterator[tuple]) -> bytes:
         state = hashlib.sha256(next(stretches)[-1])
         for *_, ids in stretches:
             state.update(b"," + ids)
-        return state.hexdigest()
+        return state.digest()
 
     rows = (row for batch in batches for row in zip(*map(items, batch.columns)))
     nodes = ((*node, digest(stretches)) for node, stretches in groupby(rows, itemgetter(0, 1, 2)))
     for results in batched(nodes, 10_000):
-        yield pa.record_batch(list(map(pa.array, zip(*results))), [*NODE, "ends_sha256"])
+        yield pa.record_batch(list(map(pa.array, zip(*results))), [*NODE, "ends"])

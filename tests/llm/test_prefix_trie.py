@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from quayside.llm import queries
-from quayside.llm.contraction import RAKED, SPLICED, contract, expand
+from quayside.llm.contraction import RAKED, SPLICED, contract, expand, node_id
 from quayside.llm.prefix_trie import conversation_steps, prefix_trie
+from quayside.session import materialize
 from tests.llm.support import CORPUS_SCHEMAS, with_clashes, write_corpus
 from tests.support import bag, frame
 
@@ -83,11 +84,12 @@ def test_a_deep_forest_contracts_in_few_passes_and_expands_to_every_total(spark)
     totals = [row[-1] for row in rows]
     for node in reversed(range(2, len(rows))):
         totals[parents[node]] += totals[node]
-    above = F.when(F.col("depth") > 0, F.struct((F.col("depth") - 1).alias("depth"), F.col("above").alias("id")))
-    forest = frame(spark, rows, "id bigint, depth bigint, above bigint, amount bigint")
+    nodes = frame(spark, rows, "id bigint, depth bigint, above bigint, amount bigint")
+    nodes = materialize(nodes.withColumn("node", node_id(F.col("depth"))))
 
-    passes = contract(forest.withColumns({"node": F.struct("depth", "id"), "parent": above}), ["amount"])
+    passes = contract(nodes.join(nodes.selectExpr("id AS above", "node AS parent"), "above", "left"), ["amount"])
 
     assert len(passes) <= 2 * len(rows).bit_length() < max(depths) // 10
     assert {RAKED, SPLICED} <= {row.fate for row in passes[0].collect()}
-    assert bag(expand(passes, ["amount"]), "node.id", "amount") == bag(list(enumerate(totals)))
+    expanded = expand(passes, ["amount"]).join(nodes.select("node", "id"), "node")
+    assert bag(expanded, "id", "amount") == bag(list(enumerate(totals)))
