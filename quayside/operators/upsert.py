@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.months import month_index
+from quayside.operators.common import join_null_safe
 from quayside.schemas import BATCH_ORDER, FACT_KEY
 
 MERGE_KEY = ("key_order", *FACT_KEY, "name_key")
@@ -57,6 +58,19 @@ def upsert_releases(stored: DataFrame, batches: DataFrame) -> DataFrame:
     return latest_per_key(_stacked(stored, batches), "archive_year", "is_new", *BATCH_ORDER).drop("is_new")
 
 
+def release_changes(stored: DataFrame, releases: DataFrame) -> DataFrame:
+    """The rows with which `upsert_releases` would add a key, or change its value, name or archive year.
+
+    Left out are those that only repeat the stored row, and those that a later release holds against. Both sides
+    have one row per key, so the join has no hot key.
+    """
+    content, before = F.struct("archive_year", "country_name", "value_cad"), F.col("before")
+    known = with_merge_key(stored).select(*MERGE_KEY, content.alias("before"))
+    is_overruled = F.struct(before["archive_year"].alias("archive_year")) > F.struct("archive_year")
+    compared = join_null_safe(with_merge_key(releases), known, MERGE_KEY, "left")
+    return compared.where(~content.eqNullSafe(before) & ~is_overruled).select(releases.columns)
+
+
 def upsert_newest(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """Like `upsert_latest`, but a stored row holds against a batch older than the one that wrote it.
 

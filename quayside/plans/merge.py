@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.conform import conform_facts
-from quayside.operators.upsert import latest_per_key, upsert_latest, upsert_releases
+from quayside.operators.upsert import latest_per_key, release_changes, upsert_latest, upsert_releases
 from quayside.schemas import BATCH_ORDER, FACT_COLUMNS
 from quayside.session import materialize
 from quayside.settings import utc_stamp
@@ -20,6 +20,8 @@ from quayside.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+Upsert = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def import_store(store: VersionedTable, facts: DataFrame) -> None:
     """Make existing facts, of any accepted schema, the whole content of a store, with one row per key.
@@ -31,21 +33,24 @@ def import_store(store: VersionedTable, facts: DataFrame) -> None:
     store.replace(unique.select(*FACT_COLUMNS))
 
 
-def merge_batches(
-    store: VersionedTable,
-    batches: DataFrame,
-    upsert: Callable[[DataFrame, DataFrame], DataFrame] = upsert_latest,
-) -> set[str]:
+def merge_batches(store: VersionedTable, batches: DataFrame, upsert: Upsert = upsert_latest) -> set[str]:
     """Upsert batch rows and return the months they touch. No other month is read, and without rows none is written.
 
     The batches are read once, and cut down to the winning row of each key before they meet the store.
     """
-    rows = _store_rows(store, batches)
-    rows = materialize(upsert(rows.limit(0), rows))
-    if months := store.partitions_of(rows):
-        store.replace(upsert(store.read(months), rows), months)
-    log.info("Merged batches for %d month(s) into %s", len(months), store.path)
-    return months
+    return _rewrite_months(store, _winning_rows(store, batches, upsert), upsert)
+
+
+def merge_releases(store: VersionedTable, releases: DataFrame) -> set[str]:
+    """Upsert batch rows that have an `archive_year`, and return the months that they change.
+
+    A release restates its whole year, mostly with the figures that it gave before. Such a repeat is no new write:
+    the stored row keeps the batch name under which it came, and a month of nothing but repeats keeps its files.
+    """
+    rows = _winning_rows(store, releases, upsert_releases)
+    if store.exists():
+        rows = materialize(release_changes(store.read(store.partitions_of(rows)), rows))
+    return _rewrite_months(store, rows, upsert_releases)
 
 
 def merge_staged(warehouse: Warehouse, now: datetime) -> set[str]:
@@ -58,7 +63,7 @@ def merge_staged(warehouse: Warehouse, now: datetime) -> set[str]:
     merged, staged = files.read_record(receipt), warehouse.staging.versions()
     waiting = warehouse.staging.read([batch for batch, version in staged.items() if merged.get(batch) != version])
     place = {"batch_name": F.concat_ws("_", F.lit(utc_stamp(now)), staged_batch()), "row_no": F.lit(0)}
-    months = merge_batches(warehouse.store, waiting.withColumns(place), upsert_releases)
+    months = merge_releases(warehouse.store, waiting.withColumns(place))
     files.write_record(receipt, staged)
     return months
 
@@ -72,6 +77,18 @@ def clean_up(store: VersionedTable) -> list[str]:
     return store.superseded_folders()
 
 
+def _winning_rows(store: VersionedTable, batches: DataFrame, upsert: Upsert) -> DataFrame:
+    rows = _store_rows(store, batches)
+    return materialize(upsert(rows.limit(0), rows))
+
+
+def _rewrite_months(store: VersionedTable, rows: DataFrame, upsert: Upsert) -> set[str]:
+    if months := store.partitions_of(rows):
+        store.replace(upsert(store.read(months), rows), months)
+    log.info("Merged batches for %d month(s) into %s", len(months), store.path)
+    return months
+
+
 def _store_rows(store: VersionedTable, rows: DataFrame) -> DataFrame:
     """Rows as the store keeps them. A folder name cannot tell an empty month from a missing one."""
     return store.typed(rows).withColumn("date", F.nullif("date", F.lit("")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import json
 import logging
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -13,13 +14,16 @@ import pytest
 from quayside.cli import main
 from quayside.operators import reports
 from quayside.operators.common import traded, trailing_window
+from quayside.plans.feeds import zipped_feeds
 from quayside.plans.forecast import publish_all_forecasts
-from quayside.plans.merge import import_store, merge_batches
+from quayside.plans.merge import import_store, merge_batches, merge_releases
 from quayside.plans.retention import growth
-from quayside.schemas import IMPORTS
+from quayside.plans.update import refresh_store
+from quayside.schemas import FACT_COLUMNS, IMPORTS
 from quayside.settings import Settings
 from quayside.sources.batches import read_batches
 from quayside.sources.names import Names
+from quayside.sources.versioned import NULL_PARTITION
 from quayside.streaming.feeds import follow_archives, follow_imports
 from quayside.streaming.runner import stream_lines, stream_table
 from quayside.streaming.store import follow_ledger, follow_report
@@ -60,6 +64,43 @@ def test_a_merge_reads_its_batches_once(spark, warehouse, tmp_path_factory):
     assert bag(warehouse.facts(), "value_cad") == bag([(47,), (48,), (49,)])
 
 
+def test_a_monthly_reload_writes_only_the_months_that_the_publisher_revised(warehouse, tmp_path_factory):
+    def months_written(day: int, values: dict[int, int]) -> set[str]:
+        landed, before = tmp_path_factory.mktemp("landed"), warehouse.store.versions()
+        text = "Year,HS,Country,Value\n" + "".join(f"{ym},1,BR,{value}\n" for ym, value in values.items())
+        (landed / "Imp_2026.zip").write_bytes(zipped({"ODPFN014_1.csv": text}))
+        (landed / "Exp_2026.zip").write_bytes(zipped({"ODPFN017_1.csv": text}))
+        refresh_store(zipped_feeds(str(landed)), warehouse, Settings(now=datetime(2026, 6, day), first_year=2026))
+        assert bag(warehouse.facts(), "value_cad") == bag([(value,) for value in values.values()] * 2)
+        return {date for date, _ in warehouse.store.versions().items() - before.items()}
+
+    published = {202601: 5, 202602: 6, 202603: 7}
+    assert months_written(1, published) == {"2026-01", "2026-02", "2026-03"}
+    assert months_written(2, published) == set() and len(warehouse.store.commits()) == 1
+    assert months_written(3, published | {202602: 0, 202604: 8}) == {"2026-02", "2026-04"}
+    assert [Path(folder).name for folder in warehouse.store.superseded_folders()] == ["date=2026-02"]
+
+
+def test_skipping_repeats_gives_the_store_of_a_plain_upsert(spark, warehouse):
+    draw, plain = random.Random(0), {}
+    for merge in range(4):
+        rows, before = [], dict(plain)
+        for row_no in range(60):
+            date, hs2 = draw.choice([None, *map(month, range(10))]), draw.choice(["84", None])
+            row = fact(date, "Export", hs2, None, draw.choice(["Peru", None]), None, draw.choice([0, 0, 0, 0, 1]))
+            rows.append((str(merge), row_no, *row, draw.choice([None, 2019, 2020, 2020])))
+        for _, _, *row in rows:
+            key = row[0], row[2], None if row[2] else row[4]
+            if key not in plain or (row[-1] or 0) >= (plain[key][-1] or 0):
+                plain[key] = tuple(row)
+
+        months = merge_releases(warehouse.store, frame(spark, rows, warehouse.store.schema))
+
+        assert bag(warehouse.store.read(), *FACT_COLUMNS, "archive_year") == bag(list(plain.values()))
+        assert months == {date or NULL_PARTITION for (date, *_), _ in plain.items() - before.items()}
+    assert 0 < len(months) < len({row[2] for row in rows})
+
+
 def test_streams_read_each_delivery_once_and_their_old_versions_are_listed(spark, warehouse, tmp_path, caplog, capsys):
     root, inbox, elsewhere = Path(warehouse.site_dir).parent, tmp_path / "inbox", tmp_path / "jobs"
     countries = frame(spark, [], "archive_year int, country_code string, country_name string")
