@@ -44,9 +44,11 @@ OPTIONS = {
     "--top-n": {"type": int, "help": f"members of the top series (default: {Settings.top_n})"},
     "--partner": {"help": f"code of the partner to forecast (default: {Settings.partner})"},
     "--horizon": {"type": int, "help": f"months to forecast (default: {ForecastSettings.horizon})"},
+    "--name-partners": {"action": "store_true", "help": "give the partner's name in a forecast, not its code"},
     "--all-partners": {"action": "store_true", "help": "write a document for every partner"},
 }
 LOAD_OPTIONS = ("--now", "--first-year", "--reprocess-all")
+FORECAST_OPTIONS = ("--partner", "--horizon", "--name-partners")
 
 
 def run_update(args: argparse.Namespace, warehouse: Warehouse) -> None:
@@ -158,7 +160,7 @@ def run_query(args: argparse.Namespace) -> None:
 
 
 JOBS = {
-    "update": (run_update, (*LOAD_OPTIONS, "--names", "--top-n", "--partner", "--horizon")),
+    "update": (run_update, (*LOAD_OPTIONS, "--names", "--top-n", *FORECAST_OPTIONS)),
     "extract": (run_extract, (*LOAD_OPTIONS, "--store")),
     "backfill": (run_backfill, ("--now",)),
     "merge": (run_merge, ("--batches", "--now")),
@@ -170,7 +172,7 @@ JOBS = {
     "reconcile": (run_reconcile, ("--controls",)),
     "superseded": (run_superseded, ("--jobs",)),
     "growth": (run_growth, ()),
-    "forecast": (run_forecast, ("--store", "--now", "--partner", "--horizon", "--all-partners")),
+    "forecast": (run_forecast, ("--store", "--now", *FORECAST_OPTIONS, "--all-partners")),
     "keep-forecasts": (run_keep_forecasts, ("--horizon", "--output")),
     "score-forecasts": (run_score_forecasts, ("--kept", "--output")),
     "follow-batches": (run_follow_batches, ("--inbox",)),

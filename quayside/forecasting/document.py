@@ -25,8 +25,20 @@ DOCUMENT_SCHEMA = (
 )
 
 
-def documents(outlooks: DataFrame, now: datetime, settings: ForecastSettings) -> DataFrame:
-    """One row per partner with its compact JSON `document`, nulls kept."""
+def current_names(facts: DataFrame) -> DataFrame:
+    """Each partner code's `country_name` in the latest month that has one; of several there, the last in order."""
+    named = facts.where(F.col("country_code").isNotNull() & F.col("country_name").isNotNull())
+    return named.groupBy("country_code").agg(F.max(F.struct("date", "country_name")).country_name.alias("country_name"))
+
+
+def documents(
+    outlooks: DataFrame, now: datetime, settings: ForecastSettings, names: DataFrame | None = None
+) -> DataFrame:
+    """One row per partner with its compact JSON `document`, nulls kept.
+
+    A document calls its partner by the code, or by its name where the `current_names` are given and have one.
+    """
+    partner = F.col("country_code") if names is None else F.coalesce("country_name", "country_code")
     entry = F.struct(
         F.array_position(F.lit(list(SERIES_NAMES)), F.col("series")).alias("place"),
         "series",
@@ -37,7 +49,7 @@ def documents(outlooks: DataFrame, now: datetime, settings: ForecastSettings) ->
     in_order = F.array_sort(F.collect_list(entry), lambda a, b: (a["place"] - b["place"]).cast("int"))
     metadata = F.struct(
         F.lit(utc_stamp(now)).alias("generated_at"),
-        F.col("country_code").alias("partner"),
+        partner.alias("partner"),
         F.lit(settings.horizon).alias("horizon_months"),
         *(F.lit(text).alias(name) for name, text in EXPLANATIONS.items()),
     )
@@ -45,6 +57,8 @@ def documents(outlooks: DataFrame, now: datetime, settings: ForecastSettings) ->
         F.map_from_arrays("entries.series", "entries.content").alias("series"), metadata.alias("metadata")
     )
     partners = outlooks.groupBy("country_code").agg(in_order.alias("entries"))
+    if names is not None:
+        partners = partners.join(names, "country_code", "left")
     return partners.select("country_code", F.to_json(content, {"ignoreNullFields": "false"}).alias("document"))
 
 

@@ -8,9 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.forecasting.document import documents
+from quayside.forecasting.document import current_names, documents
 from quayside.forecasting.outlook import outlooks
 from quayside.forecasting.series import partner_series, trim_partial_month
+from quayside.operators.common import trade_slice
 from quayside.operators.conform import conform_facts
 from quayside.session import materialize
 from quayside.settings import Settings
@@ -56,5 +57,7 @@ def read_documents(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def _documents(store: DataFrame, settings: Settings, partner: str | None = None) -> DataFrame:
-    trimmed = materialize(trim_partial_month(partner_series(conform_facts(store), partner)))
-    return documents(outlooks(trimmed, settings.forecast), settings.now, settings.forecast)
+    facts = conform_facts(store)
+    trimmed = materialize(trim_partial_month(partner_series(facts, partner)))
+    names = current_names(trade_slice(facts, partner=partner)) if settings.name_partners else None
+    return documents(outlooks(trimmed, settings.forecast), settings.now, settings.forecast, names)

@@ -66,6 +66,7 @@ class Settings:
     first_year: int = FIRST_YEAR
     reprocess_all: bool = False
     partner: str = FOCUS_PARTNER
+    name_partners: bool = False
     top_n: int = TOP_N
     snapshot_months: int = SNAPSHOT_MONTHS
     data_source: str = DATA_SOURCE
