@@ -8,7 +8,7 @@ in all of them. Equal masks are counted on the map side first, which leaves a pa
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import permutations
 
@@ -108,6 +108,17 @@ def audit_filters(
     return masks.groupBy("part", "mask").count().groupBy("part").applyInArrow(report, schema)
 
 
+def with_filter_outcomes(docs: DataFrame, failures: Mapping[str, Column], order: Sequence[str]) -> DataFrame:
+    """Add what became of each row in one `order` of the filters, which shows the documents behind an audit's counts.
+
+    `failed` lists the filters that it fails in that order, and `removed_by` is the first; null if the row is kept.
+    A condition that is null does not hold. Columns of those two names are replaced, all others and repeated rows
+    stay, and an empty table stays empty. Nothing is shuffled.
+    """
+    failed = F.array_compact(F.array(*(F.when(failures[name], name) for name in order))).cast("array<string>")
+    return docs.withColumns({"failed": failed, "removed_by": F.get(failed, 0)})
+
+
 def text_signals(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **carried: Column) -> DataFrame:
     """Per row its `id`, the `carried` expressions, and what common filters ask of a whole text.
 

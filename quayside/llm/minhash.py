@@ -126,6 +126,21 @@ def minhash_groups(
     )
 
 
+def drop_similar(
+    docs: DataFrame, scheme: MinMaxHash = MinMaxHash(), doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row of each of the `minhash_groups`, with all its columns: that with the least id.
+
+    Null ids come last, and rows with one id are told apart by a hash of their text. Of rows equal in both, any one
+    stays; they are cut down on the map side. Otherwise texts without words all stay. An empty table stays empty.
+    """
+    identity = F.struct(F.isnull(doc_id).alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
+    rows = docs.select(identity.alias("identity"), F.col(text).alias("text"), F.struct("*").alias("row"))
+    kept = minhash_groups(rows, scheme, "identity").where("kept").select("identity").distinct()
+    numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy("identity")))
+    return numbered.where(F.col("copy") == 1).join(kept, "identity", "left_semi").select("row.*")
+
+
 def _linked_roots(sets: DataFrame, all_texts: DataFrame, scheme: MinMaxHash) -> DataFrame:
     """The `component_roots` of the links between distinct sets.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.blocks import items
 from quayside.llm.contraction import node_id, subtree_totals
-from quayside.llm.groups import broadcast_if_few, with_looked_up, with_numbers
+from quayside.llm.groups import broadcast_if_few, with_group_totals, with_looked_up, with_numbers
 from quayside.session import materialize
 
 LANE_TURNS = 1 << 16
@@ -84,6 +84,30 @@ def prefix_trie(steps: DataFrame, conversations: DataFrame | None = None, lane_t
     return trie.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *own, ends)
 
 
+def trie_paths(steps: DataFrame, lane_turns: int = LANE_TURNS) -> DataFrame:
+    """Where each conversation of the `conversation_steps` lies in the `prefix_trie`, and what a cache saves on it.
+
+        conv_id, n_turns, n_tokens
+        end_conv_id      with `n_turns`, names the node at which it ends
+        cached_turns     the length of the longest opening that it shares with a conversation of a smaller id
+        cached_from      the least conversation with that opening; null if there is none
+        cached_tokens    the tokens of that opening; summed over all rows, they are the root's `saved_tokens`
+
+    The conversation with a null id comes after all others. Other columns are ignored, and no steps give no rows.
+    """
+    prefixes = materialize(_prefixes(steps.select("conv_id", "depth", "digest", "tokens"), lane_turns))
+    placed = with_group_totals(prefixes.drop("parent"), "node", F.col("conv_id"), least=F.min("conv_id"))
+    is_cached, place = ~F.col("least").eqNullSafe(F.col("conv_id")), F.struct("node.depth", "least")
+    return placed.groupBy("conv_id").agg(
+        F.count("*").alias("n_turns"),
+        F.sum("tokens").alias("n_tokens"),
+        F.max(place)["least"].alias("end_conv_id"),
+        F.count_if(is_cached).alias("cached_turns"),
+        F.max(F.when(is_cached, place))["least"].alias("cached_from"),
+        F.sum(F.when(is_cached, F.col("tokens")).otherwise(0)).alias("cached_tokens"),
+    )
+
+
 def _linked_nodes(prefixes: DataFrame) -> DataFrame:
     """Equal prefixes merged, with all that needs no subtree. `node` and `parent` become ids of eight bytes."""
     merged = prefixes.groupBy("node", "parent", "tokens")

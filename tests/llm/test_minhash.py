@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayside.llm import groups, minhash, queries
-from quayside.llm.minhash import MinMaxHash, minhash_groups
+from quayside.llm.minhash import MinMaxHash, drop_similar, minhash_groups
 from tests.llm.support import documents, numbered, prose, with_clashes
 from tests.support import bag
 
@@ -86,7 +86,16 @@ def test_near_copies_and_a_shared_passage_cost_a_few_comparisons_each(spark, com
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert minhash_groups(documents(spark, [])).collect() == []
+    assert minhash_groups(documents(spark, [])).collect() == drop_similar(documents(spark, [])).collect() == []
+
+
+def test_dropping_leaves_one_whole_row_of_each_group(spark):
+    text = words("w", range(300))
+    staying = [(2, edited(text, 1, 0)), (2, "another text"), (7, None), (8, None), (9, ""), (None, "no id")]
+    going = [(None, text), (3, text), (4, edited(text, 2, 1)), staying[0], staying[2], staying[-1]]
+    docs, expected = (with_clashes(documents(spark, rows), "identity", "row") for rows in (going + staying, staying))
+    kept = drop_similar(docs)
+    assert kept.columns == docs.columns and bag(kept.toArrow()) == bag(expected.toArrow())
 
 
 def test_the_query_on_the_sample(spark, sample_dir):

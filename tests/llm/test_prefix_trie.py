@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import queries
 from quayside.llm.contraction import RAKED, SPLICED, contract, expand, node_id
-from quayside.llm.prefix_trie import conversation_steps, prefix_trie
+from quayside.llm.prefix_trie import conversation_steps, prefix_trie, trie_paths
 from quayside.session import materialize
 from tests.llm.support import CORPUS_SCHEMAS, with_clashes, write_corpus
 from tests.support import bag, frame
@@ -66,6 +66,25 @@ def test_a_bushy_trie_of_odd_rows(spark):
     assert bag(trie) == bag(plain_trie({-9: [], 10**12: []} | ordered_turns(rows)))
 
 
+def test_paths_equal_a_cache_that_is_filled_in_order_of_id(spark):
+    draw, said = random.Random(2), [("user", "hi"), ("user", "é🙂!"), ("assistant", "hi"), (None, None)]
+    rows = [(draw.choice([None, *range(-3, 80)]), draw.choice([None, 0, 1, 2]), *draw.choice(said)) for _ in range(250)]
+    conversations, cache, expected = ordered_turns(rows), {}, []
+    for conv_id in sorted(conversations, key=lambda n: (n is None, n)):
+        turns = conversations[conv_id]
+        openings = [tuple(turns[: depth + 1]) for depth in range(len(turns))]
+        hits, tokens = [cache[opening] for opening in openings if opening in cache], [len(text) for _, text in turns]
+        cache = dict.fromkeys(openings, conv_id) | cache
+        cached = len(hits), hits[-1] if hits else None, sum(tokens[: len(hits)])
+        expected.append((conv_id, len(turns), sum(tokens), cache[openings[-1]], *cached))
+
+    steps = with_clashes(conversation_steps(frame(spark, rows, CORPUS_SCHEMAS["conversations"])), "node", "least")
+    assert bag(trie_paths(steps, lane_turns=2)) == bag(expected)
+    assert trie_paths(steps.limit(0)).collect() == []
+    *_, saved_at_the_root, _ = plain_trie(conversations)[0]
+    assert sum(row[-1] for row in expected) == saved_at_the_root > 0
+
+
 def test_the_query_on_the_sample(spark, sample_dir):
     rows = [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/conversations.parquet").to_pylist()]
     assert bag(queries.shared_openings(spark, sample_dir)) == bag(plain_trie(ordered_turns(rows)))
