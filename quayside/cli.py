@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quayside.plans import extract, forecast, merge, monitor, publish, retention, update
+from quayside.plans import extract, forecast, merge, monitor, publish, retention, summary, update
 from quayside.plans.feeds import FeedSource, unpacked_feeds, zipped_feeds
 from quayside.queries.catalog import ready_made_queries
 from quayside.schemas import NATIONAL_FEEDS, TABLE_SCHEMAS
@@ -86,6 +86,11 @@ def run_reports(args: argparse.Namespace, warehouse: Warehouse) -> None:
     publish.publish_reports(_store(args, warehouse), _names(args, warehouse), warehouse.site_dir, _settings(args))
 
 
+def run_publish(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Publish the ten datasets and the forecast, opening only the months that changed since the last time."""
+    summary.publish_site(warehouse, _names(args, warehouse), _settings(args))
+
+
 def run_snapshots(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Publish only the two province datasets of the latest twelve months, from those months alone."""
     publish.publish_snapshots(_store(args, warehouse), _names(args, warehouse), warehouse.site_dir, _settings(args))
@@ -166,6 +171,7 @@ JOBS = {
     "merge": (run_merge, ("--batches", "--now")),
     "import": (run_import, ("--parquet",)),
     "reports": (run_reports, ("--store", "--names", "--now", "--top-n")),
+    "publish": (run_publish, ("--names", "--now", "--top-n", *FORECAST_OPTIONS)),
     "snapshots": (run_snapshots, ("--store", "--names")),
     "changes": (run_changes, ("--old-site", "--output")),
     "products": (run_products, ("--names",)),

@@ -79,6 +79,17 @@ def upsert_newest(stored: DataFrame, batches: DataFrame) -> DataFrame:
     return latest_per_key(stored.unionByName(batches), *BATCH_ORDER)
 
 
+def newer_rows(stored: DataFrame, batches: DataFrame) -> DataFrame:
+    """The batch rows whose key is not stored from the same or a later place in the merge order.
+
+    Only these matter to `upsert_newest`. Both sides have one row per key, so the join has no hot key.
+    """
+    place = F.struct(*BATCH_ORDER)
+    known = with_merge_key(stored).select(*MERGE_KEY, place.alias("before"))
+    compared = join_null_safe(with_merge_key(batches), known, MERGE_KEY, "left")
+    return compared.where(F.col("before").isNull() | (place > F.col("before"))).select(batches.columns)
+
+
 def _stacked(stored: DataFrame, batches: DataFrame) -> DataFrame:
     old, new = stored.withColumn("is_new", F.lit(False)), batches.withColumn("is_new", F.lit(True))
     return old.unionByName(new, allowMissingColumns=True)

@@ -65,9 +65,19 @@ def plan_extraction(feeds: Feeds, years: Collection[int] | None) -> Extraction:
 
 
 def stage(feeds: Feeds, warehouse: Warehouse, years: Collection[int]) -> None:
-    """Replace the staged batches of the years that `feeds` holds."""
-    facts = lines_to_facts(feeds.lines, country_lookup(feeds.country_lines))
-    warehouse.staging.replace(facts, staged_batches(years))
+    """Replace the staged batches of the years that `feeds` holds.
+
+    A batch that comes out as it was staged before keeps its files, and only waits to be merged again.
+    """
+    staging, batches = warehouse.staging, set(staged_batches(years))
+    facts, repeated = lines_to_facts(feeds.lines, country_lookup(feeds.country_lines)), set()
+    if batches & staging.versions().keys():
+        facts = materialize(facts)
+        repeated = staging.repeated_partitions(facts, batches)
+        facts = facts.where(~staging.partition_of_row().isin(repeated))
+    if changed := batches - repeated:
+        staging.replace(facts, changed)
+    warehouse.requeue(repeated)
 
 
 def reconcile(lines: DataFrame, controls: DataFrame, path: str) -> DataFrame:

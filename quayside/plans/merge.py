@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.conform import conform_facts
-from quayside.operators.upsert import latest_per_key, release_changes, upsert_latest, upsert_releases
+from quayside.operators.upsert import (
+    latest_per_key,
+    newer_rows,
+    release_changes,
+    upsert_latest,
+    upsert_newest,
+    upsert_releases,
+)
 from quayside.schemas import BATCH_ORDER, FACT_COLUMNS
 from quayside.session import materialize
 from quayside.settings import utc_stamp
@@ -41,6 +48,20 @@ def merge_batches(store: VersionedTable, batches: DataFrame, upsert: Upsert = up
     return _rewrite_months(store, _winning_rows(store, batches, upsert), upsert)
 
 
+def merge_delivery(store: VersionedTable, batches: DataFrame) -> set[str]:
+    """Upsert batch rows that may come late or twice, by `upsert_newest`, and return the months that they change.
+
+    A month in which all of them yield keeps its files. Only a stored row whose batch is no older than the
+    delivery's oldest can hold against it. Usually there is none, which the files' statistics show without a scan.
+    """
+    rows = _winning_rows(store, batches, upsert_newest)
+    oldest = dict(rows.groupBy(store.partition_of_row()).agg(F.min(F.coalesce("batch_name", F.lit("")))).collect())
+    rivals = store.read(oldest).where(F.col("batch_name") >= min(oldest.values(), default=""))
+    if rivals.isEmpty():
+        return _rewrite_months(store, rows, upsert_newest, set(oldest))
+    return _rewrite_months(store, materialize(newer_rows(rivals, rows)), upsert_newest)
+
+
 def merge_releases(store: VersionedTable, releases: DataFrame) -> set[str]:
     """Upsert batch rows that have an `archive_year`, and return the months that they change.
 
@@ -59,7 +80,7 @@ def merge_staged(warehouse: Warehouse, now: datetime) -> set[str]:
     A receipt keeps an old batch from being merged again, which would undo later corrections. It is
     written last, so a stop just before it only repeats this merge.
     """
-    files, receipt = Files(warehouse.spark), f"{warehouse.staging.path}/merged.json"
+    files, receipt = Files(warehouse.spark), warehouse.merge_receipt
     merged, staged = files.read_record(receipt), warehouse.staging.versions()
     waiting = warehouse.staging.read([batch for batch, version in staged.items() if merged.get(batch) != version])
     place = {"batch_name": F.concat_ws("_", F.lit(utc_stamp(now)), staged_batch()), "row_no": F.lit(0)}
@@ -82,8 +103,8 @@ def _winning_rows(store: VersionedTable, batches: DataFrame, upsert: Upsert) ->
     return materialize(upsert(rows.limit(0), rows))
 
 
-def _rewrite_months(store: VersionedTable, rows: DataFrame, upsert: Upsert) -> set[str]:
-    if months := store.partitions_of(rows):
+def _rewrite_months(store: VersionedTable, rows: DataFrame, upsert: Upsert, months: set[str] | None = None) -> set[str]:
+    if months := months or store.partitions_of(rows):
         store.replace(upsert(store.read(months), rows), months)
     log.info("Merged batches for %d month(s) into %s", len(months), store.path)
     return months

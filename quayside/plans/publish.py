@@ -61,7 +61,13 @@ def publish_reports(store: DataFrame | None, names: Names, site_dir: str, settin
     if store is None:
         log.warning("There is no store, so no reports are published")
         return {}
-    partners, products = reports.partner_and_product_rollups(reports.reportable(store))
+    return publish_rollups(*reports.partner_and_product_rollups(reports.reportable(store)), names, site_dir, settings)
+
+
+def publish_rollups(
+    partners: DataFrame, products: DataFrame, names: Names, site_dir: str, settings: Settings
+) -> dict[str, StructType]:
+    """`publish_reports` from a stored `reports.rollup` by partner and one by province and product."""
     top_n, months = settings.top_n, settings.snapshot_months
     datasets = {
         "monthly": partial(reports.monthly, partners),
@@ -79,7 +85,7 @@ def publish_reports(store: DataFrame | None, names: Names, site_dir: str, settin
     def publish(name: str) -> StructType:
         return publish_dataset(datasets[name](), site_dir, name, single_record=name == "metadata")
 
-    return dict(zip(datasets, concurrently(store.sparkSession, *(partial(publish, name) for name in datasets))))
+    return dict(zip(datasets, concurrently(partners.sparkSession, *(partial(publish, name) for name in datasets))))
 
 
 def publish_snapshots(store: DataFrame | None, names: Names, site_dir: str, settings: Settings) -> None:
@@ -147,20 +153,33 @@ class MonthlyRollup:
     path: str
     dimensions: tuple[str, ...] = ()
 
+    def read(self) -> DataFrame:
+        """The sums of the store as it stands, without writing any. Months that it has replaced are summed again."""
+        return self._up_to_date(self.store.versions())
+
     def refresh(self) -> DataFrame:
         """Redo the sums of the months that the store has replaced since the last time, and return all sums.
 
         Which versions were summed is noted last, so a stop before that only repeats the work.
         """
+        files, current = Files(self.store.spark), self.store.versions()
+        if files.read_record(self._receipt()) != current:
+            self._table().replace(self._up_to_date(current))
+            files.write_record(self._receipt(), current)
+        return self._up_to_date(current)
+
+    def _receipt(self) -> str:
+        return f"{self.path}/summed.json"
+
+    def _table(self) -> VersionedTable:
         keys = ", ".join(f"{name} string" for name in ("date", "trade_type", *self.dimensions))
-        table = VersionedTable(self.store.spark, self.path, f"{keys}, value_cad bigint, fact_rows bigint")
-        files, receipt = Files(self.store.spark), f"{self.path}/summed.json"
-        summed, current = files.read_record(receipt), self.store.versions()
-        if stale := {month for month in summed | current if summed.get(month) != current.get(month)}:
-            unchanged = table.read().where(~self.store.partition_of_row().isin(stale))
-            table.replace(unchanged.unionByName(self._sums(self.store.read(stale))))
-            files.write_record(receipt, current)
-        return table.read()
+        return VersionedTable(self.store.spark, self.path, f"{keys}, value_cad bigint, fact_rows bigint")
+
+    def _up_to_date(self, versions: Mapping[str, str]) -> DataFrame:
+        summed = Files(self.store.spark).read_record(self._receipt())
+        unchanged = {month for month, _ in versions.items() & summed.items()}
+        kept = self._table().read().where(self.store.partition_of_row().isin(unchanged))
+        return kept.unionByName(self._sums(self.store.read(versions.keys() - unchanged)))
 
     def _sums(self, stored: DataFrame) -> DataFrame:
         return reports.rollup(reports.reportable(stored.select(*FACT_COLUMNS)), *self.dimensions)

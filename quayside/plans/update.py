@@ -12,35 +12,31 @@ from collections.abc import Collection
 from quayside.operators.coverage import years_missing_province
 from quayside.plans.extract import Extraction, due_years, extract
 from quayside.plans.feeds import FeedSource
-from quayside.plans.forecast import publish_forecast
 from quayside.plans.merge import merge_staged
-from quayside.plans.publish import publish_reports
-from quayside.session import concurrently
+from quayside.plans.summary import product_sums, publish_site
 from quayside.settings import Settings
 from quayside.sources.names import Names
-from quayside.sources.store import Warehouse, read_store
+from quayside.sources.store import Warehouse
 
 
 def monthly_update(source: FeedSource, warehouse: Warehouse, names: Names, settings: Settings) -> Extraction:
-    """Bring the store up to date and publish everything from it. The first run loads all years."""
+    """Bring the store up to date and publish everything from it. The first run loads all years.
+
+    Later runs open only the months that they reload or that another job has changed; the rest are known by their sums.
+    """
     extraction = refresh_store(source, warehouse, settings)
-    store = read_store(warehouse.spark, warehouse.store.path)
-    concurrently(
-        warehouse.spark,
-        lambda: publish_reports(store, names, warehouse.site_dir, settings),
-        lambda: publish_forecast(store, warehouse.site_dir, settings),
-    )
+    publish_site(warehouse, names, settings)
     return extraction
 
 
 def refresh_store(source: FeedSource, warehouse: Warehouse, settings: Settings) -> Extraction:
     """Load the years that are due, or all of them with `settings.reprocess_all`."""
-    return load_years(source, warehouse, due_years(warehouse.facts(), settings), settings)
+    return load_years(source, warehouse, due_years(product_sums(warehouse).read(), settings), settings)
 
 
 def backfill_provinces(source: FeedSource, warehouse: Warehouse, settings: Settings) -> list[int]:
     """Reload the years whose stored exports were never split by province, and return them."""
-    years = sorted(row.trade_year for row in years_missing_province(warehouse.facts()).collect())
+    years = sorted(row.trade_year for row in years_missing_province(product_sums(warehouse).read()).collect())
     load_years(source, warehouse, years, settings)
     return years
 

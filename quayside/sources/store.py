@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,6 +71,7 @@ class Warehouse:
     quarantine: VersionedTable
     audit_dir: str
     site_dir: str
+    summary_dir: str
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> Warehouse:
@@ -81,12 +82,25 @@ class Warehouse:
             quarantine=quarantine_table(spark, f"{root}/quarantine"),
             audit_dir=f"{root}/audit",
             site_dir=f"{root}/site",
+            summary_dir=f"{root}/summary",
         )
 
     @property
     def spark(self) -> SparkSession:
         return self.store.spark
 
+    @property
+    def merge_receipt(self) -> str:
+        """The record of which version of each staged batch has been merged."""
+        return f"{self.staging.path}/merged.json"
+
+    def requeue(self, batches: Collection[str]) -> None:
+        """Let staged batches wait for the next merge, even if they have been merged before."""
+        files = Files(self.spark)
+        merged = files.read_record(self.merge_receipt)
+        if (others := {batch: version for batch, version in merged.items() if batch not in batches}) != merged:
+            files.write_record(self.merge_receipt, others)
+
     def facts(self, years: Iterable[int] | None = None) -> DataFrame:
         """The stored facts; none before the first load. Given years, no other year's files are listed."""
         prefixes = ("",) if years is None else tuple(f"{year}-" for year in years)

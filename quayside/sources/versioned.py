@@ -96,6 +96,17 @@ class VersionedTable:
     def partitions_of(self, rows: DataFrame) -> set[str]:
         return {part for (part,) in rows.select(self.partition_of_row()).distinct().collect()}
 
+    def repeated_partitions(self, rows: DataFrame, partitions: Collection[str]) -> set[str]:
+        """Those of the partitions that hold exactly their share of `rows` already, each row as often.
+
+        Given rows count up and stored rows down in one grouped sum, so a row may repeat any number of times.
+        """
+        stored = self.versions().keys() & set(partitions)
+        given = self.typed(rows).where(self.partition_of_row().isin(stored))
+        signed = given.withColumn("surplus", F.lit(1)).union(self.read(stored).withColumn("surplus", F.lit(-1)))
+        surplus = signed.groupBy(given.columns).agg(F.sum("surplus").alias("surplus"))
+        return stored - self.partitions_of(surplus.where(F.col("surplus") != 0))
+
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, delivery: int | None = None) -> None:
         """Make `rows` the content of the table, or of the given partitions, which may end up empty."""
         head = self._head()

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.money import dollars
 from quayside.operators.conform import conform_facts
 from quayside.operators.revisions import run_day
-from quayside.operators.upsert import upsert_newest
-from quayside.plans.merge import merge_batches
+from quayside.plans.merge import merge_delivery
 from quayside.plans.publish import MonthlyRollup, publish_dataset
 from quayside.session import materialize
 from quayside.sources.store import Warehouse
@@ -33,13 +32,14 @@ def follow_batches(
     job_dir: str,
     after_merge: Callable[[], None] | None = None,
 ) -> None:
-    """Upsert a stream of batch rows; `after_merge` is called after each delivery that had any.
+    """Upsert a stream of batch rows; `after_merge` is called after each delivery, also one repeated after a stop.
 
-    Stored rows remember their batch, so one that lands late or twice cannot undo a newer one.
+    Stored rows remember their batch, so one that lands late or twice neither undoes nor rewrites a newer one.
     """
 
     def deliver(rows: DataFrame, _: int) -> None:
-        if merge_batches(store, conform_facts(rows), upsert_newest) and after_merge:
+        merge_delivery(store, conform_facts(rows))
+        if after_merge:
             after_merge()
 
     catch_up(batches, job_dir, deliver)
