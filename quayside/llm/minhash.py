@@ -13,7 +13,7 @@ Those finer buckets get a leader too, and only the members that it leaves outsid
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +31,7 @@ from quayside.sources.tables import empty_table
 
 BLOCK_BYTES = 1 << 19
 TILE_MEMBERS = 256
+MAX_MISS_CHANCE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -38,24 +39,33 @@ class MinMaxHash:
     """Texts are similar if they share `percent` of their distinct shingles; a signature has two values per permutation.
 
     Words lie between ASCII white space, with A to Z in lower case. A text of too few words is one shingle, and a
-    null or blank text has none.
+    null or blank text has none. Unless `band_rows` is given, bands are as wide as `MAX_MISS_CHANCE` allows, so a
+    lower threshold costs more comparisons and loses no more links.
     """
 
     shingle_words: int = 5
     percent: int = 80
     permutations: int = 120
-    band_rows: int = 5
+    band_rows: int | None = None
 
     def __post_init__(self):
-        if min(self.shingle_words, self.permutations, self.band_rows) < 1 or not 0 < self.percent <= 100:
+        if min(self.shingle_words, self.permutations) < 1 or not 0 < self.percent <= 100:
             raise ValueError("Sizes must be positive, and the similarity must lie between 1 and 100 percent.")
-        if self.permutations % self.band_rows:
+        if self.band_rows is None:
+            object.__setattr__(self, "band_rows", self._widest_safe_band())
+        if self.band_rows < 1 or self.permutations % self.band_rows:
             raise ValueError("The permutations must fill whole bands, so that no band uses one of them twice.")
 
     def miss_chance(self) -> float:
         """How likely two sets right at the threshold share no band: five in a billion by default."""
         return (1 - (self.percent / 100) ** self.band_rows) ** (2 * self.permutations // self.band_rows)
 
+    def _widest_safe_band(self) -> int:
+        for rows in range(self.permutations, 0, -1):
+            if self.permutations % rows == 0 and replace(self, band_rows=rows).miss_chance() <= MAX_MISS_CHANCE:
+                return rows
+        raise ValueError(f"{self.permutations} permutations are too few to find the links at {self.percent} percent.")
+
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))

@@ -16,12 +16,12 @@ from tests.llm.support import documents, numbered, prose, with_clashes
 from tests.support import bag
 
 
-def plain_groups(rows: list[tuple], width: int) -> list[tuple]:
+def plain_groups(rows: list[tuple], width: int, percent: int = 80) -> list[tuple]:
     words = [(text or "").encode().lower().split() for _, text in rows]
     sets = [{tuple(own[n : n + width]) for n in range(max(1, len(own) - width + 1)) if own} for own in words]
     group = list(range(len(rows)))
     for (one, ours), (other, theirs) in combinations(enumerate(sets), 2):
-        if (common := len(ours & theirs)) and 100 * common >= 80 * (len(ours) + len(theirs) - common):
+        if (common := len(ours & theirs)) and 100 * common >= percent * (len(ours) + len(theirs) - common):
             group = [group[one] if own == group[other] else own for own in group]
     ids = [[row[0] for row, other in zip(rows, group) if other == own and row[0] is not None] for own in group]
     least = [min(own, default=None) for own in ids]
@@ -85,6 +85,21 @@ def test_near_copies_and_a_shared_passage_cost_a_few_comparisons_each(spark, com
     assert sum(compared) < 10 * len(rows)
 
 
+def test_bands_narrow_with_the_threshold():
+    assert [MinMaxHash(percent=percent).band_rows for percent in (10, 50, 80, 100)] == [1, 2, 5, 120]
+    for unusable in ({"percent": 5}, {"band_rows": 0}, {"band_rows": 7}):
+        with pytest.raises(ValueError):
+            MinMaxHash(**unusable)
+
+
+def test_a_lower_threshold_loses_no_links(spark):
+    spans = (range(30), range(10, 40), range(21, 51))
+    rows = list(enumerate(words(f"g{group}w", span) for group in range(60) for span in spans))
+    expected = plain_groups(rows, 1, percent=50)
+    assert sum(row[-1] for row in expected) == 120
+    assert bag(minhash_groups(documents(spark, rows), MinMaxHash(shingle_words=1, percent=50))) == bag(expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert minhash_groups(documents(spark, [])).collect() == drop_similar(documents(spark, [])).collect() == []
 
