@@ -14,7 +14,7 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.groups import with_group_totals
@@ -108,6 +108,21 @@ def audit_filters(
     return masks.groupBy("part", "mask").count().groupBy("part").applyInArrow(report, schema)
 
 
+def rank_orders(audit: DataFrame, costs: Mapping[str, int], separator: str = "") -> DataFrame:
+    """Each `part` and `filter_order` of an `audit_filters` with its `cost`, and its `position` from the cheapest.
+
+    All orders keep the same documents, but a filter pays its `costs`, in whole units such as microseconds, only for
+    those that reach it. Ties go to the first order by name. A filter without a cost is an error, other columns are
+    ignored, and an empty audit gives no rows. Without a `separator`, names must be single characters.
+    """
+    order, step = F.col("filter_order"), F.col("step")
+    name = F.split_part(order, F.lit(separator), step) if separator else F.substring(order, step, 1)
+    known = (F.when(name == filter_name, F.lit(cost)) for filter_name, cost in costs.items())
+    price = F.coalesce(*known, F.raise_error(F.concat(F.lit("No cost is given for filter "), name)))
+    orders = audit.groupBy("part", "filter_order").agg(F.sum(price * F.expr("kept + removed")).alias("cost"))
+    return orders.withColumn("position", F.row_number().over(Window.partitionBy("part").orderBy("cost", order)))
+
+
 def with_filter_outcomes(docs: DataFrame, failures: Mapping[str, Column], order: Sequence[str]) -> DataFrame:
     """Add what became of each row in one `order` of the filters, which shows the documents behind an audit's counts.
 

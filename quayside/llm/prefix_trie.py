@@ -36,13 +36,13 @@ def conversation_steps(turns: DataFrame, tokens: Column | None = None) -> DataFr
     and rows with a null `conv_id` are one conversation. Other columns are ignored. A text is shuffled only if it
     has to settle a tie, and the sort is by range, so no conversation has to fit in one task.
     """
-    role, text = (F.coalesce(F.col(name), F.lit("")) for name in ("role", "text"))
+    role, text, digest = _said()
     place = F.struct("conv_id", "turn").alias("place")
     ties = broadcast_if_few(turns.groupBy(place).count().where(F.col("count") > 1))
     rows = turns.select(
         place,
         F.struct(role, text).alias("tie_break"),
-        F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role).cast("string"), role, text), 256)).alias("digest"),
+        digest.alias("digest"),
         F.coalesce(F.length(text) if tokens is None else tokens, F.lit(0)).cast("bigint").alias("tokens"),
     )
     tie_break = F.when(F.col("count").isNotNull(), F.col("tie_break"))
@@ -108,6 +108,28 @@ def trie_paths(steps: DataFrame, lane_turns: int = LANE_TURNS) -> DataFrame:
     )
 
 
+def with_last_turns(nodes: DataFrame, steps: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add the `role` and `text` of the turn that leads to each of some nodes of a `prefix_trie`, to make it readable.
+
+    `steps` and `turns` are what the trie was built from. Both columns are null for the root, and empty where the
+    turn's are null. Columns of those two names are replaced, all others and repeated rows stay, and no nodes give
+    no rows. Texts of any length come whole; for few nodes, only their own texts are shuffled.
+    """
+    name, (role, text, digest) = F.struct("conv_id", "depth").alias("name"), _said()
+    rows = nodes.drop("role", "text").select(name, F.struct("*").alias("row"))
+    placed = materialize(rows.join(steps.select(name, "digest"), "name", "left"))
+    wanted = broadcast_if_few(placed.select("digest").distinct())
+    said = turns.select(digest.alias("digest"), role.alias("role"), text.alias("text"))
+    texts = said.join(wanted, "digest", "left_semi").distinct()
+    return with_looked_up(placed, texts, "digest", F.col("name")).select("row.*", "role", "text")
+
+
+def _said() -> tuple[Column, Column, Column]:
+    """A turn's role and text, and their digest."""
+    role, text = (F.coalesce(F.col(name), F.lit("")) for name in ("role", "text"))
+    return role, text, F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role).cast("string"), role, text), 256))
+
+
 def _linked_nodes(prefixes: DataFrame) -> DataFrame:
     """Equal prefixes merged, with all that needs no subtree. `node` and `parent` become ids of eight bytes."""
     merged = prefixes.groupBy("node", "parent", "tokens")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import queries
 from quayside.llm.contraction import RAKED, SPLICED, contract, expand, node_id
-from quayside.llm.prefix_trie import conversation_steps, prefix_trie, trie_paths
+from quayside.llm.prefix_trie import conversation_steps, prefix_trie, trie_paths, with_last_turns
 from quayside.session import materialize
 from tests.llm.support import CORPUS_SCHEMAS, with_clashes, write_corpus
 from tests.support import bag, frame
@@ -85,6 +85,22 @@ def test_paths_equal_a_cache_that_is_filled_in_order_of_id(spark):
     assert sum(row[-1] for row in expected) == saved_at_the_root > 0
 
 
+def test_nodes_get_the_turn_that_leads_to_them(spark):
+    draw, said = random.Random(3), [("user", "hi"), ("use", "rhi"), ("assistant", "é" * 100_000), (None, None)]
+    rows = [(draw.choice([None, *range(-3, 20)]), draw.choice([None, 0, 1, 2]), *draw.choice(said)) for _ in range(80)]
+    conversations = ordered_turns(rows)
+    expected = [(n, depth, *turn) for n, turns in conversations.items() for depth, turn in enumerate(turns, 1)]
+    expected += [(-3, 0, None, None), expected[0]]
+    turns = with_clashes(frame(spark, rows, CORPUS_SCHEMAS["conversations"]), "digest", "name")
+    nodes = with_clashes(frame(spark, [row[:2] for row in expected], "conv_id bigint, depth bigint"), "text", "row")
+    steps = conversation_steps(turns)
+
+    readable = with_last_turns(nodes, steps, turns)
+
+    assert bag(readable, "conv_id", "depth", "role", "text", "row") == bag([(*row, "extra") for row in expected])
+    assert with_last_turns(nodes.limit(0), steps, turns).collect() == []
+
+
 def test_the_query_on_the_sample(spark, sample_dir):
     rows = [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/conversations.parquet").to_pylist()]
     assert bag(queries.shared_openings(spark, sample_dir)) == bag(plain_trie(ordered_turns(rows)))
