@@ -7,13 +7,14 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 12
+BATCH_BYTES = 1 << 20
 
 _setting_lock = threading.Lock()
 
@@ -44,6 +45,11 @@ def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterato
                 spark.conf.set(name, original)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let actions hand rows to Python about `BATCH_BYTES` at a time, for rows as wide as files."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.
 

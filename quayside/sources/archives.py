@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Collection, Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.schemas import FEEDS, Feed
-from quayside.session import materialize
+from quayside.session import BATCH_BYTES, materialize
 from quayside.sources.delimited import pick_columns
 from quayside.sources.files import list_files, open_file, write_files
 from quayside.sources.headers import CSV_FIELDS
@@ -40,7 +40,7 @@ CHUNK_SCHEMA = (
     "is_torn: boolean>"
 )
 PARSED_LINES = f"array<struct<{', '.join(f'{name}: string' for name in (*CSV_FIELDS, 'line'))}>>"
-BATCH_BYTES, BATCH_CHUNKS = 1 << 20, 10_000
+BATCH_CHUNKS = 10_000
 MAX_BROADCAST_ARCHIVES = 100_000
 FIELD_TYPES = {"ym": "int", "hs_raw": "bigint", "value_cad": "bigint"}
 
@@ -128,6 +128,16 @@ def _with_lines(chunks: pa.RecordBatch, lines: list[pa.Array]) -> pa.RecordBatch
     return chunks.set_column(chunks.schema.get_field_index("lines"), "lines", nested)
 
 
+def _slices(chunks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in parts with about `BATCH_BYTES` of lines each, since parsing takes several times their size."""
+    start, size = 0, 0
+    for end, cell in enumerate(chunks["lines"], 1):
+        size += cell.values.nbytes
+        if size >= BATCH_BYTES or end == len(chunks):
+            yield chunks[start:end]
+            start, size = end, 0
+
+
 def _parse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn CSV records into their raw fields. The lines of a country file stay whole."""
 
@@ -135,7 +145,7 @@ def _parse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         whole = lines if kind == COUNTRY else pa.nulls(len(lines), pa.string())
         return pa.StructArray.from_arrays([*pick_columns(lines, positions), whole], [*CSV_FIELDS, "line"])
 
-    for batch in batches:
+    for batch in chain.from_iterable(map(_slices, batches)):
         lines = (cell.values.cast(pa.string()) for cell in batch["lines"])
         yield _with_lines(batch, list(map(parsed, batch["kind"].to_pylist(), batch["positions"].to_pylist(), lines)))
 

@@ -18,7 +18,7 @@ from py4j.java_gateway import get_java_class
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.session import work_folder
+from quayside.session import small_batches, work_folder
 
 READ_BUFFER_BYTES = 1 << 20
 TASK_BYTES = 16 << 20
@@ -250,4 +250,5 @@ def write_files(files: DataFrame, folder: str) -> None:
             yield batch.select(["name"])
 
     written = files.select("name", "content").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    with small_batches(files.sparkSession):
+        written.write.format("noop").mode("append").save()
