@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.ingest import chapter_start, has_usable_code, line_flow, summed_lines
 from quayside.schemas import DOMESTIC_EXPORTS, FEEDS, TABLE_SCHEMAS
-from quayside.session import materialize
+from quayside.session import materialize, small_batches
 from quayside.sources import archives
 from quayside.sources.files import Files
 from quayside.sources.store import Warehouse
@@ -92,7 +92,9 @@ def digest_archives(zipped: DataFrame) -> DataFrame:
     is_wanted = ~is_line | (F.col("ym").isNotNull() & ((kind == CONTROL) | has_usable_code()))
     records = archives.records(archives.unpack(zipped)).where(is_wanted).select("*", "verdict.*")
     keyed = records.withColumns({"line_no": F.when(~is_line, F.col("row_no")), "hs_raw": chapter_start()})
-    return archives.without_damaged(materialize(_sum_values(keyed)), "is_torn")
+    with small_batches(zipped.sparkSession):
+        sums = materialize(_sum_values(keyed))
+    return archives.without_damaged(sums, "is_torn")
 
 
 def merge_digests(rows: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.queries import ingest
 from quayside.sources import archives, unzip
+from tests.support import bag, write_table, zipped
 
 MEGABYTE = 1 << 20
+HEADER = "Year,HS,Country,Province,Value\n"
 LINE = "202401,1,BR,ON,5\n"
 
 
@@ -51,3 +54,12 @@ def test_archives_are_landed_a_few_at_a_time(spark, tmp_path, batch_sizes):
     seen, large = batch_sizes
     assert seen.value > 1 and large.value == 0
     assert [file.stat().st_size for file in tmp_path.iterdir()] == [200_000] * 40
+
+
+def test_a_table_of_archives_is_reconciled_a_few_at_a_time(spark, tmp_path, batch_sizes):
+    content = zipped({"ODPFN014_1.csv": HEADER + LINE * 10_000, "ODPFN022.csv": "Year,Value\n202401,50001"}, 0)
+    write_table(tmp_path, "trade_archives", [(number, "Imp_2024.zip", None, content) for number in range(30)])
+    gaps = ingest.archive_reconciliation(spark, str(tmp_path))
+    assert bag(gaps, "detail_total", "gap_cad") == bag([(1_500_000, 30)])
+    seen, large = batch_sizes
+    assert seen.value > 2 and large.value == 0
