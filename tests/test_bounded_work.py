@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.queries import ingest
 from quayside.sources import archives, unzip
+from quayside.streaming.replay import replay_tables
 from tests.support import bag, write_table, zipped
 
 MEGABYTE = 1 << 20
@@ -34,6 +37,22 @@ def batch_sizes(spark, monkeypatch):
     return seen, large
 
 
+def stages_of(spark, job: Callable[[], object]) -> list:
+    """Spark's records of the stages that a job runs."""
+    context = spark.sparkContext._jsc.sc()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_job() -> int:
+        context.listenerBus().waitUntilEmpty()
+        jobs = context.statusStore().jobsList(None)
+        return -1 if jobs.isEmpty() else jobs.head().jobId()
+
+    first = last_job() + 1
+    job()
+    jobs = map(context.statusStore().job, range(first, last_job() + 1))
+    return [context.statusStore().lastStageAttempt(stage) for run in jobs for stage in as_list(run.stageIds())]
+
+
 def detail_chunks(blocks: list[list[str]]) -> pa.RecordBatch:
     rows = [{"kind": unzip.DETAIL, "positions": [0, 1, 2, 3, 4], "lines": block} for block in blocks]
     return pa.RecordBatch.from_pylist(rows)
@@ -63,3 +82,12 @@ def test_a_table_of_archives_is_reconciled_a_few_at_a_time(spark, tmp_path, batc
     assert bag(gaps, "detail_total", "gap_cad") == bag([(1_500_000, 30)])
     seen, large = batch_sizes
     assert seen.value > 2 and large.value == 0
+
+
+def test_a_replay_deals_rows_to_deliveries_without_holding_them(spark, tmp_path):
+    rows = spark.range(0, 300_000, 1, 1).withColumn("archive_year", 2022 + F.col("id") % 3)
+    stages = stages_of(spark, lambda: list(replay_tables(spark, {"lines": rows}, str(tmp_path))))
+    assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()] == [0]
+    landed = spark.read.parquet(f"{tmp_path}/lines/*")
+    assert tuple(landed.agg(F.count("*"), F.count_distinct("id")).first()) == (300_000, 300_000)
+    assert len(bag(landed.select("archive_year", F.input_file_name()).distinct())) == 3
