@@ -8,6 +8,7 @@ is a row with its `archive_id`, its `file_name`, and either the `path` of a file
 from __future__ import annotations
 
 import io
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from itertools import accumulate, chain
 
@@ -57,6 +58,11 @@ def read_archives(spark: SparkSession, folder: str, years: Collection[int] | Non
     return _as_archives(list_files(spark, folder, pattern))
 
 
+def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The ZIP files under a folder that have no bytes at all."""
+    return _as_archives(list_files(spark, folder, r".*\.zip", only_empty=True))
+
+
 def stream_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP files under a folder, as they land. Spark's file stream never reports an empty file."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
@@ -120,11 +126,12 @@ def _read_chunks(batches: Iterator[pa.RecordBatch], kinds: Collection[str]) -> I
 def _as_batch(chunks: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     """Many small archives share one Arrow batch; their lines are never turned back into Python objects."""
     lines = [chunk.pop("lines") for chunk in chunks]
-    return _with_lines(pa.RecordBatch.from_pylist(chunks, schema), lines)
+    offsets = pa.array([0, *accumulate(map(len, lines))], pa.int32())
+    return _with_lines(pa.RecordBatch.from_pylist(chunks, schema), offsets, pa.concat_arrays(lines))
 
 
-def _with_lines(chunks: pa.RecordBatch, lines: list[pa.Array]) -> pa.RecordBatch:
-    nested = pa.ListArray.from_arrays([0, *accumulate(map(len, lines))], pa.concat_arrays(lines))
+def _with_lines(chunks: pa.RecordBatch, offsets: pa.Array, lines: pa.Array) -> pa.RecordBatch:
+    nested = pa.ListArray.from_arrays(offsets, lines)
     return chunks.set_column(chunks.schema.get_field_index("lines"), "lines", nested)
 
 
@@ -139,15 +146,20 @@ def _slices(chunks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _parse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn CSV records into their raw fields. The lines of a country file stay whole."""
-
-    def parsed(kind: str, positions: list[int | None], lines: pa.Array) -> pa.StructArray:
-        whole = lines if kind == COUNTRY else pa.nulls(len(lines), pa.string())
-        return pa.StructArray.from_arrays([*pick_columns(lines, positions), whole], [*CSV_FIELDS, "line"])
+    """Turn CSV records into their raw fields. The lines of a country file stay whole.
 
+    Chunks of one layout are parsed together, so a small archive costs little more than its lines.
+    """
     for batch in chain.from_iterable(map(_slices, batches)):
-        lines = (cell.values.cast(pa.string()) for cell in batch["lines"])
-        yield _with_lines(batch, list(map(parsed, batch["kind"].to_pylist(), batch["positions"].to_pylist(), lines)))
+        layouts = defaultdict(list)
+        for row, (kind, positions) in enumerate(zip(batch["kind"].to_pylist(), batch["positions"].to_pylist())):
+            layouts[kind, tuple(positions)].append(row)
+        for (kind, positions), rows in layouts.items():
+            alike = batch.take(rows)
+            lines = alike["lines"].flatten().cast(pa.string())
+            whole = lines if kind == COUNTRY else pa.nulls(len(lines), pa.string())
+            parsed = pa.StructArray.from_arrays([*pick_columns(lines, positions), whole], [*CSV_FIELDS, "line"])
+            yield _with_lines(alike, alike["lines"].offsets, parsed)
 
 
 def records(chunks: DataFrame) -> DataFrame:

@@ -23,18 +23,27 @@ QUOTE, COMMA, RETURN, LINE_FEED = b'",\r\n'
 
 
 def record_blocks(text: TextIO, block_chars: int = BLOCK_CHARS) -> Iterator[pa.StringArray]:
-    """The non-blank records of a text, unparsed, in blocks that end where a record ends. No block is empty."""
-    rest, more = b"", True
-    while more:
-        more = text.read(max(block_chars, len(rest))).encode()
+    """The non-blank records of a text, unparsed, in blocks that end where a record ends. No block is empty.
+
+    Even the last record has its line end, so the blocks of several texts can be joined and parsed as one.
+    """
+    rest = b""
+    while more := text.read(max(block_chars, len(rest))).encode() or _missing_end(rest):
         if len(data := rest + more) > MAX_RECORD_BYTES:
             raise ValueError("A record does not end.")
-        bounds = np.append(0, _unquoted_places(data, b"\r\n") + 1 if more else len(data))
+        bounds = np.append(0, _unquoted_places(data, b"\r\n") + 1)
         if len(block := _records(data, bounds)):
             yield block
         rest = data[bounds[-1] :]
 
 
+def _missing_end(rest: bytes) -> bytes:
+    """What makes a whole record of the rest of a text: a line end, after a quote if one is still open."""
+    if not rest:
+        return b""
+    return b"\n" if len(_unquoted_places(rest + b"\n", b"\n")) else b'"\n'
+
+
 def _unquoted_places(data: bytes, separators: bytes) -> np.ndarray:
     """Where any of some separators stands outside quotes, in bytes that begin with a record.
 
@@ -73,7 +82,7 @@ def parse_record(record: str) -> list[str]:
 
 
 def pick_columns(records: pa.Array, positions: Iterable[int | None]) -> Iterator[pa.StringArray]:
-    """For each position, that field of every record of one of the `record_blocks`; null where there is none."""
+    """For each position, that field of every record of some `record_blocks`; null where there is none."""
     lengths = pc.binary_length(records).to_numpy()
     data = pc.binary_join(pa.ListArray.from_arrays([0, len(records)], records), "")[0].as_buffer().to_pybytes()
     signs = np.frombuffer(data + b"\n", np.uint8)

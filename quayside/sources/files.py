@@ -18,7 +18,7 @@ from py4j.java_gateway import get_java_class
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.session import small_batches, work_folder
+from quayside.session import session_setting, small_batches, work_folder
 
 READ_BUFFER_BYTES = 1 << 20
 TASK_BYTES = 16 << 20
@@ -193,7 +193,7 @@ def open_file(path: str) -> Iterator[BinaryIO]:
         yield io.BufferedReader(_StoredFile(file), min(file.size() + 1, READ_BUFFER_BYTES))
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, pattern: str, only_empty: bool = False) -> DataFrame:
     """The `path` and `length` of the visible files under a folder whose names match, empty ones included.
 
     They come `dealt_by_bytes`.
@@ -203,6 +203,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     sizes = {
         base + info.path.removeprefix(root): info.size
         for info in fs.get_file_info(arrow_fs.FileSelector(root, recursive=True))
+        if not (only_empty and info.size)
         if info.is_file and re.fullmatch(pattern, info.base_name) and not re.search("/[_.]", info.path[len(root) :])
     }
     listing = pa.table({"path": pa.array(list(sizes), pa.string()), "length": pa.array(sizes.values(), pa.int64())})
@@ -228,6 +229,20 @@ def dealt_by_bytes(spark: SparkSession, listing: pa.Table) -> DataFrame:
     return dealt.repartitionById(n_tasks, "task").drop("task")
 
 
+@contextmanager
+def many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """Let a file stream look up and scan small files in few tasks.
+
+    By default Spark looks up each new file in a task of its own, up to 10,000, and scans at most 32 in one.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    with (
+        session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores),
+        session_setting(spark, "spark.sql.files.openCostInBytes", OPEN_COST_BYTES),
+    ):
+        yield
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's `content` to the file `folder/name`, in parallel on the executors.
 

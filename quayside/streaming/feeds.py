@@ -17,8 +17,8 @@ from quayside.plans.extract import plan_extraction, stage
 from quayside.plans.feeds import DIGEST_SCHEMA, digest_archives, feeds_in_digest, merge_digests
 from quayside.schemas import TOTAL_EXPORTS
 from quayside.session import concurrently, materialize
-from quayside.sources.archives import read_archives, set_aside, stream_archives, unpack, verdicts
-from quayside.sources.files import dealt_by_bytes
+from quayside.sources.archives import empty_archives, set_aside, stream_archives, unpack, verdicts
+from quayside.sources.files import dealt_by_bytes, many_files_per_task
 from quayside.sources.store import Warehouse
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.runner import catch_up, catch_up_totals
@@ -103,6 +103,6 @@ def follow_archives(inbox: str, warehouse: Warehouse, job_dir: str) -> None:
         years = plan_extraction(feeds, None).staged_years
         stage(feeds.of_years(years), warehouse, years)
 
-    catch_up(stream_archives(warehouse.spark, inbox), job_dir, deliver)
-    empty_files = read_archives(warehouse.spark, inbox).where(F.col("length") == 0)
-    set_aside(verdicts(unpack(empty_files)), warehouse.quarantine)
+    with many_files_per_task(warehouse.spark):
+        catch_up(stream_archives(warehouse.spark, inbox), job_dir, deliver)
+    set_aside(verdicts(unpack(empty_archives(warehouse.spark, inbox))), warehouse.quarantine)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Callable
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 
 from quayside.queries import ingest, streams
 from quayside.sources import archives, unzip
+from quayside.sources.delimited import pick_columns, record_blocks
+from quayside.streaming.feeds import follow_archives
 from quayside.streaming.replay import replay_tables
 from tests.support import bag, write_table, zipped
 
@@ -102,3 +107,25 @@ def test_the_three_tables_of_the_alerts_are_replayed_without_holding_their_rows(
     stages = stages_of(spark, lambda: alerts.append(streams.stream_reconciliation_alerts(spark, str(tmp_path))))
     assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() == len(years)] == [0, 0, 0]
     assert bag(alerts[0], "archive_year", "gap_cad") == bag([(year, 100) for year in range(2019, 2026, 2)])
+
+
+def test_small_members_are_parsed_together_however_each_of_them_ends(monkeypatch):
+    texts, calls = list(map("".join, product('",\n\ra', repeat=4))), []
+    blocks = [block.to_pylist() for text in texts for block in record_blocks(io.StringIO(text, newline=""))]
+    monkeypatch.setattr(archives, "pick_columns", lambda *args: calls.append(args) or pick_columns(*args))
+    (parsed,) = archives._parse_chunks(iter([detail_chunks(blocks)]))
+    records = (record for text in texts for record in csv.reader(io.StringIO(text, newline="")))
+    expected = [record + [None] * (6 - len(record)) for record in records if len(record) > 1 or "".join(record).strip()]
+    assert [list(line.values()) for line in parsed["lines"].flatten().to_pylist()] == expected
+    assert len(calls) == 1
+
+
+def test_a_stream_of_small_archives_starts_no_task_per_file(spark, warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    count = 20 * max(8, spark.sparkContext.defaultParallelism)
+    (inbox / "Exp_2024.zip").write_bytes(zipped({"ODPFN017_1.csv": HEADER}))
+    for number in range(count):
+        (inbox / f"{number}_Imp_2024.zip").write_bytes(zipped({"ODPFN014_1.csv": HEADER + LINE}))
+    stages = stages_of(spark, lambda: follow_archives(str(inbox), warehouse, str(tmp_path / "job")))
+    assert max(stage.numTasks() for stage in stages) < count / 4
+    assert bag(warehouse.staging.read(), "value_cad") == bag([(5 * count,)])
