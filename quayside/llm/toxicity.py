@@ -172,14 +172,23 @@ def fit_toxicity(
     """
     examples = materialize(labelled_examples(docs, labels, label, F.col(text), doc_id, max_examples))
     model, seen_once = _learn_look_alikes(examples, ToxicityModel(_learn_lexicon(_without_toxic_copies(examples))))
-    misspell = block_udf(partial(_misspelled, model), "string")
-    variants = examples.where(F.col("label") == 1).withColumn("content", misspell(utf8("content")))
-    rows = examples.union(variants).select(model.assessment("content")["features"], "label").toArrow()
+    misspelled_features = block_udf(partial(_misspelled_features, model), "array<double>")
+    variants = examples.where(F.col("label") == 1).select(misspelled_features(utf8("content")), "label")
+    rows = examples.select(model.assessment("content")["features"], "label").union(variants).toArrow()
     table = np.column_stack([pc.list_flatten(rows[0]).to_numpy().reshape(-1, len(FEATURES)), rows[1].to_numpy()])
     table = table[np.lexsort(table.T)]
     return replace(model, harmless=model.harmless + seen_once, weights=_learn_weights(table[:, :-1], table[:, -1]))
 
 
+def _misspelled_features(model: ToxicityModel, block: pa.Array) -> pa.ListArray:
+    """The `FEATURES` of the texts once they are misspelled.
+
+    As two column functions this would take two Python workers per task, and an executor keeps every worker that it
+    has started, with its memory, for as long as further jobs use Python.
+    """
+    return model.assess(_misspelled(model, block)).field("features")
+
+
 def _misspelled(model: ToxicityModel, block: pa.Array) -> pa.Array:
     """The texts with one letter of each match dropped, changed or added. A text always gets the same edits."""
     texts = items(block)
@@ -191,7 +200,7 @@ def _misspelled(model: ToxicityModel, block: pa.Array) -> pa.Array:
             pieces += [texts[row][copied:start], (form[:place] + added + form[place + dropped :]).encode()]
             copied = end
         texts[row] = b"".join([*pieces, texts[row][copied:]])
-    return pa.array(texts, pa.string())
+    return pa.array(texts, pa.binary())
 
 
 def _without_toxic_copies(examples: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import pytest
@@ -33,6 +34,33 @@ def corpus_dir(tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("corpus"), documents=rows, labels=labels, benchmark=[(1, PASSAGE)])
 
 
+@pytest.fixture
+def computed_frames(spark, monkeypatch) -> list:
+    """The frames that are collected, checkpointed or written during a test."""
+    frames, kind = [], type(spark.range(0))
+
+    def recorded(action):
+        def run(rows, *arguments):
+            frames.append(rows)
+            return action(rows, *arguments)
+
+        return run
+
+    for name in ("collect", "toArrow", "checkpoint"):
+        monkeypatch.setattr(kind, name, recorded(getattr(kind, name)))
+    monkeypatch.setattr(kind, "write", property(recorded(kind.write.fget)))
+    return frames
+
+
+def workers_per_task(plan, above: int = 0) -> int:
+    """The most Python steps that feed one another with no exchange between, since each holds a worker of its own."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return workers_per_task(plan.initialPlan())
+    held = 0 if "Exchange" in name else above + bool(re.search("Python|InArrow|InPandas", name))
+    return max([held, *(workers_per_task(children.apply(index), held) for index in range(children.size()))])
+
+
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir, tmp_path):
     clashes = "row", "toxicity", "quality", "identity", "spans", "n_hit", "token_ids"
     docs = given = with_clashes(read_corpus(spark, corpus_dir, "documents"), *clashes)
@@ -68,6 +96,11 @@ def test_no_score_depends_on_held_out_labels_language_or_source(spark, corpus_di
     assert bag(flipped) != bag(labels) and bag(query(spark, changed_dir)) == bag(query(spark, corpus_dir))
 
 
+def test_no_task_holds_more_than_one_python_worker(spark, corpus_dir, computed_frames):
+    corpus_pipeline.run(spark, corpus_dir)
+    assert max(workers_per_task(rows._jdf.queryExecution().executedPlan()) for rows in computed_frames) == 1
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert result.collect() == [] and {"doc_id", "token_ids", "n_tokens"} <= set(result.columns)
