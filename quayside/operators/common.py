@@ -117,8 +117,17 @@ def trailing_window(rows: DataFrame, months: int, end: Column | None = None) ->
     return rows.where(F.col("date") >= shift_month(latest_month(rows) if end is None else end, 1 - months))
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null keys match each other. The left side's key columns are kept."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hash_key: str | None = None
+) -> DataFrame:
+    """An equi-join in which null keys match each other. The left side's key columns are kept.
+
+    One of the keys may be a `hash_key` of the others, and never null. Spark then needs the rows shuffled and sorted
+    by that one alone, as they may be already, and checks the whole key on each pair that it matches.
+    """
     renamed = {key: f"right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    if hash_key:
+        # The least is true if all are. Equalities joined by AND would each become a key to shuffle and sort by.
+        same_keys = [F.col(hash_key) == F.col(renamed[hash_key]), F.least(*same_keys)]
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())

@@ -18,14 +18,17 @@ def has_name_only() -> Column:
 
 
 def with_merge_key(rows: DataFrame) -> DataFrame:
-    """Add the two derived columns of the `MERGE_KEY`.
+    """Add the two derived columns of the `MERGE_KEY`, unless the rows have them.
 
     Old rows have neither chapter nor code, so `name_key` tells them apart by name. `key_order` only
     speeds up sorting: Spark compares the first eight bytes of a key without touching the row, and
-    these eight are nearly unique while still putting months in order.
+    these eight are nearly unique while still putting months in order. It is never null.
     """
+    if set(MERGE_KEY) <= set(rows.columns):
+        return rows
     name = F.when(has_name_only(), F.col("country_name"))
-    order = F.shiftleft(month_index("date").cast("bigint"), 32) + F.hash(*FACT_KEY, name)
+    month = F.coalesce(month_index("date"), F.lit(0))
+    order = F.shiftleft(month.cast("bigint"), 32) + F.hash(*FACT_KEY, name)
     return rows.withColumns({"key_order": order, "name_key": name})
 
 
@@ -34,12 +37,15 @@ def as_stored(facts: DataFrame) -> DataFrame:
     return facts.withColumns({"batch_name": F.lit(None).cast("string"), "row_no": F.lit(None).cast("bigint")})
 
 
-def latest_per_key(rows: DataFrame, *order: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, *order: str, by_range: bool = False) -> DataFrame:
     """The last row of each merge key by the given columns, nulls coming first.
 
     Spark keeps only each task's best row per key before it shuffles, so a key may repeat any number
-    of times.
+    of times. `by_range` is for keys that come only a few times: it shuffles all rows by ranges of the
+    key instead, which leaves tasks of even size that hold a few months each, or a part of one.
     """
+    if by_range:
+        rows = rows.repartitionByRange(*FACT_KEY)
     newest_first = Window.partitionBy(*MERGE_KEY).orderBy(*map(F.desc_nulls_last, order))
     numbered = with_merge_key(rows).withColumn("age", F.row_number().over(newest_first))
     return numbered.where(F.col("age") == 1).select(rows.columns)
@@ -50,12 +56,13 @@ def upsert_latest(stored: DataFrame, batches: DataFrame) -> DataFrame:
     return latest_per_key(_stacked(stored, batches), "is_new", *BATCH_ORDER).drop("is_new")
 
 
-def upsert_releases(stored: DataFrame, batches: DataFrame) -> DataFrame:
+def upsert_releases(stored: DataFrame, batches: DataFrame, by_range: bool = False) -> DataFrame:
     """Like `upsert_latest`, but a row of a later `archive_year` holds against one of an earlier year.
 
     So loading an old release again cannot undo what a later one revised. Stored rows without a year always yield.
     """
-    return latest_per_key(_stacked(stored, batches), "archive_year", "is_new", *BATCH_ORDER).drop("is_new")
+    order = "archive_year", "is_new", *BATCH_ORDER
+    return latest_per_key(_stacked(stored, batches), *order, by_range=by_range).drop("is_new")
 
 
 def release_changes(stored: DataFrame, releases: DataFrame) -> DataFrame:
@@ -67,7 +74,7 @@ def release_changes(stored: DataFrame, releases: DataFrame) -> DataFrame:
     content, before = F.struct("archive_year", "country_name", "value_cad"), F.col("before")
     known = with_merge_key(stored).select(*MERGE_KEY, content.alias("before"))
     is_overruled = F.struct(before["archive_year"].alias("archive_year")) > F.struct("archive_year")
-    compared = join_null_safe(with_merge_key(releases), known, MERGE_KEY, "left")
+    compared = join_null_safe(with_merge_key(releases), known, MERGE_KEY, "left", hash_key="key_order")
     return compared.where(~content.eqNullSafe(before) & ~is_overruled).select(releases.columns)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from quayside.operators.upsert import (
     upsert_latest,
     upsert_newest,
     upsert_releases,
+    with_merge_key,
 )
 from quayside.schemas import BATCH_ORDER, FACT_COLUMNS
 from quayside.session import materialize
@@ -45,7 +47,7 @@ def merge_batches(store: VersionedTable, batches: DataFrame, upsert: Upsert = up
 
     The batches are read once, and cut down to the winning row of each key before they meet the store.
     """
-    return _rewrite_months(store, _winning_rows(store, batches, upsert), upsert)
+    return _rewrite_months(store, materialize(_winning_rows(_store_rows(store, batches), upsert)), upsert)
 
 
 def merge_delivery(store: VersionedTable, batches: DataFrame) -> set[str]:
@@ -54,7 +56,7 @@ def merge_delivery(store: VersionedTable, batches: DataFrame) -> set[str]:
     A month in which all of them yield keeps its files. Only a stored row whose batch is no older than the
     delivery's oldest can hold against it. Usually there is none, which the files' statistics show without a scan.
     """
-    rows = _winning_rows(store, batches, upsert_newest)
+    rows = materialize(_winning_rows(_store_rows(store, batches), upsert_newest))
     oldest = dict(rows.groupBy(store.partition_of_row()).agg(F.min(F.coalesce("batch_name", F.lit("")))).collect())
     rivals = store.read(oldest).where(F.col("batch_name") >= min(oldest.values(), default=""))
     if rivals.isEmpty():
@@ -67,11 +69,16 @@ def merge_releases(store: VersionedTable, releases: DataFrame) -> set[str]:
 
     A release restates its whole year, mostly with the figures that it gave before. Such a repeat is no new write:
     the stored row keeps the batch name under which it came, and a month of nothing but repeats keeps its files.
+
+    A staged release gives each key once, so there is no hot key to cut down before a shuffle. One shuffle serves to
+    pick the winning rows and to compare them with the store, and one more to upsert and to write what changed.
     """
-    rows = _winning_rows(store, releases, upsert_releases)
+    releases = _store_rows(store, releases)
+    rows = _winning_rows(with_merge_key(releases).repartition("key_order"), upsert_releases)
     if store.exists():
-        rows = materialize(release_changes(store.read(store.partitions_of(rows)), rows))
-    return _rewrite_months(store, rows, upsert_releases)
+        rows = release_changes(store.read(store.partitions_of(releases)), rows)
+    changes = materialize(rows.select(releases.columns))
+    return _rewrite_months(store.without_rebalance(), changes, partial(upsert_releases, by_range=True))
 
 
 def merge_staged(warehouse: Warehouse, now: datetime) -> set[str]:
@@ -98,9 +105,8 @@ def clean_up(store: VersionedTable) -> list[str]:
     return store.superseded_folders()
 
 
-def _winning_rows(store: VersionedTable, batches: DataFrame, upsert: Upsert) -> DataFrame:
-    rows = _store_rows(store, batches)
-    return materialize(upsert(rows.limit(0), rows))
+def _winning_rows(rows: DataFrame, upsert: Upsert) -> DataFrame:
+    return upsert(rows.limit(0), rows)
 
 
 def _rewrite_months(store: VersionedTable, rows: DataFrame, upsert: Upsert, months: set[str] | None = None) -> set[str]:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.schemas import PARTITION_VALUES
-from quayside.session import session_setting
+from quayside.session import session_setting, with_setting
 from quayside.sources.files import Files
 from quayside.sources.tables import empty_table
 
 # What Spark names the folder of a partition whose value is null or empty.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A task writes to this many partitions as its rows come. Only if it meets more does it sort the rest of them.
+MAX_OPEN_FILES = 16
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,11 @@ class VersionedTable:
     schema: str
     partition: Column | str | None = None
     own_versions: set[str] = field(default_factory=set)
+    rebalance: bool = True
+
+    def without_rebalance(self) -> VersionedTable:
+        """The same table, for rows whose tasks hold only a few partitions each. Each task writes its own files."""
+        return replace(self, rebalance=False)
 
     def exists(self) -> bool:
         return self._head().number > 0
@@ -169,13 +176,17 @@ class VersionedTable:
         return Commit(**json.loads(files.read_text(latest.path))) if latest else Commit()
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write a new version. A partition gets as many files as its size calls for, however many tasks made it."""
+        """Write a new version. With `rebalance`, a partition gets as many files as its size calls for."""
         version, rows = f"version=v{uuid.uuid4().hex}", self.typed(rows)
         column = self.partition if isinstance(self.partition, str) else "part"
         if column not in rows.columns:
             rows = rows.withColumn(column, self.partition_of_row())
+        if self.rebalance:
+            rows = rows.hint("rebalance", column)
+        else:
+            rows = with_setting(rows, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
         self.own_versions.add(version)
         # Even a tiny file takes time to create, so small partitions should not all be merged into one task.
         with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
-            rows.hint("rebalance", column).write.partitionBy(column).parquet(self._located(version))
+            rows.write.partitionBy(column).parquet(self._located(version))
         return {unquote(folder.rpartition("=")[2]): folder for folder in self._folders_of(version)}
