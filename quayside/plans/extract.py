Stage the facts of full_reprocess with one shuffle in place of two

Symptom: full_reprocess shuffled 744 MB, written and read, for 0.08 GB of input.
Evidence: Staging made 259 MB of it: 112 to sum lines into facts, then 147 to regroup the wider, named facts by batch for writing.
Fix: The narrow chapter sums are shuffled once, by ranges of release, month and partner, into as many tasks as their size calls for. Those tasks sum the facts and write the batches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1362 -> 1122 s, shuffle 6.23 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.25 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 2944 -> 2425 s, shuffle 20.17 -> 13.07 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.69 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 839 -> 403 MB; with hot keys, at 1 GB of input CPU 1016 -> 1041 s, shuffle 5.75 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.22 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 436 MB.

@@ -14,13 +14,16 @@ from quayside.operators.labels import country_lookup
 from quayside.operators.reconcile import monthly_gaps, national_totals, overall_gaps, store_gaps
 from quayside.plans.feeds import Feeds, FeedSource
 from quayside.schemas import NATIONAL_FEEDS
-from quayside.session import concurrently, materialize
+from quayside.session import advised_task_bytes, concurrently, materialize
 from quayside.settings import Settings
 from quayside.sources.exports import write_csv
 from quayside.sources.store import Warehouse, staged_batches
 
 log = logging.getLogger(__name__)
 
+# A line as a row of Spark's: a word for its nulls, one for each of its seven fields, and three short texts.
+LINE_BYTES = 88
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -69,8 +72,8 @@ def stage(feeds: Feeds, warehouse: Warehouse, years: Collection[int]) -> None:
 
     A batch that comes out as it was staged before keeps its files, and only waits to be merged again.
     """
-    staging, batches = warehouse.staging, set(staged_batches(years))
-    facts, repeated = lines_to_facts(feeds.lines, country_lookup(feeds.country_lines)), set()
+    staging, batches = warehouse.staging.without_rebalance(), set(staged_batches(years))
+    facts, repeated = lines_to_facts(_in_release_order(feeds.lines), country_lookup(feeds.country_lines)), set()
     if batches & staging.versions().keys():
         facts = materialize(facts)
         repeated = staging.repeated_partitions(facts, batches)
@@ -80,6 +83,15 @@ def stage(feeds: Feeds, warehouse: Warehouse, years: Collection[int]) -> None:
     warehouse.requeue(repeated)
 
 
+def _in_release_order(lines: DataFrame) -> DataFrame:
+    """Lines dealt to even tasks by ranges, so that this one shuffle serves to sum the facts and to write the batches.
+
+    They are sums per chapter already, so a partner has few of them in a month, however much it trades.
+    """
+    n_tasks = 1 + lines.count() * LINE_BYTES // advised_task_bytes(lines.sparkSession)
+    return lines.repartitionByRange(n_tasks, "archive_year", "ym", "country_code")
+
+
 def reconcile(lines: DataFrame, controls: DataFrame, path: str) -> DataFrame:
     """Write and return the monthly reconciliation, and log each flow's gap. Gaps never fail a run."""
     totals = materialize(national_totals(lines, controls))

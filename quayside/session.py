@@ -63,6 +63,12 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
+def advised_task_bytes(spark: SparkSession) -> int:
+    """How much of a shuffle the session wants one task to take."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.
 

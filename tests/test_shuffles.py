@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.common import join_null_safe
+from quayside.plans.extract import stage
+from quayside.plans.feeds import Feeds
 from quayside.plans.merge import merge_releases
+from quayside.schemas import TABLE_SCHEMAS
 from quayside.session import session_setting
+from quayside.sources.tables import empty_table
 from quayside.sources.versioned import NULL_PARTITION
-from tests.support import bag, fact, frame
+from tests.support import bag, fact, frame, lines
 from tests.test_bounded_work import stages_of
 
 ROWS = 6_000
@@ -38,6 +42,35 @@ def release(spark, value: int, date: str = "'2024-0' || (id % 3 + 1)") -> DataFr
     )
 
 
+def stage_lines(warehouse, rows: DataFrame) -> None:
+    controls, countries = (empty_table(warehouse.spark, TABLE_SCHEMAS[f"{n}_lines"]) for n in ("control", "country"))
+    stage(Feeds(rows, controls, countries, rows.select("archive_year", "feed")), warehouse, [2024])
+
+
+def imports(spark, value: int) -> DataFrame:
+    return lines(spark, *(("Imp", 2024, 202401, 1, f"P{n}", "ON", value) for n in range(ROWS)))
+
+
+def test_lines_are_shuffled_once_to_be_summed_and_staged(spark, warehouse):
+    assert round(rows_shuffled(spark, lambda: stage_lines(warehouse, imports(spark, 1))) / ROWS) == 1
+    assert bag(warehouse.staging.read(), "value_cad") == {(1,): ROWS}
+
+
+def test_staging_takes_more_tasks_for_more_lines_and_keeps_odd_keys_together(spark, warehouse):
+    exports = [("Exp", 2024, 202401, 9011100, None, None, 100), ("DomExp", 2024, 202401, 9, None, "ON", 30)] * 2
+    unplaced = [("Imp", 2024, 202401, 1, None, province, 5) for province in (None, "nan", "<NA>")]
+    empty = [("Imp", 2024, 202401, 1, "", None, None), ("Imp", 2024, 202401, None, "BR", "ON", 9)]
+    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"):
+        stage_lines(warehouse, imports(spark, 1).union(lines(spark, *exports, *unplaced, *empty)))
+    staged = warehouse.staging.read()
+    assert len(staged.inputFiles()) > 8 and staged.count() == ROWS + 4
+    assert bag(staged.where("value_cad != 1"), "trade_type", "country_code", "province", "value_cad") == bag(
+        [("Export", None, None, 140), ("Export", None, "ON", 60), ("Import", None, None, 15), ("Import", "", None, 0)]
+    )
+    stage_lines(warehouse, lines(spark))
+    assert warehouse.staging.read().isEmpty()
+
+
 def test_a_release_is_shuffled_once_to_compare_and_once_to_write(spark, warehouse):
     def passes(value: int) -> int:
         return round(rows_shuffled(spark, lambda: merge_releases(warehouse.store, release(spark, value))) / ROWS)
