Write the digests of stream_archive_ingest without a second shuffle

Symptom: stream_archive_ingest shuffled 302 MB, written and read, for 0.02 GB of input.
Evidence: Each delivery merged the digests of its years in one shuffle, then moved them all again to group them by year for writing: 53 MB over three deliveries.
Fix: The tasks that merge the digests write them, one file per task and year, without sorting.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1099 -> 990 s, shuffle 2.71 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 302 MB; at 6 GB of input CPU 3627 -> 3052 s, shuffle 13.22 -> 8.27 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 4.71 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1119 -> 1278 s, shuffle 2.71 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.07 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 302 MB.

@@ -89,7 +89,8 @@ def follow_archives(inbox: str, warehouse: Warehouse, job_dir: str) -> None:
     the digests, because a new volume can change any of its sums, residuals and names. Empty files, which
     the stream does not report, are set aside from a listing.
     """
-    digests = VersionedTable(warehouse.spark, f"{job_dir}/digests", DIGEST_SCHEMA, "archive_year")
+    # There are few years, so each task that merges digests can write its share of them without another shuffle.
+    digests = VersionedTable(warehouse.spark, f"{job_dir}/digests", DIGEST_SCHEMA, "archive_year").without_rebalance()
 
     def deliver(archives: DataFrame, delivery: int) -> None:
         digest = digest_archives(dealt_by_bytes(warehouse.spark, archives.toArrow()))

@@ -17,8 +17,9 @@ from quayside.schemas import TABLE_SCHEMAS
 from quayside.session import session_setting
 from quayside.sources.tables import empty_table
 from quayside.sources.versioned import NULL_PARTITION
-from tests.support import bag, fact, frame, lines
-from tests.test_bounded_work import stages_of
+from quayside.streaming.feeds import follow_archives
+from tests.support import bag, fact, frame, lines, zipped
+from tests.test_bounded_work import HEADER, stages_of
 
 ROWS = 6_000
 
@@ -71,6 +72,24 @@ def test_staging_takes_more_tasks_for_more_lines_and_keeps_odd_keys_together(spa
     assert warehouse.staging.read().isEmpty()
 
 
+def test_merged_digests_are_written_without_another_shuffle(spark, warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    text = HEADER + "".join(f"202401,1,P{n},ON,5\n" for n in range(ROWS)) + "202401,1,,,7\n" * 2 + ",1,BR,ON,9\n"
+    (inbox / "Imp_2024.zip").write_bytes(zipped({"ODPFN014_1.csv": text}))
+    # Corrupted on purpose, and without a year in its name.
+    (inbox / "stray.zip").write_bytes(b"not a ZIP file")
+
+    def follow() -> None:
+        follow_archives(str(inbox), warehouse, str(tmp_path / "job"))
+
+    # Once to sum the archive's lines and once to merge them. Nothing is staged before the exports come.
+    assert round(rows_shuffled(spark, follow) / ROWS) == 2
+    (inbox / "Exp_2024.zip").write_bytes(zipped({"ODPFN017_1.csv": HEADER}))
+    follow()
+    assert bag(warehouse.staging.read(), "province", "value_cad") == {("ON", 5): ROWS, (None, 14): 1}
+    assert warehouse.quarantine.read().count() == 1
+
+
 def test_a_release_is_shuffled_once_to_compare_and_once_to_write(spark, warehouse):
     def passes(value: int) -> int:
         return round(rows_shuffled(spark, lambda: merge_releases(warehouse.store, release(spark, value))) / ROWS)
