Tell changed batches by a checksum in stream_archive_ingest

Symptom: stream_archive_ingest shuffled its new facts and its staged ones on every later delivery, only to learn that they differ.
Evidence: The row-by-row comparison made 52 of its 302 MB of shuffle and found no batch unchanged.
Fix: A checksum per batch, summed on the map side, rules out those that differ. Batches whose checksums agree are still compared row by row, so the answer stays exact.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1099 -> 990 s, shuffle 2.71 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 302 MB; at 6 GB of input CPU 3627 -> 3052 s, shuffle 13.22 -> 8.27 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 4.71 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1119 -> 1278 s, shuffle 2.71 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.07 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 302 MB.

@@ -107,12 +107,19 @@ class VersionedTable:
         """Those of the partitions that hold exactly their share of `rows` already, each row as often.
 
         Given rows count up and stored rows down in one grouped sum, so a row may repeat any number of times.
+        That shuffles both, so it is spared the partitions whose checksums already show that they differ.
         """
-        stored = self.versions().keys() & set(partitions)
-        given = self.typed(rows).where(self.partition_of_row().isin(stored))
-        signed = given.withColumn("surplus", F.lit(1)).union(self.read(stored).withColumn("surplus", F.lit(-1)))
-        surplus = signed.groupBy(given.columns).agg(F.sum("surplus").alias("surplus"))
-        return stored - self.partitions_of(surplus.where(F.col("surplus") != 0))
+        rows, stored = self.typed(rows), self.versions().keys() & set(partitions)
+
+        def signed(parts: set[str]) -> DataFrame:
+            given = rows.where(self.partition_of_row().isin(parts))
+            return given.withColumn("surplus", F.lit(1)).union(self.read(parts).withColumn("surplus", F.lit(-1)))
+
+        checksum = F.sum(F.col("surplus") * F.hash(*rows.columns).cast("bigint"))
+        gaps = signed(stored).groupBy(self.partition_of_row()).agg(checksum).collect()
+        alike = stored - {part for part, gap in gaps if gap}
+        surplus = signed(alike).groupBy(rows.columns).agg(F.sum("surplus").alias("surplus"))
+        return alike - self.partitions_of(surplus.where(F.col("surplus") != 0))
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, delivery: int | None = None) -> None:
         """Make `rows` the content of the table, or of the given partitions, which may end up empty."""

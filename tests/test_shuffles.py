@@ -16,7 +16,7 @@ from quayside.plans.merge import merge_releases
 from quayside.schemas import TABLE_SCHEMAS
 from quayside.session import session_setting
 from quayside.sources.tables import empty_table
-from quayside.sources.versioned import NULL_PARTITION
+from quayside.sources.versioned import NULL_PARTITION, VersionedTable
 from quayside.streaming.feeds import follow_archives
 from tests.support import bag, fact, frame, lines, zipped
 from tests.test_bounded_work import HEADER, stages_of
@@ -90,6 +90,21 @@ def test_merged_digests_are_written_without_another_shuffle(spark, warehouse, tm
     assert warehouse.quarantine.read().count() == 1
 
 
+def test_a_revised_batch_is_told_from_the_staged_one_without_shuffling_either(spark, warehouse):
+    stage_lines(warehouse, imports(spark, 1))
+    assert round(rows_shuffled(spark, lambda: stage_lines(warehouse, imports(spark, 2))) / ROWS) == 1
+    assert bag(warehouse.staging.read(), "value_cad") == {(2,): ROWS}
+
+
+def test_equal_checksums_do_not_make_a_partition_a_repeat(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "name string, code string, province string", "name")
+    same = [(None, "ON", None)] * 2
+    table.replace(frame(spark, [("moved", "ON", None), *same], table.schema))
+    # Spark's hash skips nulls, so it cannot tell in which of the two columns the text stands.
+    rows = frame(spark, [("moved", None, "ON"), *same], table.schema)
+    assert table.repeated_partitions(rows, ["moved", NULL_PARTITION]) == {NULL_PARTITION}
+
+
 def test_a_release_is_shuffled_once_to_compare_and_once_to_write(spark, warehouse):
     def passes(value: int) -> int:
         return round(rows_shuffled(spark, lambda: merge_releases(warehouse.store, release(spark, value))) / ROWS)
